@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from martsmith.operators.frames import literal_rows, named, zero_if_null
+from martsmith.operators.frames import literal_rows, named, union_all, zero_if_null
 from martsmith.operators.merge import merge
 from martsmith.operators.schemas import ModelContract
 from martsmith.plans.cafe.loading import type_customers
@@ -18,6 +18,9 @@ log = logging.getLogger(__name__)
 
 FLAG = "gdpr_deleted"
 
+_SUMMARY = """
+    customer_id string, customer_name string, gdpr_deleted boolean, order_count bigint, total_amount bigint,
+    first_order_at timestamp, last_order_at timestamp"""
 _HISTORY = """
     version int, committed_at timestamp, snapshot_id string, operation string, record_count bigint,
     inserted bigint, changed bigint, deleted bigint"""
@@ -59,12 +62,9 @@ def merge_delivery(
 
 
 def read_summary(summary: Table) -> DataFrame:
-    """The current rows in the usual column order, with a null flag while the table has not gained it yet."""
-    rows = summary.read()
-    flag = FLAG if FLAG in rows.columns else F.lit(None).cast("boolean").alias(FLAG)
-    return rows.select(
-        "customer_id", "customer_name", flag, "order_count", "total_amount", "first_order_at", "last_order_at"
-    )
+    """The current rows with all columns: a null flag until the table has gained it, no rows before any run."""
+    no_rows = literal_rows(summary.spark, [], _SUMMARY)
+    return union_all([no_rows, summary.read()]) if summary.head() else no_rows
 
 
 def commit_history(summary: Table) -> DataFrame:

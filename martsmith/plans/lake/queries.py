@@ -30,6 +30,10 @@ REPORTING_RANGES = {
     "day": (datetime(2019, 1, 15, tzinfo=timezone.utc), datetime(2019, 1, 16, tzinfo=timezone.utc)),
 }
 
+_READ_REPORT = """
+    read_by string, version int, customer_count bigint, order_count bigint, total_amount bigint,
+    last_order_at timestamp"""
+
 
 def orders_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order table after one incremental run per delivery."""
@@ -92,26 +96,21 @@ def commit_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def time_travel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals of each version of the erasing summary, read by its id and by two times, and of the current one."""
     summary = _replay_merges(spark, data_dir, erase=True)
-    reads = [("current", summary.find())]
+    reads = [("current", summary.find())] if summary.head() else []
     for commit in summary.commits():
         reads += [
             ("version", summary.find(commit.snapshot_id)),
             ("at_commit", summary.find(as_of=commit.committed_at)),
             ("after_commit", summary.find(as_of=commit.committed_at + timedelta(minutes=30))),
         ]
-    return union_all(
-        customers.version_totals(summary, seen).select(F.lit(read_by).alias("read_by"), "*") for read_by, seen in reads
-    )
-
-
-def _runs(raw: DataFrame) -> list[int]:
-    """One run per delivery; an empty archive still gets the run that creates the table."""
-    return cafe.deliveries(raw) or [1]
+    totals = (customers.version_totals(summary, seen).withColumn("read_by", F.lit(how)) for how, seen in reads)
+    return union_all([literal_rows(spark, [], _READ_REPORT), *totals])
 
 
 def _replay_appends(spark: SparkSession, data_dir: str, coupons: bool) -> DailyTable:
+    """One run per delivery. An empty archive still gets the run that creates the table."""
     exports, table_dir = cafe.export_archive(spark, data_dir, [cafe.ORDERS]), scratch_folder(spark, "lake-orders")
-    for batch_no in _runs(cafe.read_archived(spark, data_dir, cafe.ORDERS)):
+    for batch_no in cafe.deliveries(cafe.read_archived(spark, data_dir, cafe.ORDERS)) or [1]:
         orders.append_orders(spark, exports, table_dir, batch_no, coupons and batch_no >= FIRST_COUPON_DELIVERY)
     return orders.order_table(spark, table_dir)
 
@@ -126,6 +125,6 @@ def _replay_merges(spark: SparkSession, data_dir: str, erase: bool) -> Table:
     admitted = orders.admitted_orders(raw[cafe.ORDERS])
     order_rows = materialize(admitted.select("customer_id", "ordered_at", "order_total", "batch_no"))
     summary = Table(spark, scratch_folder(spark, "lake-customers"))
-    for run, batch_no in enumerate(_runs(raw[cafe.CUSTOMERS]), start=1):
+    for run, batch_no in enumerate(cafe.deliveries(raw[cafe.CUSTOMERS]), start=1):
         customers.merge_delivery(summary, raw[cafe.CUSTOMERS], order_rows, batch_no, erase, REPLAY_START + run * HOUR)
     return summary
