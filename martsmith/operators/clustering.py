@@ -17,7 +17,8 @@ SEED = 7
 MAX_ITERATIONS = 40
 # Fitting stops once no centre moves by more than this many standard deviations.
 TOLERANCE = 0.01
-POINTS_PER_TASK = 200_000
+# The points are spread by their number alone, never by the size of the cluster that happens to run the job.
+POINTS_PER_TASK, FEWEST_TASKS = 200_000, 8
 # Learned numbers are rounded, so that the order in which tasks add them up cannot change a result.
 DIGITS = 9
 
@@ -44,8 +45,10 @@ class Clusters:
             return cls(features, factors, [])
         scaled = F.array(*(F.col(name) * factor for name, factor in zip(features, factors)))
         points = rows.groupBy(scaled.alias("point")).agg(F.count("*").alias("weight"))
-        laid_out = points.repartition(math.ceil(row_count / POINTS_PER_TASK), "point").sortWithinPartitions("point")
-        kmeans = KMeans(k=count, seed=SEED, maxIter=MAX_ITERATIONS, tol=TOLERANCE, weightCol="weight")
+        tasks = max(math.ceil(row_count / POINTS_PER_TASK), FEWEST_TASKS)
+        laid_out = points.repartition(tasks, "point").sortWithinPartitions("point")
+        # The block solver, which Spark would pick, fails when there are fewer distinct points than clusters.
+        kmeans = KMeans(k=count, seed=SEED, maxIter=MAX_ITERATIONS, tol=TOLERANCE, weightCol="weight", solver="row")
         fitted = kmeans.fit(laid_out.withColumn("features", array_to_vector(F.col("point"))))
         centres = [[round(float(value), DIGITS) for value in centre] for centre in fitted.clusterCenters()]
         return cls(features, factors, sorted(centres))._without_empty_clusters(rows, count)

@@ -116,6 +116,10 @@ class History:
         end = F.when(ended_at.isNull(), F.lit(OPEN_END)).otherwise(F.greatest(ended_at, "_start"))
         return openings.select(*self._version(extracts, F.row_number().over(in_order), F.col("_start"), end))
 
+    def timeline(self, versions: DataFrame, key: object) -> DataFrame:
+        """One record's versions, oldest first."""
+        return versions.where(F.col(self.key) == key).orderBy("version_no")
+
     def join_as_of(
         self, facts: DataFrame, versions: DataFrame, day: str, columns: list[Column | str], how: str = "left"
     ) -> DataFrame:

@@ -10,13 +10,8 @@ from pyspark.sql import functions as F
 
 from martsmith.functions.times import utc_date
 from martsmith.operators.frames import named
-from martsmith.operators.joins import lookup
-from martsmith.sources.tables import Commit, Table
-
-
-def cluster_for_writing(rows: DataFrame, partition_by: str) -> DataFrame:
-    """Bring each partition's rows together, for few large files; Spark splits a partition that is too big."""
-    return rows.hint("rebalance", partition_by)
+from martsmith.sources.scratch import materialize
+from martsmith.sources.tables import Commit, Table, cluster_for_writing
 
 
 class DailyTable:
@@ -46,13 +41,17 @@ class DailyTable:
     def append_unseen(self, rows: DataFrame, keys: list[str], **notes: Any) -> Commit:
         """Add one row for each key that the table lacks. Rows with the same key must be copies.
 
-        Copies share their day, so only the stored days that the new rows fall on are searched.
+        Copies share their day, so only the stored days that the new rows fall on are searched. The stored
+        rows are filtered by the new keys, not the reverse, so that a small batch is the side that
+        Spark broadcasts and the table is not shuffled.
         """
-        unseen = rows.dropDuplicates(keys)
-        if self.table.head():
-            days = rows.agg(F.collect_set(utc_date(self._time))).first()[0]
-            unseen = unseen.join(self.table.read(partitions=days), keys, "left_anti")
-        return self.append(unseen, **notes)
+        arrived = rows.dropDuplicates(keys)
+        if self.table.head() is None:
+            return self.append(arrived, **notes)
+        arrived = materialize(arrived)
+        days = arrived.agg(F.collect_set(utc_date(self._time).cast("string"))).first()[0]
+        seen = self.table.read(partitions=days).join(arrived, keys, "left_semi")
+        return self.append(arrived.join(seen, keys, "left_anti"), **notes)
 
     def read(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """The rows from ``start`` up to but excluding ``end``. Days outside the range are not opened."""
@@ -85,11 +84,13 @@ def with_high_water_mark(rows: DataFrame, run: str, time_column: str) -> DataFra
     """Add the ``high_water_mark`` that each row meets if the runs are appended in ascending order.
 
     A run's newest row either passes the mark or is already under it, so the mark is simply the newest time
-    of all earlier runs and the runs need not be played through. The window sees one row per run.
+    of all earlier runs and the runs need not be played through. The marks are one row per run, whatever the
+    size of the runs, so they go through a plain window and are broadcast; the rows are not shuffled.
     """
     earlier_runs = Window.orderBy(run).rowsBetween(Window.unboundedPreceding, -1)
     newest = rows.groupBy(run).agg(F.max(time_column).alias("newest"))
-    return lookup(rows, newest.select(run, F.max("newest").over(earlier_runs).alias("high_water_mark")), run)
+    marks = newest.select(run, F.max("newest").over(earlier_runs).alias("high_water_mark"))
+    return rows.join(F.broadcast(marks), run, "left").select(*rows.columns, "high_water_mark")
 
 
 def passes_mark(time_column: str) -> Column:

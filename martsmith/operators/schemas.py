@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
@@ -80,7 +80,7 @@ class ModelContract:
     """A model's primary key, further columns that are never null, and optionally its exact columns and types."""
 
     primary_key: Keys
-    not_null: Sequence[str] = field(default_factory=tuple)
+    not_null: Sequence[str] = ()
     schema: str | None = None
 
     def inspect(self, rows: DataFrame) -> Compliance:
@@ -90,18 +90,10 @@ class ModelContract:
         missing = {error.column_name for error in errors if error.change == REMOVED}
         keys = [name for name in key_list(self.primary_key) if name not in missing]
         required = [*keys, *(name for name in self.not_null if name not in missing)]
-        null_bits = sum((F.col(name).isNull().cast("bigint") * (1 << bit) for bit, name in enumerate(required)), F.lit(0))
-
-        per_key = rows.groupBy(*keys).agg(
-            F.count("*").alias("_rows"),
-            F.count_if(any_null(required)).alias("_null_rows"),
-            F.bit_or(null_bits).alias("_null_bits"),
-        )
-        totals = per_key.agg(
-            F.sum("_rows"), F.sum("_null_rows"), F.bit_or("_null_bits"), F.count_if(F.col("_rows") > 1)
-        )
-        row_count, null_rows, bits, repeated = (value or 0 for value in totals.first())
-        null_columns = [name for bit, name in enumerate(required) if bits >> bit & 1]
+        per_key = rows.groupBy(*keys).agg(F.count("*").alias("_rows"), F.count_if(any_null(required)).alias("_nulls"))
+        totals = per_key.agg(F.sum("_rows"), F.sum("_nulls"), F.count_if(F.col("_rows") > 1))
+        row_count, null_rows, repeated = (value or 0 for value in totals.first())
+        null_columns = _columns_with_nulls(rows, required) if null_rows else []
         return Compliance(row_count, errors, null_rows, null_columns, repeated if keys else 0, keys)
 
     def enforce(self, rows: DataFrame) -> None:
@@ -129,3 +121,8 @@ class ModelContract:
     def publish(self, table: Table, rows: DataFrame, **notes: Any) -> Commit:
         """Replace ``table`` with complying rows. Refused rows leave it as it was."""
         return table.commit(self.stage(table, rows), "replace", **notes)
+
+
+def _columns_with_nulls(rows: DataFrame, columns: Sequence[str]) -> list[str]:
+    has_nulls = rows.agg(*(F.bool_or(F.col(name).isNull()) for name in columns)).first()
+    return [name for name, found in zip(columns, has_nulls) if found]

@@ -37,16 +37,18 @@ def data_tests(raw: CafeTables) -> DataFrame:
         ),
     }
     counted = [rows.agg(*named(test_name=F.lit(name), failures=F.count("*"))) for name, rows in failing.items()]
+    counted.append(_order_tests(load_table(ORDERS, raw[ORDERS]), customers))
 
     failures = F.col("failures")
     tolerated = (F.col("test_name") == "product_type_accepted") & (failures <= TOLERATED_PRODUCT_TYPES)
     status = first_match({PASS: failures == 0, WARN: tolerated}, FAIL)
-    return union_all([*counted, _order_tests(load_table(ORDERS, raw[ORDERS]), customers)]).withColumn("status", status)
+    return union_all(counted).withColumn("status", status)
 
 
 def misfiled_skus(products: DataFrame, items: DataFrame) -> DataFrame:
     """Loaded products whose sku prefix does not fit their type, with the number of lines sold under each."""
-    offending = checks.allowed_prefix(products.select("sku", "product_type"), "sku", "product_type", ALLOWED_SKU_PREFIXES)
+    codes = products.select("sku", "product_type")
+    offending = checks.allowed_prefix(codes, "sku", by="product_type", allowed=ALLOWED_SKU_PREFIXES)
     sold = items.groupBy("sku").agg(F.count("*").alias("line_count"))
     return zero_if_null(offending.join(sold, "sku", "left"), "line_count")
 

@@ -12,7 +12,9 @@ from datetime import date, datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martsmith.operators.suites import ChecksFailed
 from martsmith.plans.cafe import loading
+from martsmith.session import run_each
 from martsmith.sources.cafe import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, CafeTables, read_archive
 from martsmith.sources.formats import CSV
 from martsmith.sources.tables import Store
@@ -37,8 +39,8 @@ def read_landed(landing: Store, name: str) -> DataFrame:
     return rows.withColumns({column: F.timestamp_millis(column) for column in in_millis})
 
 
-def ingest_shifted(spark: SparkSession, input_dir: str, output_dir: str, run_at: datetime) -> CafeTables:
-    """Land the archive typed, stamped and shifted by whole days; return the four tables as read back.
+def ingest_shifted(spark: SparkSession, input_dir: str, output_dir: str, run_at: datetime) -> DataFrame:
+    """Land the archive typed, stamped and shifted by whole days; return the orders as read back.
 
     Nothing is deduplicated. Unreadable order rows cannot be shifted and land in a quarantine folder.
     """
@@ -51,4 +53,13 @@ def ingest_shifted(spark: SparkSession, input_dir: str, output_dir: str, run_at:
         PRODUCTS: loading.type_products(raw[PRODUCTS]),
     }
     land(landing, {**typed, loading.QUARANTINE: loading.unreadable_orders(raw[ORDERS])}, run_at)
-    return {name: read_landed(landing, name) for name in typed}
+    run_each(spark, lambda name: _verify_landed(landing, name), typed)
+    return read_landed(landing, ORDERS)
+
+
+def _verify_landed(landing: Store, name: str) -> None:
+    """Read the files back. A quoting fault would split or merge rows, or shift the stamp out of its field."""
+    written = landing.table(name).find().rows_written
+    stamped = landing.read(name).agg(F.count("loaded_at")).first()[0]
+    if stamped != written:
+        raise ChecksFailed(f"{written} rows of {name} were landed, but {stamped} can be read back")

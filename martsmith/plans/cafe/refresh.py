@@ -27,6 +27,7 @@ from martsmith.sources.tables import Commit, Store
 
 log = logging.getLogger(__name__)
 
+TRANSACTIONS, MASTER_DATA = (ORDERS, ORDER_ITEMS), (CUSTOMERS, PRODUCTS)
 LOAD_FRESHNESS = Freshness(warn_after=24, error_after=48)
 
 
@@ -82,12 +83,12 @@ def refresh(
 
 def ingest_transactions(raw: CafeTables, output: Store, run_at: datetime) -> None:
     """An arrival of orders and their lines."""
-    land(_landing(output), {name: raw[name] for name in (ORDERS, ORDER_ITEMS)}, run_at)
+    land(_landing(output), {name: raw[name] for name in TRANSACTIONS}, run_at)
 
 
 def ingest_master_data(raw: CafeTables, output: Store, run_at: datetime) -> None:
     """An arrival of customers and the menu."""
-    land(_landing(output), {name: raw[name] for name in (CUSTOMERS, PRODUCTS)}, run_at)
+    land(_landing(output), {name: raw[name] for name in MASTER_DATA}, run_at)
 
 
 def build_if_all_arrived(output: Store, now: datetime) -> Commit | None:

@@ -10,11 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martsmith.operators.frames import union_all
-from martsmith.operators.incremental import cluster_for_writing
 from martsmith.operators.joins import with_match_flag
 from martsmith.operators.merge import update
 from martsmith.sources.scratch import materialize
-from martsmith.sources.tables import Store
+from martsmith.sources.tables import Store, cluster_for_writing
 
 ORDERS, REJECTED = "orders", "rejected_orders"
 WAITING_PREFIX = "PENDING-"

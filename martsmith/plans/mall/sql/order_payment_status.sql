@@ -12,4 +12,5 @@ LEFT JOIN (
            max(payment_date) AS payment_date
     FROM mall_payments GROUP BY order_id
 ) USING (order_id)
-LEFT JOIN (SELECT order_id, count(*) AS lines, sum(quantity) AS units FROM mall_order_items GROUP BY ALL) USING (order_id)
+LEFT JOIN (SELECT order_id, count(*) AS lines, sum(quantity) AS units FROM mall_order_items GROUP BY ALL)
+    USING (order_id)

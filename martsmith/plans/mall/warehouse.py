@@ -45,6 +45,7 @@ REFERENCES = [
     (LINES, "order_id", ORDERS),
     (LINES, "customer_key", CUSTOMERS),
     (LINES, "product_key", PRODUCTS),
+    (LINES, "order_date", DATES),
 ]
 
 

@@ -30,22 +30,10 @@ EXCESSIVE_ORDER_AMOUNT = 1_000_000
 
 def anomaly_report(orders: DataFrame, now: datetime) -> DataFrame:
     """Outlying amounts, stale data, day-over-day jumps and weekday anomalies, one row per finding."""
-
-    def findings(rows: DataFrame, metric: str, entity: Column, value: str, score: Column, severity: Column) -> DataFrame:
-        return rows.select(
-            *named(
-                metric_name=F.lit(metric),
-                entity_id=entity.cast("string"),
-                metric_value=F.col(value).cast("double"),
-                anomaly_score=score.cast("double"),
-                severity_level=severity.otherwise("MEDIUM"),
-            )
-        )
-
     z_score, percent, day, hours = (F.col(name) for name in ("z_score", "percent_change", "metric_date", "hours"))
     age = orders.agg(elapsed(utc_midnight(F.max("order_date")), F.lit(now), HOUR).alias("hours"))
     kinds = {
-        "STATISTICAL_OUTLIER": findings(
+        "STATISTICAL_OUTLIER": _findings(
             amount_outliers(orders, "order_id", "total_amount"),
             metric="order_amount",
             entity=F.col("row_id"),
@@ -53,7 +41,7 @@ def anomaly_report(orders: DataFrame, now: datetime) -> DataFrame:
             score=z_score,
             severity=F.when(exceeds(z_score, CRITICAL_OUTLIER_SCORE), "CRITICAL"),
         ),
-        "FRESHNESS_VIOLATION": findings(
+        "FRESHNESS_VIOLATION": _findings(
             age.where(hours > STALE_HOURS),
             metric="data_freshness",
             entity=F.lit("mall_orders"),
@@ -61,7 +49,7 @@ def anomaly_report(orders: DataFrame, now: datetime) -> DataFrame:
             score=F.lit(None),
             severity=F.when(hours > CRITICALLY_STALE_HOURS, "CRITICAL"),
         ),
-        "DAILY_ANOMALY": findings(
+        "DAILY_ANOMALY": _findings(
             daily_value_changes(orders),
             metric="daily_volume",
             entity=day,
@@ -69,7 +57,7 @@ def anomaly_report(orders: DataFrame, now: datetime) -> DataFrame:
             score=percent,
             severity=F.when(exceeds(percent, HIGH_DAILY_PERCENT), "HIGH"),
         ),
-        "SEASONAL_ANOMALY": findings(
+        "SEASONAL_ANOMALY": _findings(
             weekday_volume(orders),
             metric="weekly_pattern",
             entity=day,
@@ -95,6 +83,19 @@ def operations_report(mall: Mall, now: datetime) -> DataFrame:
     )
 
 
+def _findings(rows: DataFrame, metric: str, entity: Column, value: str, score: Column, severity: Column) -> DataFrame:
+    """Rows in the anomaly report's common shape. Where ``severity`` gives no level, it is medium."""
+    return rows.select(
+        *named(
+            metric_name=F.lit(metric),
+            entity_id=entity.cast("string"),
+            metric_value=F.col(value).cast("double"),
+            anomaly_score=score.cast("double"),
+            severity_level=F.coalesce(severity, F.lit("MEDIUM")),
+        )
+    )
+
+
 def _stale_sources(mall: Mall, now: datetime) -> DataFrame:
     ages = source_freshness(mall, now, ["mall_customers", "mall_orders", "mall_payments"])
     return _above(ages.select(*named(detail="table_name", metric_value="hours_old")), *SOURCE_AGE_HOURS)

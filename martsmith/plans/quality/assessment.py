@@ -54,6 +54,7 @@ def assess(mall: Mall, as_of: date) -> DataFrame:
     customers = mall.customers.withColumn("age", customer_age(as_of))
     products, orders, items = mall.products, mall.orders, mall.order_items
     plausible_customer = {"email": F.col("email").contains("@"), "age": F.col("age").between(0, 150)}
+    positive_price = {"unit_price": F.col("unit_price") > 0}
     positive_line = {column: F.col(column) > 0 for column in ("quantity", "line_total")}
     measurements = {
         "mall_customers": [
@@ -61,7 +62,7 @@ def assess(mall: Mall, as_of: date) -> DataFrame:
             *(scores.uniqueness(customers, column) for column in ("customer_id", "customer_name", "email")),
         ],
         "mall_products": [
-            scores.profile(products, complete=["product_id", "unit_price"], valid={"unit_price": F.col("unit_price") > 0}),
+            scores.profile(products, complete=["product_id", "unit_price"], valid=positive_price),
             scores.uniqueness(products, "product_id"),
         ],
         "mall_orders": [
@@ -74,7 +75,9 @@ def assess(mall: Mall, as_of: date) -> DataFrame:
             scores.uniqueness(items, "order_item_id"),
             scores.key_consistency(items, "order_id", orders),
         ],
-        "mall_payments": [scores.amount_consistency(mall.payments, "payment_amount", orders, "order_id", "total_amount")],
+        "mall_payments": [
+            scores.amount_consistency(mall.payments, "payment_amount", orders, "order_id", expected="total_amount")
+        ],
     }
     per_table = {table: union_all(parts) for table, parts in measurements.items()}
     return scores.with_scores(union_labelled("table_name", per_table))
@@ -150,7 +153,8 @@ def publish_dashboard(output: Store, now: datetime, impact_list: str | None = No
     """Replace the impact matrix and the dashboard, stamped with the run time, from the published assessment."""
     matrix = impact_matrix(read_impact_list(output.spark, impact_list))
     tables = {IMPACT_MATRIX: matrix, DASHBOARD: dashboard(table_scores(output.read(ASSESSMENT)), matrix)}
-    return output.replace({name: rows.withColumn("assessed_at", F.lit(now)) for name, rows in tables.items()})[DASHBOARD]
+    stamped = {name: rows.withColumn("assessed_at", F.lit(now)) for name, rows in tables.items()}
+    return output.replace(stamped)[DASHBOARD]
 
 
 def lowest_scores_first(output: Store) -> DataFrame:

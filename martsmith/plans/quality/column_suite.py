@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martsmith.functions.times import DAY, HOUR
 from martsmith.operators import checks
 from martsmith.operators.frames import named, union_all
 from martsmith.operators.suites import WARN, Audit, Check
@@ -47,14 +48,20 @@ FOREIGN_KEYS = {
 def column_checks(now: datetime, status_severity: str = WARN) -> list[Check]:
     """The suite as of ``now``. Unknown statuses on recent orders warn; production may want them to fail."""
     today = business_day(now)
-    recent = F.col("order_date") >= today - timedelta(days=30)
     return [
         *(Check(table, column, test) for table, column in IDENTIFIERS for test in (checks.unique, checks.not_null)),
         Check("mall_customers", "status", checks.accepted_values, {"values": CUSTOMER_STATUSES}),
         Check("mall_payments", "payment_status", checks.accepted_values, {"values": PAYMENT_STATUSES}),
-        Check("mall_orders", "order_status", checks.accepted_values, {"values": ORDER_STATUSES}, recent, status_severity),
+        Check(
+            "mall_orders",
+            "order_status",
+            checks.accepted_values,
+            {"values": ORDER_STATUSES},
+            where=F.col("order_date") >= today - 30 * DAY,
+            severity=status_severity,
+        ),
         Check("mall_orders", "order_date", checks.business_days, severity=WARN),
-        Check("mall_customers", "created_at", checks.row_age, {"now": now, "at_most": timedelta(hours=6)}, severity=WARN),
+        Check("mall_customers", "created_at", checks.row_age, {"now": now, "at_most": 6 * HOUR}, severity=WARN),
         Check("mall_orders", "order_date", checks.recent_data, {"as_of": today, "days": 365}, severity=WARN),
     ]
 

@@ -16,7 +16,16 @@ CUSTOMERS, PRODUCTS, ORDERS = "mall_customer_lifetime_value", "mall_product_prof
 CONTRACTS = {
     CUSTOMERS: ModelContract(
         primary_key="customer_id",
-        not_null=["customer_name", "email", "total_orders", "total_amount", "customer_lifetime_value"],
+        not_null=[
+            "customer_name",
+            "email",
+            "registration_date",
+            "status",
+            "total_orders",
+            "total_amount",
+            "avg_order_amount",
+            "customer_lifetime_value",
+        ],
         schema="""
             customer_id bigint, customer_name string, email string, registration_date date, status string,
             age bigint, first_order_date date, last_order_date date, total_orders bigint,
@@ -24,7 +33,15 @@ CONTRACTS = {
     ),
     PRODUCTS: ModelContract(
         primary_key="product_id",
-        not_null=["product_name", "unit_price", "total_sold_quantity", "total_revenue", "total_profit"],
+        not_null=[
+            "product_name",
+            "unit_price",
+            "stock_quantity",
+            "total_sold_quantity",
+            "total_revenue",
+            "total_orders",
+            "total_profit",
+        ],
         schema="""
             product_id bigint, product_name string, category_name string, unit_price decimal(10,2),
             cost decimal(10,2), profit_margin decimal(15,2), stock_quantity int, is_active boolean,

@@ -29,7 +29,7 @@ counts(table_name, quality_dimension, column_name, total_records, quality_record
     SELECT * EXCLUDE (found), ifnull(list_count(found), 0), ifnull(len([x FOR x IN found IF x]), 0) FROM verdicts
     UNION ALL SELECT 'mall_customers', 'uniqueness', 'customer_id', count(customer_id), count(DISTINCT customer_id)
     FROM present_customers
-    UNION ALL SELECT 'mall_customers', 'uniqueness', 'customer_name', count(customer_name), count(DISTINCT customer_name)
+    UNION ALL SELECT 'mall_customers', 'uniqueness', 'customer_name', count(*), count(DISTINCT customer_name)
     FROM present_customers
     UNION ALL SELECT 'mall_customers', 'uniqueness', 'email', count(email), count(DISTINCT email) FROM present_customers
     UNION ALL SELECT 'mall_orders', 'uniqueness', 'order_id', count(order_id), count(DISTINCT order_id) FROM mall_orders

@@ -16,11 +16,19 @@ CONCURRENT_JOBS = 8
 
 # No result depends on these settings; they only make the jobs run well.
 RECOMMENDED_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Joins on a hot key count on adaptive execution to split it.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A small increment that touches hundreds of days is still written by many tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Unlike the default, this timestamp type has statistics, so filters on times skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.ui.enabled": "false",
+    # Incremental jobs run the same plans over and over; keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for every column makes wide models slow to put together.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -57,11 +57,15 @@ def latest_extract(extracts: DataFrame) -> DataFrame:
 
 
 class Mall:
-    """The mall's tables in ``folder``. The attributes give each table's present state."""
+    """The mall's tables in ``folder``. The attributes give each table's present state.
+
+    A table's files are listed once, on first use, so all models of a build see the same ones.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder)
+        self._opened: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
@@ -72,7 +76,9 @@ class Mall:
 
     def all_rows(self, name: str) -> DataFrame:
         """Everything delivered for a table, older extracts included."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        if name not in self._opened:
+            self._opened.setdefault(name, self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name)))
+        return self._opened[name]
 
     def current(self, name: str) -> DataFrame:
         """A table's present state: the latest extract, if it comes in extracts."""

@@ -233,7 +233,8 @@ def _cafe(dice: random.Random) -> dict[str, list[dict]]:
         return dice.choice([None, "", *[f"{prefix}{_reference(dice, count)}"] * 14])
 
     def order(batch_no: int) -> dict:
-        amounts = {name: dice.choice(CAFE_NUMBERS) for name in ("subtotal", "tax_paid", "order_total", "coupon_discount")}
+        fields = ("subtotal", "tax_paid", "order_total", "coupon_discount")
+        amounts = {name: dice.choice(CAFE_NUMBERS) for name in fields}
         store = dice.choice([None, *TEXTS])
         return {"customer": reference("c", 25), "ordered_at": time(batch_no), "store_id": store, **amounts}
 
@@ -245,7 +246,7 @@ def _cafe(dice: random.Random) -> dict[str, list[dict]]:
 
     kinds = [None, "", "Food", "food", "food", "beverage", "beverage"]
     products = [
-        {"sku": sku, "type": dice.choice(kinds), "price": dice.choice(CAFE_NUMBERS[40:]), "description": dice.choice(TEXTS)}
+        {"sku": sku, "type": dice.choice(kinds), "price": dice.choice(CAFE_NUMBERS[40:]), "name": dice.choice(TEXTS)}
         for sku in SKUS
     ]
     return {

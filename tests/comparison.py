@@ -4,15 +4,21 @@ from __future__ import annotations
 
 import math
 from contextlib import contextmanager
+from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from martsmith.sources import cafe, mall
 
 
+def utc(text: str) -> datetime:
+    """An ISO date or time as an instant in UTC."""
+    return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of a statement over the source tables in a folder."""
     with duckdb.connect() as connection:
@@ -29,6 +35,11 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return sorted(rows, key=_sort_key)
 
 
+def values_of(result: DataFrame, column: Column | str) -> list:
+    """One column or expression, in the order of the result's rows."""
+    return result.select(column).toArrow()[0].to_pylist()
+
+
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns, types and rows; floating-point values may differ by rounding."""
     actual, expected = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected))

@@ -5,9 +5,13 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql.types import StructType
 
+from martsmith.operators.frames import literal_rows
 from martsmith.session import create_session
+from martsmith.sources import cafe, mall
 from martsmith.sources.tables import Store
+from tests.awkward_data import awkward_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -35,6 +39,38 @@ def medium_data() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_data(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_data(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def frame(spark):
+    """Makes a DataFrame from a schema and rows; a row of a single column may be given as a bare value."""
+
+    def make(schema: str, *rows):
+        return literal_rows(spark, [row if isinstance(row, tuple) else (row,) for row in rows], schema)
+
+    return make
+
+
+@pytest.fixture
+def source(spark):
+    """Makes rows of a source table from dictionaries; columns that are left out are null."""
+
+    def make(name: str, *rows: dict):
+        schema = {**mall.SCHEMAS, **cafe.SCHEMAS}[name]
+        columns = StructType.fromDDL(schema).names
+        return literal_rows(spark, [[row.get(column) for column in columns] for row in rows], schema)
+
+    return make
+
+
 @pytest.fixture
 def output(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "output"))
