@@ -12,6 +12,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from martsmith.catalog import ready_made_queries
 from martsmith.commands import COMMANDS
 from martsmith.session import create_session
 
@@ -19,10 +20,15 @@ from martsmith.session import create_session
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command. A resulting table is shown, and a resulting stream is waited for."""
     options = vars(_parser().parse_args(arguments))
-    name, shown_rows = options.pop("command"), options.pop("show")
+    name = options.pop("command")
+    if name == "queries":
+        for query_name, query in ready_made_queries().items():
+            print(f"{query_name:36}{_summary(query)}")
+        return
+
+    shown_rows = options.pop("show")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("martsmith").setLevel(logging.INFO)
-
     result = COMMANDS[name](spark or create_session(f"martsmith {name}"), **options)
     if isinstance(result, DataFrame):
         result.show(shown_rows, truncate=False)
@@ -36,13 +42,17 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="martsmith", description="Dates and times are ISO 8601, by default in UTC.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, function in COMMANDS.items():
-        description = inspect.getdoc(function)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = commands.add_parser(name, help=_summary(function), description=inspect.getdoc(function))
         _add_options(command, function)
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
+    commands.add_parser("queries", help="List the ready-made queries.")
     return parser
 
 
+def _summary(function: Callable) -> str:
+    return inspect.getdoc(function).splitlines()[0]
+
+
 def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
     """One option per parameter after the session; those without a default are required."""
     readers = {date: date.fromisoformat, datetime: _read_instant}

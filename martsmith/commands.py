@@ -5,17 +5,19 @@ Most jobs already have that shape and are listed as they are. The functions here
 
 from __future__ import annotations
 
+import inspect
 import json
 from datetime import date, datetime
-from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martsmith.catalog import ready_made_queries
 from martsmith.operators.frames import literal_rows
 from martsmith.operators.semantic import Request
 from martsmith.operators.suites import FAIL, WARN
 from martsmith.plans.cafe import builds, ingest, refresh
 from martsmith.plans.cafe import loading as cafe_loading
+from martsmith.plans.clock import end_of
 from martsmith.plans.lake import customers, orders, rfm
 from martsmith.plans.mall import loading as mall_loading
 from martsmith.plans.mall import order_changes, warehouse
@@ -126,11 +128,16 @@ def ask_metrics(spark: SparkSession, star_dir: str, request: str) -> DataFrame:
     return metrics_layer(Store(spark, star_dir).read).query(Request(**fields | bounds))
 
 
-def run_query(spark: SparkSession, name: str, input_dir: str, table_dir: str | None = None) -> DataFrame:
+def run_query(
+    spark: SparkSession, name: str, input_dir: str, as_of: date | None = None, table_dir: str | None = None
+) -> DataFrame:
     """Run a ready-made query such as mall.daily_sales; with --table-dir, publish its result there."""
-    area, _, function = name.partition(".")
-    package = "martsmith.streaming" if area == "streaming" else f"martsmith.plans.{area}"
-    result = getattr(import_module(f"{package}.queries"), function)(spark, input_dir)
+    query = ready_made_queries().get(name)
+    if query is None:
+        raise ValueError(f"there is no query {name!r}; the command 'queries' lists them")
+    clock = {"as_of": as_of, "now": end_of(as_of)} if as_of else {}
+    accepted = inspect.signature(query).parameters
+    result = query(spark, input_dir, **{option: value for option, value in clock.items() if option in accepted})
     if table_dir is None:
         return result
     table = Table(spark, table_dir)

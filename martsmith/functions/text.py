@@ -22,7 +22,7 @@ def trim_spaces(text: Column | str) -> Column:
 
 def is_blank(text: Column | str) -> Column:
     """True for null, empty text and text made only of space separators."""
-    return F.coalesce(trim_spaces(text) == "", F.lit(True))
+    return ~F.regexp_like(text, F.lit(f"[^{SPACE_SEPARATORS}]")).eqNullSafe(True)
 
 
 def empty_to_null(text: Column | str) -> Column:

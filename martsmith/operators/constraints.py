@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martsmith.functions.labels import all_matches
-from martsmith.operators.checks import unique
+from martsmith.operators import checks
 from martsmith.operators.joins import with_match_flag
 from martsmith.sources.scratch import materialize
 
@@ -24,27 +26,34 @@ class Screened(NamedTuple):
 
 @dataclass(frozen=True)
 class Constraints:
-    """Named SQL conditions that every row must meet, and columns whose values must be unique.
+    """Named SQL ``conditions`` that every row must meet, and columns whose values must be ``unique``.
 
-    As in a database, a condition that comes out null is not broken and nulls are never duplicates.
+    ``generated`` maps columns to the SQL that defines them. One that was delivered must equal its definition,
+    and one that was not is computed. As in a database, a condition that comes out null is not broken and
+    nulls are never duplicates.
     """
 
     conditions: Mapping[str, str] = field(default_factory=dict)
     unique: Sequence[str] = ()
+    generated: Mapping[str, str] = field(default_factory=dict)
 
     def screen(self, rows: DataFrame) -> Screened:
         """Split rows by the constraints. All rows that share a unique value are set aside, not all but one."""
-        broken: dict[str, Column] = {name: ~F.expr(condition) for name, condition in self.conditions.items()}
+        broken = {name: ~F.expr(condition) for name, condition in self.conditions.items()}
+        for column, defined_as in self.generated.items():
+            if column in rows.columns:
+                broken[f"generated_{column}"] = F.col(column) != F.expr(defined_as)
+            else:
+                rows = rows.withColumn(column, F.expr(defined_as))
         flagged = rows
         for column in self.unique:
             # Stored, because both halves of the result need them and finding them takes a shuffle.
-            repeated = materialize(unique(rows, column))
+            repeated = materialize(checks.unique(rows, column))
             flagged = with_match_flag(flagged, repeated, column, f"_{column}_repeats")
             broken[f"unique_{column}"] = F.col(f"_{column}_repeats")
-        any_broken = F.lit(False)
-        for condition in broken.values():
-            any_broken = any_broken | condition.eqNullSafe(True)
+
+        is_broken = reduce(or_, broken.values(), F.lit(False)).eqNullSafe(True)
         return Screened(
-            accepted=flagged.where(~any_broken).select(*rows.columns),
-            quarantined=flagged.where(any_broken).select(*rows.columns, all_matches(broken).alias("broken_rules")),
+            accepted=flagged.where(~is_broken).select(*rows.columns),
+            quarantined=flagged.where(is_broken).select(*rows.columns, all_matches(broken).alias("broken_rules")),
         )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from martsmith.functions.times import utc_date
 from martsmith.operators.frames import named
-from martsmith.sources.scratch import materialize
+from martsmith.sources.scratch import materialized
 from martsmith.sources.tables import Commit, Table, cluster_for_writing
 
 
@@ -45,13 +45,12 @@ class DailyTable:
         rows are filtered by the new keys, not the reverse, so that a small batch is the side that
         Spark broadcasts and the table is not shuffled.
         """
-        arrived = rows.dropDuplicates(keys)
         if self.table.head() is None:
-            return self.append(arrived, **notes)
-        arrived = materialize(arrived)
-        days = arrived.agg(F.collect_set(utc_date(self._time).cast("string"))).first()[0]
-        seen = self.table.read(partitions=days).join(arrived, keys, "left_semi")
-        return self.append(arrived.join(seen, keys, "left_anti"), **notes)
+            return self.append(rows.dropDuplicates(keys), **notes)
+        with materialized(rows.dropDuplicates(keys)) as arrived:
+            days = arrived.agg(F.collect_set(utc_date(self._time).cast("string"))).first()[0]
+            seen = self.table.read(partitions=days).join(arrived, keys, "left_semi")
+            return self.append(arrived.join(seen, keys, "left_anti"), **notes)
 
     def read(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """The rows from ``start`` up to but excluding ``end``. Days outside the range are not opened."""

@@ -112,7 +112,7 @@ class Audit:
 
     def latest_outcomes(self) -> DataFrame:
         """The outcomes of the newest invocation."""
-        return self.all_outcomes().where(F.col("invocation_id") == self.latest_invocation())
+        return self._log.read_added()
 
     def latest_problems(self) -> DataFrame:
         """The newest invocation's checks that failed or warned, most failures first."""

@@ -40,7 +40,7 @@ def source_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_ingest(spark: SparkSession, data_dir: str, run_at: datetime = LAST_RUN_AT) -> DataFrame:
     """Land the archive stamped and shifted to the run date; return the orders as read back from their files."""
     landed = ingest.ingest_shifted(spark, data_dir, scratch_folder(spark, "cafe-landing"), run_at)
-    return landed[ORDERS].drop("coupon_discount", "batch_no")
+    return landed.drop("coupon_discount", "batch_no")
 
 
 def order_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:

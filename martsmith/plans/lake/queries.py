@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.functions.times import HOUR
-from martsmith.operators.frames import union_all
+from martsmith.operators.frames import literal_rows, union_all
 from martsmith.operators.incremental import DailyTable
 from martsmith.plans.lake import customers, orders, rfm
 from martsmith.sources import cafe

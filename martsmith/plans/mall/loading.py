@@ -24,18 +24,13 @@ CONSTRAINTS = {
         unique=["product_code", "sku"],
     ),
     "mall_orders": Constraints(
-        {
-            "amounts_not_negative": "least(subtotal, tax_amount, shipping_fee) >= 0",
-            "total_adds_up": "total_amount = subtotal + tax_amount + shipping_fee",
-        },
+        {"amounts_not_negative": "least(subtotal, tax_amount, shipping_fee) >= 0"},
         unique=["order_number"],
+        generated={"total_amount": "subtotal + tax_amount + shipping_fee"},
     ),
     "mall_order_items": Constraints(
-        {
-            "quantity_positive": "quantity > 0",
-            "price_not_negative": "unit_price >= 0",
-            "total_adds_up": "line_total = quantity * unit_price",
-        }
+        {"quantity_positive": "quantity > 0", "price_not_negative": "unit_price >= 0"},
+        generated={"line_total": "quantity * unit_price"},
     ),
     "mall_payments": Constraints({"amount_not_negative": "payment_amount >= 0"}),
     "mall_shipments": Constraints(

@@ -15,10 +15,10 @@ SELECT * EXCLUDE (outsold_by, idle),
        count(*) OVER (ORDER BY -total_quantity_sold, product_id) AS quantity_rank,
        count(*) OVER (ORDER BY -unique_customers, product_id) AS customer_rank,
        percent_rank() OVER (ORDER BY total_sales) AS sales_percentile,
-       ['A', 'B', 'C'][1 + (outsold_by > 0.2)::INT + (outsold_by > 0.5)::INT] AS abc_category,
-       ['Active', 'Declining', 'At Risk', 'Inactive'][1 + (idle > 30)::INT + (idle > 90)::INT + (idle > 180)::INT]
-           AS product_lifecycle_stage
+       CASE WHEN outsold_by <= 0.2 THEN 'A' WHEN outsold_by <= 0.5 THEN 'B' ELSE 'C' END AS abc_category,
+       CASE WHEN idle <= 30 THEN 'Active' WHEN idle <= 90 THEN 'Declining' WHEN idle <= 180 THEN 'At Risk'
+            ELSE 'Inactive' END AS product_lifecycle_stage
 FROM (
-    SELECT *, percent_rank() OVER (ORDER BY -total_sales) AS outsold_by, ifnull(days_since_last_sale, 181) AS idle
+    SELECT *, percent_rank() OVER (ORDER BY -total_sales) AS outsold_by, days_since_last_sale AS idle
     FROM measured
 )

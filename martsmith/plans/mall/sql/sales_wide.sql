@@ -9,9 +9,9 @@ SELECT order_item_id, order_id, i.order_date, order_status, order_size_segment,
        (sign(price_difference) * 0.01 * (
            (20000 * (abs(price_difference) * 100)::BIGINT + (p.unit_price * 100)::BIGINT)
            // (p.unit_price * 200)::BIGINT))::DECIMAL(15, 2) AS price_change_percent,
-       ['Low', 'Medium', 'High'][1 + (total_amount >= 10000)::INT + (total_amount >= 30000)::INT]
+       CASE WHEN total_amount >= 30000 THEN 'High' WHEN total_amount >= 10000 THEN 'Medium' ELSE 'Low' END
            AS order_value_segment,
-       ['Single', 'Multiple', 'Bulk'][1 + (quantity > 1)::INT + (quantity > 3)::INT] AS purchase_pattern
+       CASE WHEN quantity > 3 THEN 'Bulk' WHEN quantity > 1 THEN 'Multiple' ELSE 'Single' END AS purchase_pattern
 FROM order_item_fact i JOIN order_fact USING (order_id)
 JOIN customer_history c ON c.customer_id = i.customer_id AND c.version_no = i.customer_version
 JOIN product_history p ON p.product_id = i.product_id AND p.version_no = i.product_version

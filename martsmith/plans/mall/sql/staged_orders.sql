@@ -4,9 +4,8 @@ SELECT o.order_id, customer_id, order_number, order_date, order_status, subtotal
        total_amount, year(order_date)::INT AS order_year, month(order_date)::INT AS order_month,
        day(order_date)::INT AS order_day, quarter(order_date)::INT AS order_quarter,
        dayofweek(order_date)::INT AS order_day_of_week,
-       ['small', 'medium', 'large', 'extra_large'][
-           1 + (total_amount >= 3000)::INT + (total_amount >= 10000)::INT + (total_amount >= 30000)::INT
-       ] AS order_size_segment,
+       CASE WHEN total_amount < 3000 THEN 'small' WHEN total_amount < 10000 THEN 'medium'
+            WHEN total_amount < 30000 THEN 'large' ELSE 'extra_large' END AS order_size_segment,
        total_amount > 0 AS is_valid_record,
        count(order_item_id) AS item_count, coalesce(sum(quantity), 0)::BIGINT AS total_quantity,
        coalesce(sum(line_total), 0)::DECIMAL(20, 2) AS items_total,

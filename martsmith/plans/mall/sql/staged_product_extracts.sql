@@ -4,9 +4,8 @@ SELECT product_id, trim(product_name) AS product_name, product_code, sku, unit_p
        CASE WHEN unit_price > 0 AND cost > 0 THEN sign(gain) * ((20000 * abs(gain) + base) // (2 * base)) * 0.01
             WHEN unit_price > 0 AND coalesce(cost, 0) = 0 THEN 100
             WHEN unit_price = 0 AND cost > 0 THEN -100 END::DECIMAL(15, 2) AS profit_margin,
-       ['low', 'medium', 'high', 'premium'][
-           1 + (unit_price >= 1000)::INT + (unit_price >= 5000)::INT + (unit_price >= 20000)::INT
-       ] AS price_tier,
+       CASE WHEN unit_price < 1000 THEN 'low' WHEN unit_price < 5000 THEN 'medium' WHEN unit_price < 20000 THEN 'high'
+            ELSE 'premium' END AS price_tier,
        status AS product_status, category_id, category_name, category_path, supplier_id, supplier_name,
        supplier_status, p.updated_at,
        category_name IS NOT NULL AND supplier_name IS NOT NULL AS has_valid_references,

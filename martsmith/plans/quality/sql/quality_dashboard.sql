@@ -1,8 +1,8 @@
 -- The table scores against the shipped impact list and the priorities that follow from it.
 -- uses: table_scores
 SELECT table_name, key_field, overall_quality_score, quality_grade, pass_rate, failed_assessments,
-       ['🟢 All Checks Passing', '🟡 Minor Issues', '🔴 Critical Issues'][
-           1 + (failed_assessments > 0)::INT + (failed_assessments > 2)::INT] AS status_indicator,
+       CASE WHEN failed_assessments = 0 THEN '🟢 All Checks Passing'
+            WHEN failed_assessments <= 2 THEN '🟡 Minor Issues' ELSE '🔴 Critical Issues' END AS status_indicator,
        business_impact, data_contamination, action_priority, execution_priority,
        row_number() OVER (ORDER BY execution_priority, -overall_quality_score NULLS LAST, table_name)::INT AS position
 FROM table_scores JOIN (VALUES

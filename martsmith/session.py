@@ -21,6 +21,10 @@ RECOMMENDED_SETTINGS = {
     # Joins on a hot key count on adaptive execution to split it.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "96m",
+    # Beyond 2000 partitions Spark otherwise records only average block sizes, and sees no skew to split.
+    "spark.shuffle.accurateBlockSkewedFactor": "2",
     # A small increment that touches hundreds of days is still written by many tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Unlike the default, this timestamp type has statistics, so filters on times skip row groups.

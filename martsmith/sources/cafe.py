@@ -29,6 +29,8 @@ SCHEMAS = {
 }
 TABLES = tuple(SCHEMAS)
 
+_SUBFOLDER = "delivery"
+
 CafeTables = Mapping[str, DataFrame]
 
 
@@ -43,18 +45,29 @@ def read_archive(spark: SparkSession, folder: str, names: Iterable[str] = TABLES
 
 
 def read_exports(spark: SparkSession, folder: str, names: Iterable[str] = TABLES) -> CafeTables:
-    """Raw tables from their CSV folders. ``batch_no`` may be a field or a ``batch_no=N`` subfolder."""
-    return {name: CSV.reader(spark, SCHEMAS[name]).load(f"{folder}/{name}") for name in names}
+    """Raw tables from their CSV folders.
+
+    Where the files are sorted into ``delivery=N`` subfolders, a filter on ``batch_no`` skips the other ones.
+    """
+
+    def read(name: str) -> DataFrame:
+        rows = CSV.reader(spark, SCHEMAS[name]).load(f"{folder}/{name}")
+        return rows.withColumn("batch_no", F.col(_SUBFOLDER)).drop(_SUBFOLDER) if _SUBFOLDER in rows.columns else rows
+
+    return {name: read(name) for name in names}
 
 
 def write_exports(spark: SparkSession, raw: CafeTables, folder: str) -> None:
-    """Write raw tables as new CSV folders, with a subfolder per delivery so that one can be read alone."""
+    """Write raw tables as new CSV folders, with a subfolder per delivery."""
 
-    def export(name: str) -> None:
-        by_delivery = [] if name == PRODUCTS else ["batch_no"]
-        CSV.writer(raw[name]).partitionBy(by_delivery).save(f"{folder}/{name}")
+    def write(name: str) -> None:
+        if name == PRODUCTS:
+            writer = CSV.writer(raw[name])
+        else:
+            writer = CSV.writer(raw[name].withColumn(_SUBFOLDER, F.col("batch_no"))).partitionBy(_SUBFOLDER)
+        writer.save(f"{folder}/{name}")
 
-    run_each(spark, export, raw)
+    run_each(spark, write, raw)
 
 
 def export_archive(spark: SparkSession, archive_dir: str, names: Iterable[str] = TABLES) -> str:

@@ -60,13 +60,14 @@ class Folder:
         if not self._fs.rename(self._locate(name), target):
             raise OSError(f"could not rename {name} to {new_name} in {self.path}")
 
-    def remove(self, name: str) -> None:
-        """Delete a subfolder that the caller has just made."""
-        self._fs.delete(self._locate(name), True)
-
     def create_temporary(self, label: str) -> str:
-        """Make a uniquely named subfolder that is removed when the application ends, and return its path."""
+        """Make a uniquely named subfolder that is removed when the application ends, and return its name."""
         name = f"{label}-{uuid.uuid4().hex}"
         self._fs.mkdirs(self._locate(name))
         self._fs.deleteOnExit(self._locate(name))
-        return f"{self.path}/{name}"
+        return name
+
+    def remove(self, name: str) -> None:
+        """Delete a subfolder that the caller itself has just made."""
+        self._fs.cancelDeleteOnExit(self._locate(name))
+        self._fs.delete(self._locate(name), True)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,7 +29,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder inside the shared one. It lasts until the application ends."""
-    return Folder(spark, shared_folder(spark)).create_temporary(f"martsmith-{label}")
+    shared = Folder(spark, shared_folder(spark))
+    name = shared.create_temporary(f"martsmith-{label}")
+    return f"{shared.path}/{name}"
 
 
 def scratch_store(spark: SparkSession, label: str) -> Store:
@@ -40,7 +44,20 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a cache, the table survives lost executors, cuts the lineage and tells Spark the true size.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'rows')}/table"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _through_folder(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the table goes with the block, so a stream does not pile up one per increment."""
+    shared = Folder(rows.sparkSession, shared_folder(rows.sparkSession))
+    name = shared.create_temporary("martsmith-rows")
+    try:
+        yield _through_folder(rows, f"{shared.path}/{name}")
+    finally:
+        shared.remove(name)
+
+
+def _through_folder(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/table")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/table")

@@ -14,7 +14,7 @@ from martsmith.operators.merge import merge
 from martsmith.plans.quality.business_rules import completed, payment_mismatches
 from martsmith.sources.formats import PARQUET
 from martsmith.sources.mall import SCHEMAS
-from martsmith.sources.scratch import materialize
+from martsmith.sources.scratch import materialized
 from martsmith.sources.tables import Store
 from martsmith.streaming.increments import has_increment, read_arrivals, start
 
@@ -88,7 +88,9 @@ def match_increment(output: Store, orders: DataFrame, payments: DataFrame, incre
     if waiting.head():
         unjudged = waiting.read().unionByName(unjudged)
     # The one pass over all stored orders; everything after it is the size of the increment.
-    their_orders = materialize(totals.read().join(unjudged.select("order_id").distinct(), "order_id", "left_semi"))
-    if not has_increment(alerts, increment):
-        alerts.append(payment_mismatches(unjudged, their_orders), increment=increment)
-    waiting.replace(lookup(unjudged, their_orders.select("order_id"), "order_id", "left_anti"), increment=increment)
+    needed = totals.read().join(unjudged.select("order_id").distinct(), "order_id", "left_semi")
+    with materialized(needed) as their_orders:
+        if not has_increment(alerts, increment):
+            alerts.append(payment_mismatches(unjudged, their_orders), increment=increment)
+        still_waiting = lookup(unjudged, their_orders.select("order_id"), "order_id", "left_anti")
+        waiting.replace(still_waiting, increment=increment)

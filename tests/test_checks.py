@@ -117,7 +117,14 @@ def test_constraints_set_rows_aside_with_all_their_reasons(frame):
     ]
 
 
-def test_a_score_that_only_rounds_up_to_its_mark_fails(spark):
+def test_generated_columns_are_checked_if_delivered_and_computed_if_not(frame):
+    constraints = Constraints(generated={"total": "a + b"})
+    rows = frame("a int, b int, total int", (1, 2, 3), (1, 2, 4))
+    assert rows_of(constraints.screen(rows).quarantined) == [(1, 2, 4, ["generated_total"])]
+    assert rows_of(constraints.screen(rows.drop("total")).accepted) == [(1, 2, 3), (1, 2, 3)]
+
+
+def test_a_score_that_is_only_rounded_up_to_its_mark_fails(spark):
     rows = spark.range(100_000).select(F.when(F.col("id") < 94_999, 1).alias("x"))
     scored = scores.with_scores(scores.profile(rows, complete=["x"], valid={"x": F.col("x") > 0}))
     assert rows_of(scored) == [

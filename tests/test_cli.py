@@ -34,13 +34,20 @@ def test_every_command_explains_itself(command, capsys):
     assert stop.value.code == 0 and "-dir" in capsys.readouterr().out
 
 
-def test_a_query_is_published_and_read_back(run, small_data, tmp_path):
-    table_dir = tmp_path / "night"
-    shown = run("query", name="monitoring.night_orders", input_dir=small_data, table_dir=table_dir)
-    assert "night_order_count" in shown
-    assert "|520 " in run("sql", store_dir=tmp_path, statement="SELECT total_order_count FROM night")
+def test_queries_are_listed_and_take_a_date(run, small_data):
+    assert "mall.daily_sales " in run("queries")
+    assert "|6 " in run("query", name="monitoring.month_seasonal", input_dir=small_data, as_of="2024-06-30")
+    assert "2024-06-30" in run("query", name="monitoring.volume", input_dir=small_data, as_of="2024-06-30")
+    with pytest.raises(ValueError, match="no query"):
+        run("query", name="mall.valid", input_dir=small_data)
+
+
+def test_a_query_is_published_and_read_back(run, spark, small_data, tmp_path):
+    table_dir, order_count = tmp_path / "night", f"|{Mall(spark, small_data).orders.count()} "
+    assert order_count in run("query", name="monitoring.night_orders", input_dir=small_data, table_dir=table_dir)
+    assert order_count in run("sql", store_dir=tmp_path, statement="SELECT total_order_count FROM night")
+    assert order_count in run("table-read", table_dir=table_dir, version=1)
     assert "replace" in run("table-history", table_dir=table_dir)
-    assert "|520 " in run("table-read", table_dir=table_dir, version=1)
     assert "/data/" not in run("table-tidy", table_dir=table_dir, keep_since="2020-01-01")
 
 
@@ -63,6 +70,9 @@ def test_the_cafe_and_lake_jobs_chain_through_their_folders(run, spark, awkward_
     folders = {"exports_dir": exports, "order_table_dir": tmp_path / "orders", "table_dir": tmp_path / "summary"}
     assert "create" in run("lake-merge-customers", batch_no=1, erase=True, **folders)
 
+    run("stream-cafe-orders", input_dir=f"{exports}/{cafe.ORDERS}", output_dir=tmp_path / "live")
+    assert "|6 " in run("sql", store_dir=tmp_path / "live", statement="SELECT max(batch_no) FROM orders")
+
 
 def test_the_mall_jobs_chain_through_their_folders(run, spark, small_data, tmp_path):
     folders = {"input_dir": small_data, "output_dir": tmp_path / "output"}

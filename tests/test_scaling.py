@@ -15,6 +15,7 @@ from martsmith.plans.mall import queries as mall
 from martsmith.plans.metrics import queries as metrics
 from martsmith.plans.monitoring import queries as monitoring
 from martsmith.plans.quality import queries as quality
+from martsmith.sources.cafe import ORDERS, export_archive, read_exports
 from martsmith.sources.mall import SCHEMAS, Mall
 from tests.comparison import assert_same, rows_of, session_settings
 
@@ -122,6 +123,11 @@ def test_the_order_fact_reads_no_json_and_no_addresses(spark, small_data, plan_o
     assert not re.search("_metadata|gateway_response|mall_addresses", plan_of(mall.order_fact(spark, small_data)))
 
 
+def test_a_single_delivery_is_read_from_its_own_folder(spark, small_data, plan_of):
+    orders = read_exports(spark, export_archive(spark, small_data, [ORDERS]), [ORDERS])[ORDERS]
+    assert re.search(r"PartitionFilters.*delivery#\d+ = 2", plan_of(orders.where("batch_no = 2")))
+
+
 def test_monitors_push_their_horizon_into_the_scan(spark, small_data, plan_of):
     pushed = " ".join(re.findall("PushedFilters.*", plan_of(monitoring.volume(spark, small_data))))
     assert "GreaterThanOrEqual(registration_date,2024-12-16)" in pushed

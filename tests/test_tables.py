@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from martsmith.session import run_each
 from martsmith.sources.formats import CSV, csv_format
-from martsmith.sources.scratch import materialize, shared_folder
+from martsmith.sources.scratch import materialize, materialized, shared_folder
 from martsmith.sources.tables import UnknownVersion
 from tests.comparison import assert_same, rows_of, utc
 
@@ -34,6 +35,14 @@ def test_a_table_can_be_rebuilt_from_itself_and_keeps_its_past(frame, output):
             reopened.find(**request)
 
 
+def test_the_newest_commit_is_found_in_a_log_of_any_length(frame, output):
+    writer, reader = output.table("t"), output.table("t")
+    staged = writer.stage(frame("n int", 1))
+    for version in range(1, 20):
+        writer.commit(dataclasses.replace(staged, version=version), "touch")
+        assert output.table("t").head().version == reader.head().version == version
+
+
 def test_a_write_that_fails_midway_changes_nothing(spark, output):
     table = output.table("t")
     table.replace(spark.range(3))
@@ -135,6 +144,13 @@ def test_scratch_tables_lie_in_the_sessions_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in stored.inputFiles())
 
 
+def test_a_scratch_table_for_a_block_goes_with_the_block(spark):
+    with materialized(spark.range(5)) as stored:
+        files = [Path(file.removeprefix("file:")) for file in stored.inputFiles()]
+        assert stored.count() == 5 and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_gets_no_local_scratch_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
