@@ -9,11 +9,13 @@ import typing
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from martsmith.catalog import ready_made_queries
 from martsmith.commands import COMMANDS
+from martsmith.errors import MartsmithError
 from martsmith.session import create_session
 
 
@@ -29,7 +31,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     shown_rows = options.pop("show")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("martsmith").setLevel(logging.INFO)
-    result = COMMANDS[name](spark or create_session(f"martsmith {name}"), **options)
+    try:
+        result = COMMANDS[name](spark or create_session(f"martsmith {name}"), **options)
+    except (MartsmithError, AnalysisException) as refusal:
+        raise SystemExit(f"martsmith {name}: {refusal}") from refusal
     if isinstance(result, DataFrame):
         result.show(shown_rows, truncate=False)
     elif isinstance(result, StreamingQuery):

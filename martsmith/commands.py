@@ -12,6 +12,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from martsmith.catalog import ready_made_queries
+from martsmith.errors import MartsmithError
 from martsmith.operators.frames import literal_rows
 from martsmith.operators.semantic import Request
 from martsmith.operators.suites import FAIL, WARN
@@ -134,7 +135,7 @@ def run_query(
     """Run a ready-made query such as mall.daily_sales; with --table-dir, publish its result there."""
     query = ready_made_queries().get(name)
     if query is None:
-        raise ValueError(f"there is no query {name!r}; the command 'queries' lists them")
+        raise MartsmithError(f"there is no query {name!r}; the command 'queries' lists them")
     clock = {"as_of": as_of, "now": end_of(as_of)} if as_of else {}
     accepted = inspect.signature(query).parameters
     result = query(spark, input_dir, **{option: value for option, value in clock.items() if option in accepted})

@@ -17,7 +17,7 @@ SEED = 7
 MAX_ITERATIONS = 40
 # Fitting stops once no centre moves by more than this many standard deviations.
 TOLERANCE = 0.01
-# The points are spread by their number alone, never by the size of the cluster that happens to run the job.
+# The points are spread by their number alone, never by how many executors happen to run the job.
 POINTS_PER_TASK, FEWEST_TASKS = 200_000, 8
 # Learned numbers are rounded, so that the order in which tasks add them up cannot change a result.
 DIGITS = 9
@@ -41,10 +41,10 @@ class Clusters:
         """
         row_count, *spreads = rows.agg(F.count("*"), *(sample_stddev(F.col(name)) for name in features)).first()
         factors = [round(1 / spread, DIGITS) if spread else 0.0 for spread in spreads]
+        unfitted = cls(features, factors, centres=[])
         if not row_count:
-            return cls(features, factors, [])
-        scaled = F.array(*(F.col(name) * factor for name, factor in zip(features, factors)))
-        points = rows.groupBy(scaled.alias("point")).agg(F.count("*").alias("weight"))
+            return unfitted
+        points = rows.groupBy(F.array(*unfitted._scaled()).alias("point")).agg(F.count("*").alias("weight"))
         tasks = max(math.ceil(row_count / POINTS_PER_TASK), FEWEST_TASKS)
         laid_out = points.repartition(tasks, "point").sortWithinPartitions("point")
         # The block solver, which Spark would pick, fails when there are fewer distinct points than clusters.

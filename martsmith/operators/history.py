@@ -20,6 +20,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martsmith.errors import MartsmithError
 from martsmith.functions.times import utc_date
 from martsmith.operators.frames import named
 from martsmith.operators.joins import lookup
@@ -46,7 +47,7 @@ def extract_times(extracts: DataFrame, only: datetime | None = None) -> list[dat
     micros = extracts.agg(F.collect_set(F.unix_micros("extracted_at"))).first()[0]
     times = [_EPOCH + timedelta(microseconds=value) for value in sorted(micros)]
     if only and only not in times:
-        raise ValueError(f"there is no extract of {only.isoformat()}")
+        raise MartsmithError(f"there is no extract of {only.isoformat()}")
     return [only] if only else times
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from martsmith.errors import MartsmithError
 from martsmith.operators.checks import any_null
 from martsmith.operators.frames import Keys, key_list
 from martsmith.sources.tables import Commit, Snapshot, Table
@@ -67,7 +68,7 @@ class Compliance:
         return messages
 
 
-class ContractViolation(ValueError):
+class ContractViolation(MartsmithError):
     """Rows were refused. ``compliance`` says why."""
 
     def __init__(self, compliance: Compliance):

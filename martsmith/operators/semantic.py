@@ -14,6 +14,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martsmith.errors import MartsmithError
 from martsmith.operators import checks
 from martsmith.operators.frames import as_rows, named, union_all
 from martsmith.operators.joins import lookup
@@ -32,7 +33,7 @@ AGGREGATIONS = {
 }
 
 
-class InvalidRequest(ValueError):
+class InvalidRequest(MartsmithError):
     """A request names something undeclared, or a dimension that its metric cannot reach."""
 
 

@@ -11,6 +11,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martsmith.errors import MartsmithError
 from martsmith.operators.frames import Keys, key_list, literal_rows
 from martsmith.session import run_each
 from martsmith.sources.tables import Store
@@ -19,7 +20,7 @@ PASS, WARN, FAIL, BUILT, SKIPPED = "pass", "warn", "fail", "built", "skipped"
 MODEL, CHECK = "model", "check"
 
 
-class ChecksFailed(RuntimeError):
+class ChecksFailed(MartsmithError):
     """Data failed a test that the job cannot go on without."""
 
 

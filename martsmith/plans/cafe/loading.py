@@ -28,10 +28,11 @@ def type_customers(raw: DataFrame) -> DataFrame:
 
 def type_orders(raw: DataFrame) -> DataFrame:
     """Every delivered order row, typed, with null in each field that cannot be read. Amounts are cents."""
-    required = _required_fields()
-    return raw.select(
-        *named(order_id="id", customer_id=empty_to_null("customer"), ordered_at=required.pop("ordered_at")),
-        *named(store_id=empty_to_null("store_id"), **required),
+    return raw.withColumns(_required_fields()).select(
+        *named(order_id="id", customer_id=empty_to_null("customer")),
+        "ordered_at",
+        empty_to_null("store_id").alias("store_id"),
+        *AMOUNTS,
         parse_whole_number(F.col("coupon_discount")).alias("coupon_discount"),
         "batch_no",
     )
@@ -58,8 +59,8 @@ def type_products(raw: DataFrame) -> DataFrame:
 
 
 def is_readable() -> Column:
-    """Whether a typed order row has its time and all its amounts."""
-    return ~any_null(["ordered_at", *AMOUNTS])
+    """Whether a typed order row has its time, all its amounts and its delivery."""
+    return ~any_null(["ordered_at", *AMOUNTS, "batch_no"])
 
 
 def readable_orders(raw: DataFrame) -> DataFrame:
@@ -96,4 +97,4 @@ def load_sources(spark: SparkSession, input_dir: str, output_dir: str) -> DataFr
 
 def _required_fields() -> dict[str, Column]:
     amounts = {name: parse_whole_number(F.col(name)) for name in AMOUNTS}
-    return {"ordered_at": parse_iso_time(F.col("ordered_at")), **amounts}
+    return {"ordered_at": parse_iso_time(F.col("ordered_at")), **amounts, "batch_no": F.col("batch_no")}

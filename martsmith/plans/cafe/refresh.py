@@ -14,6 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martsmith.errors import MartsmithError
 from martsmith.operators.frames import named, union_all
 from martsmith.operators.freshness import AGEING, STALE, Freshness
 from martsmith.plans.cafe import builds, marts
@@ -31,7 +32,7 @@ TRANSACTIONS, MASTER_DATA = (ORDERS, ORDER_ITEMS), (CUSTOMERS, PRODUCTS)
 LOAD_FRESHNESS = Freshness(warn_after=24, error_after=48)
 
 
-class StaleSource(RuntimeError):
+class StaleSource(MartsmithError):
     """A source was last loaded too long ago to build on."""
 
 

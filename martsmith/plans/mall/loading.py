@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martsmith.errors import MartsmithError
 from martsmith.operators.constraints import Constraints
 from martsmith.operators.frames import literal_rows
 from martsmith.operators.schemas import column_types, schema_changes
@@ -39,7 +40,7 @@ CONSTRAINTS = {
 }
 
 
-class SchemaMismatch(ValueError):
+class SchemaMismatch(MartsmithError):
     """A source's files don't have the declared columns and types."""
 
 

@@ -14,34 +14,43 @@ Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
 
-# No result depends on these settings; they only make the jobs run well.
-RECOMMENDED_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
+# No result depends on these settings; they only make the jobs run well. The first are fixed at start-up.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Beyond 2000 partitions Spark otherwise records only average block sizes, and sees no skew to split.
+    "spark.shuffle.accurateBlockSkewedFactor": "2",
+    # Incremental jobs run the same plans over and over; keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for every column makes wide models slow to put together.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These give way to whatever the cluster or ``spark-submit --conf`` says.
+DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
     # Joins on a hot key count on adaptive execution to split it.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "96m",
-    # Beyond 2000 partitions Spark otherwise records only average block sizes, and sees no skew to split.
-    "spark.shuffle.accurateBlockSkewedFactor": "2",
     # A small increment that touches hundreds of days is still written by many tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Unlike the default, this timestamp type has statistics, so filters on times skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Incremental jobs run the same plans over and over; keep their compiled code.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording a Python call site for every column makes wide models slow to put together.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def create_session(
     name: str = "martsmith", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session with the recommended settings; without ``master``, ``spark-submit`` decides where it runs."""
-    builder = SparkSession.builder.appName(name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """A session set up for these jobs; without ``master``, ``spark-submit`` decides where it runs."""
+    chosen = {**STARTUP_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName(name).config(map=chosen)
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for setting, value in DEFAULT_SETTINGS.items():
+        if setting not in chosen and not spark.sparkContext.getConf().contains(setting):
+            spark.conf.set(setting, value)
+    return spark
 
 
 def run_each(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.session import run_each
-from martsmith.sources.formats import CSV
+from martsmith.sources.formats import CSV, csv_format
 from martsmith.sources.scratch import scratch_folder
 
 CUSTOMERS = "cafe_customers"
@@ -29,6 +29,9 @@ SCHEMAS = {
 }
 TABLES = tuple(SCHEMAS)
 
+# Orders have a quarantine, so a garbled line is read as far as possible and set aside; it must not stop a feed.
+ORDER_FILES = csv_format(strict=False)
+
 _SUBFOLDER = "delivery"
 
 CafeTables = Mapping[str, DataFrame]
@@ -51,7 +54,7 @@ def read_exports(spark: SparkSession, folder: str, names: Iterable[str] = TABLES
     """
 
     def read(name: str) -> DataFrame:
-        rows = CSV.reader(spark, SCHEMAS[name]).load(f"{folder}/{name}")
+        rows = (ORDER_FILES if name == ORDERS else CSV).reader(spark, SCHEMAS[name]).load(f"{folder}/{name}")
         return rows.withColumn("batch_no", F.col(_SUBFOLDER)).drop(_SUBFOLDER) if _SUBFOLDER in rows.columns else rows
 
     return {name: read(name) for name in names}

@@ -30,11 +30,12 @@ class FileFormat:
         return rows.write.format(self.name).options(**self.options)
 
 
-def csv_format(escape: str = '"') -> FileFormat:
+def csv_format(escape: str = '"', strict: bool = True) -> FileFormat:
     """CSV with a header line, in which commas, quotes, backslashes, padding and line breaks survive.
 
     Quotes inside a field are doubled unless another ``escape`` is given. A header that differs from the
-    declared schema, or a field that does not fit its type, fails the read instead of turning into nulls.
+    declared schema fails the read. So does a line that does not fit it, unless ``strict`` is off; the fields
+    that cannot be read are then null.
     """
     options = {
         "header": True,
@@ -44,7 +45,7 @@ def csv_format(escape: str = '"') -> FileFormat:
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
         "enforceSchema": False,
-        "mode": "FAILFAST",
+        "mode": "FAILFAST" if strict else "PERMISSIVE",
         "maxRecordsPerFile": CSV_ROWS_PER_FILE,
     }
     return FileFormat("csv", options)

@@ -9,6 +9,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martsmith.errors import MartsmithError
 from martsmith.sources.files import Folder
 from martsmith.sources.tables import Store
 
@@ -22,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     if configured:
         return configured
     if not re.fullmatch(r"local(\[.*\])?", context.master):
-        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        raise MartsmithError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="martsmith-"))
     return context.getCheckpointDir()
 

@@ -15,7 +15,6 @@ from martsmith.operators.joins import lookup
 from martsmith.plans.cafe.loading import QUARANTINE, load_table, readable_orders, unreadable_orders
 from martsmith.plans.lake.orders import order_table
 from martsmith.sources import cafe
-from martsmith.sources.formats import CSV
 from martsmith.sources.tables import Store, Table
 from martsmith.streaming.increments import has_increment, read_arrivals, start
 
@@ -71,7 +70,7 @@ def summarize_increment(output: Store, raw: DataFrame, increment: int) -> None:
 
 
 def _arrivals(spark: SparkSession, input_dir: str) -> DataFrame:
-    return read_arrivals(spark, input_dir, CSV, cafe.SCHEMAS[cafe.ORDERS])
+    return read_arrivals(spark, input_dir, cafe.ORDER_FILES, cafe.SCHEMAS[cafe.ORDERS])
 
 
 def _ledger_entries(ledger: Table, raw: DataFrame) -> DataFrame:

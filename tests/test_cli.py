@@ -38,7 +38,7 @@ def test_queries_are_listed_and_take_a_date(run, small_data):
     assert "mall.daily_sales " in run("queries")
     assert "|6 " in run("query", name="monitoring.month_seasonal", input_dir=small_data, as_of="2024-06-30")
     assert "2024-06-30" in run("query", name="monitoring.volume", input_dir=small_data, as_of="2024-06-30")
-    with pytest.raises(ValueError, match="no query"):
+    with pytest.raises(SystemExit, match="no query"):
         run("query", name="mall.valid", input_dir=small_data)
 
 

@@ -7,6 +7,7 @@ from datetime import date, timedelta
 
 import pytest
 
+from martsmith.errors import MartsmithError
 from martsmith.operators.history import OPEN_END, History, extract_times, read_history
 from martsmith.sources.tables import Table
 from tests.comparison import assert_same, rows_of, utc, values_of
@@ -79,7 +80,7 @@ def test_a_stopped_run_leaves_the_history_and_can_be_repeated(frame, output, mon
 def test_an_extract_time_without_rows_is_refused(frame):
     extracts = frame(EXTRACT, (1, RUNS[0], RUNS[0], "red"))
     assert extract_times(extracts, only=RUNS[0]) == RUNS[:1]
-    with pytest.raises(ValueError):
+    with pytest.raises(MartsmithError, match="no extract"):
         extract_times(extracts, only=RUNS[1])
 
 

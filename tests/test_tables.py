@@ -11,10 +11,11 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from martsmith.errors import MartsmithError
 from martsmith.session import run_each
 from martsmith.sources.formats import CSV, csv_format
 from martsmith.sources.scratch import materialize, materialized, shared_folder
-from martsmith.sources.tables import UnknownVersion
+from martsmith.sources.tables import Table, UnknownVersion
 from tests.comparison import assert_same, rows_of, utc
 
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
@@ -115,6 +116,14 @@ def test_compaction_keeps_rows_and_notes_and_frees_old_folders(frame, output):
     assert [Path(path).name for path in expired if Path(path).exists()] == ["part=1", "part=1"]
 
 
+def test_a_table_remembers_its_file_format(spark, frame, output):
+    Table(spark, output.path, file_format=CSV).replace(frame("text string", "a,b"))
+    reopened = Table(spark, output.path)
+    reopened.append(frame("text string", "c"))
+    assert rows_of(reopened.read()) == [("a,b",), ("c",)]
+    assert all(file.endswith(".csv") for file in reopened.read().inputFiles())
+
+
 def test_stored_tables_can_be_queried_by_name(spark, frame, output):
     output.replace({"left_side": frame("n int", 1, 2), "right_side": frame("n int", 2, 3)})
     assert output.create_views() == ["left_side", "right_side"]
@@ -154,7 +163,7 @@ def test_a_scratch_table_for_a_block_goes_with_the_block(spark):
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_gets_no_local_scratch_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+    with pytest.raises(MartsmithError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
