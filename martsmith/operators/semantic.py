@@ -152,9 +152,12 @@ class MetricsLayer:
         return answer if request.limit is None else answer.limit(request.limit)
 
     def report(self, request: Request) -> DataFrame:
-        """The answer to an ordered request with each row's ``position``, for answers short enough to be read."""
+        """The answer to an ordered request with each row's ``position``. Its limit is what keeps it short."""
+        if not request.order_by or request.limit is None:
+            raise InvalidRequest("a report needs an order and a limit")
         answer = self.query(request)
-        return number_report(answer, *_sort_order(request.order_by, answer.columns)).select("position", *answer.columns)
+        numbered = number_report(answer, *_sort_order(request.order_by, answer.columns))
+        return numbered.select("position", *answer.columns)
 
     def query_each(self, metrics: Sequence[str], dimensions: Sequence[str], grains: Sequence[str]) -> DataFrame:
         """Answer one request per dimension and grain, all from a single pass over each table.

@@ -9,7 +9,9 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from martsmith.operators.ranking import number_report
 from martsmith.operators.semantic import PERIOD, MetricsLayer, Request
 from martsmith.plans.clock import DEFAULT_AS_OF
 from martsmith.plans.mall.queries import customer_lifetime_value, product_profit
@@ -68,16 +70,15 @@ def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_by_tenure(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Revenue and order count per customer tenure segment, largest first."""
-    segment = "customer_tenure_segment"
-    request = Request(["revenue", "order_count"], [segment], order_by=["-revenue", segment])
-    return _layer(spark, data_dir, as_of).report(request).select(segment, *request.metrics, "position")
+    request = Request(["revenue", "order_count"], ["customer_tenure_segment"])
+    segments = _layer(spark, data_dir, as_of).query(request)
+    return number_report(segments, F.desc("revenue"), F.asc_nulls_last("customer_tenure_segment"))
 
 
 def month_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly revenue by the region where each customer lives today."""
-    request = Request(["revenue"], ["region"], grain="month", order_by=[PERIOD, "region"])
-    report = _layer(spark, data_dir).report(request).withColumnRenamed(PERIOD, "metric_month")
-    return report.select("metric_month", "region", "revenue", "position")
+    """Monthly revenue by the region where each customer lives today: at most ten rows a month."""
+    months = _layer(spark, data_dir).query(Request(["revenue"], ["region"], grain="month"))
+    return number_report(months, PERIOD, F.asc_nulls_last("region")).withColumnRenamed(PERIOD, "metric_month")
 
 
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:

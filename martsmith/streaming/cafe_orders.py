@@ -6,11 +6,11 @@ Both jobs therefore remember it in their own tables, where it is cheap, and not
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martsmith.operators.frames import named
+from martsmith.operators.frames import named, union_all
 from martsmith.operators.joins import lookup
 from martsmith.plans.cafe.loading import QUARANTINE, load_table, readable_orders, unreadable_orders
 from martsmith.plans.lake.orders import order_table
@@ -48,9 +48,9 @@ def summarize_customers(
 def summarize_increment(output: Store, raw: DataFrame, increment: int) -> None:
     """Apply one increment of raw order rows to the ledger and then to the summary.
 
-    The ledger is only ever appended to. It takes the rows that are newer than any it has for their order,
-    and each of them names the row it replaces. Most customers' totals then just grow by the new rows. A
-    first or last order time cannot be taken back, so those who lost a row are summed up anew from the ledger.
+    The ledger is only ever appended to, as in bookkeeping: a correction is a reversal of the old entry and a
+    new entry. Most customers' totals just grow by their new entries. A first or last order time cannot be
+    subtracted, so only the customers with a reversal are summed up anew from the ledger.
     """
     ledger, summary = output.table(LEDGER), output.table(SUMMARY)
     if has_increment(summary, increment):
@@ -58,14 +58,13 @@ def summarize_increment(output: Store, raw: DataFrame, increment: int) -> None:
     if not has_increment(ledger, increment):
         ledger.append(_ledger_entries(ledger, raw), increment=increment)
 
-    entries = ledger.read_added()
-    corrected = entries.select(*named(customer_id="replaces.customer_id")).dropna().distinct()
-    replaced = ledger.read().select("order_id", *named(batch_no="replaces.batch_no")).dropna()
-    standing = lookup(ledger.read(), corrected, "customer_id", "left_semi").join(
-        replaced, ["order_id", "batch_no"], "left_anti"
-    )
-    grown = summary.read().unionByName(_as_totals(entries)) if summary.head() else _as_totals(entries)
-    totals = _add_up(grown).join(corrected, "customer_id", "left_anti").unionByName(_add_up(_as_totals(standing)))
+    entries = ledger.read_added().where(F.col("customer_id").isNotNull())
+    corrected = entries.where(F.col("sign") < 0).select("customer_id").distinct()
+    grown = union_all([summary.read(), _as_totals(entries)]) if summary.head() else _as_totals(entries)
+    their_entries = lookup(ledger.read(), corrected, "customer_id", "left_semi")
+    # Added up per order time first, an entry and its reversal cancel out and take their time with them.
+    standing = _add_up(_as_totals(their_entries), F.col("first_order_at").alias("at")).where("order_count > 0")
+    totals = union_all([_add_up(grown).join(corrected, "customer_id", "left_anti"), _add_up(standing)])
     summary.commit(summary.stage(totals), "merge", increment=increment)
 
 
@@ -74,28 +73,33 @@ def _arrivals(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _ledger_entries(ledger: Table, raw: DataFrame) -> DataFrame:
-    arrived = load_table(cafe.ORDERS, raw).select("order_id", "batch_no", "customer_id", "ordered_at", "order_total")
+    """Each arrived order that is newer than the ledger's (``sign`` 1), and the entry it replaces (-1)."""
+    content = F.struct("batch_no", "customer_id", "ordered_at", "order_total")
+    arrived = load_table(cafe.ORDERS, raw)
     earlier = ledger.read().join(arrived, "order_id", "left_semi") if ledger.head() else arrived.limit(0)
-    standing = earlier.groupBy("order_id").agg(F.max(F.struct("batch_no", "customer_id")).alias("replaces"))
-    is_newer = F.col("replaces").isNull() | (F.col("batch_no") > F.col("replaces.batch_no"))
-    return arrived.join(standing, "order_id", "left").where(is_newer)
+    standing = earlier.groupBy("order_id").agg(F.max(content).alias("old"))
+
+    old = F.col("old")
+    newer = arrived.join(standing, "order_id", "left").where(old.isNull() | (F.col("batch_no") > old["batch_no"]))
+    both = F.array(content.withField("sign", F.lit(1)), old.withField("sign", F.lit(-1)))
+    return newer.select("order_id", F.inline(both)).where(F.col("sign").isNotNull())
 
 
 def _as_totals(entries: DataFrame) -> DataFrame:
-    """Each order of a known or unknown customer, in the shape of a summary row."""
-    return entries.where(F.col("customer_id").isNotNull()).select(
+    """Each ledger entry in the shape of a summary row."""
+    return entries.select(
         "customer_id",
         *named(
-            order_count=F.lit(1).cast("bigint"),
-            total_amount="order_total",
+            order_count=F.col("sign").cast("bigint"),
+            total_amount=F.col("sign") * F.col("order_total"),
             first_order_at="ordered_at",
             last_order_at="ordered_at",
         ),
     )
 
 
-def _add_up(totals: DataFrame) -> DataFrame:
-    return totals.groupBy("customer_id").agg(
+def _add_up(totals: DataFrame, *also_by: Column) -> DataFrame:
+    return totals.groupBy("customer_id", *also_by).agg(
         *named(
             order_count=F.sum("order_count"),
             total_amount=F.sum("total_amount"),

@@ -87,8 +87,11 @@ def match_increment(output: Store, orders: DataFrame, payments: DataFrame, incre
     unjudged = payments.select(*_PAYMENT)
     if waiting.head():
         unjudged = waiting.read().unionByName(unjudged)
-    # The one pass over all stored orders; everything after it is the size of the increment.
-    needed = totals.read().join(unjudged.select("order_id").distinct(), "order_id", "left_semi")
+    # A waiting payment can only match a new order, so no id below this increment's lowest is needed. Ids grow
+    # with time, which lets the scan skip the older files. Everything after it is the size of the increment.
+    lowest_id = union_all([orders, payments]).agg(F.min("order_id")).first()[0]
+    recent = totals.read().where(F.col("order_id") >= F.lit(lowest_id))
+    needed = recent.join(unjudged.select("order_id").distinct(), "order_id", "left_semi")
     with materialized(needed) as their_orders:
         if not has_increment(alerts, increment):
             alerts.append(payment_mismatches(unjudged, their_orders), increment=increment)

@@ -58,6 +58,8 @@ def test_filters_may_use_joined_dimensions_and_null(layer):
 def test_having_order_and_limit(layer):
     request = Request(["revenue"], ["region"], having="revenue < 60", order_by=["-revenue"], limit=1)
     assert rows_of(layer.report(request)) == [(1, "north", 30)]
+    with pytest.raises(InvalidRequest):
+        layer.report(Request(["revenue"], ["region"], order_by=["-revenue"]))
 
 
 @pytest.mark.parametrize("metrics", [["avg_order_value", "delivered_revenue"], ["buyer_count", "items_sold"]])
