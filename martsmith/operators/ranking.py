@@ -114,4 +114,5 @@ def _sorted_slices(rows: DataFrame, order_by: Sequence[Column | str], weight: Co
     sliced = materialize(ordered.withColumns({"_slice": F.spark_partition_id(), "_place": place}))
     weights = dict(sliced.groupBy("_slice").agg(F.sum(weight)).collect())
     before = [0, *accumulate(weights.get(index, 0) for index in range(max(weights, default=0) + 1))]
-    return Numbered(sliced.withColumn("_before", F.lit(before).cast("array<bigint>")[F.col("_slice")]), before[-1])
+    offset = F.lit(before).cast("array<bigint>")[F.col("_slice")]
+    return Numbered(sliced.withColumn("_before", offset), total=before[-1])

@@ -79,8 +79,12 @@ def load_table(name: str, raw: DataFrame) -> DataFrame:
     """One row per id, from the last delivery that has a usable one."""
     if name == PRODUCTS:
         return type_products(raw).distinct()
-    typed = {CUSTOMERS: type_customers, ORDERS: readable_orders, ORDER_ITEMS: type_order_items}[name](raw)
-    return keep_latest(typed, typed.columns[0], "batch_no")
+    usable_rows, key = {
+        CUSTOMERS: (type_customers, "customer_id"),
+        ORDERS: (readable_orders, "order_id"),
+        ORDER_ITEMS: (type_order_items, "order_item_id"),
+    }[name]
+    return keep_latest(usable_rows(raw), key, "batch_no")
 
 
 def load(raw: CafeTables) -> CafeTables:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from datetime import date, datetime
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,18 +24,25 @@ from martsmith.sources.tables import Store
 CUSTOMERS, PRODUCTS, DATES = "mall_customer_history", "mall_product_history", "mall_date_dimension"
 ORDERS, LINES = "mall_order_fact", "mall_order_item_fact"
 
-# Every table of the warehouse with its key and, if it has one, the amount it is reconciled by.
+
+class Layout(NamedTuple):
+    """A table's key and, if it has one, the amount by which it is reconciled."""
+
+    key: str
+    amount: str | None = None
+
+
 TABLES = {
-    CUSTOMERS: ("customer_key", None),
-    PRODUCTS: ("product_key", None),
-    DATES: ("date_key", None),
-    ORDERS: ("order_id", "total_amount"),
-    LINES: ("order_item_id", "line_total"),
-    "mall_sales_wide": ("order_item_id", "line_total"),
-    "mall_daily_sales": ("date_key", "total_sales"),
-    "mall_product_performance": ("product_id", "total_sales"),
-    "mall_customer_segments": ("customer_id", "total_spent"),
-    "mall_order_processing": ("order_id", "total_amount"),
+    CUSTOMERS: Layout("customer_key"),
+    PRODUCTS: Layout("product_key"),
+    DATES: Layout("date_key"),
+    ORDERS: Layout("order_id", "total_amount"),
+    LINES: Layout("order_item_id", "line_total"),
+    "mall_sales_wide": Layout("order_item_id", "line_total"),
+    "mall_daily_sales": Layout("date_key", "total_sales"),
+    "mall_product_performance": Layout("product_id", "total_sales"),
+    "mall_customer_segments": Layout("customer_id", "total_spent"),
+    "mall_order_processing": Layout("order_id", "total_amount"),
 }
 
 # Foreign keys: the referring table and column, and the table whose key they must hold.
@@ -119,19 +126,19 @@ def reconciliation(warehouse: Store) -> DataFrame:
         columns = named(table_name=F.lit(name), row_count=F.count("*"), amount=total.cast(MONEY_TOTAL))
         return warehouse.read(name).agg(*columns)
 
-    return union_all(totals(name, amount) for name, (_, amount) in TABLES.items())
+    return union_all(totals(name, layout.amount) for name, layout in TABLES.items())
 
 
-def _write_unfinished(warehouse: Store, models: Mapping[str, Callable[[], DataFrame]], build: Any) -> None:
+def _write_unfinished(warehouse: Store, models: Mapping[str, Callable[[], DataFrame]], build: dict[str, Any]) -> None:
     unfinished = [name for name in models if warehouse.table(name).note("build") != build]
     run_each(warehouse.spark, lambda name: warehouse.table(name).replace(models[name](), build=build), unfinished)
 
 
 def _test_warehouse(warehouse: Store, audit: Audit) -> list[Outcome]:
     suite = [
-        *(Check(name, key, checks.primary_key) for name, (key, _) in TABLES.items()),
+        *(Check(name, layout.key, checks.primary_key) for name, layout in TABLES.items()),
         *(
-            Check(name, column, checks.relationship, {"to": warehouse.read(to), "field": TABLES[to][0]})
+            Check(name, column, checks.relationship, {"to": warehouse.read(to), "field": TABLES[to].key})
             for name, column, to in REFERENCES
         ),
         Check(ORDERS, "total_amount", checks.not_negative),

@@ -59,18 +59,16 @@ CONTRACTS = {
     ),
 }
 
-_SOURCES = {
-    CUSTOMERS: ["mall_customers", "mall_orders", "mall_payments"],
-    PRODUCTS: ["mall_products", "mall_categories", "mall_orders", "mall_order_items"],
-    ORDERS: ["mall_orders", "mall_customers", "mall_order_items", "mall_payments"],
-}
-
 
 def publish_mart(name: str, read: Callable[[str], DataFrame], output: Store, as_of: date) -> Commit:
     """Build one mart from the source tables that ``read`` returns, and publish it if it keeps its contract."""
-    models = {
-        CUSTOMERS: lambda *tables: summaries.customer_lifetime_value(*tables, as_of),
-        PRODUCTS: summaries.product_profit,
-        ORDERS: summaries.order_payment_status,
-    }
-    return CONTRACTS[name].publish(output.table(name), models[name](*map(read, _SOURCES[name])))
+    orders = read("mall_orders")
+    if name == CUSTOMERS:
+        rows = summaries.customer_lifetime_value(read("mall_customers"), orders, read("mall_payments"), as_of)
+    elif name == PRODUCTS:
+        products, categories = read("mall_products"), read("mall_categories")
+        rows = summaries.product_profit(products, categories, orders, read("mall_order_items"))
+    else:
+        items, payments = read("mall_order_items"), read("mall_payments")
+        rows = summaries.order_payment_status(orders, read("mall_customers"), items, payments)
+    return CONTRACTS[name].publish(output.table(name), rows)

@@ -22,6 +22,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
         "spark.ui.showConsoleProgress": "false",
     }
     session = create_session("martsmith-tests", "local[*]", settings)
