@@ -124,9 +124,7 @@ def score_volume(spark: SparkSession, input_dir: str, output_dir: str, start: da
 
 def ask_metrics(spark: SparkSession, star_dir: str, request: str) -> DataFrame:
     """Answer a request such as '{"metrics": ["revenue"], "grain": "month"}' from a stored star schema."""
-    fields = json.loads(request)
-    bounds = {name: date.fromisoformat(fields[name]) for name in ("start", "end") if name in fields}
-    return metrics_layer(Store(spark, star_dir).read).query(Request(**fields | bounds))
+    return metrics_layer(Store(spark, star_dir).read).query(Request.from_json(request))
 
 
 def run_query(

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 Keys = str | Sequence[str]
 
@@ -34,6 +34,12 @@ def union_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
 
 
+def with_missing_columns(rows: DataFrame, columns: Iterable[StructField]) -> DataFrame:
+    """Add those of the ``columns`` that the rows lack, as nulls of the right type."""
+    missing = [column for column in columns if column.name not in rows.columns]
+    return rows.withColumns({column.name: F.lit(None).cast(column.dataType) for column in missing})
+
+
 def zero_if_null(rows: DataFrame, *columns: str) -> DataFrame:
     """Turn the nulls that an outer join left in count and sum columns into zeros of the same type."""
     return rows.fillna(0, subset=list(columns))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from martsmith.errors import MartsmithError
 from martsmith.functions.times import utc_date
-from martsmith.operators.frames import named
+from martsmith.operators.frames import named, with_missing_columns
 from martsmith.operators.joins import lookup
 from martsmith.sources.tables import Table
 
@@ -32,6 +32,7 @@ _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 # A stored history keeps each record's last version apart from the superseded ones, which never change again.
 _STANDING, _LAST, _SUPERSEDED = "standing", "last", "superseded"
+_BOOKKEEPING = ("extracted_at", "updated_at", "version_no", "valid_from", "valid_to", _STANDING)
 
 
 def is_open() -> Column:
@@ -67,7 +68,8 @@ class History:
         """Apply the extracts taken at the times in ``runs`` to a stored history, oldest first, a commit each.
 
         An extract no newer than the last one applied is skipped. Only each record's last version is read
-        and rewritten, so a run costs the same however long the history has grown.
+        and rewritten, so a run costs the same however long the history has grown. Attributes may be added or
+        dropped between runs; versions from the other side of the change show null for them.
         """
         table = Table(table.spark, table.path, partition_by=_STANDING)
         for extracted_at in sorted(runs):
@@ -143,8 +145,9 @@ class History:
 
     def _advance(self, last_versions: DataFrame, extract: DataFrame, extracted_at: datetime) -> DataFrame:
         """Each record's last version after the extract, preceded by the one it superseded, if any."""
-        stored = [name for name in last_versions.columns if name != _STANDING]
-        previous = last_versions.select(self.key, F.struct(*stored).alias("_old"))
+        extract = with_missing_columns(extract, last_versions.select(*self._attributes(last_versions)).schema)
+        stored = self._version(extract, F.col("version_no"), F.col("valid_from"), F.col("valid_to"))
+        previous = with_missing_columns(last_versions, extract.schema).select(self.key, F.struct(*stored).alias("_old"))
         joined = extract.withColumn("_present", F.lit(True)).join(previous, self.key, "full")
 
         old, present, updated_at = F.col("_old"), F.col("_present").isNotNull(), F.col("updated_at")
@@ -166,12 +169,15 @@ class History:
 
     def _version(self, source: DataFrame, number: Column, start: Column, end: Column) -> list[Column | str]:
         """The columns of a version opened by a source row. Its surrogate key is the same on every rerun."""
-        attributes = [name for name in source.columns if name not in (self.key, "extracted_at", "updated_at")]
         surrogate = F.md5(F.concat_ws("#", F.col(self.key).cast("string"), number.cast("string")))
         return [
             self.key,
             number.alias("version_no"),
             surrogate.alias(self.surrogate_key),
-            *attributes,
+            *self._attributes(source),
             *named(valid_from=start, valid_to=end),
         ]
+
+    def _attributes(self, rows: DataFrame) -> list[str]:
+        """The columns of an extract, or of stored versions, that describe the record."""
+        return [name for name in rows.columns if name not in (self.key, self.surrogate_key, *_BOOKKEEPING)]

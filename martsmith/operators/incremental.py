@@ -45,12 +45,13 @@ class DailyTable:
         rows are filtered by the new keys, not the reverse, so that a small batch is the side that
         Spark broadcasts and the table is not shuffled.
         """
-        if self.table.head() is None:
-            return self.append(rows.dropDuplicates(keys), **notes)
         with materialized(rows.dropDuplicates(keys)) as arrived:
+            if self.table.head() is None:
+                return self.append(arrived, **notes)
             days = arrived.agg(F.collect_set(utc_date(self._time).cast("string"))).first()[0]
-            seen = self.table.read(partitions=days).join(arrived, keys, "left_semi")
-            return self.append(arrived.join(seen, keys, "left_anti"), **notes)
+            seen = self.table.read(partitions=days).join(arrived, keys, "left_semi").select(*keys)
+            with materialized(seen) as copies:
+                return self.append(arrived.join(copies, keys, "left_anti"), **notes)
 
     def read(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """The rows from ``start`` up to but excluding ``end``. Days outside the range are not opened."""

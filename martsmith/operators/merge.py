@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from martsmith.operators.frames import Keys, key_list, named
+from martsmith.operators.frames import Keys, key_list, named, with_missing_columns
 
 
 @dataclass(frozen=True)
@@ -40,9 +40,7 @@ def merge(
     for a table that does not exist yet.
     """
     keys = key_list(keys)
-    target = source.limit(0) if target is None else target
-    added = [column for column in source.schema if column.name not in target.columns]
-    target = target.select("*", *(F.lit(None).cast(column.dataType).alias(column.name) for column in added))
+    target = source.limit(0) if target is None else with_missing_columns(target, source.schema)
     values = [name for name in source.columns if name not in keys]
     doomed = F.lit(False) if delete_when is None else delete_when
     incoming = source.select(*keys, *named(_new=F.struct(*values), _delete=doomed))

@@ -7,6 +7,7 @@ request can inflate a total.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
@@ -105,6 +106,21 @@ class Request:
     order_by: Sequence[str] = ()
     limit: int | None = None
 
+    def __post_init__(self) -> None:
+        for names in (self.metrics, self.dimensions, self.order_by, *self.filters.values()):
+            if not isinstance(names, list | tuple):
+                raise InvalidRequest(f"expected a list, not {names!r}")
+
+    @classmethod
+    def from_json(cls, text: str) -> Request:
+        """A request from a JSON object with the same field names and ISO dates."""
+        try:
+            fields = json.loads(text)
+            bounds = {name: date.fromisoformat(fields[name]) for name in ("start", "end") if name in fields}
+            return cls(**fields | bounds)
+        except (TypeError, ValueError) as error:
+            raise InvalidRequest(f"cannot read the request: {error}") from error
+
 
 class MetricsLayer:
     """Answers requests from declared models, whose tables ``read`` returns by name."""

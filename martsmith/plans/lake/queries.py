@@ -9,9 +9,10 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField
 
 from martsmith.functions.times import HOUR
-from martsmith.operators.frames import literal_rows, union_all
+from martsmith.operators.frames import literal_rows, union_all, with_missing_columns
 from martsmith.operators.incremental import DailyTable
 from martsmith.plans.lake import customers, orders, rfm
 from martsmith.sources import cafe
@@ -43,9 +44,7 @@ def orders_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def orders_add_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same table when it gains the coupon column on the way."""
     rows = _replay_appends(spark, data_dir, coupons=True).read()
-    if "coupon_discount" in rows.columns:
-        return rows
-    return rows.withColumn("coupon_discount", F.lit(None).cast("bigint"))
+    return with_missing_columns(rows, [StructField("coupon_discount", LongType())])
 
 
 def coupon_census(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,8 +33,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "96m",
-    # A small increment that touches hundreds of days is still written by many tasks.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Unlike the default, this timestamp type has statistics, so filters on times skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }

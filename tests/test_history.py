@@ -77,6 +77,18 @@ def test_a_stopped_run_leaves_the_history_and_can_be_repeated(frame, output, mon
     assert values_of(THINGS.timeline(read_history(table), 1), "colour") == ["red", "blue"]
 
 
+def test_attributes_may_come_and_go_between_runs(frame, output):
+    table = output.table("history")
+    THINGS.record(table, frame(EXTRACT, (1, RUNS[0], RUNS[0], "red"), (2, RUNS[0], RUNS[0], "blue")), RUNS[:1])
+    sized = frame(EXTRACT.replace("colour string", "size int"), (1, RUNS[1], RUNS[1], 5), (2, RUNS[1], RUNS[0], 6))
+    THINGS.record(table, sized, RUNS[1:2])
+    assert rows_of(read_history(table), "id", "version_no", "colour", "size") == [
+        (1, 1, "red", None),
+        (1, 2, None, 5),
+        (2, 1, "blue", None),
+    ]
+
+
 def test_an_extract_time_without_rows_is_refused(frame):
     extracts = frame(EXTRACT, (1, RUNS[0], RUNS[0], "red"))
     assert extract_times(extracts, only=RUNS[0]) == RUNS[:1]

@@ -90,6 +90,21 @@ def test_unknown_and_unreachable_names_are_refused(layer, refused):
         layer.query(refused)
 
 
+@pytest.mark.parametrize(
+    "text",
+    [
+        "revenue",
+        '{"metrics": "revenue"}',
+        '{"metrics": ["revenue"], "filters": {"region": "north"}}',
+        '{"metrics": ["revenue"], "group_by": ["region"]}',
+        '{"metrics": ["revenue"], "start": "yesterday"}',
+    ],
+)
+def test_malformed_requests_are_refused_rather_than_misread(text):
+    with pytest.raises(InvalidRequest):
+        Request.from_json(text)
+
+
 def test_the_layer_says_what_can_be_asked(layer):
     assert "avg_order_value" in layer.metrics()
     assert {"region", "order_status"} < set(layer.dimensions("avg_order_value")) < set(layer.dimensions("items_sold"))

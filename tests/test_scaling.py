@@ -17,12 +17,14 @@ from martsmith.plans.monitoring import queries as monitoring
 from martsmith.plans.quality import queries as quality
 from martsmith.sources.cafe import ORDERS, export_archive, read_exports
 from martsmith.sources.mall import SCHEMAS, Mall
+from martsmith.sources.tables import cluster_for_writing
 from tests.comparison import assert_same, rows_of, session_settings
 
 # Makes kilobytes behave like terabytes: nothing is small enough to broadcast, and any lopsided partition is hot.
 AS_IF_HUGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
 }
@@ -123,6 +125,21 @@ def test_the_order_fact_reads_no_json_and_no_addresses(spark, small_data, plan_o
     assert not re.search("_metadata|gateway_response|mall_addresses", plan_of(mall.order_fact(spark, small_data)))
 
 
+def test_a_hot_partition_is_written_by_several_tasks_and_the_others_by_one(spark, output):
+    rows = spark.range(30_000, numPartitions=6).selectExpr("if(id % 1000 = 0, id, -1) AS part", "md5(string(id)) AS x")
+    table = output.table("t", partition_by="part")
+    with session_settings(spark, AS_IF_HUGE):
+        table.replace(cluster_for_writing(rows, "part"))
+    assert [len(table.read(partitions=[part]).inputFiles()) for part in (-1, 1000)] == [6, 1]
+
+
+def test_a_small_batch_is_written_by_all_cores(spark, tmp_path):
+    path = str(tmp_path / "with space")
+    spark.range(100).write.parquet(path)
+    spread = cluster_for_writing(spark.read.parquet(path), "id")
+    assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
 def test_a_single_delivery_is_read_from_its_own_folder(spark, small_data, plan_of):
     orders = read_exports(spark, export_archive(spark, small_data, [ORDERS]), [ORDERS])[ORDERS]
     assert re.search(r"PartitionFilters.*delivery#\d+ = 2", plan_of(orders.where("batch_no = 2")))
