@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from martsmith.errors import MartsmithError
 from martsmith.functions.times import utc_date
 from martsmith.operators.frames import named, with_missing_columns
-from martsmith.operators.joins import lookup
+from martsmith.operators.joins import Salting, lookup
 from martsmith.sources.tables import Table
 
 OPEN_END = datetime(9999, 12, 31, tzinfo=timezone.utc)
@@ -124,7 +124,13 @@ class History:
         return versions.where(F.col(self.key) == key).orderBy("version_no")
 
     def join_as_of(
-        self, facts: DataFrame, versions: DataFrame, day: str, columns: list[Column | str], how: str = "left"
+        self,
+        facts: DataFrame,
+        versions: DataFrame,
+        day: str,
+        columns: list[Column | str],
+        how: str = "left",
+        salting: Salting | None = None,
     ) -> DataFrame:
         """Add ``columns`` of the version in force on each fact's ``day``; no fact is ever repeated.
 
@@ -132,12 +138,13 @@ class History:
         counts. Facts that already carry the surrogate key are joined on it.
         """
         if self.surrogate_key in facts.columns:
-            return lookup(facts, versions.select(self.surrogate_key, *columns), self.surrogate_key, how)
+            by_key = versions.select(self.surrogate_key, *columns)
+            return lookup(facts, by_key, self.surrogate_key, how, salting=salting)
         periods = versions.select(
             self.key, *columns, *named(_first_day=utc_date("valid_from"), _end_day=utc_date("valid_to"))
         )
         in_force = (F.col("_first_day") <= F.col(day)) & (F.col(day) < F.col("_end_day"))
-        return lookup(facts, periods, self.key, how, where=in_force).drop("_first_day", "_end_day")
+        return lookup(facts, periods, self.key, how, where=in_force, salting=salting).drop("_first_day", "_end_day")
 
     def _first_versions(self, extract: DataFrame) -> DataFrame:
         columns = self._version(extract, F.lit(1), F.col("updated_at"), F.lit(OPEN_END))

@@ -1,16 +1,46 @@
 """Many-to-one joins that stay balanced when one key holds a large share of the rows.
 
-Nothing here forces a broadcast. Spark broadcasts the looked-up side while its size is under the session's
-threshold; beyond that both sides are shuffled, and adaptive execution splits the oversized partitions.
-Joins between two sides that are both unique by the key cannot be skewed and use ``DataFrame.join``.
+Nothing here forces a broadcast: Spark broadcasts the looked-up side while its size is under the session's
+threshold. Beyond that both sides are shuffled, with two defences against skew. The few keys that hold a
+large share are salted, and adaptive execution splits whatever partition is still oversized. Joins between two
+sides that are both unique by the key cannot be skewed and use ``DataFrame.join``.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martsmith.operators.frames import Keys, key_list
+from martsmith.sources.sizes import MEGABYTE, input_bytes, reads_one_table
+
+# A key is hot from this share of the rows on, so there are never more than 50 hot keys.
+HOT_SHARE = 0.02
+SALTS_PER_PARTITION = 8
+
+# Hot keys are not looked for in so few rows that one task could take them all, nor if the table gets broadcast.
+SMALLEST_SALTED_ROWS, SMALLEST_SALTED_TABLE = 48 * MEGABYTE, 10 * MEGABYTE
+# The sample has a fixed size, some ten thousand rows, however large the input.
+SAMPLED_BYTES = MEGABYTE // 4
+
+
+@dataclass(frozen=True)
+class Salting:
+    """How to spread a hot key's rows over many tasks: by a hash of their ``row_id`` column.
+
+    A random salt would not do, because a retried task must send every row to the same place again. The hot
+    keys are found in a sample of the rows, or of the table that is their ``origin``. No join is run twice
+    just to sample it; rows that would need one are left to adaptive execution.
+    """
+
+    row_id: str
+    origin: DataFrame | None = None
+
+    def as_in(self, origin: DataFrame) -> Salting:
+        """The same salting, with the hot keys taken from ``origin``."""
+        return Salting(self.row_id, origin)
 
 
 def lookup(
@@ -20,26 +50,53 @@ def lookup(
     how: str = "left",
     where: Column | None = None,
     null_matches: bool = False,
+    salting: Salting | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row, or a few, per key; ``where`` narrows the matches.
 
-    Spark only splits a hot partition if both sides come straight from the join's own shuffle and no later
-    step counts on that shuffle's layout. A ``table`` that was just grouped by the key, or a grouping by the
-    key after the join, would quietly switch the splitting off. Joining on the key's hash as well as the key
-    matches the same rows but gives the join a layout that no neighbour shares, so it can always be split.
+    Both sides are matched on a lane as well as on the key. An ordinary key has a single lane, its hash. The
+    rows of a hot key are dealt over many lanes, and its ``table`` rows are repeated in each of them.
+
+    The lane matters even without hot keys. Spark only splits a partition if both sides come straight from the
+    join's own shuffle and no later step counts on that shuffle's layout, which a grouping by the key just before
+    or after would quietly prevent. With the lane, the join has a layout that no neighbour shares.
     """
     keys = key_list(on)
     twins = {key: f"_{key}_in_table" for key in keys}
+    row_lane = _key_hash([F.col(key) for key in keys])
+    table_lane = _key_hash([F.col(twin).try_cast(rows.schema[key].dataType) for key, twin in twins.items()])
+
+    if salting and input_bytes(table) >= SMALLEST_SALTED_TABLE:
+        sampled = rows if salting.origin is None else salting.origin
+        if hot := _hot_hashes(sampled.select(row_lane)):
+            salts = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            row_lane += F.when(row_lane.isin(hot), F.pmod(F.xxhash64(salting.row_id), F.lit(salts))).otherwise(0)
+            last_lane = table_lane + F.when(table_lane.isin(hot), salts - 1).otherwise(0)
+            table_lane = F.explode(F.sequence(table_lane, last_lane))
+
     pairs = [(F.col(key), F.col(twin)) for key, twin in twins.items()]
     conditions = [key.eqNullSafe(twin) if null_matches else key == twin for key, twin in pairs]
-    first = keys[0]
-    conditions.append(F.hash(first) == F.hash(F.col(twins[first]).try_cast(rows.schema[first].dataType)))
-    if where is not None:
-        conditions.append(where)
-    return rows.join(table.withColumnsRenamed(twins), conditions, how).drop(*twins.values())
+    conditions += [row_lane == F.col("_lane"), F.lit(True) if where is None else where]
+    in_lanes = table.withColumnsRenamed(twins).withColumn("_lane", table_lane)
+    return rows.join(in_lanes, conditions, how).drop(*twins.values(), "_lane")
 
 
 def with_match_flag(rows: DataFrame, table: DataFrame, on: Keys, flag: str) -> DataFrame:
     """Add a column saying whether the row's key occurs in ``table``, which must be unique by that key."""
     found = table.select(*key_list(on), F.lit(True).alias(flag))
     return lookup(rows, found, on).withColumn(flag, F.col(flag).isNotNull())
+
+
+def _key_hash(key: list[Column]) -> Column:
+    return F.hash(*key).cast("bigint")
+
+
+def _hot_hashes(hashes: DataFrame) -> list[int]:
+    """The key hashes that are hot in a sample. They only steer the layout; a wrong guess changes no row."""
+    if input_bytes(hashes) < SMALLEST_SALTED_ROWS or not reads_one_table(hashes):
+        return []
+    sample = hashes.toDF("hash").sample(min(SAMPLED_BYTES / input_bytes(hashes), 1.0), seed=0)
+    total_and_largest = sample.rollup("hash").count().orderBy(F.desc("count")).limit(1 + round(1 / HOT_SHARE))
+    counts = dict(total_and_largest.collect())
+    total = counts.pop(None, 0)
+    return [value for value, count in counts.items() if count >= HOT_SHARE * total]

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martsmith.operators.frames import Keys, as_rows, key_list, named
-from martsmith.operators.joins import lookup
+from martsmith.operators.joins import Salting, lookup
 from martsmith.sources.scratch import materialize
 
 # ``monotonically_increasing_id`` counts a partition's rows in its lower 33 bits.
@@ -66,7 +66,7 @@ def with_span(rows: DataFrame, group_by: Keys, position: str, first: str, last:
     """Add the first and last position held by each row's group. Among ties, the first is the SQL rank."""
     keys = key_list(group_by)
     spans = rows.groupBy(*keys).agg(F.min(position).alias(first), F.max(position).alias(last))
-    return lookup(rows, spans, keys, "inner", null_matches=True)
+    return lookup(rows, spans, keys, "inner", null_matches=True, salting=Salting(position))
 
 
 def tile(position: Column, total: int, tiles: int) -> Column:

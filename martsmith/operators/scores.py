@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from martsmith.functions.numbers import CENT, percentage
 from martsmith.operators.frames import named
-from martsmith.operators.joins import lookup
+from martsmith.operators.joins import Salting, lookup
 
 COMPLETENESS, UNIQUENESS, VALIDITY, CONSISTENCY = "completeness", "uniqueness", "validity", "consistency"
 
@@ -49,10 +49,16 @@ def key_consistency(rows: DataFrame, column: str, parents: DataFrame) -> DataFra
 
 
 def amount_consistency(
-    rows: DataFrame, column: str, parents: DataFrame, key: str, expected: str, tolerance: Decimal = CENT
+    rows: DataFrame,
+    column: str,
+    parents: DataFrame,
+    key: str,
+    expected: str,
+    tolerance: Decimal = CENT,
+    salting: Salting | None = None,
 ) -> DataFrame:
     """Of the rows that have a parent, those whose amount is within ``tolerance`` of the parent's."""
-    paired = lookup(rows.select(key, column), parents.select(key, *named(_expected=expected)), key, "inner")
+    paired = lookup(rows, parents.select(key, *named(_expected=expected)), key, "inner", salting=salting)
     gap = F.abs(F.col(column) - F.col("_expected"))
     return paired.agg(*_measurement(CONSISTENCY, column, F.count(gap), F.count_if(gap <= tolerance)))
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from martsmith.errors import MartsmithError
 from martsmith.operators import checks
 from martsmith.operators.frames import as_rows, named, union_all
-from martsmith.operators.joins import lookup
+from martsmith.operators.joins import Salting, lookup
 from martsmith.operators.ranking import number_report
 
 GRAINS = ("day", "week", "month", "quarter", "year")
@@ -237,12 +237,13 @@ class MetricsLayer:
         if refused:
             raise InvalidRequest(f"metrics of {model.table} cannot reach {refused}, only {list(reachable)}")
         rows = self._read(model.table)
+        salting = Salting(model.key, origin=rows)
         for entity, column in model.references.items():
             target = self._models[entity]
             supplied = [name for name in target.dimensions if name in dimensions and reachable[name] is target]
             if supplied:
                 attributes = self._read(target.table).select(F.col(target.key).alias(column), *supplied)
-                rows = lookup(rows.drop(*supplied), attributes, column)
+                rows = lookup(rows.drop(*supplied), attributes, column, salting=salting)
         return rows
 
     def _assemble(self, parts: list[DataFrame], keys: list[str], metrics: Sequence[str]) -> DataFrame:

@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 from martsmith.functions.labels import first_match
 from martsmith.functions.numbers import exact_mean, money_sum
 from martsmith.operators.frames import named, zero_if_null
-from martsmith.operators.joins import lookup
+from martsmith.operators.joins import Salting, lookup
 from martsmith.plans.mall.dates import in_calendar
 from martsmith.plans.mall.dimensions import CUSTOMER_HISTORY, PRODUCT_HISTORY
 from martsmith.plans.mall.staging import stage_order_items, stage_orders, stage_payments, stage_shipments, valid
 
+# One customer may hold a large share of the orders, and one order or product of the lines.
+BY_ORDER, BY_LINE = Salting("order_id"), Salting("order_item_id")
+
 _PAYMENT_FLAGS = ["has_completed_payment", "has_failed_payment", "has_refunded_payment"]
 _SHIPMENT_FLAGS = ["has_delivered_shipment", "has_returned_shipment", "has_delayed_shipment"]
 
@@ -111,7 +114,7 @@ def booked_orders(orders: DataFrame) -> DataFrame:
 def booked_lines(items: DataFrame, booked: DataFrame) -> DataFrame:
     """The valid raw lines of booked orders, staged, each with its order's customer and date."""
     headers = booked.select("order_id", "customer_id", "order_date")
-    return lookup(valid(stage_order_items(items)), headers, "order_id", "inner")
+    return lookup(valid(stage_order_items(items)), headers, "order_id", "inner", salting=BY_LINE.as_in(items))
 
 
 def order_fact(
@@ -157,9 +160,9 @@ def order_item_fact(booked: DataFrame, items: DataFrame, customers: DataFrame, p
     The customer version is found per order, before the orders are multiplied by their lines.
     """
     headers = _with_customer_version(booked.select("order_id", "customer_id", "order_date"), customers)
-    lines = lookup(valid(stage_order_items(items)), headers, "order_id", "inner")
+    lines = lookup(valid(stage_order_items(items)), headers, "order_id", "inner", salting=BY_LINE.as_in(items))
     version = [*named(product_version="version_no"), "product_key"]
-    return PRODUCT_HISTORY.join_as_of(lines, products, "order_date", version).select(
+    return PRODUCT_HISTORY.join_as_of(lines, products, "order_date", version, salting=BY_LINE.as_in(items)).select(
         "order_item_id",
         "order_id",
         "product_id",
@@ -178,4 +181,4 @@ def order_item_fact(booked: DataFrame, items: DataFrame, customers: DataFrame, p
 
 def _with_customer_version(orders: DataFrame, customers: DataFrame) -> DataFrame:
     version = [*named(customer_version="version_no"), "customer_key"]
-    return CUSTOMER_HISTORY.join_as_of(orders, customers, "order_date", version)
+    return CUSTOMER_HISTORY.join_as_of(orders, customers, "order_date", version, salting=BY_ORDER)

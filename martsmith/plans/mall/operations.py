@@ -11,6 +11,7 @@ from martsmith.operators.frames import named
 from martsmith.operators.history import is_open
 from martsmith.plans.mall.dates import calendar_attributes
 from martsmith.plans.mall.dimensions import CUSTOMER_HISTORY
+from martsmith.plans.mall.facts import BY_ORDER
 
 # Upper limits, in days from order to delivery.
 DELIVERY_SPEEDS = {"fast": 3, "standard": 7, "slow": 14}
@@ -25,7 +26,7 @@ def order_processing(orders: DataFrame, customers: DataFrame) -> DataFrame:
     days = F.col("order_to_delivery_lead_time_days")
     speed = F.when(days.isNull(), "not_delivered").otherwise(band_up_to(days, DELIVERY_SPEEDS, "very_slow"))
     trouble = F.col("has_returned_shipment") | F.col("has_delayed_shipment") | F.col("has_failed_payment")
-    return CUSTOMER_HISTORY.join_as_of(orders, customers, "order_date", location).select(
+    return CUSTOMER_HISTORY.join_as_of(orders, customers, "order_date", location, salting=BY_ORDER).select(
         "order_id",
         "order_date",
         "customer_id",
@@ -53,7 +54,7 @@ def region_then_and_now(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """
     version_then = named(region_then="region", status_then="customer_status", is_superseded=~is_open())
     per_version = (
-        CUSTOMER_HISTORY.join_as_of(orders, customers, "order_date", version_then)
+        CUSTOMER_HISTORY.join_as_of(orders, customers, "order_date", version_then, salting=BY_ORDER)
         .groupBy("customer_id", "region_then", "status_then", "is_superseded")
         .agg(F.count("*").alias("orders"), F.sum("total_amount").alias("sales"))
     )

@@ -182,8 +182,9 @@ def product_performance(spark: SparkSession, data_dir: str, as_of: date = DEFAUL
 def category_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per category with all its descendants."""
     mall = Mall(spark, data_dir)
-    _, lines = _orders_and_lines(mall)
-    return sales.category_sales_rollup(lines, _product_versions(mall), dimensions.category_tree(mall.categories))
+    orders, lines = facts.booked_orders(mall.orders), valid(staging.stage_order_items(mall.order_items))
+    tree = dimensions.category_tree(mall.categories)
+    return sales.category_sales_rollup(orders, lines, _product_versions(mall), tree)
 
 
 def customer_segments(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:

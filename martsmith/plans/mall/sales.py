@@ -1,7 +1,8 @@
 """Sales marts.
 
 ``orders`` and ``lines`` are the booked orders and lines, or the stored facts, which hold the same rows.
-``customers`` and ``products`` are the histories.
+The marts that join the two themselves also accept all valid staged lines. ``customers`` and ``products`` are
+the histories.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from martsmith.operators.ranking import with_ranks, with_span
 from martsmith.operators.series import date_range, moving_mean, previous, running_total
 from martsmith.plans.mall.dates import FIRST_DAY, calendar_attributes
 from martsmith.plans.mall.dimensions import CUSTOMER_HISTORY, PRODUCT_HISTORY
+from martsmith.plans.mall.facts import BY_LINE, BY_ORDER
 
 # Lower limits: an order's total in yen, and the units on a line.
 ORDER_VALUE_SEGMENTS = {"High": 30_000, "Medium": 10_000}
@@ -86,15 +88,14 @@ def calendar_sales(orders: DataFrame, as_of: date) -> DataFrame:
 def sales_wide(orders: DataFrame, lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Each line with its order and with the customer and product as they were then, for tools that can't join.
 
-    Lines without a version of both are left out. ``lines`` may be any valid staged lines: the join to
-    ``orders`` keeps the booked ones.
+    Lines without a version of both are left out.
     """
-    with_customer = CUSTOMER_HISTORY.join_as_of(orders, customers, "order_date", _WIDE_CUSTOMER, "inner")
+    with_customer = CUSTOMER_HISTORY.join_as_of(orders, customers, "order_date", _WIDE_CUSTOMER, "inner", BY_ORDER)
     headers = with_customer.select("order_id", "order_date", "customer_id", *_WIDE_ORDER, *_WIDE_CUSTOMER)
-    sold = lookup(lines.drop("order_date", "customer_id"), headers, "order_id", "inner")
-    product_columns = [*_WIDE_PRODUCT, *named(product_unit_price="unit_price")]
+    sold = lookup(lines.drop("order_date", "customer_id"), headers, "order_id", "inner", salting=BY_LINE)
+    described = [*_WIDE_PRODUCT, *named(product_unit_price="unit_price")]
     markup = F.col("unit_price") - F.col("product_unit_price")
-    return PRODUCT_HISTORY.join_as_of(sold, products, "order_date", product_columns, "inner").select(
+    return PRODUCT_HISTORY.join_as_of(sold, products, "order_date", described, "inner", BY_LINE.as_in(lines)).select(
         "order_item_id",
         "order_id",
         "order_date",
@@ -161,15 +162,17 @@ def product_performance(lines: DataFrame, products: DataFrame, as_of: date) -> D
     )
 
 
-def category_sales_rollup(lines: DataFrame, products: DataFrame, tree: DataFrame) -> DataFrame:
+def category_sales_rollup(orders: DataFrame, lines: DataFrame, products: DataFrame, tree: DataFrame) -> DataFrame:
     """Sales per category of the ``tree``, its descendants included, by each product's category at the time.
 
     An order counts once for an ancestor however many of its descendants it touches. Sorted by lineage, an
     order's categories under one ancestor are neighbours, so the order is counted at the first of them. This
     avoids shuffling a row per order and ancestor, and the window holds at most one row per category.
     """
-    categorised = PRODUCT_HISTORY.join_as_of(lines, products, "order_date", ["category_id"], "inner")
-    per_order = categorised.groupBy("order_id", "category_id").agg(
+    dates = orders.select("order_id", "order_date")
+    sold = lookup(lines.drop("order_date"), dates, "order_id", "inner", salting=BY_LINE)
+    filed = PRODUCT_HISTORY.join_as_of(sold, products, "order_date", ["category_id"], "inner", BY_LINE.as_in(lines))
+    per_order = filed.groupBy("order_id", "category_id").agg(
         F.sum("line_total").alias("sales"), F.sum("quantity").alias("quantity")
     )
     neighbour = F.lag("lineage").over(Window.partitionBy("order_id").orderBy("lineage"))

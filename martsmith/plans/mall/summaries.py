@@ -15,6 +15,7 @@ from martsmith.functions.labels import first_match
 from martsmith.functions.numbers import rounded_ratio
 from martsmith.operators.frames import zero_if_null
 from martsmith.operators.joins import lookup
+from martsmith.plans.mall.facts import BY_LINE, BY_ORDER
 from martsmith.plans.mall.staging import customer_age, profit_margin
 
 VOID_STATUSES = ("cancelled", "refunded")
@@ -66,7 +67,7 @@ def product_profit(products: DataFrame, categories: DataFrame, orders: DataFrame
     joined to the products, where a bestseller would be a hot key.
     """
     sales = (
-        lookup(items, standing_orders(orders).select("order_id"), "order_id", "left_semi")
+        lookup(items, standing_orders(orders).select("order_id"), "order_id", "left_semi", salting=BY_LINE.as_in(items))
         .groupBy("product_id")
         .agg(
             F.sum("quantity").alias("total_sold_quantity"),
@@ -108,7 +109,8 @@ def order_payment_status(
         F.count("*").alias("item_count"), F.sum("quantity").alias("total_quantity")
     )
     per_order = orders.join(payment, "order_id", "left").join(lines, "order_id", "left")
-    joined = lookup(per_order, customers.select("customer_id", "customer_name"), "customer_id").select(
+    names = customers.select("customer_id", "customer_name")
+    joined = lookup(per_order, names, "customer_id", salting=BY_ORDER).select(
         "order_id",
         "customer_id",
         "customer_name",

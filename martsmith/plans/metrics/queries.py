@@ -16,10 +16,10 @@ from martsmith.operators.semantic import PERIOD, MetricsLayer, Request
 from martsmith.plans.clock import DEFAULT_AS_OF
 from martsmith.plans.mall.queries import customer_lifetime_value, product_profit
 from martsmith.plans.metrics import dashboards
-from martsmith.plans.metrics.declarations import metrics_layer
+from martsmith.plans.metrics.declarations import MODELS, metrics_layer
 from martsmith.plans.metrics.star import build_star, star_tables
 from martsmith.sources.mall import Mall
-from martsmith.sources.scratch import scratch_folder
+from martsmith.sources.scratch import scratch_folder, scratch_store
 
 ORDER_METRICS = ["revenue", "order_count", "avg_order_value"]
 
@@ -47,9 +47,12 @@ def metrics_build(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_O
     return build_star(spark, data_dir, scratch_folder(spark, "metrics-star"), as_of)
 
 
-def validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def validation(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """How often each declared key is repeated or null, and how often each declared join finds nothing."""
-    return _layer(spark, data_dir).validate()
+    compute, keys = star_tables(Mall(spark, data_dir), as_of), scratch_store(spark, "metrics-keys")
+    # Several tests read each table, so its key columns are computed once and stored.
+    keys.replace({model.table: compute(model.table).select(model.key, *model.references.values()) for model in MODELS})
+    return metrics_layer(keys.read).validate()
 
 
 def adhoc(

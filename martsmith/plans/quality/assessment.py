@@ -12,6 +12,7 @@ from martsmith.functions.labels import band_from, band_up_to
 from martsmith.functions.numbers import percentage
 from martsmith.operators import checks, scores
 from martsmith.operators.frames import literal_rows, named, union_all, union_labelled
+from martsmith.operators.joins import Salting
 from martsmith.operators.ranking import number_report
 from martsmith.operators.suites import ChecksFailed
 from martsmith.plans.clock import business_day
@@ -76,7 +77,9 @@ def assess(mall: Mall, as_of: date) -> DataFrame:
             scores.key_consistency(items, "order_id", orders),
         ],
         "mall_payments": [
-            scores.amount_consistency(mall.payments, "payment_amount", orders, "order_id", expected="total_amount")
+            scores.amount_consistency(
+                mall.payments, "payment_amount", orders, "order_id", "total_amount", salting=Salting("payment_id")
+            )
         ],
     }
     per_table = {table: union_all(parts) for table, parts in measurements.items()}

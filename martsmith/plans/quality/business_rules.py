@@ -1,6 +1,6 @@
 """Rules that span several rows or tables. Each function lists what breaks them.
 
-Payments and lines are summed per order before they meet the orders, so every join here is one to one.
+Payments and lines are summed per order before they meet the orders, so those joins are one to one.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from martsmith.functions.labels import first_match
 from martsmith.functions.numbers import CENT, MONEY_TOTAL, money_sum
 from martsmith.operators import checks
 from martsmith.operators.frames import named, zero_if_null
-from martsmith.operators.joins import lookup
+from martsmith.operators.joins import Salting, lookup
 from martsmith.plans.mall.dimensions import PRODUCT_BUSINESS_KEY
 from martsmith.plans.mall.facts import line_rollup
 from martsmith.plans.mall.staging import stage_orders, valid
@@ -85,7 +85,8 @@ def completed(payments: DataFrame) -> DataFrame:
 def payment_mismatches(payments: DataFrame, orders: DataFrame) -> DataFrame:
     """The given payments that, each on its own, miss their order's total. Those of unknown orders are ignored."""
     totals = orders.select("order_id", "customer_id", "total_amount")
-    paired = lookup(payments.select("payment_id", "order_id", "payment_amount"), totals, "order_id", "inner")
+    amounts = payments.select("payment_id", "order_id", "payment_amount")
+    paired = lookup(amounts, totals, "order_id", "inner", salting=Salting("payment_id"))
     difference = (F.col("payment_amount") - F.col("total_amount")).cast("decimal(15,2)")
     return paired.select(
         "payment_id", "order_id", "customer_id", "payment_amount", "total_amount", difference.alias("difference")

@@ -13,6 +13,7 @@ from martsmith.operators.frames import literal_rows
 from martsmith.operators.joins import lookup
 from martsmith.operators.suites import BUILT, PASS, SKIPPED, Audit
 from martsmith.plans.mall.dimensions import PRODUCT_BUSINESS_KEY, deduplicate_products
+from martsmith.plans.mall.facts import BY_ORDER
 from martsmith.plans.quality import marts
 from martsmith.session import run_each
 from martsmith.sources.mall import PAYMENT_STATUSES
@@ -81,7 +82,8 @@ def _source_tests(read: Read) -> dict[str, DataFrame]:
 
 
 def _orders_by_customer_presence(read: Read, how: str) -> DataFrame:
-    return lookup(read("mall_orders"), read("mall_customers").select("customer_id"), "customer_id", how)
+    known = read("mall_customers").select("customer_id")
+    return lookup(read("mall_orders"), known, "customer_id", how, salting=BY_ORDER)
 
 
 def _unfinished_nodes(attempts: DataFrame, attempt: int) -> set[str]:

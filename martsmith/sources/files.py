@@ -6,16 +6,10 @@ They go through Hadoop's file system classes, so a path means the same here as i
 from __future__ import annotations
 
 import uuid
-from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 
-def file_size(spark: SparkSession, uri: str) -> int:
-    """The bytes in a file that is named as ``DataFrame.inputFiles`` names it."""
-    return Folder(spark, unquote(uri)).size()
-
-
 class Folder:
     """A folder on any file system that the session can reach. Names are relative to it."""
 

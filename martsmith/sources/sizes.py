@@ -1,0 +1,18 @@
+"""How much data lies behind a DataFrame, for the few places that treat small and large inputs differently."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+MEGABYTE = 1024**2
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The total size of the files that the rows are computed from. Spark knows it from listing them; no job runs."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
+
+
+def reads_one_table(rows: DataFrame) -> bool:
+    """Whether the rows need a single scan and no join, once Spark has dropped what they don't use."""
+    return rows._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1

@@ -8,13 +8,15 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martsmith.operators.joins import lookup
+from martsmith.operators import joins
+from martsmith.operators.joins import Salting, lookup
 from martsmith.plans.cafe import queries as cafe
 from martsmith.plans.lake import queries as lake
 from martsmith.plans.mall import queries as mall
 from martsmith.plans.metrics import queries as metrics
 from martsmith.plans.monitoring import queries as monitoring
 from martsmith.plans.quality import queries as quality
+from martsmith.sources import tables
 from martsmith.sources.cafe import ORDERS, export_archive, read_exports
 from martsmith.sources.mall import SCHEMAS, Mall
 from martsmith.sources.tables import cluster_for_writing
@@ -41,6 +43,15 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def salt_small_tables(monkeypatch):
+    def switch_on() -> None:
+        monkeypatch.setattr(joins, "SMALLEST_SALTED_ROWS", 1)
+        monkeypatch.setattr(joins, "SMALLEST_SALTED_TABLE", 1)
+
+    return switch_on
+
+
 @pytest.fixture(scope="module")
 def hot_data(spark, medium_data, tmp_path_factory) -> str:
     """The sample tables, with a third of the orders given to one customer and of the lines to one order and product."""
@@ -71,6 +82,32 @@ def test_a_lookup_is_split_where_a_plain_join_is_not(spark, plan_of, how):
         assert_same(ours, plain)
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+@pytest.mark.parametrize("null_matches", [False, True])
+def test_salting_changes_no_row(spark, salt_small_tables, how, null_matches):
+    """Three keys are hot: one with two table rows, one that the table lacks, and null."""
+    key = "CASE id % 4 WHEN 0 THEN 7 WHEN 1 THEN -1 WHEN 2 THEN id % 500 END AS key"
+    rows = spark.range(4_000).selectExpr("id", key)
+    table = spark.range(410).selectExpr("nullif(int(id % 400), 0) AS key", "id AS entry")
+    plain = lookup(rows, table, "key", how, null_matches=null_matches)
+    salt_small_tables()
+    assert_same(lookup(rows, table, "key", how, null_matches=null_matches, salting=Salting("id")), plain)
+
+
+def test_salting_balances_the_tasks_without_adaptive_execution(spark, salt_small_tables):
+    rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 7, id % 1000) AS key")
+    table = spark.range(1_000).toDF("key")
+
+    def largest_share(salting: Salting | None) -> float:
+        per_task = lookup(rows, table, "key", salting=salting).groupBy(F.spark_partition_id()).count()
+        return max(count for _, count in per_task.collect()) / 30_000
+
+    salt_small_tables()
+    with session_settings(spark, AS_IF_HUGE | {"spark.sql.adaptive.enabled": "false"}):
+        assert largest_share(None) > 1 / 3
+        assert largest_share(Salting("id")) < 2 / 32
+
+
 def test_a_lookup_matches_across_integer_types_and_nulls_only_on_request(frame):
     rows, table = frame("key bigint", None, 1), frame("key int, name string", (None, "nobody"), (1, "one"))
     assert rows_of(lookup(rows, table, "key")) == [(None, None), (1, "one")]
@@ -98,6 +135,29 @@ def test_models_split_their_hot_joins(spark, hot_data, plan_of, query, hot_joins
         assert_same(split, usual)
 
 
+@pytest.mark.parametrize(
+    ("query", "hot_joins"),
+    [
+        (mall.order_fact, 1),
+        (mall.order_item_fact, 3),
+        (mall.sales_wide, 3),
+        (mall.category_sales_rollup, 2),
+        (mall.customer_segments, 1),
+        (mall.order_processing, 1),
+        (mall.product_profit, 1),
+        (mall.order_payment_status, 1),
+        (metrics.request_batch, 1),
+    ],
+)
+def test_models_salt_their_hot_joins(spark, hot_data, plan_of, salt_small_tables, query, hot_joins):
+    usual = query(spark, hot_data)
+    assert "explode(sequence(" not in plan_of(usual)
+    salt_small_tables()
+    salted = query(spark, hot_data)
+    assert plan_of(salted).count("explode(sequence(") == hot_joins
+    assert_same(salted, usual)
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -125,7 +185,8 @@ def test_the_order_fact_reads_no_json_and_no_addresses(spark, small_data, plan_o
     assert not re.search("_metadata|gateway_response|mall_addresses", plan_of(mall.order_fact(spark, small_data)))
 
 
-def test_a_hot_partition_is_written_by_several_tasks_and_the_others_by_one(spark, output):
+def test_a_hot_partition_is_written_by_several_tasks_and_the_others_by_one(spark, output, monkeypatch):
+    monkeypatch.setattr(tables, "SMALL_BATCH", 0)
     rows = spark.range(30_000, numPartitions=6).selectExpr("if(id % 1000 = 0, id, -1) AS part", "md5(string(id)) AS x")
     table = output.table("t", partition_by="part")
     with session_settings(spark, AS_IF_HUGE):
@@ -134,7 +195,7 @@ def test_a_hot_partition_is_written_by_several_tasks_and_the_others_by_one(spark
 
 
 def test_a_small_batch_is_written_by_all_cores(spark, tmp_path):
-    path = str(tmp_path / "with space")
+    path = str(tmp_path / "small")
     spark.range(100).write.parquet(path)
     spread = cluster_for_writing(spark.read.parquet(path), "id")
     assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
