@@ -42,11 +42,14 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create_file(name, text.encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
         """Make a new file appear whole or not at all; raises ``FileExistsError`` if the name is taken."""
         draft = f"{name}.{uuid.uuid4().hex}.draft"
         stream = self._fs.create(self._locate(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, name)
