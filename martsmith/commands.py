@@ -167,13 +167,6 @@ def table_history(spark: SparkSession, table_dir: str) -> DataFrame:
     return literal_rows(spark, commits, schema)
 
 
-def tidy_table(spark: SparkSession, table_dir: str, keep_since: datetime) -> DataFrame:
-    """Compact a stored table and list the folders that only older versions need. Nothing is deleted."""
-    table = Table(spark, table_dir)
-    table.compact()
-    return literal_rows(spark, [(path,) for path in table.expired_paths(keep_since)], "expired_path string")
-
-
 COMMANDS = {
     "cafe-load": cafe_loading.load_sources,
     "cafe-ingest-shifted": ingest.ingest_shifted,
@@ -206,5 +199,4 @@ COMMANDS = {
     "sql": run_sql,
     "table-read": read_table,
     "table-history": table_history,
-    "table-tidy": tidy_table,
 }

@@ -81,7 +81,7 @@ class History:
                 versions = self._advance(table.read(partitions=[_LAST]), extract, extracted_at)
             else:
                 versions = self._first_versions(extract)
-            staged = table.stage(versions, keep=lambda standing: standing == _SUPERSEDED)
+            staged = table.stage(versions, replacing=[_LAST])
             table.commit(staged, "snapshot", extracted_at=extracted_at.isoformat())
         if table.head() is None:
             table.replace(self._first_versions(extracts.limit(0)))

@@ -32,9 +32,8 @@ class DailyTable:
 
         The mark is read from the newest day alone. Rows at or before it are dropped for good.
         """
-        head = self.table.head()
-        if head and head.folders:
-            newest_day = self.table.read(head, head.partitions()[-1:])
+        if self.table.head() and (days := self.table.partitions()):
+            newest_day = self.table.read(partitions=days[-1:])
             rows = rows.where(F.col(self._time) > newest_day.agg(F.max(self._time)).scalar())
         return self.append(rows, **notes)
 
@@ -71,8 +70,10 @@ class DailyTable:
         extremes = {f"first_{self._time}": F.min(self._time), f"last_{self._time}": F.max(self._time)}
         return self.table.read().groupBy(self._day).agg(*named(record_count=F.count("*"), **extremes))
 
-    def _days_touching(self, start: datetime | None, end: datetime | None) -> list[str]:
-        days = self.table.find().partitions()
+    def _days_touching(self, start: datetime | None, end: datetime | None) -> list[str] | None:
+        if not start and not end:
+            return None
+        days = self.table.partitions()
         if start:
             days = [day for day in days if day >= _utc_day(start)]
         if end:

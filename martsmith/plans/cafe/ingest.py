@@ -22,6 +22,16 @@ from martsmith.sources.tables import Store
 # The day after the archive's last order; it is mapped to the run date.
 ARCHIVE_END = date(2019, 9, 1)
 
+LANDED_SCHEMAS = {
+    CUSTOMERS: "customer_id string, customer_name string, gdpr_deleted boolean, batch_no int, loaded_at bigint",
+    ORDERS: """
+        order_id string, customer_id string, ordered_at bigint, store_id string, subtotal bigint, tax_paid bigint,
+        order_total bigint, coupon_discount bigint, batch_no int, loaded_at bigint""",
+    ORDER_ITEMS: "order_item_id string, order_id string, sku string, batch_no int, loaded_at bigint",
+    PRODUCTS: """
+        sku string, product_name string, product_type string, price bigint, description string, loaded_at bigint""",
+}
+
 _TIME_COLUMNS = ("ordered_at", "loaded_at")
 
 
@@ -33,10 +43,9 @@ def land(landing: Store, tables: CafeTables, run_at: datetime) -> None:
 
 
 def read_landed(landing: Store, name: str) -> DataFrame:
-    """A landed table, read with the schema it was declared with and its epoch times turned into instants."""
-    rows = landing.read(name)
-    in_millis = [column for column, kind in rows.dtypes if column in _TIME_COLUMNS and kind == "bigint"]
-    return rows.withColumns({column: F.timestamp_millis(column) for column in in_millis})
+    """A typed table's folder as any CSV reader sees it under the declared schema, its times turned into instants."""
+    rows = CSV.reader(landing.spark, LANDED_SCHEMAS[name]).load(f"{landing.path}/{name}")
+    return rows.withColumns({column: F.timestamp_millis(column) for column in _TIME_COLUMNS if column in rows.columns})
 
 
 def ingest_shifted(spark: SparkSession, input_dir: str, output_dir: str, run_at: datetime) -> DataFrame:
@@ -60,6 +69,6 @@ def ingest_shifted(spark: SparkSession, input_dir: str, output_dir: str, run_at:
 def _verify_landed(landing: Store, name: str) -> None:
     """Read the files back. A quoting fault would split or merge rows, or shift the stamp out of its field."""
     written = landing.table(name).find().rows_written
-    stamped = landing.read(name).agg(F.count("loaded_at")).first()[0]
+    stamped = read_landed(landing, name).agg(F.count("loaded_at")).first()[0]
     if stamped != written:
         raise ChecksFailed(f"{written} rows of {name} were landed, but {stamped} can be read back")

@@ -19,7 +19,7 @@ from martsmith.plans.cafe.data_tests import data_tests, misfiled_skus
 from martsmith.plans.clock import DEFAULT_NOW
 from martsmith.sources import cafe
 from martsmith.sources.cafe import ORDER_ITEMS, ORDERS, PRODUCTS, CafeTables
-from martsmith.sources.scratch import scratch_folder, scratch_store
+from martsmith.sources.scratch import materialize, scratch_folder, scratch_store
 
 FIRST_RUN_AT = datetime(2024, 12, 31, tzinfo=timezone.utc)
 LAST_RUN_AT = datetime(2024, 12, 31, 23, tzinfo=timezone.utc)
@@ -89,7 +89,7 @@ def scheduled_refresh(spark: SparkSession, data_dir: str, first_run_at: datetime
     for batch_no, run_at in schedule.items():
         drill = _stop_once_before(["customer mart"] if batch_no == max(schedule) else [])
         run = refresh.refresh(cafe.delivered_by(raw, batch_no), output, run_at, on_step=drill)
-        totals = refresh.build_totals(*builds.read_marts(output, run.build))
+        totals = materialize(refresh.build_totals(*builds.read_marts(output, run.build)))
         reports.append(totals.select(*named(batch_no=F.lit(batch_no), run_at=F.lit(run_at)), "*"))
     return union_all(reports)
 
@@ -104,7 +104,7 @@ def refresh_on_arrival(spark: SparkSession, data_dir: str, first_run_at: datetim
         if batch_no % 2:
             refresh.ingest_master_data(delivered, output, now)
         if build := refresh.build_if_all_arrived(output, now):
-            totals = refresh.location_totals(*builds.read_marts(output, build))
+            totals = materialize(refresh.location_totals(*builds.read_marts(output, build)))
             reports.append(totals.withColumn("batch_no", F.lit(batch_no)))
     return union_all(reports)
 

@@ -16,7 +16,7 @@ from martsmith.operators.frames import literal_rows, union_all, with_missing_col
 from martsmith.operators.incremental import DailyTable
 from martsmith.plans.lake import customers, orders, rfm
 from martsmith.sources import cafe
-from martsmith.sources.scratch import materialize, scratch_folder
+from martsmith.sources.scratch import materialize, scratch_folder, scratch_store
 from martsmith.sources.tables import Table
 
 # The delivery with which the exports began to carry coupons.
@@ -108,7 +108,7 @@ def time_travel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _replay_appends(spark: SparkSession, data_dir: str, coupons: bool) -> DailyTable:
     """One run per delivery. An empty archive still gets the run that creates the table."""
-    exports, table_dir = cafe.export_archive(spark, data_dir, [cafe.ORDERS]), scratch_folder(spark, "lake-orders")
+    exports, table_dir = cafe.export_archive(spark, data_dir, [cafe.ORDERS]), _scratch_table(spark, "orders").path
     for batch_no in cafe.deliveries(cafe.read_archived(spark, data_dir, cafe.ORDERS)) or [1]:
         orders.append_orders(spark, exports, table_dir, batch_no, coupons and batch_no >= FIRST_COUPON_DELIVERY)
     return orders.order_table(spark, table_dir)
@@ -116,14 +116,18 @@ def _replay_appends(spark: SparkSession, data_dir: str, coupons: bool) -> DailyT
 
 def _backfilled(spark: SparkSession, data_dir: str) -> DailyTable:
     raw = cafe.read_archived(spark, data_dir, cafe.ORDERS)
-    return orders.backfill_orders(raw, scratch_folder(spark, "lake-orders"))
+    return orders.backfill_orders(raw, _scratch_table(spark, "orders").path)
 
 
 def _replay_merges(spark: SparkSession, data_dir: str, erase: bool) -> Table:
     raw = cafe.read_archive(spark, data_dir, [cafe.CUSTOMERS, cafe.ORDERS])
     admitted = orders.admitted_orders(raw[cafe.ORDERS])
     order_rows = materialize(admitted.select("customer_id", "ordered_at", "order_total", "batch_no"))
-    summary = Table(spark, scratch_folder(spark, "lake-customers"))
+    summary = _scratch_table(spark, "customers")
     for run, batch_no in enumerate(cafe.deliveries(raw[cafe.CUSTOMERS]), start=1):
         customers.merge_delivery(summary, raw[cafe.CUSTOMERS], order_rows, batch_no, erase, REPLAY_START + run * HOUR)
     return summary
+
+
+def _scratch_table(spark: SparkSession, name: str) -> Table:
+    return scratch_store(spark, "lake").table(name)

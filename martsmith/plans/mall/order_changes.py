@@ -49,7 +49,7 @@ def apply_order_changes(output: Store, updates: DataFrame, inserts: DataFrame, c
     updated = update(stored, updates.withColumn("action", F.lit("updated")), "order_id")
     changed = updated.join(accepted, "order_id", "left_anti").unionByName(accepted)
     rows = _with_quarter(changed).withColumn("order_number", assigned_order_number())
-    staged = table.stage(cluster_for_writing(rows, _QUARTER), keep=lambda quarter: quarter not in quarters)
+    staged = table.stage(cluster_for_writing(rows, _QUARTER), replacing=quarters)
     table.commit(staged, "change batch")
 
 

@@ -15,12 +15,18 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
+        self._spark = spark
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._locate().getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _locate(self, name: str = ""):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def split(self) -> tuple[Folder, str]:
+        """The folder that holds this one, and this one's name in it."""
+        own = self._fs.makeQualified(self._locate())
+        return Folder(self._spark, own.getParent().toString()), own.getName()
+
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._locate(name))
 
@@ -30,6 +36,15 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._locate(name)))
 
+    def files(self, name: str) -> list[str]:
+        """The data files at or below a name; as in Spark, names that start with a dot or an underscore are none."""
+        if self._fs.isFile(self._locate(name)):
+            return [name]
+        return [file for entry in self._visible(name) for file in self.files(f"{name}/{entry}")]
+
+    def _visible(self, name: str) -> list[str]:
+        return [entry for entry in self.names(name) if not entry.startswith((".", "_"))]
+
     def size(self, name: str = "") -> int:
         """The bytes stored under a name."""
         return self._fs.getContentSummary(self._locate(name)).getLength()
@@ -63,10 +78,21 @@ class Folder:
         if not self._fs.rename(self._locate(name), target):
             raise OSError(f"could not rename {name} to {new_name} in {self.path}")
 
+    def merge(self, name: str, into: str) -> None:
+        """Move a subfolder's data files, if it has any, beside those of another, by as few renames as possible."""
+        if self.exists(into):
+            for entry in self._visible(name):
+                self.merge(f"{name}/{entry}", f"{into}/{entry}")
+        elif self.exists(name):
+            self.move(name, into)
+
+    def create(self, name: str) -> None:
+        self._fs.mkdirs(self._locate(name))
+
     def create_temporary(self, label: str) -> str:
         """Make a uniquely named subfolder that is removed when the application ends, and return its name."""
         name = f"{label}-{uuid.uuid4().hex}"
-        self._fs.mkdirs(self._locate(name))
+        self.create(name)
         self._fs.deleteOnExit(self._locate(name))
         return name
 

@@ -62,7 +62,7 @@ def test_loading_twice_gives_the_same_four_tables_and_quarantine(spark, exports,
     assert rows_of(orders, "order_id", "order_total", "batch_no") == [("o1", 110, 1), ("o2", 120, 2)]
     assert rows_of(output.read(cafe.CUSTOMERS), "customer_name") == [(None,), (' Ada, "A" \\',)]
     assert rows_of(output.read(cafe.PRODUCTS), "price", "description") == [(None, None), (70, "two\nlines")]
-    assert output.read(cafe.ORDER_ITEMS).count() == 3
+    assert spark.read.parquet(f"{output.path}/{cafe.ORDER_ITEMS}").count() == 3
     assert rows_of(output.read(loading.QUARANTINE), "id", "reason") == [
         ("o1", "unreadable ordered_at, order_total"),
         ("o3", "unreadable order_total"),
@@ -90,6 +90,7 @@ def test_ingest_shifts_by_whole_days_into_millisecond_files(spark, raw, tmp_path
     assert '"ordered_at"' in text and '"1717146000123"' in text
     landing = Store(spark, output.path, CSV)
     assert [landing.read(name).count() for name in (*cafe.TABLES, loading.QUARANTINE)] == [2, 3, 3, 2, 2]
+    assert spark.read.csv(f"{output.path}/{cafe.ORDERS}", header=True).count() == 3
 
 
 def test_the_starter_build_exposes_its_staging_views(spark, exports, output):

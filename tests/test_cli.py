@@ -48,7 +48,6 @@ def test_a_query_is_published_and_read_back(run, spark, small_data, tmp_path):
     assert order_count in run("sql", store_dir=tmp_path, statement="SELECT total_order_count FROM night")
     assert order_count in run("table-read", table_dir=table_dir, version=1)
     assert "replace" in run("table-history", table_dir=table_dir)
-    assert "/data/" not in run("table-tidy", table_dir=table_dir, keep_since="2020-01-01")
 
 
 def test_metrics_are_built_and_asked(run, small_data, tmp_path):

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import dataclasses
+import shutil
+from contextlib import suppress
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from martsmith.errors import MartsmithError
 from martsmith.session import run_each
+from martsmith.sources.files import Folder
 from martsmith.sources.formats import CSV, csv_format
 from martsmith.sources.scratch import materialize, materialized, shared_folder
 from martsmith.sources.tables import Table, UnknownVersion
@@ -38,9 +40,8 @@ def test_a_table_can_be_rebuilt_from_itself_and_keeps_its_past(frame, output):
 
 def test_the_newest_commit_is_found_in_a_log_of_any_length(frame, output):
     writer, reader = output.table("t"), output.table("t")
-    staged = writer.stage(frame("n int", 1))
     for version in range(1, 20):
-        writer.commit(dataclasses.replace(staged, version=version), "touch")
+        writer.append(frame("n int", version))
         assert output.table("t").head().version == reader.head().version == version
 
 
@@ -66,12 +67,12 @@ def test_staged_rows_are_invisible_and_lose_against_a_newer_commit(frame, output
 
 def test_only_own_unpublished_files_can_be_discarded(frame, output):
     table = output.table("t")
-    published, staged = table.replace(frame("n int", 1)), table.stage(frame("n int", 2), keep=True)
+    published, staged = table.replace(frame("n int", 1)), table.stage(frame("n int", 2), replacing=[])
     for owner, snapshot in ((table, published), (output.table("t"), staged)):
         with pytest.raises(ValueError):
             owner.discard(snapshot)
     table.discard(staged)
-    assert len(list(Path(table.path, "data").iterdir())) == 1
+    assert not list(Path(output.path, "_history/t/staged").iterdir())
     assert rows_of(table.read()) == [(1,)]
 
 
@@ -91,10 +92,11 @@ def test_appends_add_columns_without_touching_earlier_files(frame, output):
 def test_partitions_are_read_and_replaced_one_by_one(frame, output):
     output.table("t", partition_by="part").replace(frame("part int, n int", (1, 10), (2, 20)))
     table = output.table("t")
-    table.commit(table.stage(frame("part int, n int", (2, 21), (3, 30)), keep=lambda part: part != "2"), "patch")
+    table.commit(table.stage(frame("part int, n int", (2, 21), (3, 30)), replacing=[2]), "patch")
     assert rows_of(table.read()) == [(1, 10), (2, 21), (3, 30)]
     assert [Path(file).parent.name for file in table.read(partitions=[3]).inputFiles()] == ["part=3"]
     assert table.read(partitions=[9]).isEmpty()
+    assert rows_of(table.read(table.find(1))) == [(1, 10), (2, 20)]
 
 
 @pytest.mark.parametrize("value", [None, "a/b"])
@@ -103,17 +105,49 @@ def test_partition_values_that_cannot_name_a_folder_are_refused(frame, output, v
         output.table("t", partition_by="part").replace(frame("part string, n int", (value, 1)))
 
 
-def test_compaction_keeps_rows_and_notes_and_frees_old_folders(frame, output):
-    table = output.table("t", partition_by="part")
-    table.append(frame("part int, n int", (1, 1), (2, 2)))
-    before = table.append(frame("part int, n int", (1, 3)), increment=7)
-    compacted = table.compact()
-    assert rows_of(table.read()) == [(1, 1), (1, 3), (2, 2)]
-    assert (len(compacted.folders), table.note("increment"), table.compact()) == (2, 7, None)
-    assert rows_of(table.read_added()) == [(1, 3)]
-    assert table.expired_paths(before.committed_at) == []
-    expired = table.expired_paths(compacted.committed_at)
-    assert [Path(path).name for path in expired if Path(path).exists()] == ["part=1", "part=1"]
+def test_the_folder_holds_the_current_rows_and_old_ones_can_be_deleted(spark, frame, output):
+    table = output.table("t")
+    for n in (1, 2):
+        table.replace(frame("n int", n))
+    assert rows_of(spark.read.parquet(table.path, recursiveFileLookup=True)) == [(2,)]
+    shutil.rmtree(Path(output.path, "_history/t/replaced"))
+    table.append(frame("n int", 3))
+    assert rows_of(table.read()) == [(2,), (3,)] and rows_of(table.read(table.find(2))) == [(2,)]
+    with pytest.raises(UnknownVersion, match="deleted"):
+        table.read(table.find(1))
+
+
+@pytest.mark.parametrize("replacing", [None, [], [2]])
+def test_a_stop_between_any_two_moves_leaves_the_old_rows_and_can_be_repeated(spark, frame, output, monkeypatch, replacing):
+    old, new = [(1, 10), (2, 20)], [(2, 21), (3, 30)]
+    move, finished = Folder.move, False
+    for allowed in range(1, 7):
+        table, moves = output.table(f"t{allowed}", partition_by="part"), iter(range(allowed))
+        table.replace(frame("part int, n int", *old))
+        with monkeypatch.context() as failing, suppress(StopIteration):
+            failing.setattr(Folder, "move", lambda *arguments: (next(moves), move(*arguments)))
+            finished = table.commit(table.stage(frame("part int, n int", *new), replacing), "patch")
+        if finished:
+            break
+        table = output.table(table.name)
+        assert (rows_of(table.read()), table.partitions()) == (old, ["1", "2"])
+        table.append(frame("part int, n int", (1, 11)))
+        assert rows_of(spark.read.parquet(table.path), "part", "n") == sorted([*old, (1, 11)])
+        assert table.partitions() == ["1", "2"]
+    assert finished
+
+
+def test_a_commit_does_not_grow_with_the_table(spark, output):
+    for first in (0, 100, 200):
+        output.table("t", partition_by="part").append(spark.range(first, first + 9).selectExpr("id", "id AS part"))
+    sizes = [record.stat().st_size for record in Path(output.path, "_history/t/commits").glob("0*.json")]
+    assert len(sizes) == 3 and max(sizes) - min(sizes) < 10
+
+
+def test_a_folder_of_foreign_files_is_not_taken_over(spark, output):
+    spark.range(3).write.parquet(output.table("t").path)
+    with pytest.raises(MartsmithError, match="not written as a table"):
+        output.table("t").replace(spark.range(1))
 
 
 def test_a_table_remembers_its_file_format(spark, frame, output):
