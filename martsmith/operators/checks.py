@@ -17,7 +17,7 @@ from martsmith.functions.rules import out_of_range
 from martsmith.functions.times import is_weekend
 from martsmith.operators.duplicates import repeated_keys
 from martsmith.operators.frames import Keys, as_rows, key_list, named
-from martsmith.operators.joins import lookup, with_match_flag
+from martsmith.operators.joins import Salting, lookup, with_match_flag
 
 
 def not_null(rows: DataFrame, column: str) -> DataFrame:
@@ -112,7 +112,9 @@ def composite_relationship(
     """
     columns = list(columns)
     keys = to.select(*named(**dict(zip(columns, fields, strict=True))))
-    unmatched = lookup(rows, keys, columns, "left_anti")
+    described = rows.withColumn("_pattern", F.struct(*columns))
+    salting = Salting(rows.columns, origin=described)
+    unmatched = lookup(described, keys, columns, "left_anti", salting=salting)
 
     blanked = [
         F.struct(*(F.when(F.lit(name in known), F.col(name)).alias(name) for name in columns))
@@ -120,7 +122,7 @@ def composite_relationship(
         for known in combinations(columns, size)
     ]
     patterns = keys.select(F.explode(F.array(*blanked)).alias("_pattern")).distinct()
-    probed = with_match_flag(unmatched.withColumn("_pattern", F.struct(*columns)), patterns, "_pattern", "_fits")
+    probed = with_match_flag(unmatched, patterns, "_pattern", "_fits", salting)
     return probed.select(*rows.columns, (~F.col("_fits")).alias("is_certain"))
 
 

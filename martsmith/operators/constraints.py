@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from martsmith.functions.labels import all_matches
 from martsmith.operators import checks
-from martsmith.operators.joins import with_match_flag
+from martsmith.operators.joins import Salting, with_match_flag
 from martsmith.sources.scratch import materialize
 
 
@@ -45,12 +45,13 @@ class Constraints:
                 broken[f"generated_{column}"] = F.col(column) != F.expr(defined_as)
             else:
                 rows = rows.withColumn(column, F.expr(defined_as))
-        flagged = rows
+        flagged, salting = rows, Salting(rows.columns, origin=rows)
         for column in self.unique:
-            # Stored, because both halves of the result need them and finding them takes a shuffle.
-            repeated = materialize(checks.unique(rows, column))
-            flagged = with_match_flag(flagged, repeated, column, f"_{column}_repeats")
+            flagged = with_match_flag(flagged, checks.unique(rows, column), column, f"_{column}_repeats", salting)
             broken[f"unique_{column}"] = F.col(f"_{column}_repeats")
+        if self.unique:
+            # Stored, so that the joins run once and not for each half of the result.
+            flagged = materialize(flagged)
 
         is_broken = reduce(or_, broken.values(), F.lit(False)).eqNullSafe(True)
         return Screened(

@@ -9,33 +9,33 @@ sides that are both unique by the key cannot be skewed and use ``DataFrame.join`
 from __future__ import annotations
 
 from dataclasses import dataclass
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martsmith.operators.frames import Keys, key_list
-from martsmith.sources.sizes import MEGABYTE, input_bytes, reads_one_table
 
 # A key is hot from this share of the rows on, so there are never more than 50 hot keys.
 HOT_SHARE = 0.02
 SALTS_PER_PARTITION = 8
+# A few sightings in the sample may be chance.
+SAMPLED_SHARE, LEAST_SIGHTINGS = 0.01, 5
 
-# Hot keys are not looked for in so few rows that one task could take them all, nor if the table gets broadcast.
-SMALLEST_SALTED_ROWS, SMALLEST_SALTED_TABLE = 48 * MEGABYTE, 10 * MEGABYTE
-# The sample has a fixed size, some ten thousand rows, however large the input.
-SAMPLED_BYTES = MEGABYTE // 4
+# What has been found out about a table is kept, per key, for as long as its DataFrame is in use.
+_hot_keys_of = WeakKeyDictionary()
 
 
 @dataclass(frozen=True)
 class Salting:
-    """How to spread a hot key's rows over many tasks: by a hash of their ``row_id`` column.
+    """How to spread a hot key's rows over many tasks: by a hash of their ``row_id`` columns.
 
     A random salt would not do, because a retried task must send every row to the same place again. The hot
-    keys are found in a sample of the rows, or of the table that is their ``origin``. No join is run twice
-    just to sample it; rows that would need one are left to adaptive execution.
+    keys are found in a sample of the rows. Rows that come out of a join should name the table that is their
+    ``origin``, so that the join is not run once more just to sample it.
     """
 
-    row_id: str
+    row_id: Keys
     origin: DataFrame | None = None
 
     def as_in(self, origin: DataFrame) -> Salting:
@@ -66,13 +66,12 @@ def lookup(
     row_lane = _key_hash([F.col(key) for key in keys])
     table_lane = _key_hash([F.col(twin).try_cast(rows.schema[key].dataType) for key, twin in twins.items()])
 
-    if salting and input_bytes(table) >= SMALLEST_SALTED_TABLE:
-        sampled = rows if salting.origin is None else salting.origin
-        if hot := _hot_hashes(sampled.select(row_lane)):
-            salts = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            row_lane += F.when(row_lane.isin(hot), F.pmod(F.xxhash64(salting.row_id), F.lit(salts))).otherwise(0)
-            last_lane = table_lane + F.when(table_lane.isin(hot), salts - 1).otherwise(0)
-            table_lane = F.explode(F.sequence(table_lane, last_lane))
+    if salting and (hot := _hot_hashes(rows if salting.origin is None else salting.origin, tuple(keys))):
+        salts = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salt = F.pmod(F.xxhash64(*key_list(salting.row_id)), F.lit(salts))
+        row_lane += F.when(row_lane.isin(hot), salt).otherwise(0)
+        last_lane = table_lane + F.when(table_lane.isin(hot), salts - 1).otherwise(0)
+        table_lane = F.explode(F.sequence(table_lane, last_lane))
 
     pairs = [(F.col(key), F.col(twin)) for key, twin in twins.items()]
     conditions = [key.eqNullSafe(twin) if null_matches else key == twin for key, twin in pairs]
@@ -81,22 +80,24 @@ def lookup(
     return rows.join(in_lanes, conditions, how).drop(*twins.values(), "_lane")
 
 
-def with_match_flag(rows: DataFrame, table: DataFrame, on: Keys, flag: str) -> DataFrame:
+def with_match_flag(
+    rows: DataFrame, table: DataFrame, on: Keys, flag: str, salting: Salting | None = None
+) -> DataFrame:
     """Add a column saying whether the row's key occurs in ``table``, which must be unique by that key."""
     found = table.select(*key_list(on), F.lit(True).alias(flag))
-    return lookup(rows, found, on).withColumn(flag, F.col(flag).isNotNull())
+    return lookup(rows, found, on, salting=salting).withColumn(flag, F.col(flag).isNotNull())
 
 
 def _key_hash(key: list[Column]) -> Column:
     return F.hash(*key).cast("bigint")
 
 
-def _hot_hashes(hashes: DataFrame) -> list[int]:
+def _hot_hashes(rows: DataFrame, keys: tuple[str, ...]) -> list[int]:
     """The key hashes that are hot in a sample. They only steer the layout; a wrong guess changes no row."""
-    if input_bytes(hashes) < SMALLEST_SALTED_ROWS or not reads_one_table(hashes):
-        return []
-    sample = hashes.toDF("hash").sample(min(SAMPLED_BYTES / input_bytes(hashes), 1.0), seed=0)
-    total_and_largest = sample.rollup("hash").count().orderBy(F.desc("count")).limit(1 + round(1 / HOT_SHARE))
-    counts = dict(total_and_largest.collect())
-    total = counts.pop(None, 0)
-    return [value for value, count in counts.items() if count >= HOT_SHARE * total]
+    known = _hot_keys_of.setdefault(rows, {})
+    if keys not in known:
+        sample = rows.select(_key_hash([F.col(key) for key in keys]).alias("hash")).sample(SAMPLED_SHARE, seed=0)
+        counts = dict(sample.rollup("hash").count().orderBy(F.desc("count")).take(1 + round(1 / HOT_SHARE)))
+        least = max(HOT_SHARE * counts.pop(None, 0), LEAST_SIGHTINGS)
+        known[keys] = sorted(value for value, count in counts.items() if count >= least)
+    return known[keys]

@@ -123,18 +123,23 @@ class Request:
 
 
 class MetricsLayer:
-    """Answers requests from declared models, whose tables ``read`` returns by name."""
+    """Answers requests from declared models, whose tables ``read`` returns by name.
+
+    Where ``read`` computes a table by a join, ``origins`` names the source in which to look for its hot keys.
+    """
 
     def __init__(
         self,
         models: Iterable[SemanticModel],
         read: Callable[[str], DataFrame],
         ratios: Mapping[str, Ratio] | None = None,
+        origins: Mapping[str, DataFrame] | None = None,
     ):
         self._models = {model.entity: model for model in models}
         self._owners = {name: model for model in self._models.values() for name in model.metrics}
         self._ratios = dict(ratios or {})
         self._read = read
+        self._origins = dict(origins or {})
 
     def metrics(self) -> list[str]:
         """The names of all declared metrics."""
@@ -237,7 +242,7 @@ class MetricsLayer:
         if refused:
             raise InvalidRequest(f"metrics of {model.table} cannot reach {refused}, only {list(reachable)}")
         rows = self._read(model.table)
-        salting = Salting(model.key, origin=rows)
+        salting = Salting(model.key, origin=self._origins.get(model.table, rows))
         for entity, column in model.references.items():
             target = self._models[entity]
             supplied = [name for name in target.dimensions if name in dimensions and reachable[name] is target]

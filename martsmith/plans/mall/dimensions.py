@@ -11,7 +11,7 @@ from martsmith.operators.duplicates import keep_latest
 from martsmith.operators.frames import Keys, key_list, named
 from martsmith.operators.hierarchy import root_paths
 from martsmith.operators.history import History
-from martsmith.operators.joins import lookup
+from martsmith.operators.joins import Salting, lookup
 from martsmith.plans.mall.staging import stage_addresses, stage_customers, stage_products, valid
 
 CUSTOMER_HISTORY = History(key="customer_id", surrogate_key="customer_key")
@@ -19,6 +19,9 @@ PRODUCT_HISTORY = History(key="product_id", surrogate_key="product_key")
 
 PRODUCT_BUSINESS_KEY = ("product_name", "category_id")
 
+# One category may hold a large share of the products.
+BY_PRODUCT = Salting("product_id")
+
 
 def category_tree(categories: DataFrame) -> DataFrame:
     """The categories that reach a root, with their dotted path of codes, depth, root and ``lineage`` of ids."""
@@ -68,7 +71,7 @@ def with_category(products: DataFrame, categories: DataFrame) -> DataFrame:
     described = [name for name in ("category_name", "category_path") if name in categories.columns]
     known = categories.select("category_id", *described, F.lit(True).alias("has_category"))
     resolves = F.col("has_category").isNotNull() & F.col("supplier_name").isNotNull()
-    return lookup(products, known, "category_id").select(
+    return lookup(products, known, "category_id", salting=BY_PRODUCT).select(
         "product_id",
         "product_name",
         "product_code",

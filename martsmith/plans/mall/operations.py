@@ -9,6 +9,7 @@ from martsmith.functions.labels import band_up_to
 from martsmith.functions.numbers import money_sum
 from martsmith.operators.frames import named
 from martsmith.operators.history import is_open
+from martsmith.operators.joins import Salting
 from martsmith.plans.mall.dates import calendar_attributes
 from martsmith.plans.mall.dimensions import CUSTOMER_HISTORY
 from martsmith.plans.mall.facts import BY_ORDER
@@ -17,7 +18,7 @@ from martsmith.plans.mall.facts import BY_ORDER
 DELIVERY_SPEEDS = {"fast": 3, "standard": 7, "slow": 14}
 
 
-def order_processing(orders: DataFrame, customers: DataFrame) -> DataFrame:
+def order_processing(orders: DataFrame, customers: DataFrame, salting: Salting = BY_ORDER) -> DataFrame:
     """Each order's progress, delivery speed and trouble flag, with where the customer lived at the time.
 
     ``orders`` is the order fact, or booked orders with their fulfilment columns.
@@ -26,7 +27,7 @@ def order_processing(orders: DataFrame, customers: DataFrame) -> DataFrame:
     days = F.col("order_to_delivery_lead_time_days")
     speed = F.when(days.isNull(), "not_delivered").otherwise(band_up_to(days, DELIVERY_SPEEDS, "very_slow"))
     trouble = F.col("has_returned_shipment") | F.col("has_delayed_shipment") | F.col("has_failed_payment")
-    return CUSTOMER_HISTORY.join_as_of(orders, customers, "order_date", location, salting=BY_ORDER).select(
+    return CUSTOMER_HISTORY.join_as_of(orders, customers, "order_date", location, salting=salting).select(
         "order_id",
         "order_date",
         "customer_id",

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from martsmith.operators.frames import union_all
 from martsmith.operators.joins import with_match_flag
 from martsmith.operators.merge import update
+from martsmith.plans.mall.facts import BY_ORDER
 from martsmith.sources.scratch import materialize
 from martsmith.sources.tables import Store, cluster_for_writing
 
@@ -40,7 +41,7 @@ def apply_order_changes(output: Store, updates: DataFrame, inserts: DataFrame, c
     so applying a batch twice gives the same table.
     """
     table = output.table(ORDERS)
-    screened = materialize(with_match_flag(inserts, customers, "customer_id", "is_known"))
+    screened = materialize(with_match_flag(inserts, customers, "customer_id", "is_known", BY_ORDER))
     output.table(REJECTED).replace(screened.where(~F.col("is_known")).drop("is_known"))
     accepted = screened.where("is_known").drop("is_known").withColumn("action", F.lit("inserted"))
 

@@ -205,7 +205,7 @@ def order_processing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's fulfilment, delivery speed and trouble flag."""
     mall = Mall(spark, data_dir)
     orders = facts.with_fulfillment(facts.booked_orders(mall.orders), mall.payments, mall.shipments)
-    return operations.order_processing(orders, _customer_versions(mall))
+    return operations.order_processing(orders, _customer_versions(mall), facts.BY_ORDER.as_in(mall.orders))
 
 
 def region_then_and_now(spark: SparkSession, data_dir: str) -> DataFrame:

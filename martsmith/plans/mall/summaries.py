@@ -15,6 +15,7 @@ from martsmith.functions.labels import first_match
 from martsmith.functions.numbers import rounded_ratio
 from martsmith.operators.frames import zero_if_null
 from martsmith.operators.joins import lookup
+from martsmith.plans.mall.dimensions import BY_PRODUCT
 from martsmith.plans.mall.facts import BY_LINE, BY_ORDER
 from martsmith.plans.mall.staging import customer_age, profit_margin
 
@@ -76,7 +77,7 @@ def product_profit(products: DataFrame, categories: DataFrame, orders: DataFrame
             F.sum(F.col("unit_price") * F.col("quantity")).alias("charged"),
         )
     )
-    described = lookup(products, categories.select("category_id", "category_name"), "category_id")
+    described = lookup(products, categories.select("category_id", "category_name"), "category_id", salting=BY_PRODUCT)
     profit = F.col("charged") - F.col("cost") * F.col("total_sold_quantity")
     joined = described.join(sales, "product_id", "left").select(
         "product_id",
@@ -110,7 +111,7 @@ def order_payment_status(
     )
     per_order = orders.join(payment, "order_id", "left").join(lines, "order_id", "left")
     names = customers.select("customer_id", "customer_name")
-    joined = lookup(per_order, names, "customer_id", salting=BY_ORDER).select(
+    joined = lookup(per_order, names, "customer_id", salting=BY_ORDER.as_in(orders)).select(
         "order_id",
         "customer_id",
         "customer_name",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -57,6 +57,6 @@ MODELS = (CUSTOMERS, PRODUCTS, ORDERS, ORDER_ITEMS)
 RATIOS = {"avg_order_value": Ratio("revenue", "order_count")}
 
 
-def metrics_layer(read: Callable[[str], DataFrame]) -> MetricsLayer:
+def metrics_layer(read: Callable[[str], DataFrame], origins: Mapping[str, DataFrame] | None = None) -> MetricsLayer:
     """The layer over a star schema: a stored one (``Store.read``) or a computed one (``star.star_tables``)."""
-    return MetricsLayer(MODELS, read, RATIOS)
+    return MetricsLayer(MODELS, read, RATIOS, origins)

@@ -13,7 +13,7 @@ from martsmith.functions.numbers import CENT, MONEY_TOTAL, money_sum
 from martsmith.operators import checks
 from martsmith.operators.frames import named, zero_if_null
 from martsmith.operators.joins import Salting, lookup
-from martsmith.plans.mall.dimensions import PRODUCT_BUSINESS_KEY
+from martsmith.plans.mall.dimensions import BY_PRODUCT, PRODUCT_BUSINESS_KEY
 from martsmith.plans.mall.facts import line_rollup
 from martsmith.plans.mall.staging import stage_orders, valid
 from martsmith.plans.mall.summaries import standing_orders
@@ -25,13 +25,14 @@ DISPATCH_TOLERANCE = 1
 def duplicate_products(products: DataFrame) -> DataFrame:
     """Each name and category held by several products, with all their ids.
 
-    A group's ids share one result row, at eight bytes each; nothing else about the products is gathered.
-    Where a group could reach tens of millions, use ``checks.unique_combination``, which only counts.
+    Keys are counted first, and ids are gathered for the repeated ones alone. A group's ids share one result row, at
+    eight bytes each; where it could reach tens of millions, use ``checks.unique_combination``, which only counts.
     """
-    groups = products.groupBy(*PRODUCT_BUSINESS_KEY).agg(
+    repeated = checks.unique_combination(products, PRODUCT_BUSINESS_KEY)
+    entries = lookup(products, repeated, PRODUCT_BUSINESS_KEY, "left_semi", null_matches=True, salting=BY_PRODUCT)
+    return entries.groupBy(*PRODUCT_BUSINESS_KEY).agg(
         *named(product_count=F.count("*"), product_ids=F.sort_array(F.collect_list("product_id")))
     )
-    return groups.where(F.col("product_count") > 1)
 
 
 def order_subtotals(orders: DataFrame, items: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martsmith.operators import joins
+from martsmith.definitions import definition
 from martsmith.operators.joins import Salting, lookup
 from martsmith.plans.cafe import queries as cafe
 from martsmith.plans.lake import queries as lake
@@ -19,7 +19,8 @@ from martsmith.plans.quality import queries as quality
 from martsmith.sources.cafe import ORDERS, export_archive, read_exports
 from martsmith.sources.mall import SCHEMAS, Mall
 from martsmith.sources.tables import cluster_for_writing
-from tests.comparison import assert_same, rows_of, session_settings
+from tests.comparison import assert_same, rows_of, run_sql, session_settings
+from tests.test_definitions import QUERY_BY_DEFINITION
 
 # Makes kilobytes behave like terabytes: nothing is small enough to broadcast, and any lopsided partition is hot.
 AS_IF_HUGE = {
@@ -42,15 +43,6 @@ def plan_of(capsys):
     return explain
 
 
-@pytest.fixture
-def salt_small_tables(monkeypatch):
-    def switch_on() -> None:
-        monkeypatch.setattr(joins, "SMALLEST_SALTED_ROWS", 1)
-        monkeypatch.setattr(joins, "SMALLEST_SALTED_TABLE", 1)
-
-    return switch_on
-
-
 @pytest.fixture(scope="module")
 def hot_data(spark, medium_data, tmp_path_factory) -> str:
     """The sample tables, with a third of the orders given to one customer and of the lines to one order and product."""
@@ -83,17 +75,16 @@ def test_a_lookup_is_split_where_a_plain_join_is_not(spark, plan_of, how):
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 @pytest.mark.parametrize("null_matches", [False, True])
-def test_salting_changes_no_row(spark, salt_small_tables, how, null_matches):
+def test_salting_changes_no_row(spark, how, null_matches):
     """Three keys are hot: one with two table rows, one that the table lacks, and null."""
     key = "CASE id % 4 WHEN 0 THEN 7 WHEN 1 THEN -1 WHEN 2 THEN id % 500 END AS key"
     rows = spark.range(4_000).selectExpr("id", key)
     table = spark.range(410).selectExpr("nullif(int(id % 400), 0) AS key", "id AS entry")
     plain = lookup(rows, table, "key", how, null_matches=null_matches)
-    salt_small_tables()
     assert_same(lookup(rows, table, "key", how, null_matches=null_matches, salting=Salting("id")), plain)
 
 
-def test_salting_balances_the_tasks_without_adaptive_execution(spark, salt_small_tables):
+def test_salting_balances_the_tasks_without_adaptive_execution(spark):
     rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 7, id % 1000) AS key")
     table = spark.range(1_000).toDF("key")
 
@@ -101,7 +92,6 @@ def test_salting_balances_the_tasks_without_adaptive_execution(spark, salt_small
         per_task = lookup(rows, table, "key", salting=salting).groupBy(F.spark_partition_id()).count()
         return max(count for _, count in per_task.collect()) / 30_000
 
-    salt_small_tables()
     with session_settings(spark, AS_IF_HUGE | {"spark.sql.adaptive.enabled": "false"}):
         assert largest_share(None) > 1 / 3
         assert largest_share(Salting("id")) < 2 / 32
@@ -126,8 +116,9 @@ def test_a_lookup_matches_across_integer_types_and_nulls_only_on_request(frame):
         (metrics.top_categories, 2),
     ],
 )
-def test_models_split_their_hot_joins(spark, hot_data, plan_of, query, hot_joins):
+def test_hot_keys_that_the_sample_misses_are_split(spark, hot_data, plan_of, monkeypatch, query, hot_joins):
     usual = query(spark, hot_data).toArrow()
+    monkeypatch.setattr(type(spark.range(0)), "sample", lambda rows, *_, **__: rows.limit(0))
     with session_settings(spark, AS_IF_HUGE):
         split = query(spark, hot_data)
         assert len(re.findall(r"^\(\d+\) \w+Join\(skew=true\)", plan_of(split, run=True), re.MULTILINE)) >= hot_joins
@@ -148,13 +139,18 @@ def test_models_split_their_hot_joins(spark, hot_data, plan_of, query, hot_joins
         (metrics.request_batch, 1),
     ],
 )
-def test_models_salt_their_hot_joins(spark, hot_data, plan_of, salt_small_tables, query, hot_joins):
-    usual = query(spark, hot_data)
-    assert "explode(sequence(" not in plan_of(usual)
-    salt_small_tables()
+def test_models_salt_their_hot_joins(spark, hot_data, plan_of, query, hot_joins):
     salted = query(spark, hot_data)
-    assert plan_of(salted).count("explode(sequence(") == hot_joins
-    assert_same(salted, usual)
+    assert plan_of(salted).count("explode(sequence(") >= hot_joins
+    defined_by = next(name for name, defined in QUERY_BY_DEFINITION.items() if defined is query)
+    assert_same(salted, run_sql(definition(defined_by), hot_data))
+
+
+def test_a_table_is_sampled_once_per_key(spark, monkeypatch):
+    rows = spark.range(30_000).selectExpr("id", "id % 3 AS key")
+    lookup(rows, spark.range(3).toDF("key"), "key", salting=Salting("id"))
+    monkeypatch.setattr(type(rows), "sample", None)
+    assert lookup(rows.limit(5), spark.range(9).toDF("key"), "key", salting=Salting("id", rows)).count() == 5
 
 
 @pytest.mark.parametrize(
