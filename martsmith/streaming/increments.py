@@ -15,11 +15,13 @@ from martsmith.sources.tables import Store, Table
 
 # A backlog is worked off in increments of at most this many bytes per source.
 BYTES_PER_INCREMENT = 256 * 1024**3
+# Spark would skip a file that is dated a week before the newest one, as restored or backfilled files are.
+NEVER_TOO_OLD = "36500d"
 
 
 def read_arrivals(spark: SparkSession, folder: str, file_format: FileFormat, schema: str) -> DataFrame:
-    """The files that appear anywhere below a folder, as a stream with a declared schema."""
-    reader = file_format.stream_reader(spark, schema)
+    """The files that appear anywhere below a folder, however old, as a stream with a declared schema."""
+    reader = file_format.stream_reader(spark, schema).option("maxFileAge", NEVER_TOO_OLD)
     return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=BYTES_PER_INCREMENT).load(folder)
 
 
