@@ -1,8 +1,8 @@
 """The order table, appended to after each delivery.
 
-A run takes only rows later than the table's newest order. That needs no join against the table, so its cost
-follows the delivery and not the history. The price is that late rows are lost; ``delivery_accounting`` shows
-how many, and the streaming ingest is the alternative that keeps them.
+A run takes only rows later than the table's newest order. That needs no join against the table, only a scan
+of the exports. The price is that late rows are lost; ``delivery_accounting`` shows how many, and the streaming
+ingest is the alternative that keeps them.
 """
 
 from __future__ import annotations
@@ -35,17 +35,13 @@ def append_orders(
 ) -> int:
     """One incremental run over the CSV deliveries up to ``batch_no``; returns the number of rows appended.
 
-    Deliveries that an earlier run has seen cannot pass the mark any more and are not read again, so
-    repeating a run adds nothing. The first run ``with_coupon`` adds that column to the live table; the files
-    already there stay as they are and read it as null.
+    The mark is the only filter: a file that joins an earlier delivery late still counts, and repeating a run adds
+    nothing. The first run ``with_coupon`` adds that column to the live table; the files already there stay as they
+    are and read it as null.
     """
     orders = order_table(spark, table_dir)
     before = orders.table.head()
     delivered = read_exports(spark, exports_dir, [ORDERS])[ORDERS].where(F.col("batch_no") <= batch_no)
-    if before:
-        if batch_no <= before.notes["batch_no"]:
-            return 0
-        delivered = delivered.where(F.col("batch_no") > before.notes["batch_no"])
     rows = readable_orders(delivered)
     after = orders.append_newer(rows if with_coupon else rows.drop("coupon_discount"), batch_no=batch_no)
     if before and before.schema.names != after.schema.names:
