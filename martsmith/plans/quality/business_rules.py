@@ -21,6 +21,9 @@ from martsmith.plans.mall.summaries import standing_orders
 # By how many yen the payments of a dispatched order may miss its total.
 DISPATCH_TOLERANCE = 1
 
+# One order may hold a large share of the payments.
+BY_PAYMENT = Salting("payment_id")
+
 
 def duplicate_products(products: DataFrame) -> DataFrame:
     """Each name and category held by several products, with all their ids.
@@ -87,7 +90,7 @@ def payment_mismatches(payments: DataFrame, orders: DataFrame) -> DataFrame:
     """The given payments that, each on its own, miss their order's total. Those of unknown orders are ignored."""
     totals = orders.select("order_id", "customer_id", "total_amount")
     amounts = payments.select("payment_id", "order_id", "payment_amount")
-    paired = lookup(amounts, totals, "order_id", "inner", salting=Salting("payment_id"))
+    paired = lookup(amounts, totals, "order_id", "inner", salting=BY_PAYMENT.as_in(payments))
     difference = (F.col("payment_amount") - F.col("total_amount")).cast("decimal(15,2)")
     return paired.select(
         "payment_id", "order_id", "customer_id", "payment_amount", "total_amount", difference.alias("difference")

@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martsmith.operators.frames import named, union_all
-from martsmith.operators.joins import lookup
+from martsmith.operators.joins import Salting, lookup
 from martsmith.plans.cafe.loading import QUARANTINE, load_table, readable_orders, unreadable_orders
 from martsmith.plans.lake.orders import order_table
 from martsmith.sources import cafe
-from martsmith.sources.tables import Store, Table
-from martsmith.streaming.increments import has_increment, read_arrivals, start
+from martsmith.sources.scratch import materialized
+from martsmith.sources.tables import Store, cluster_for_writing
+from martsmith.streaming.increments import has_increment, read_arrivals, start, values_in
 
 ORDERS, LEDGER, SUMMARY = "orders", "order_ledger", "customer_summary"
+BUCKET, BUCKETS = "bucket", 16
 
 
 def ingest_orders(spark: SparkSession, input_dir: str, output_dir: str, every: str | None = None) -> StreamingQuery:
@@ -37,52 +39,79 @@ def ingest_increment(output: Store, raw: DataFrame, increment: int) -> None:
 
 
 def summarize_customers(
-    spark: SparkSession, input_dir: str, output_dir: str, every: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str, every: str | None = None, buckets: int = BUCKETS
 ) -> StreamingQuery:
-    """Keep each customer's order totals current; an order sent again replaces what it counted for before."""
+    """Keep each customer's order totals current; an order sent again replaces what it counted for before.
+
+    Both tables are cut into ``buckets`` by a hash of their key when they are created, and an increment opens only
+    those that it has keys in. Choose the number so that a bucket of the ledger will hold about a gigabyte.
+    """
     output = Store(spark, output_dir)
     arrivals = _arrivals(spark, input_dir)
-    return start(arrivals, lambda raw, number: summarize_increment(output, raw, number), output, every)
+    return start(arrivals, lambda raw, number: summarize_increment(output, raw, number, buckets), output, every)
 
 
-def summarize_increment(output: Store, raw: DataFrame, increment: int) -> None:
+def summarize_increment(output: Store, raw: DataFrame, increment: int, buckets: int = BUCKETS) -> None:
     """Apply one increment of raw order rows to the ledger and then to the summary.
 
     The ledger is only ever appended to, as in bookkeeping: a correction is a reversal of the old entry and a
-    new entry. Most customers' totals just grow by their new entries. A first or last order time cannot be
-    subtracted, so only the customers with a reversal are summed up anew from the ledger.
+    new entry. Most customers' totals just change by their new entries. A first or last order time cannot be
+    subtracted, so the rare customer who loses one is summed up anew from the ledger.
     """
-    ledger, summary = output.table(LEDGER), output.table(SUMMARY)
+    ledger, summary = (output.table(name, partition_by=BUCKET) for name in (LEDGER, SUMMARY))
     if has_increment(summary, increment):
         return
+    buckets = ledger.note("buckets", buckets)
     if not has_increment(ledger, increment):
-        ledger.append(_ledger_entries(ledger, raw), increment=increment)
-
-    entries = ledger.read_added().where(F.col("customer_id").isNotNull())
-    corrected = entries.where(F.col("sign") < 0).select("customer_id").distinct()
-    grown = union_all([summary.read(), _as_totals(entries)]) if summary.head() else _as_totals(entries)
-    their_entries = lookup(ledger.read(), corrected, "customer_id", "left_semi")
-    # Added up per order time first, an entry and its reversal cancel out and take their time with them.
-    standing = _add_up(_as_totals(their_entries), F.col("first_order_at").alias("at")).where("order_count > 0")
-    totals = union_all([_add_up(grown).join(corrected, "customer_id", "left_anti"), _add_up(standing)])
-    summary.commit(summary.stage(totals), "merge", increment=increment)
+        with materialized(_in_buckets(load_table(cafe.ORDERS, raw), "order_id", buckets)) as arrived:
+            touched = values_in(arrived, BUCKET)
+            entries = _ledger_entries(ledger.read(partitions=touched) if ledger.head() else arrived.limit(0), arrived)
+            ledger.append(cluster_for_writing(entries, BUCKET), increment=increment, buckets=buckets, touched=touched)
+
+    changes = _net_per_time(ledger.read_added(ledger.note("touched")).where(F.col("customer_id").isNotNull()))
+    with materialized(changes) as changes:
+        touched = values_in(_in_buckets(changes, "customer_id", buckets), BUCKET)
+        before = summary.read(partitions=touched).drop(BUCKET) if summary.head() else changes.limit(0)
+        totals = _add_up(union_all([before, changes]))
+        if not (unsettled := _losing_an_end(before, changes)).isEmpty():
+            their_entries = lookup(ledger.read(), unsettled, "customer_id", "left_semi", salting=Salting("order_id"))
+            totals = totals.join(unsettled, "customer_id", "left_anti").union(_add_up(_net_per_time(their_entries)))
+        rows = cluster_for_writing(_in_buckets(totals, "customer_id", buckets), BUCKET)
+        summary.commit(summary.stage(rows, replacing=touched), "merge", increment=increment)
 
 
 def _arrivals(spark: SparkSession, input_dir: str) -> DataFrame:
     return read_arrivals(spark, input_dir, cafe.ORDER_FILES, cafe.SCHEMAS[cafe.ORDERS])
 
 
-def _ledger_entries(ledger: Table, raw: DataFrame) -> DataFrame:
+def _in_buckets(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    return rows.withColumn(BUCKET, F.pmod(F.xxhash64(key), F.lit(buckets)))
+
+
+def _ledger_entries(ledger: DataFrame, arrived: DataFrame) -> DataFrame:
     """Each arrived order that is newer than the ledger's (``sign`` 1), and the entry it replaces (-1)."""
     content = F.struct("batch_no", "customer_id", "ordered_at", "order_total")
-    arrived = load_table(cafe.ORDERS, raw)
-    earlier = ledger.read().join(arrived, "order_id", "left_semi") if ledger.head() else arrived.limit(0)
-    standing = earlier.groupBy("order_id").agg(F.max(content).alias("old"))
+    standing = ledger.join(arrived, "order_id", "left_semi").groupBy("order_id").agg(F.max(content).alias("old"))
 
     old = F.col("old")
     newer = arrived.join(standing, "order_id", "left").where(old.isNull() | (F.col("batch_no") > old["batch_no"]))
     both = F.array(content.withField("sign", F.lit(1)), old.withField("sign", F.lit(-1)))
-    return newer.select("order_id", F.inline(both)).where(F.col("sign").isNotNull())
+    return newer.select("order_id", BUCKET, F.inline(both)).where(F.col("sign").isNotNull())
+
+
+def _net_per_time(entries: DataFrame) -> DataFrame:
+    """Entries added up per customer and order time. Where they cancel out, the time no longer counts."""
+    net = _add_up(_as_totals(entries), F.col("first_order_at").alias("at"))
+    time = F.when(F.col("order_count") != 0, F.col("at"))
+    return net.withColumns({"first_order_at": time, "last_order_at": time}).drop("at")
+
+
+def _losing_an_end(totals: DataFrame, changes: DataFrame) -> DataFrame:
+    """The customers from whom the changes take an order at their first or last order time."""
+    lost = changes.where(F.col("order_count") < 0).groupBy("customer_id")
+    lost = lost.agg(*named(earliest=F.min("first_order_at"), latest=F.max("last_order_at")))
+    is_an_end = (F.col("earliest") == F.col("first_order_at")) | (F.col("latest") == F.col("last_order_at"))
+    return totals.join(lost, "customer_id").where(is_an_end).select("customer_id")
 
 
 def _as_totals(entries: DataFrame) -> DataFrame:

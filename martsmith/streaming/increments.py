@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martsmith.session import run_each
@@ -47,6 +48,11 @@ def has_increment(table: Table, increment: int) -> bool:
     return table.note("increment") == increment
 
 
+def values_in(rows: DataFrame, partition: Column | str) -> list[int]:
+    """The partitions that rows fall into; a table has a fixed number of them."""
+    return rows.agg(F.collect_set(partition)).first()[0]
+
+
 def play_back(
     spark: SparkSession, feeds: Mapping[str, tuple[DataFrame, Column]], file_format: FileFormat
 ) -> Iterator[str]:

@@ -11,16 +11,21 @@ from martsmith.functions.times import HOUR, floor_time
 from martsmith.operators.frames import named, union_all
 from martsmith.operators.joins import lookup
 from martsmith.operators.merge import merge
-from martsmith.plans.quality.business_rules import completed, payment_mismatches
+from martsmith.plans.quality.business_rules import BY_PAYMENT, completed, payment_mismatches
 from martsmith.sources.formats import PARQUET
 from martsmith.sources.mall import SCHEMAS
 from martsmith.sources.scratch import materialized
-from martsmith.sources.tables import Store
-from martsmith.streaming.increments import has_increment, read_arrivals, start
+from martsmith.sources.tables import Store, cluster_for_writing
+from martsmith.streaming.increments import has_increment, read_arrivals, start, values_in
 
 HOURLY, ALERTS = "hourly_orders", "payment_alerts"
 ORDER_TOTALS, WAITING = "order_totals", "waiting_payments"
 
+# Orders and waiting payments are stored by range of order ids. Ids grow with time, so an increment meets few ranges.
+# The numbering wraps around, which bounds the number of folders whatever the ids.
+IDS_PER_RANGE, ID_RANGES = 1_000_000, 10_000
+
+_RANGE = "id_range"
 _BUCKET = ["bucket_start", "order_status"]
 _ORDER = ["order_id", "customer_id", "total_amount"]
 _PAYMENT = ["payment_id", "order_id", "payment_amount"]
@@ -74,26 +79,27 @@ def alert_on_payments(
 
 
 def match_increment(output: Store, orders: DataFrame, payments: DataFrame, increment: int) -> None:
-    """Apply one increment of orders and completed payments.
+    """Apply one increment of orders and completed payments, opening only the ranges of order ids that it names.
 
     The waiting payments are replaced last. A run that stopped earlier thus finds them as they were, and
     works out the same alerts again or sees that it has already appended them.
     """
-    totals, alerts, waiting = (output.table(name) for name in (ORDER_TOTALS, ALERTS, WAITING))
+    totals, waiting = (output.table(name, partition_by=_RANGE) for name in (ORDER_TOTALS, WAITING))
+    alerts = output.table(ALERTS)
     if has_increment(waiting, increment):
         return
+    id_range = F.pmod(F.floor(F.col("order_id") / IDS_PER_RANGE), F.lit(ID_RANGES))
     if not has_increment(totals, increment):
-        totals.append(orders.select(*_ORDER), increment=increment)
-    unjudged = payments.select(*_PAYMENT)
+        arrived = orders.select(*_ORDER, id_range.alias(_RANGE))
+        totals.append(cluster_for_writing(arrived, _RANGE), increment=increment)
+
+    touched = values_in(union_all([orders, payments]), id_range)
+    unjudged = payments.select(*_PAYMENT, id_range.alias(_RANGE))
     if waiting.head():
-        unjudged = waiting.read().unionByName(unjudged)
-    # A waiting payment can only match a new order, so no id below this increment's lowest is needed. Ids grow
-    # with time, which lets the scan skip the older files. Everything after it is the size of the increment.
-    lowest_id = union_all([orders, payments]).agg(F.min("order_id")).first()[0]
-    recent = totals.read().where(F.col("order_id") >= F.lit(lowest_id))
-    needed = recent.join(unjudged.select("order_id").distinct(), "order_id", "left_semi")
+        unjudged = waiting.read(partitions=touched).unionByName(unjudged)
+    needed = totals.read(partitions=touched).join(unjudged.select("order_id").distinct(), "order_id", "left_semi")
     with materialized(needed) as their_orders:
         if not has_increment(alerts, increment):
             alerts.append(payment_mismatches(unjudged, their_orders), increment=increment)
-        still_waiting = lookup(unjudged, their_orders.select("order_id"), "order_id", "left_anti")
-        waiting.replace(still_waiting, increment=increment)
+        orphans = lookup(unjudged, their_orders.select("order_id"), "order_id", "left_anti", salting=BY_PAYMENT)
+        waiting.commit(waiting.stage(cluster_for_writing(orphans, _RANGE), touched), "merge", increment=increment)

@@ -45,7 +45,7 @@ def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     output = scratch_store(spark, "stream-summary")
     for inbox in play_back(spark, _cafe_feed(spark, data_dir), CSV):
         cafe_orders.summarize_customers(spark, inbox, output.path).awaitTermination()
-    return output.read(cafe_orders.SUMMARY)
+    return output.read(cafe_orders.SUMMARY).drop(cafe_orders.BUCKET)
 
 
 def hourly_orders(spark: SparkSession, data_dir: str) -> DataFrame:
