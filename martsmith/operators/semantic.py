@@ -75,7 +75,8 @@ class SemanticModel:
     """A table with one row per ``entity``, identified by ``key``.
 
     ``references`` maps other entities to the columns that point at them. ``time`` is the date column by
-    which the table's metrics are placed in time.
+    which the table's metrics are placed in time. A stored table may be partitioned by ``month``, the first day of
+    that date's month, so that a request for a period opens only its own months.
     """
 
     table: str
@@ -84,6 +85,7 @@ class SemanticModel:
     references: Mapping[str, str] = field(default_factory=dict)
     dimensions: Sequence[str] = ()
     time: str | None = None
+    month: str | None = None
     metrics: Mapping[str, Metric] = field(default_factory=dict)
 
 
@@ -162,6 +164,10 @@ class MetricsLayer:
                 rows = rows.where(_date_of(model) >= request.start)
             if request.end:
                 rows = rows.where(_date_of(model) <= request.end)
+            if model.month in rows.columns and request.start:
+                rows = rows.where(F.col(model.month) >= request.start.replace(day=1))
+            if model.month in rows.columns and request.end:
+                rows = rows.where(F.col(model.month) <= request.end)
             if request.grain:
                 rows = rows.withColumn(PERIOD, _period(_date_of(model), request.grain))
             parts.append(rows.groupBy(*keys).agg(*(model.metrics[name].aggregate().alias(name) for name in names)))

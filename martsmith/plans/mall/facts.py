@@ -17,10 +17,13 @@ from martsmith.operators.joins import Salting, lookup
 from martsmith.plans.mall.dates import in_calendar
 from martsmith.plans.mall.dimensions import CUSTOMER_HISTORY, PRODUCT_HISTORY
 from martsmith.plans.mall.staging import stage_order_items, stage_orders, stage_payments, stage_shipments, valid
+from martsmith.sources.tables import cluster_for_writing
 
 # One customer may hold a large share of the orders, and one order or product of the lines.
 BY_ORDER, BY_LINE = Salting("order_id"), Salting("order_item_id")
 
+ORDER_MONTH = "order_month_start"
+
 _PAYMENT_FLAGS = ["has_completed_payment", "has_failed_payment", "has_refunded_payment"]
 _SHIPMENT_FLAGS = ["has_delivered_shipment", "has_returned_shipment", "has_delayed_shipment"]
 
@@ -179,6 +182,11 @@ def order_item_fact(booked: DataFrame, items: DataFrame, customers: DataFrame, p
     )
 
 
+def by_order_month(fact: DataFrame) -> DataFrame:
+    """A fact laid out for a table that is partitioned by ``ORDER_MONTH``, the first day of the order date's month."""
+    return cluster_for_writing(fact.withColumn(ORDER_MONTH, F.trunc("order_date", "month")), ORDER_MONTH)
+
+
 def _with_customer_version(orders: DataFrame, customers: DataFrame, booked: DataFrame) -> DataFrame:
     version = [*named(customer_version="version_no"), "customer_key"]
     return CUSTOMER_HISTORY.join_as_of(orders, customers, "order_date", version, salting=BY_ORDER.as_in(booked))

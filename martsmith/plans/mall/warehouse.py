@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from martsmith.functions.numbers import MONEY_TOTAL, money_sum
 from martsmith.operators import checks
-from martsmith.operators.frames import named, union_all
+from martsmith.operators.frames import literal_rows, named, union_all
 from martsmith.operators.history import extract_times, read_history
-from martsmith.operators.suites import WARN, Audit, Check, Outcome, require_passing
+from martsmith.operators.suites import CHECK, FAIL, PASS, WARN, Audit, Check, Outcome, require_passing
 from martsmith.plans.clock import end_of
 from martsmith.plans.mall import dimensions, facts, marketing, operations, sales
 from martsmith.plans.mall.dates import date_dimension
@@ -32,6 +32,19 @@ class Layout(NamedTuple):
     amount: str | None = None
 
 
+class NullTest(NamedTuple):
+    """How many of a table's rows lack a value in a required column."""
+
+    table: str
+    column: str
+    row_count: int
+    failures: int
+
+    @property
+    def status(self) -> str:
+        return FAIL if self.failures else PASS
+
+
 TABLES = {
     CUSTOMERS: Layout("customer_key"),
     PRODUCTS: Layout("product_key"),
@@ -45,6 +58,15 @@ TABLES = {
     "mall_order_processing": Layout("order_id", "total_amount"),
 }
 
+# The tables that grow with the orders are partitioned by order month.
+BY_MONTH = (ORDERS, LINES, "mall_sales_wide", "mall_order_processing")
+
+# Columns that must not be null in any table that has them. An order may be older than any known version, so the
+# facts' surrogate keys are exempt.
+SURROGATE_KEYS = ("customer_key", "product_key")
+REQUIRED = ("customer_id", "product_id", "order_id", "order_date", "date_key", "valid_from", "valid_to")
+REQUIRED_IN_FACTS = {ORDERS: (), LINES: ("order_item_id", "quantity", "unit_price", "line_total")}
+
 # Foreign keys: the referring table and column, and the table whose key they must hold.
 REFERENCES = [
     (ORDERS, "customer_key", CUSTOMERS),
@@ -129,9 +151,34 @@ def reconciliation(warehouse: Store) -> DataFrame:
     return union_all(totals(name, layout.amount) for name, layout in TABLES.items())
 
 
+def null_tests(spark: SparkSession, read: Callable[[str], DataFrame]) -> list[NullTest]:
+    """Count the nulls in the required columns of the tables that ``read`` returns, with one scan of each."""
+
+    def test_table(name: str) -> list[NullTest]:
+        rows = read(name)
+        required = [c for c in (*REQUIRED, *REQUIRED_IN_FACTS.get(name, SURROGATE_KEYS)) if c in rows.columns]
+        row_count, *filled = rows.agg(F.count("*"), *map(F.count, required)).first()
+        return [NullTest(name, column, row_count, row_count - count) for column, count in zip(required, filled)]
+
+    return [test for tests in run_each(spark, test_table, TABLES) for test in tests]
+
+
+def null_report(spark: SparkSession, read: Callable[[str], DataFrame]) -> DataFrame:
+    """One row per required column with its nulls, its status, and whether the warehouse as a whole passes."""
+    tests = null_tests(spark, read)
+    rows = [(*test, test.status, not any(other.failures for other in tests)) for test in tests]
+    schema = "table_name string, column_name string, row_count bigint, failures bigint, status string"
+    return literal_rows(spark, rows, f"{schema}, build_passed boolean")
+
+
 def _write_unfinished(warehouse: Store, models: Mapping[str, Callable[[], DataFrame]], build: dict[str, Any]) -> None:
-    unfinished = [name for name in models if warehouse.table(name).note("build") != build]
-    run_each(warehouse.spark, lambda name: warehouse.table(name).replace(models[name](), build=build), unfinished)
+    def write(name: str) -> None:
+        if name in BY_MONTH:
+            warehouse.table(name, facts.ORDER_MONTH).replace(facts.by_order_month(models[name]()), build=build)
+        else:
+            warehouse.table(name).replace(models[name](), build=build)
+
+    run_each(warehouse.spark, write, [name for name in models if warehouse.table(name).note("build") != build])
 
 
 def _test_warehouse(warehouse: Store, audit: Audit) -> list[Outcome]:
@@ -145,4 +192,8 @@ def _test_warehouse(warehouse: Store, audit: Audit) -> list[Outcome]:
         Check(LINES, "line_total", checks.not_negative, severity=WARN),
         Check(ORDERS, "subtotal", checks.agrees_with, {"other": "items_total"}, "item_count > 0", WARN),
     ]
-    return audit.run(suite, warehouse.read)
+    nulls = [
+        Outcome(f"not_null_{test.table}_{test.column}", CHECK, test.status, test.failures, *test[:2], "not_null")
+        for test in null_tests(warehouse.spark, warehouse.read)
+    ]
+    return audit.run(suite, warehouse.read) + nulls

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from martsmith.functions.numbers import MONEY_TOTAL
 from martsmith.operators.semantic import Metric, MetricsLayer, Ratio, SemanticModel
+from martsmith.plans.mall.facts import ORDER_MONTH
 
 CUSTOMERS = SemanticModel(
     table="metric_customers",
@@ -32,6 +33,7 @@ ORDERS = SemanticModel(
     references={"customer": "customer_id"},
     dimensions=["order_status", "order_size_segment"],
     time="order_date",
+    month=ORDER_MONTH,
     metrics={
         "revenue": Metric("sum", "total_amount", data_type=MONEY_TOTAL),
         "delivered_revenue": Metric("sum", "total_amount", "order_status = 'delivered'", MONEY_TOTAL),
@@ -47,6 +49,7 @@ ORDER_ITEMS = SemanticModel(
     references={"order": "order_id", "product": "product_id", "customer": "customer_id"},
     dimensions=["quantity_type"],
     time="order_date",
+    month=ORDER_MONTH,
     metrics={
         "item_revenue": Metric("sum", "line_total", data_type=MONEY_TOTAL),
         "items_sold": Metric("sum", "quantity"),

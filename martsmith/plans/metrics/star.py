@@ -62,11 +62,9 @@ def build_star(spark: SparkSession, input_dir: str, output_dir: str, as_of: date
     output, compute = Store(spark, output_dir), star_tables(Mall(spark, input_dir), as_of, category_paths=True)
 
     def store(name: str) -> tuple[str, int]:
-        rows = compute(name)
-        if name == ORDER_ITEMS.table:
-            # The join scatters the dates. Sorted again within each file, a request for a period skips the rest.
-            rows = rows.sortWithinPartitions(ORDER_ITEMS.time)
-        return name, output.table(name).replace(rows).rows_written
+        if name in (ORDERS.table, ORDER_ITEMS.table):
+            return name, output.table(name, facts.ORDER_MONTH).replace(facts.by_order_month(compute(name))).rows_written
+        return name, output.table(name).replace(compute(name)).rows_written
 
     sizes = run_each(spark, store, [*(model.table for model in MODELS), CALENDAR])
     output.table(VALIDATION).replace(metrics_layer(output.read).validate())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from martsmith.definitions import definition
 from martsmith.operators.semantic import InvalidRequest, Request
 from martsmith.plans.metrics.declarations import metrics_layer
-from martsmith.plans.metrics.queries import DISPATCHED_BY_QUARTER_AND_REGION
+from martsmith.plans.metrics.queries import DISPATCHED_BY_QUARTER_AND_REGION, adhoc
 from martsmith.plans.metrics.star import CALENDAR, build_star
 from tests.awkward_data import TODAY
 from tests.comparison import assert_same, rows_of, run_sql
@@ -115,3 +116,13 @@ def test_a_stored_star_answers_like_a_computed_one(spark, awkward_data, output):
     answer = metrics_layer(output.read).query(DISPATCHED_BY_QUARTER_AND_REGION)
     assert_same(answer, run_sql(definition("dispatched_by_quarter_and_region"), awkward_data))
     assert output.read(CALENDAR).count() == 4017
+
+
+def test_a_request_for_one_month_opens_only_that_month(spark, small_data, output):
+    build_star(spark, small_data, output.path, TODAY)
+    request = Request(["revenue", "items_sold"], start=date(2024, 11, 2), end=date(2024, 11, 30))
+    others = [file for file in Path(output.path).glob("*/*=*/*.parquet") if not file.parent.name.endswith("2024-11-01")]
+    for file in others:
+        file.write_bytes(b"spoiled on purpose")
+    assert len(others) > 20
+    assert_same(metrics_layer(output.read).query(request), adhoc(spark, small_data, request))
