@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from martsmith.llm.spans import ascii_lower, let, matches, overlap_groups, record, text_or_empty
 
-# The kinds of evidence by rising priority, each with the confidence it gives. A veto is wording that only looks like
-# a license; it suppresses other detections and is not reported.
+# The kinds of evidence by rising priority, each with the confidence it gives. Hints are reported only for a text
+# that has nothing better. A veto is wording that only looks like a license; it suppresses and is never reported.
 CONFIDENCE = {"hint": 0.3, "name": 0.6, "version": 0.85, "text": 0.95, "tag": 1.0, "veto": 0.0}
 
 # Phrases that are always reported, whatever the rules make of their surroundings.
@@ -67,7 +67,7 @@ def with_licenses(
         survivors = F.flatten(F.transform(overlap_groups(_detect(line, present, rules)), _unsuppressed))
         return record(
             n_words=F.size(words).cast("bigint"),
-            detections=F.filter(F.transform(survivors, _reported), lambda found: found["evidence"] != "veto"),
+            detections=let(F.transform(survivors, _reported), _worth_reporting),
             mentions=F.transform(F.sort_array(_detect(line, present, watched)), _reported),
         )
 
@@ -115,6 +115,11 @@ def _reported(found: Column) -> Column:
     return record(start=found["start"], end=found["end"], label=found["label"], evidence=evidence)
 
 
+def _worth_reporting(detections: Column) -> Column:
+    named = F.filter(detections, lambda found: ~found["evidence"].isin("hint", "veto"))
+    return F.when(F.size(named) > 0, named).otherwise(F.filter(detections, lambda found: found["evidence"] == "hint"))
+
+
 def _summarised(scan: Column) -> Column:
     confidence = F.map_from_arrays(F.lit(list(CONFIDENCE)), F.lit(list(CONFIDENCE.values())))
     best = F.array_max(F.transform(scan["detections"], lambda found: confidence[found["evidence"]]))
