@@ -6,6 +6,8 @@ whose time or amounts cannot be read is unusable and set aside; an unreadable pr
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,43 +15,51 @@ from martsmith.functions.labels import all_matches
 from martsmith.functions.text import empty_to_null, parse_iso_time, parse_whole_number
 from martsmith.operators.checks import any_null
 from martsmith.operators.duplicates import keep_latest
-from martsmith.operators.frames import named
+from martsmith.operators.frames import as_rows, named
 from martsmith.sources.cafe import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, CafeTables, read_exports
 from martsmith.sources.tables import Store
 
+log = logging.getLogger(__name__)
+
 AMOUNTS = ("subtotal", "tax_paid", "order_total")
 QUARANTINE = "cafe_orders_quarantine"
 
 
 def type_customers(raw: DataFrame) -> DataFrame:
     """Every delivered customer row, typed."""
-    return raw.select(*named(customer_id="id", customer_name=empty_to_null("name")), "gdpr_deleted", "batch_no")
+    return raw.select(
+        *named(customer_id=empty_to_null("id"), customer_name=empty_to_null("name")), "gdpr_deleted", "batch_no"
+    )
 
 
 def type_orders(raw: DataFrame) -> DataFrame:
     """Every delivered order row, typed, with null in each field that cannot be read. Amounts are cents."""
-    return raw.withColumns(_required_fields()).select(
-        *named(order_id="id", customer_id=empty_to_null("customer")),
-        "ordered_at",
-        empty_to_null("store_id").alias("store_id"),
-        *AMOUNTS,
-        parse_whole_number(F.col("coupon_discount")).alias("coupon_discount"),
-        "batch_no",
-    )
+    required = _required_fields()
+    fields = {
+        "order_id": empty_to_null("id"),
+        "customer_id": empty_to_null("customer"),
+        "ordered_at": required["ordered_at"],
+        "store_id": empty_to_null("store_id"),
+        **{name: required[name] for name in AMOUNTS},
+        "coupon_discount": parse_whole_number(F.col("coupon_discount")),
+    }
+    # Out of a generator, the fields are parsed once. A later filter on a plain projection would parse them again.
+    return raw.select(as_rows([fields]), "batch_no")
 
 
 def type_order_items(raw: DataFrame) -> DataFrame:
     """Every delivered order line, typed."""
     return raw.select(
-        *named(order_item_id="id", order_id=empty_to_null("order_id"), sku=empty_to_null("sku")), "batch_no"
+        *named(order_item_id=empty_to_null("id"), order_id=empty_to_null("order_id"), sku=empty_to_null("sku")),
+        "batch_no",
     )
 
 
 def type_products(raw: DataFrame) -> DataFrame:
     """Every menu row, typed. The price is in cents."""
     return raw.select(
-        "sku",
         *named(
+            sku=empty_to_null("sku"),
             product_name=empty_to_null("name"),
             product_type=empty_to_null("type"),
             price=parse_whole_number(F.col("price")),
@@ -69,9 +79,16 @@ def readable_orders(raw: DataFrame) -> DataFrame:
 
 
 def unreadable_orders(raw: DataFrame) -> DataFrame:
-    """The other order rows as delivered, with a ``reason`` that names the fields at fault."""
+    """The other order rows as delivered, with a ``reason`` that names the fields at fault.
+
+    A quote that is never closed draws the rest of its file into one record. The reason then says so, and how many
+    lines the record spans, since those are good rows that were not loaded.
+    """
     faults = all_matches({name: parsed.isNull() for name, parsed in _required_fields().items()})
-    reason = F.concat(F.lit("unreadable "), F.array_join(faults, ", "))
+    lines = F.regexp_count(F.concat_ws("", *raw.columns), F.lit(r"\n(?!\z)")) + 1
+    reason = F.when(
+        F.col("batch_no").isNull() & (lines > 1), F.format_string("malformed record that spans %d lines", lines)
+    ).otherwise(F.concat(F.lit("unreadable "), F.array_join(faults, ", ")))
     return raw.where(F.size(faults) > 0).withColumn("reason", reason)
 
 
@@ -94,11 +111,18 @@ def load(raw: CafeTables) -> CafeTables:
 
 def load_sources(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Replace the four loaded tables and the order quarantine from CSV exports; return the loaded orders."""
-    raw, output = read_exports(spark, input_dir), Store(spark, output_dir)
-    output.replace({**load(raw), QUARANTINE: unreadable_orders(raw[ORDERS])})
+    output = Store(spark, output_dir)
+    replace_loaded(read_exports(spark, input_dir), output)
     return output.read(ORDERS)
 
 
+def replace_loaded(raw: CafeTables, output: Store) -> None:
+    """Replace the loaded tables and the order quarantine, and warn if that holds any rows."""
+    commits = output.replace({**load(raw), QUARANTINE: unreadable_orders(raw[ORDERS])})
+    if set_aside := commits[QUARANTINE].rows_written:
+        log.warning("%d order records were set aside in %s", set_aside, QUARANTINE)
+
+
 def _required_fields() -> dict[str, Column]:
     amounts = {name: parse_whole_number(F.col(name)) for name in AMOUNTS}
     return {"ordered_at": parse_iso_time(F.col("ordered_at")), **amounts, "batch_no": F.col("batch_no")}

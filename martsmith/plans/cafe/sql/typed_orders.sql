@@ -1,5 +1,5 @@
 -- Every delivered order row, typed, with null where a field cannot be read.
-SELECT id AS order_id, nullif(customer, '') AS customer_id,
+SELECT nullif(id, '') AS order_id, nullif(customer, '') AS customer_id,
        CASE WHEN regexp_full_match(
                 ordered_at,
                 '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?(Z|[+-]((0\d|1[0-7]):[0-5]\d|18:00))?')

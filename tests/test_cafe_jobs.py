@@ -69,6 +69,22 @@ def test_loading_twice_gives_the_same_four_tables_and_quarantine(spark, exports,
     ]
 
 
+def test_empty_ids_are_null_as_they_would_be_after_csv(source):
+    raw = {name: source(name, order("", None, "09:00:00") | {"sku": ""}) for name in cafe.TABLES}
+    assert [rows.first()[0] for rows in loading.load(raw).values()] == [None] * 4
+
+
+def test_an_unclosed_quote_is_reported_with_the_lines_that_it_swallowed(spark, tmp_path):
+    # Broken on purpose: the quote in the second record is never closed.
+    lines = [f"o{n},c,2019-01-04T10:00:00,s,10,1,11,,1\n" for n in range(51)]
+    lines[1] = lines[1].replace(",c,", ',"c,')
+    (tmp_path / cafe.ORDERS).mkdir()
+    header = "id,customer,ordered_at,store_id,subtotal,tax_paid,order_total,coupon_discount,batch_no\n"
+    (tmp_path / cafe.ORDERS / "orders.csv").write_text(header + "".join(lines))
+    raw = cafe.read_exports(spark, str(tmp_path), [cafe.ORDERS])[cafe.ORDERS]
+    assert rows_of(loading.unreadable_orders(raw), "id", "reason") == [("o1", "malformed record that spans 50 lines")]
+
+
 def test_food_and_drink_flags_and_order_numbers(raw):
     staged = marts.stage(loading.load(raw))
     mart = marts.orders_mart(staged[cafe.ORDERS], staged[cafe.ORDER_ITEMS], staged[cafe.PRODUCTS])
