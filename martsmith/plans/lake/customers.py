@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from datetime import datetime
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -79,9 +80,8 @@ def commit_history(summary: Table) -> DataFrame:
 
 def flag_census(summary: Table) -> DataFrame:
     """One row per version with its numbers of rows whose flag is true, false and null."""
-    rows = [
-        (commit.version, commit.notes["batch_no"], *commit.notes["flags"].values()) for commit in summary.commits()
-    ]
+    counts = itemgetter("flagged", "unflagged", "never_asked")
+    rows = [(commit.version, commit.notes["batch_no"], *counts(commit.notes["flags"])) for commit in summary.commits()]
     return literal_rows(summary.spark, rows, _FLAG_CENSUS)
 
 

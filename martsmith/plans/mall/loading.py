@@ -57,7 +57,7 @@ def load_sources(spark: SparkSession, input_dir: str, output_dir: str) -> DataFr
         accepted, quarantined = CONSTRAINTS[name].screen(rows)
         commits = output.replace({name: accepted, f"{name}_quarantine": quarantined})
         loaded, set_aside = (commit.rows_written for commit in commits.values())
-        return name, loaded + set_aside, loaded, set_aside
+        return name, mall.current(name).count(), loaded, set_aside
 
     report = "table_name string, rows_read bigint, rows_loaded bigint, rows_quarantined bigint"
     return literal_rows(spark, run_each(spark, load, CONSTRAINTS), report)

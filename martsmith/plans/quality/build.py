@@ -9,6 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martsmith.operators.schemas import ContractViolation
 from martsmith.operators.suites import BUILT, FAIL, MODEL, WARN, Audit, Outcome
 from martsmith.plans.clock import business_day
 from martsmith.plans.monitoring import reports
@@ -38,7 +39,11 @@ def build_quality(spark: SparkSession, input_dir: str, output_dir: str, now: dat
         ]
 
     def mart(name: str) -> list[Outcome]:
-        return [Outcome(name, MODEL, BUILT, marts.publish_mart(name, mall.current, output, as_of).rows_written)]
+        try:
+            return [Outcome(name, MODEL, BUILT, marts.publish_mart(name, mall.current, output, as_of).rows_written)]
+        except ContractViolation as refusal:
+            log.error("%s was not published: %s", name, refusal)
+            return [Outcome(name, MODEL, FAIL, 0)]
 
     def check(name: str, severity: str, failures: Callable[[], DataFrame]) -> list[Outcome]:
         return [audit.store_failures(name, failures(), severity)]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from martsmith.definitions import definition
 from martsmith.operators import statistics
+from martsmith.operators.schemas import ModelContract
 from martsmith.operators.suites import Audit
 from martsmith.plans.quality import assessment, drift, gated_build, marts, queries, value_rules
 from martsmith.plans.quality.build import build_quality
@@ -142,3 +143,10 @@ def test_the_sketches_stay_accurate_once_they_have_to_compress(spark):
     assert [estimate for (estimate,) in estimates] == pytest.approx([400_000, 1_000_000], rel=0.03)
     quantiles = statistics.sketch_quantiles(rows, "id", F.lit("all"), {"median": 0.5, "p95": 0.95}).first()
     assert [quantiles.median, quantiles.p95] == pytest.approx([500_000, 950_000], abs=1_000)
+
+
+def test_a_refused_mart_is_logged_as_failed_and_the_build_goes_on(spark, awkward_data, output, monkeypatch):
+    monkeypatch.setitem(marts.CONTRACTS, marts.ORDERS, ModelContract("customer_id"))
+    outcomes = dict(rows_of(build_quality(spark, awkward_data, output.path, NOW), "node", "status"))
+    assert (outcomes[marts.ORDERS], outcomes[marts.PRODUCTS]) == ("fail", "built")
+    assert output.table(marts.ORDERS).head() is None
