@@ -13,9 +13,10 @@ bounded by the number of extracts however large the table is.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,6 +35,9 @@ _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 _STANDING, _LAST, _SUPERSEDED = "standing", "last", "superseded"
 _BOOKKEEPING = ("extracted_at", "updated_at", "version_no", "valid_from", "valid_to", _STANDING)
 
+# The rows of all extracts, or a function that gives those of one ``extracted_at``.
+Extracts = DataFrame | Callable[[datetime], DataFrame]
+
 
 def is_open() -> Column:
     """Whether a version is still in force."""
@@ -52,6 +56,11 @@ def extract_times(extracts: DataFrame, only: datetime | None = None) -> list[dat
     return [only] if only else times
 
 
+def extract_of(extracts: DataFrame, extracted_at: datetime) -> DataFrame:
+    """The rows of one extract."""
+    return extracts.where(F.col("extracted_at") == extracted_at)
+
+
 def read_history(table: Table) -> DataFrame:
     """All versions in a table written by ``History.record``."""
     return table.read().drop(_STANDING)
@@ -64,27 +73,14 @@ class History:
     key: str
     surrogate_key: str
 
-    def record(self, table: Table, extracts: DataFrame, runs: Iterable[datetime]) -> None:
+    def record(self, table: Table, extracts: Extracts, runs: Iterable[datetime]) -> None:
         """Apply the extracts taken at the times in ``runs`` to a stored history, oldest first, a commit each.
 
         An extract no newer than the last one applied is skipped. Only each record's last version is read
         and rewritten, so a run costs the same however long the history has grown. Attributes may be added or
         dropped between runs; versions from the other side of the change show null for them.
         """
-        table = Table(table.spark, table.path, partition_by=_STANDING)
-        for extracted_at in sorted(runs):
-            applied = table.note("extracted_at")
-            if applied and extracted_at <= datetime.fromisoformat(applied):
-                continue
-            extract = extracts.where(F.col("extracted_at") == extracted_at)
-            if applied:
-                versions = self._advance(table.read(partitions=[_LAST]), extract, extracted_at)
-            else:
-                versions = self._first_versions(extract)
-            staged = table.stage(versions, replacing=[_LAST])
-            table.commit(staged, "snapshot", extracted_at=extracted_at.isoformat())
-        if table.head() is None:
-            table.replace(self._first_versions(extracts.limit(0)))
+        _record(table, extracts, runs, self._first_versions, self._advance)
 
     def rebuild(self, extracts: DataFrame, runs: DataFrame) -> DataFrame:
         """The history that recording every extract in turn would give, in a single shuffle.
@@ -188,3 +184,23 @@ class History:
     def _attributes(self, rows: DataFrame) -> list[str]:
         """The columns of an extract, or of stored versions, that describe the record."""
         return [name for name in rows.columns if name not in (self.key, self.surrogate_key, *_BOOKKEEPING)]
+
+
+def _record(
+    table: Table,
+    extracts: Extracts,
+    runs: Iterable[datetime],
+    begin: Callable[[DataFrame], DataFrame],
+    advance: Callable[[DataFrame, DataFrame, datetime], DataFrame],
+) -> None:
+    table = Table(table.spark, table.path, partition_by=_STANDING)
+    extract_at = extracts if callable(extracts) else partial(extract_of, extracts)
+    for extracted_at in sorted(runs):
+        applied = table.note("extracted_at")
+        if applied and extracted_at <= datetime.fromisoformat(applied):
+            continue
+        extract = extract_at(extracted_at)
+        versions = advance(table.read(partitions=[_LAST]), extract, extracted_at) if applied else begin(extract)
+        table.commit(table.stage(versions, replacing=[_LAST]), "snapshot", extracted_at=extracted_at.isoformat())
+    if table.head() is None:
+        table.replace(begin(extract_at(_EPOCH).limit(0)))

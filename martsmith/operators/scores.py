@@ -22,30 +22,31 @@ COMPLETENESS, UNIQUENESS, VALIDITY, CONSISTENCY = "completeness", "uniqueness",
 PASS_MARKS = {COMPLETENESS: 95, UNIQUENESS: 100, VALIDITY: 90, CONSISTENCY: 95}
 
 
-def profile(rows: DataFrame, complete: Sequence[str] = (), valid: Mapping[str, Column] | None = None) -> DataFrame:
-    """Completeness of the ``complete`` columns and validity by the ``valid`` rules, all from a single scan.
+def profile(
+    rows: DataFrame,
+    complete: Sequence[str] = (),
+    valid: Mapping[str, Column] | None = None,
+    unique: Sequence[str] = (),
+) -> DataFrame:
+    """Completeness, validity and uniqueness of the named columns, all from a single scan.
 
-    Completeness counts non-null values among all rows; validity counts values that meet their rule among
-    the non-null ones.
+    Completeness counts non-null values among all rows. Validity counts the values that meet their rule, and
+    uniqueness the distinct values, among the non-null ones.
     """
     measurements = [_measurement(COMPLETENESS, name, F.count("*"), F.count(name)) for name in complete]
     measurements += [
         _measurement(VALIDITY, name, F.count(name), F.count_if(F.col(name).isNotNull() & rule))
         for name, rule in (valid or {}).items()
     ]
+    measurements += [_measurement(UNIQUENESS, name, F.count(name), F.count_distinct(name)) for name in unique]
     return rows.agg(F.array(*(F.struct(*columns) for columns in measurements)).alias("all")).select(F.inline("all"))
 
 
-def uniqueness(rows: DataFrame, column: str) -> DataFrame:
-    """Distinct values among the non-null ones. Only that column is read and shuffled."""
-    return rows.agg(*_measurement(UNIQUENESS, column, F.count(column), F.count_distinct(column)))
-
-
 def key_consistency(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
-    """Of the distinct non-null values, those found in the same-named column of ``parents``."""
-    used = rows.select(column).dropna().distinct()
-    known = parents.select(column).distinct().withColumn("_known", F.lit(True))
-    return used.join(known, column, "left").agg(*_measurement(CONSISTENCY, column, F.count("*"), F.count("_known")))
+    """Of the distinct non-null values, those found in the same-named column of ``parents``; one shuffle, no join."""
+    both = rows.select(column, F.lit(True).alias("_used")).union(parents.select(column, F.lit(False))).dropna()
+    values = both.groupBy(column).agg(*named(_known=F.bool_or(~F.col("_used")), _wanted=F.bool_or("_used")))
+    return values.where("_wanted").agg(*_measurement(CONSISTENCY, column, F.count("*"), F.count_if("_known")))
 
 
 def amount_consistency(

@@ -68,6 +68,7 @@ def orders_mart(orders: DataFrame, items: DataFrame, products: DataFrame) -> Dat
     """Each order with its lines priced from the menu, and its number among its customer's orders.
 
     The walk-in account holds a large share of all orders, so the numbering cannot be a window per customer.
+    Only the three columns that decide it are sorted. An order without an id gets no number.
     """
     menu = products.select("sku", "price", "is_food_item", "is_drink_item")
     lines = (
@@ -82,8 +83,11 @@ def orders_mart(orders: DataFrame, items: DataFrame, products: DataFrame) -> Dat
             (F.count_if("is_drink_item") > 0).alias("is_drink_order"),
         )
     )
+    in_turn = ["ordered_at", "order_id"]
+    numbered = with_number_in_group(orders.select("customer_id", *in_turn), "customer_id", in_turn, "number")
+    numbers = numbered.select(*named(numbered_id="order_id", customer_order_number="number"))
     summarised = orders.join(lines, "order_id", "left")
-    return with_number_in_group(summarised, "customer_id", ["ordered_at", "order_id"], "customer_order_number")
+    return summarised.join(numbers, F.col("order_id") == F.col("numbered_id"), "left").drop("numbered_id")
 
 
 def customers_mart(customers: DataFrame, order_mart: DataFrame) -> DataFrame:

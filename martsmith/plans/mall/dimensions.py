@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martsmith.operators.duplicates import keep_latest
-from martsmith.operators.frames import Keys, key_list, named
+from martsmith.operators.frames import named
 from martsmith.operators.hierarchy import root_paths
 from martsmith.operators.history import History
 from martsmith.operators.joins import Salting, lookup
@@ -38,14 +38,21 @@ def with_paths(categories: DataFrame) -> DataFrame:
     return categories.join(category_tree(categories).drop("lineage"), "category_id", "left")
 
 
-def with_default_address(customers: DataFrame, addresses: DataFrame, on: Keys = "customer_id") -> DataFrame:
-    """Flatten staged customers with one staged address each: of those marked default, the newest id."""
-    keys = key_list(on)
+def with_default_address(customers: DataFrame, addresses: DataFrame, per_extract: bool = False) -> DataFrame:
+    """Flatten staged customers with one staged address each: of those marked default, the newest id.
+
+    With ``per_extract``, the tables hold several extracts and a customer gets an address of the same one. That
+    is tested after the join by customer, whose partitioning a history can then go on with.
+    """
+    keys = ["customer_id", "extracted_at"] if per_extract else ["customer_id"]
     defaults = addresses.where("is_default").select(
         *keys, F.col("address_id").alias("default_address_id"), "prefecture", "city", "region", "full_address"
     )
-    joined = customers.join(keep_latest(defaults, keys, "default_address_id"), keys, "left")
-    return joined.select(
+    newest = keep_latest(defaults, keys, "default_address_id").withColumnsRenamed({key: f"_{key}" for key in keys})
+    belongs = F.col("customer_id") == F.col("_customer_id")
+    if per_extract:
+        belongs &= F.col("extracted_at").between(F.col("_extracted_at"), F.col("_extracted_at"))
+    return customers.join(newest, belongs, "left").select(
         *keys,
         "customer_name",
         "email",
@@ -93,13 +100,10 @@ def with_category(products: DataFrame, categories: DataFrame) -> DataFrame:
     )
 
 
-def customer_records(customers: DataFrame, addresses: DataFrame, as_of: date) -> DataFrame:
-    """What the customer history tracks: valid customers with their valid default address of the same extract."""
-    flattened = with_default_address(
-        valid(stage_customers(customers, as_of)),
-        valid(stage_addresses(addresses)),
-        on=["customer_id", "extracted_at"],
-    )
+def customer_records(customers: DataFrame, addresses: DataFrame, as_of: date, per_extract: bool = False) -> DataFrame:
+    """What the customer history tracks: valid customers with their valid default address."""
+    staged = valid(stage_customers(customers, as_of))
+    flattened = with_default_address(staged, valid(stage_addresses(addresses)), per_extract)
     return flattened.drop("default_address_id")
 
 
@@ -111,7 +115,7 @@ def product_records(products: DataFrame, categories: DataFrame) -> DataFrame:
 
 def customer_versions(customers: DataFrame, addresses: DataFrame, as_of: date) -> DataFrame:
     """The whole customer history, rebuilt from all raw extracts without a stored table."""
-    return CUSTOMER_HISTORY.rebuild(customer_records(customers, addresses, as_of), runs=customers)
+    return CUSTOMER_HISTORY.rebuild(customer_records(customers, addresses, as_of, per_extract=True), runs=customers)
 
 
 def product_versions(products: DataFrame, categories: DataFrame) -> DataFrame:

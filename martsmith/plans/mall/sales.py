@@ -123,15 +123,21 @@ def sales_wide(orders: DataFrame, lines: DataFrame, customers: DataFrame, produc
 
 def product_performance(lines: DataFrame, products: DataFrame, as_of: date) -> DataFrame:
     """Every current product, ranked by sales, quantity and reach, with its ABC class and lifecycle stage."""
-    sales = lines.groupBy("product_id").agg(
-        F.count_distinct("order_id").alias("order_count"),
-        F.count_distinct("customer_id").alias("unique_customers"),
+    # An order has one customer, so its customers' order counts add up to a product's.
+    per_customer = lines.groupBy("product_id", "customer_id").agg(
+        *named(orders=F.count_distinct("order_id"), lines=F.count("unit_price"), prices=F.sum("unit_price")),
+        *named(quantity=F.sum("quantity"), sales=F.sum("line_total")),
+        *named(first_sale=F.min("order_date"), last_sale=F.max("order_date")),
+    )
+    sales = per_customer.groupBy("product_id").agg(
+        F.sum("orders").alias("order_count"),
+        F.count("customer_id").alias("unique_customers"),
         F.sum("quantity").alias("total_quantity_sold"),
-        money_sum("line_total").alias("total_sales"),
-        exact_mean("unit_price").alias("avg_selling_price"),
-        F.min("order_date").alias("first_sale_date"),
-        F.max("order_date").alias("last_sale_date"),
-        F.datediff(F.lit(as_of), F.max("order_date")).alias("days_since_last_sale"),
+        money_sum("sales").alias("total_sales"),
+        F.try_divide(F.sum("prices").cast("double"), F.sum("lines")).alias("avg_selling_price"),
+        F.min("first_sale").alias("first_sale_date"),
+        F.max("last_sale").alias("last_sale_date"),
+        F.datediff(F.lit(as_of), F.max("last_sale")).alias("days_since_last_sale"),
     )
     current = products.where(is_open()).select(
         "product_id",

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from martsmith.functions.numbers import MONEY_TOTAL, money_sum
 from martsmith.operators import checks
 from martsmith.operators.frames import literal_rows, named, union_all
-from martsmith.operators.history import extract_times, read_history
+from martsmith.operators.history import extract_of, extract_times, read_history
 from martsmith.operators.suites import CHECK, FAIL, PASS, WARN, Audit, Check, Outcome, require_passing
 from martsmith.plans.clock import end_of
 from martsmith.plans.mall import dimensions, facts, marketing, operations, sales
@@ -80,8 +80,11 @@ REFERENCES = [
 
 def snapshot_customers(mall: Mall, warehouse: Store, as_of: date, extracted_at: datetime | None = None) -> None:
     """Apply one customer extract to the stored history or, by default, each one it has not seen."""
-    customers = mall.all_rows("mall_customers")
-    records = dimensions.customer_records(customers, mall.all_rows("mall_addresses"), as_of)
+    customers, addresses = mall.all_rows("mall_customers"), mall.all_rows("mall_addresses")
+
+    def records(at: datetime) -> DataFrame:
+        return dimensions.customer_records(extract_of(customers, at), extract_of(addresses, at), as_of)
+
     runs = extract_times(customers, only=extracted_at)
     dimensions.CUSTOMER_HISTORY.record(warehouse.table(CUSTOMERS), records, runs)
 

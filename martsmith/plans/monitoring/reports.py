@@ -7,16 +7,17 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martsmith.functions.numbers import exceeds
+from martsmith.functions.numbers import exceeds, money_sum
 from martsmith.functions.times import HOUR, elapsed, utc_midnight
 from martsmith.operators import anomalies
 from martsmith.operators.frames import named, union_all, union_labelled
 from martsmith.plans.clock import business_day
-from martsmith.plans.monitoring.orders import daily_value_changes, trailing_volume, weekday_volume
+from martsmith.plans.monitoring.orders import trailing_volume
 from martsmith.plans.monitoring.sources import source_freshness
 from martsmith.plans.quality.business_rules import completed, payment_mismatches
 from martsmith.plans.quality.value_rules import amount_outliers
 from martsmith.sources.mall import Mall
+from martsmith.sources.scratch import materialize
 
 # In the anomaly report: the hours after which orders are stale, and where each kind of finding gets worse.
 STALE_HOURS, CRITICALLY_STALE_HOURS = 6, 12
@@ -31,7 +32,9 @@ EXCESSIVE_ORDER_AMOUNT = 1_000_000
 def anomaly_report(orders: DataFrame, now: datetime) -> DataFrame:
     """Outlying amounts, stale data, day-over-day jumps and weekday anomalies, one row per finding."""
     z_score, percent, day, hours = (F.col(name) for name in ("z_score", "percent_change", "metric_date", "hours"))
-    age = orders.agg(elapsed(utc_midnight(F.max("order_date")), F.lit(now), HOUR).alias("hours"))
+    per_day = named(sales=money_sum("total_amount"), orders=F.count("*"))
+    days = materialize(orders.groupBy(*named(metric_date="order_date")).agg(*per_day))
+    age = days.agg(elapsed(utc_midnight(F.max(day)), F.lit(now), HOUR).alias("hours"))
     kinds = {
         "STATISTICAL_OUTLIER": _findings(
             amount_outliers(orders, "order_id", "total_amount"),
@@ -50,7 +53,7 @@ def anomaly_report(orders: DataFrame, now: datetime) -> DataFrame:
             severity=F.when(hours > CRITICALLY_STALE_HOURS, "CRITICAL"),
         ),
         "DAILY_ANOMALY": _findings(
-            daily_value_changes(orders),
+            anomalies.sudden_changes(days.select(day, *named(daily_value="sales"))),
             metric="daily_volume",
             entity=day,
             value="daily_value",
@@ -58,7 +61,7 @@ def anomaly_report(orders: DataFrame, now: datetime) -> DataFrame:
             severity=F.when(exceeds(percent, HIGH_DAILY_PERCENT), "HIGH"),
         ),
         "SEASONAL_ANOMALY": _findings(
-            weekday_volume(orders),
+            anomalies.unusual_for_weekday(days.select(day, *named(daily_value="orders"))),
             metric="weekly_pattern",
             entity=day,
             value="daily_value",

@@ -59,21 +59,17 @@ def assess(mall: Mall, as_of: date) -> DataFrame:
     positive_line = {column: F.col(column) > 0 for column in ("quantity", "line_total")}
     measurements = {
         "mall_customers": [
-            scores.profile(customers, complete=["customer_id", "email"], valid=plausible_customer),
-            *(scores.uniqueness(customers, column) for column in ("customer_id", "customer_name", "email")),
-        ],
-        "mall_products": [
-            scores.profile(products, complete=["product_id", "unit_price"], valid=positive_price),
-            scores.uniqueness(products, "product_id"),
+            scores.profile(
+                customers, ["customer_id", "email"], plausible_customer, unique=["customer_id", "customer_name", "email"]
+            )
         ],
+        "mall_products": [scores.profile(products, ["product_id", "unit_price"], positive_price, unique=["product_id"])],
         "mall_orders": [
-            scores.profile(orders, complete=["order_id", "customer_id"]),
-            scores.uniqueness(orders, "order_id"),
+            scores.profile(orders, ["order_id", "customer_id"], unique=["order_id"]),
             scores.key_consistency(orders, "customer_id", customers),
         ],
         "mall_order_items": [
-            scores.profile(items, complete=["order_item_id", "order_id", *positive_line], valid=positive_line),
-            scores.uniqueness(items, "order_item_id"),
+            scores.profile(items, ["order_item_id", "order_id", *positive_line], positive_line, unique=["order_item_id"]),
             scores.key_consistency(items, "order_id", orders),
         ],
         "mall_payments": [

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from martsmith.functions.times import DAY, HOUR
 from martsmith.operators import checks
-from martsmith.operators.frames import named, union_all
+from martsmith.operators.frames import as_rows, named, union_all
 from martsmith.operators.suites import WARN, Audit, Check
 from martsmith.plans.clock import business_day
 from martsmith.sources.mall import CUSTOMER_STATUSES, ORDER_STATUSES, PAYMENT_STATUSES, Mall
@@ -76,12 +77,21 @@ def run_column_suite(mall: Mall, output: Store, now: datetime, status_severity:
 
 
 def broken_references(mall: Mall) -> DataFrame:
-    """Every foreign key value that points at no present row, with the number of rows that hold it."""
-    findings = []
+    """Every foreign key value that points at no present row, with the number of rows that hold it.
+
+    Each table is scanned once, for its key and all its references together. Values are counted per column, and a
+    key then meets the few counts that refer to it.
+    """
+    roles = defaultdict(list)
     for (parent, key), referrers in FOREIGN_KEYS.items():
-        parents = mall.current(parent)
-        for table, column in referrers:
-            missing = checks.relationship(mall.current(table), column, parents, key)
-            labels = named(table_name=F.lit(table), column_name=F.lit(column), missing_id=column)
-            findings.append(missing.select(*labels, "row_count"))
-    return union_all(findings)
+        for table, column in [(parent, key), *referrers]:
+            referrer = None if (table, column) == (parent, key) else f"{table}.{column}"
+            roles[table].append({"parent": F.lit(parent), "id": column, "referrer": F.lit(referrer).cast("string")})
+    values = union_all(mall.current(table).select(as_rows(entries)) for table, entries in roles.items())
+    counted = values.dropna(subset="id").groupBy("parent", "id", "referrer").count()
+    per_key = counted.groupBy("parent", "id").agg(
+        *named(is_present=F.bool_or(F.col("referrer").isNull()), uses=F.collect_list(F.struct("referrer", "count")))
+    )
+    names = F.split("referrer", r"\.")
+    missing = per_key.where(~F.col("is_present")).select("id", F.inline("uses"))
+    return missing.select(*named(table_name=names[0], column_name=names[1], missing_id="id", row_count="count"))
