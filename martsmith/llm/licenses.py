@@ -8,7 +8,6 @@ this happens inside a row, so the scan is one pass without a shuffle.
 
 from __future__ import annotations
 
-import json
 import re
 from collections.abc import Mapping, Sequence
 from importlib.resources import files
@@ -17,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martsmith.llm.spans import ascii_lower, let, matches, overlap_groups, record, text_or_empty
+from martsmith.llm.spans import ascii_lower, constant_table, let, matches, overlap_groups, record, text_or_empty
 
 # The kinds of evidence by rising priority, each with the confidence it gives. Hints are reported only for a text
 # that has nothing better. A veto is wording that only looks like a license; it suppresses and is never reported.
@@ -27,7 +26,6 @@ CONFIDENCE = {"hint": 0.3, "name": 0.6, "version": 0.85, "text": 0.95, "tag": 1.
 WATCHED_PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_RULES = "array<struct<label: string, priority: int, keyword: string, pattern: string, rule: int>>"
 
 
 class Rule(NamedTuple):
@@ -80,7 +78,7 @@ def with_licenses(
 
 
 def _detect(line: Column, present: Column, rules: Sequence[Rule]) -> Column:
-    """The matches of all rules whose keyword is ``present``. The rules are a constant table inside the plan."""
+    """The matches of all rules whose keyword is ``present``."""
     priorities = {evidence: priority for priority, evidence in enumerate(CONFIDENCE)}
     entries = [
         rule._asdict() | {"rule": n, "priority": priorities[rule.evidence], "pattern": f"(?<![^ ])(?:{rule.pattern})(?![^ ])"}
@@ -95,7 +93,7 @@ def _detect(line: Column, present: Column, rules: Sequence[Rule]) -> Column:
         found = matches(line, rule["pattern"], measure=spaces)
         return F.transform(found, lambda match: record(start=match["start"], end=match["end"] + 1, **details))
 
-    table = F.from_json(F.lit(json.dumps(entries)), _RULES)
+    table = constant_table(entries, "rule int, label string, priority int, keyword string, pattern string")
     return F.flatten(F.transform(F.filter(table, lambda rule: F.array_contains(present, rule["keyword"])), run))
 
 

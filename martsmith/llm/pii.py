@@ -9,14 +9,15 @@ shuffled and never leave the JVM.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martsmith.llm.label_model import fit_end_classifier, fit_label_model
-from martsmith.llm.pii_labelers import FINDERS, LABELERS, TRAITS, contents, traits
-from martsmith.llm.spans import let, masked, matches, overlap_groups, record, text_or_empty
+from martsmith.llm.pii_labelers import FINDERS, LABELERS, TRAITS, contents, traits, votes
+from martsmith.llm.spans import constant_table, let, masked, matches, overlap_groups, record, text_or_empty
 
 
 @dataclass(frozen=True)
@@ -35,15 +36,15 @@ class PiiModel:
 
 def fit_pii_model(docs: DataFrame) -> PiiModel:
     """Learn from every candidate in the corpus, without labels. With no candidates, the initial beliefs stand."""
-    candidates = docs.select(F.inline(_candidates(text_or_empty())))
+    candidates = docs.select(F.inline(_candidates()))
     patterns = sorted(candidates.groupBy("finder", "features").count().collect())
     finders = np.eye(len(FINDERS))[[finder for finder, _, _ in patterns]]
     features = np.array([values for _, values, _ in patterns], float).reshape(-1, len(LABELERS) + len(TRAITS))
-    votes, other_traits = np.hsplit(features, [len(LABELERS)])
+    ballots, other_traits = np.hsplit(features, [len(LABELERS)])
     counts = np.array([count for _, _, count in patterns], float)
 
-    label_model = fit_label_model(finders, votes, counts)
-    weights = fit_end_classifier(label_model, finders, votes, other_traits, counts).tolist()
+    label_model = fit_label_model(finders, ballots, counts)
+    weights = fit_end_classifier(label_model, finders, ballots, other_traits, counts).tolist()
     return PiiModel(dict(zip(LABELERS, label_model.accuracy.tolist())), weights[: len(FINDERS)], weights[len(FINDERS) :])
 
 
@@ -66,21 +67,26 @@ def redact(docs: DataFrame, model: PiiModel, min_probability: float = 0.5) -> Da
     return docs.withColumn("text", let(_spans(model, min_probability), lambda spans: masked(F.col("text"), spans)))
 
 
-def _candidates(text: Column) -> Column:
-    def proposed(index: int, held: Column) -> Column:
-        finder = FINDERS[index]
-        found = F.transform(
-            matches(text, finder.pattern),
+@cache
+def _candidates() -> Column:
+    """Every finder's matches in ``text``, each with its votes and traits."""
+    text = text_or_empty()
+    entries = [{"number": n, "pattern": finder.pattern, "needs": finder.needs} for n, finder in enumerate(FINDERS)]
+    finders = constant_table(entries, "number int, pattern string, needs string")
+
+    def proposed(finder: Column) -> Column:
+        return F.transform(
+            matches(text, finder["pattern"]),
             lambda match: record(
                 start=match["start"],
                 end=match["end"],
-                finder=F.lit(index),
-                features=F.concat(finder.votes(match), traits(match)),
+                finder=finder["number"],
+                features=F.concat(votes(finder["number"], match), traits(match)),
             ),
         )
-        return F.when(held[finder.needs], found).otherwise(F.array())
 
-    return let(record(**contents(text)), lambda held: F.concat(*(proposed(i, held) for i in range(len(FINDERS)))))
+    applicable = let(contents(text), lambda held: F.filter(finders, lambda finder: held[finder["needs"]]))
+    return F.flatten(F.transform(applicable, proposed))
 
 
 def _spans(model: PiiModel, min_probability: float) -> Column:
@@ -104,6 +110,6 @@ def _spans(model: PiiModel, min_probability: float) -> Column:
     def outermost(group: Column) -> Column:
         return F.filter(group, lambda span: span["certain"] | ~F.exists(group, lambda other: covers(other, span)))
 
-    spans = F.transform(_candidates(text_or_empty()), judged)
+    spans = F.transform(_candidates(), judged)
     accepted = F.filter(spans, lambda span: span["certain"] | (span["probability"] > min_probability))
     return F.transform(F.flatten(F.transform(overlap_groups(accepted), outermost)), lambda s: s.dropFields("finder"))

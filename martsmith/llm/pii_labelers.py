@@ -5,7 +5,9 @@ Patterns use possessive repeats and look-behinds, so that no text makes them bac
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -74,27 +76,30 @@ class Finder:
     impersonal: str | None = None
     conclusive: bool = False
 
-    def votes(self, match: Column) -> Column:
-        """One vote per labeler: 1 for personal data, -1 against, 0 to abstain."""
-        value, before, after = match["value"], match["before"], match["after"]
 
-        def holds(pattern: str | None) -> Column:
-            return value.rlike(pattern).cast("int") if pattern else F.lit(0)
+def votes(finder: Column, match: Column) -> Column:
+    """Each labeler's vote on a match of the finder with that index: 1 for personal data, -1 against, 0 to abstain."""
+    value, before, after = match["value"], match["before"], match["after"]
+    is_finder = [finder == index for index in range(len(FINDERS))]
 
-        def announced_by(words: str) -> Column:
-            return before.rlike(rf"(?iu){whole_word(words)}\W{{0,4}}(?:(?:number|no|is|at|me|on|to)\W{{1,4}}){{0,2}}\z")
+    def per_finder(setting: str, vote: Callable[[Any], Column]) -> Column:
+        cases = ((applies, getattr(each, setting)) for applies, each in zip(is_finder, FINDERS))
+        return F.zeroifnull(F.coalesce(*(F.when(applies, vote(own)) for applies, own in cases if own)).cast("int"))
 
-        inside_token = before.rlike(r"(?:[\p{L}0-9_/]|[0-9][.-])\z") | after.rlike(r"^(?:[\p{L}0-9_]|[.-][0-9])")
-        votes = {
-            "format": holds(self.usual_format and rf"^(?:{self.usual_format})\z"),
-            "validity": F.when(self.valid(value), 1).otherwise(-1) if self.valid else F.lit(0),
-            "boundary": -inside_token.cast("int"),
-            "known": holds(self.known),
-            "impersonal": -holds(self.impersonal),
-            "cue": announced_by(self.cues).cast("int"),
-            "counter_cue": -announced_by(COUNTER_CUES).cast("int"),
-        }
-        return F.array(*(votes[labeler] for labeler in LABELERS))
+    def announced_by(words: str) -> Column:
+        return before.rlike(rf"(?iu){whole_word(words)}\W{{0,4}}(?:(?:number|no|is|at|me|on|to)\W{{1,4}}){{0,2}}\z")
+
+    inside_token = before.rlike(r"(?:[\p{L}0-9_/]|[0-9][.-])\z") | after.rlike(r"^(?:[\p{L}0-9_]|[.-][0-9])")
+    cast = {
+        "format": per_finder("usual_format", lambda pattern: value.rlike(rf"^(?:{pattern})\z")),
+        "validity": per_finder("valid", lambda valid: F.when(valid(value), 1).otherwise(-1)),
+        "boundary": -inside_token.cast("int"),
+        "known": per_finder("known", value.rlike),
+        "impersonal": -per_finder("impersonal", value.rlike),
+        "cue": per_finder("cues", announced_by),
+        "counter_cue": -announced_by(COUNTER_CUES).cast("int"),
+    }
+    return F.array(*(cast[labeler] for labeler in LABELERS))
 
 
 def traits(match: Column) -> Column:
@@ -107,14 +112,15 @@ def traits(match: Column) -> Column:
     return F.array(*(found[trait].cast("int") for trait in TRAITS))
 
 
-def contents(text: Column) -> dict[str, Column]:
-    """Cheap tests for what a finder ``needs``."""
-    return {
+def contents(text: Column) -> Column:
+    """A map of cheap tests for what a finder ``needs``."""
+    tests = {
         "digit": text.rlike("[0-9]"),
         "at_sign": text.contains("@"),
         "spelled_at": text.contains("at]") | text.contains("at)"),
         "text": text != "",
     }
+    return F.map_from_arrays(F.lit(list(tests)), F.array(*tests.values()))
 
 
 def _digits(value: Column) -> Column:

@@ -7,14 +7,14 @@ stored and shuffled, never their text.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martsmith.llm.runtime import Workspace
 from martsmith.llm.skew import attach
-from martsmith.llm.spans import matches, record, text_or_empty
+from martsmith.llm.spans import constant_table, matches, record, text_or_empty
 from martsmith.operators.frames import named
 from martsmith.sources.scratch import materialize
 
@@ -38,17 +38,6 @@ class Detector:
     min_length: int = 1
     markers: tuple[str, ...] = ()
 
-    def candidates(self, text: Column) -> Column:
-        def candidate(match: Column) -> Column:
-            secret = F.regexp_replace(match["value"], f"^{self.lead}", "") if self.lead else match["value"]
-            return record(kind=F.lit(self.kind), start=match["start"], end=match["end"], secret=secret)
-
-        found = F.transform(matches(text, self.lead + self.pattern), candidate)
-        found = F.filter(found, lambda each: F.length(each["secret"]) >= self.min_length)
-        if not self.markers:
-            return found
-        return F.when(F.exists(F.lit(list(self.markers)), lambda mark: text.contains(mark)), found).otherwise(F.array())
-
 
 GENERIC_DETECTORS = (
     Detector(
@@ -96,9 +85,8 @@ def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
     columns; null counts as one more owner or repository. Kinds are searched separately and may overlap. Null and
     empty texts give no rows. Repeated rows repeat their findings but add no owner or repository.
     """
-    candidates = F.concat(*(detector.candidates(text_or_empty()) for detector in DETECTORS))
     found = docs.select("doc_id", "text", *named(owner=owner, repository=repository))
-    found = found.select("doc_id", "owner", "repository", F.inline(candidates))
+    found = found.select("doc_id", "owner", "repository", F.inline(_candidates(text_or_empty())))
     found = found.withColumns({"secret_sha256": F.sha2("secret", 256), "random": _looks_random(F.col("secret"))})
     verdict = (
         F.when(F.col("owners") >= example_owners, EXAMPLE)
@@ -113,6 +101,22 @@ def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
         return materialize(counted.select(*columns, verdict.alias("verdict")))
 
 
+def _candidates(text: Column) -> Column:
+    def applies(detector: Column) -> Column:
+        return (F.size(detector["markers"]) == 0) | F.exists(detector["markers"], lambda marker: text.contains(marker))
+
+    def detected(detector: Column) -> Column:
+        def candidate(match: Column) -> Column:
+            secret = F.regexp_replace(match["value"], F.concat(F.lit("^"), detector["lead"]), "")
+            return record(kind=detector["kind"], start=match["start"], end=match["end"], secret=secret)
+
+        found = F.transform(matches(text, F.concat(detector["lead"], detector["pattern"])), candidate)
+        return F.filter(found, lambda each: F.length(each["secret"]) >= detector["min_length"])
+
+    columns = "kind string, pattern string, lead string, min_length int, markers array<string>"
+    return F.flatten(F.transform(F.filter(constant_table(list(map(asdict, DETECTORS)), columns), applies), detected))
+
+
 def _ownership(found: DataFrame) -> DataFrame:
     """Exact distinct counts, level by level, so that a secret that is everywhere is never gathered in one task."""
     per_repository = found.groupBy("secret_sha256", "owner", "repository").agg(F.count("*").alias("occurrences"))

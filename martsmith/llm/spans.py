@@ -6,8 +6,9 @@ without a shuffle, and in time that is close to linear in the length of the text
 
 from __future__ import annotations
 
+import json
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -43,6 +44,11 @@ def record(**fields: Column | str) -> Column:
     return F.struct(*named(**fields))
 
 
+def constant_table(rows: Sequence[Mapping[str, object]], columns: str) -> Column:
+    """Rules as an array of structs inside the plan, so that one expression serves them all."""
+    return F.from_json(F.lit(json.dumps(rows)), f"array<struct<{columns}>>")
+
+
 def matches(text: Column, pattern: Column | str, measure: Expression = F.length) -> Column:
     """The leftmost non-overlapping matches of a pattern that never matches nothing.
 
