@@ -127,7 +127,7 @@ class Request:
 class MetricsLayer:
     """Answers requests from declared models, whose tables ``read`` returns by name.
 
-    Where ``read`` computes a table by a join, ``origins`` names the source in which to look for its hot keys.
+    Where ``read`` computes tables by joins, ``origins`` gives, per referring column, a source that shows its hot keys.
     """
 
     def __init__(
@@ -247,13 +247,13 @@ class MetricsLayer:
         refused = [name for name in dimensions if name not in reachable]
         if refused:
             raise InvalidRequest(f"metrics of {model.table} cannot reach {refused}, only {list(reachable)}")
-        rows = self._read(model.table)
-        salting = Salting(model.key, origin=self._origins.get(model.table, rows))
+        rows = unjoined = self._read(model.table)
         for entity, column in model.references.items():
             target = self._models[entity]
             supplied = [name for name in target.dimensions if name in dimensions and reachable[name] is target]
             if supplied:
                 attributes = self._read(target.table).select(F.col(target.key).alias(column), *supplied)
+                salting = Salting(model.key, origin=self._origins.get(column, unjoined))
                 rows = lookup(rows.drop(*supplied), attributes, column, salting=salting)
         return rows
 

@@ -16,7 +16,7 @@ from martsmith.operators.semantic import PERIOD, MetricsLayer, Request
 from martsmith.plans.clock import DEFAULT_AS_OF
 from martsmith.plans.mall.queries import customer_lifetime_value, product_profit
 from martsmith.plans.metrics import dashboards
-from martsmith.plans.metrics.declarations import MODELS, ORDER_ITEMS, metrics_layer
+from martsmith.plans.metrics.declarations import MODELS, metrics_layer
 from martsmith.plans.metrics.star import build_star, star_tables
 from martsmith.sources.mall import Mall
 from martsmith.sources.scratch import scratch_folder, scratch_store
@@ -108,4 +108,4 @@ def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _layer(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> MetricsLayer:
     mall = Mall(spark, data_dir)
-    return metrics_layer(star_tables(mall, as_of), origins={ORDER_ITEMS.table: mall.order_items})
+    return metrics_layer(star_tables(mall, as_of), origins={"product_id": mall.order_items, "customer_id": mall.orders})

@@ -76,7 +76,7 @@ def summarize_increment(output: Store, raw: DataFrame, increment: int, buckets:
         if not (unsettled := _losing_an_end(before, changes)).isEmpty():
             their_entries = lookup(ledger.read(), unsettled, "customer_id", "left_semi", salting=Salting("order_id"))
             totals = totals.join(unsettled, "customer_id", "left_anti").union(_add_up(_net_per_time(their_entries)))
-        rows = cluster_for_writing(_in_buckets(totals, "customer_id", buckets), BUCKET)
+        rows = cluster_for_writing(_in_buckets(totals.where("order_count > 0"), "customer_id", buckets), BUCKET)
         summary.commit(summary.stage(rows, replacing=touched), "merge", increment=increment)
 
 
