@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martsmith.catalog import ready_made_queries
 from martsmith.errors import MartsmithError
+from martsmith.operators.differences import compare_tables
 from martsmith.operators.frames import literal_rows
 from martsmith.operators.semantic import Request
 from martsmith.operators.suites import FAIL, WARN
@@ -21,7 +22,7 @@ from martsmith.plans.cafe import loading as cafe_loading
 from martsmith.plans.clock import end_of
 from martsmith.plans.lake import customers, orders, rfm
 from martsmith.plans.mall import loading as mall_loading
-from martsmith.plans.mall import order_changes, warehouse
+from martsmith.plans.mall import inventory, order_changes, source_changes, timeline, warehouse
 from martsmith.plans.metrics.declarations import metrics_layer
 from martsmith.plans.metrics.star import build_star
 from martsmith.plans.monitoring.orders import learn_hourly_volume, score_new_hours
@@ -74,10 +75,23 @@ def merge_customers(
 def snapshot_mall(
     spark: SparkSession, input_dir: str, output_dir: str, as_of: date, extracted_at: datetime | None = None
 ) -> None:
-    """Apply one extract, or every new one, to the customer and product histories."""
+    """Apply one extract, or every new one, to the customer, product and stock histories."""
     mall, output = Mall(spark, input_dir), Store(spark, output_dir)
     warehouse.snapshot_customers(mall, output, as_of, extracted_at)
     warehouse.snapshot_products(mall, output, extracted_at)
+    inventory.snapshot_stock(mall, output, extracted_at)
+
+
+def change_sources(spark: SparkSession, tables_dir: str, batch_dir: str, now: datetime) -> DataFrame:
+    """Apply a batch of rows, laid out like the mall's sources, to the stored tables; shows counts by action."""
+    tables, batch = Store(spark, tables_dir), Mall(spark, batch_dir)
+    report = source_changes.apply_source_changes(tables, batch.current, now)
+    return report.groupBy("table_name", "action").count().orderBy("table_name", "action")
+
+
+def check_warehouse_nulls(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Test the required columns of a stored warehouse for nulls; shows the worst first."""
+    return warehouse.null_report(spark, Store(spark, warehouse_dir).read).orderBy("failures", ascending=False)
 
 
 def change_orders(spark: SparkSession, input_dir: str, output_dir: str, updates_dir: str, inserts_dir: str) -> None:
@@ -157,6 +171,11 @@ def read_table(
     return table.read(table.find(version, as_of))
 
 
+def compare_stored(spark: SparkSession, old_dir: str, new_dir: str, key: str) -> DataFrame:
+    """Compare two folders of Parquet files by a key, or by several joined with commas; a row per column."""
+    return compare_tables(spark.read.parquet(old_dir), spark.read.parquet(new_dir), key.split(","))
+
+
 def table_history(spark: SparkSession, table_dir: str) -> DataFrame:
     """List a stored table's commits."""
     commits = [
@@ -169,6 +188,7 @@ def table_history(spark: SparkSession, table_dir: str) -> DataFrame:
 
 COMMANDS = {
     "cafe-load": cafe_loading.load_sources,
+    "cafe-load-escaped": cafe_loading.load_escaped_sources,
     "cafe-ingest-shifted": ingest.ingest_shifted,
     "cafe-build-starter": builds.build_starter,
     "cafe-build-tested": builds.build_tested,
@@ -183,6 +203,9 @@ COMMANDS = {
     "mall-snapshot": snapshot_mall,
     "mall-build-warehouse": warehouse.build_warehouse,
     "mall-change-orders": change_orders,
+    "mall-change-sources": change_sources,
+    "mall-check-nulls": check_warehouse_nulls,
+    "mall-timeline": timeline.look_up_timeline,
     "quality-build": build_quality,
     "quality-build-gated": build_gated,
     "quality-check-columns": check_columns,
@@ -198,5 +221,6 @@ COMMANDS = {
     "query": run_query,
     "sql": run_sql,
     "table-read": read_table,
+    "table-compare": compare_stored,
     "table-history": table_history,
 }

@@ -51,10 +51,15 @@ def accepted_range(rows: DataFrame, column: str, low: float, high: float) -> Dat
     return rows.where(out_of_range(F.col(column), low, high))
 
 
-def most_common_in(rows: DataFrame, column: str, values: Iterable[object], top: int = 1) -> DataFrame:
-    """Those of the ``top`` most common non-null values that are not in the list; ties go to the smaller."""
+def most_common(rows: DataFrame, column: str, top: int) -> DataFrame:
+    """The ``top`` most common non-null values with their ``row_count``; ties go to the smaller."""
     counted = _value_counts(rows.where(F.col(column).isNotNull()), column)
-    return counted.orderBy(F.desc("row_count"), column).limit(top).where(~F.col(column).isin(*values))
+    return counted.orderBy(F.desc("row_count"), column).limit(top)
+
+
+def most_common_in(rows: DataFrame, column: str, values: Iterable[object], top: int = 1) -> DataFrame:
+    """Those of the ``top`` most common values that are not in the list."""
+    return most_common(rows, column, top).where(~F.col(column).isin(*values))
 
 
 def not_negative(rows: DataFrame, column: str) -> DataFrame:

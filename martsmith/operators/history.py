@@ -13,7 +13,7 @@ bounded by the number of extracts however large the table is.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 from functools import partial
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from martsmith.errors import MartsmithError
 from martsmith.functions.times import utc_date
+from martsmith.operators.differences import changed_columns
 from martsmith.operators.frames import named, with_missing_columns
 from martsmith.operators.joins import Salting, lookup
 from martsmith.sources.tables import Table
@@ -119,6 +120,14 @@ class History:
         """One record's versions, oldest first."""
         return versions.where(F.col(self.key) == key).orderBy("version_no")
 
+    def with_changes(self, versions: DataFrame) -> DataFrame:
+        """Add ``changed_columns``, the attributes that differ from the record's version before; none for the first."""
+        attributes = self._attributes(versions)
+        before = F.lag(F.struct(*attributes)).over(Window.partitionBy(self.key).orderBy("version_no"))
+        compared = versions.withColumn("_before", F.coalesce(before, F.struct(*attributes)))
+        changed = changed_columns(F.col("_before"), F.struct(*attributes), attributes)
+        return compared.select(*versions.columns, changed.alias("changed_columns"))
+
     def join_as_of(
         self,
         facts: DataFrame,
@@ -186,6 +195,40 @@ class History:
         return [name for name in rows.columns if name not in (self.key, self.surrogate_key, *_BOOKKEEPING)]
 
 
+@dataclass(frozen=True)
+class ValueHistory:
+    """Versions of the ``tracked`` columns of records whose changes leave no time of their own.
+
+    Values are compared from extract to extract, and versions open and close at the extract's time. ``closed_by``
+    says whether a version ended by a ``change`` or a ``delete``.
+    """
+
+    key: str
+    tracked: Sequence[str]
+
+    def record(self, table: Table, extracts: Extracts, runs: Iterable[datetime]) -> None:
+        """Apply extracts to a stored history, as ``History.record`` does."""
+        _record(table, extracts, runs, lambda extract: extract.select(*self._opened(F.lit(1))), self._advance)
+
+    def _opened(self, number: Column) -> list[Column | str]:
+        period = named(valid_from="extracted_at", valid_to=F.lit(OPEN_END), closed_by=F.lit(None).cast("string"))
+        return [self.key, number.alias("version_no"), *self.tracked, *period, F.lit(_LAST).alias(_STANDING)]
+
+    def _advance(self, last_versions: DataFrame, extract: DataFrame, extracted_at: datetime) -> DataFrame:
+        joined = extract.join(last_versions.select(self.key, F.struct("*").alias("_old")), self.key, "full")
+        old, present = F.col("_old"), F.col("extracted_at").isNotNull()
+        was_open = old["valid_to"].eqNullSafe(F.lit(OPEN_END))
+        opens = present & (~was_open | (F.size(changed_columns(old, F.struct(*self.tracked), self.tracked)) > 0))
+        reason = F.when(present, "change").otherwise("delete")
+        closed = old.withField("valid_to", F.lit(extracted_at)).withField("closed_by", reason)
+        earlier = F.when(was_open & (opens | ~present), closed).otherwise(old)
+        both = F.array(
+            earlier.withField(_STANDING, F.when(opens, _SUPERSEDED).otherwise(_LAST)),
+            F.when(opens, F.struct(*self._opened(F.zeroifnull(old["version_no"]) + 1))),
+        )
+        return joined.select(F.inline(both)).where(F.col(_STANDING).isNotNull())
+
+
 def _record(
     table: Table,
     extracts: Extracts,

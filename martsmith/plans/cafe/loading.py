@@ -10,19 +10,21 @@ import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from martsmith.functions.labels import all_matches
 from martsmith.functions.text import empty_to_null, parse_iso_time, parse_whole_number
 from martsmith.operators.checks import any_null
 from martsmith.operators.duplicates import keep_latest
-from martsmith.operators.frames import as_rows, named
-from martsmith.sources.cafe import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, CafeTables, read_exports
+from martsmith.operators.frames import as_rows, named, union_labelled
+from martsmith.sources.cafe import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, SCHEMAS, CafeTables, read_exports
+from martsmith.sources.delimited import Dialect, read_records
 from martsmith.sources.tables import Store
 
 log = logging.getLogger(__name__)
 
 AMOUNTS = ("subtotal", "tax_paid", "order_total")
-QUARANTINE = "cafe_orders_quarantine"
+QUARANTINE, BROKEN_LINES = "cafe_orders_quarantine", "cafe_broken_lines"
 
 
 def type_customers(raw: DataFrame) -> DataFrame:
@@ -116,6 +118,27 @@ def load_sources(spark: SparkSession, input_dir: str, output_dir: str) -> DataFr
     return output.read(ORDERS)
 
 
+def load_escaped_sources(
+    spark: SparkSession, input_dir: str, output_dir: str, separator: str = ",", quote: str = '"', escape: str = "\\"
+) -> DataFrame:
+    """Replace the loaded tables from exports with one record per line; return every line as it was read.
+
+    Broken lines go to a quarantine of their own, and the others are loaded as from any other export.
+    """
+    output, dialect = Store(spark, output_dir), Dialect(separator, quote, escape)
+    schemas = {name: StructType.fromDDL(ddl) for name, ddl in SCHEMAS.items()}
+    records = {name: read_records(spark, f"{input_dir}/{name}", schemas[name].names, dialect) for name in schemas}
+
+    def raw_table(name: str) -> DataFrame:
+        columns = (F.col("fields")[n].try_cast(c.dataType).alias(c.name) for n, c in enumerate(schemas[name]))
+        return records[name].where(F.col("fields").isNotNull()).select(*columns)
+
+    lines = union_labelled("table_name", records)
+    output.table(BROKEN_LINES).replace(lines.where(F.col("reason").isNotNull()).drop("fields"))
+    replace_loaded({name: raw_table(name) for name in schemas}, output)
+    return lines.drop("reason")
+
+
 def replace_loaded(raw: CafeTables, output: Store) -> None:
     """Replace the loaded tables and the order quarantine, and warn if that holds any rows."""
     commits = output.replace({**load(raw), QUARANTINE: unreadable_orders(raw[ORDERS])})

@@ -16,7 +16,7 @@ from martsmith.operators.frames import literal_rows, union_all, with_missing_col
 from martsmith.operators.incremental import DailyTable
 from martsmith.plans.lake import customers, orders, rfm
 from martsmith.sources import cafe
-from martsmith.sources.scratch import materialize, scratch_folder, scratch_store
+from martsmith.sources.scratch import materialize, scratch_store
 from martsmith.sources.tables import Table
 
 # The delivery with which the exports began to carry coupons.
@@ -69,7 +69,7 @@ def late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_quintiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the order table, then score its customers in a separate job."""
-    return rfm.score_customers(spark, _backfilled(spark, data_dir).table.path, scratch_folder(spark, "rfm"))
+    return rfm.score_orders(_backfilled(spark, data_dir).read(), scratch_store(spark, "rfm"))
 
 
 def customer_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,19 +4,21 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martsmith.errors import MartsmithError
 from martsmith.functions.times import utc_date
 from martsmith.operators.frames import named
 from martsmith.operators.ranking import tile, with_ranks
-from martsmith.operators.schemas import ModelContract
-from martsmith.plans.lake.orders import order_table
+from martsmith.operators.schemas import ModelContract, column_types
+from martsmith.sources.names import publish_name
 from martsmith.sources.tables import Store
 
 log = logging.getLogger(__name__)
 
 INPUT, SCORES = "rfm_input", "customer_rfm"
+INPUT_COLUMNS = ("order_id", "customer_id", "ordered_at", "order_total")
 TOP_SCORE = 5
 
 
@@ -38,16 +40,30 @@ def rfm_quintiles(orders: DataFrame) -> DataFrame:
     return ranked.withColumns({score: tile(F.col(score), total, TOP_SCORE) for score in worst_first})
 
 
-def score_customers(spark: SparkSession, order_table_dir: str, output_dir: str) -> DataFrame:
-    """Copy the needed order columns, then replace the score table and return it.
+def score_customers(spark: SparkSession, order_table: str, output_dir: str, database: str | None = None) -> DataFrame:
+    """Score the customers of an order table that any tool has published; return the replaced score table.
 
-    The narrow copy is this job's own record of its input, which the publishing job cannot change under it.
+    ``order_table`` is a folder of Parquet files if it holds a slash, and else a name in the catalog. It is only read.
+    The narrow copy of it is this job's own record of its input. With ``database``, both results also get names there.
     """
-    output = Store(spark, output_dir)
-    published = order_table(spark, order_table_dir).read()
-    output.table(INPUT).replace(published.select("order_id", "customer_id", "ordered_at", "order_total"))
+    published = spark.read.parquet(order_table) if "/" in order_table else spark.table(order_table)
+    return score_orders(published, Store(spark, output_dir), database)
+
+
+def score_orders(orders: DataFrame, output: Store, database: str | None = None) -> DataFrame:
+    """Replace the copy of the needed order columns and the score table, and return the latter."""
+    if missing := [name for name in INPUT_COLUMNS if name not in column_types(orders.schema)]:
+        raise MartsmithError(f"the order table lacks the columns {missing}")
+    output.table(INPUT).replace(orders.select(*INPUT_COLUMNS))
+    if database:
+        publish_name(output.table(INPUT), database)
     ModelContract("customer_id").publish(output.table(SCORES), rfm_quintiles(output.read(INPUT)))
+    if database:
+        publish_name(output.table(SCORES), database)
     scores = output.read(SCORES)
-    best = scores.where(F.least("r_score", "f_score", "m_score") == TOP_SCORE).count()
-    log.info("%d customers score %d on all three measures", best, TOP_SCORE)
+    log.info("%d customers score %d on all three measures", scores.where(is_top_customer()).count(), TOP_SCORE)
     return scores
+
+
+def is_top_customer() -> Column:
+    return F.least("r_score", "f_score", "m_score") == TOP_SCORE

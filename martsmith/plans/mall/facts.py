@@ -125,7 +125,7 @@ def order_fact(
 ) -> DataFrame:
     """One row per booked order, tied to the version in the ``customers`` history in force on its date."""
     complete = with_fulfillment(with_line_totals(booked, items), payments, shipments)
-    return _with_customer_version(complete, customers, booked).select(
+    return with_customer_version(complete, customers, booked).select(
         "order_id",
         "order_number",
         "order_date",
@@ -162,7 +162,7 @@ def order_item_fact(booked: DataFrame, items: DataFrame, customers: DataFrame, p
 
     The customer version is found per order, before the orders are multiplied by their lines.
     """
-    headers = _with_customer_version(booked.select("order_id", "customer_id", "order_date"), customers, booked)
+    headers = with_customer_version(booked.select("order_id", "customer_id", "order_date"), customers, booked)
     lines = lookup(valid(stage_order_items(items)), headers, "order_id", "inner", salting=BY_LINE.as_in(items))
     version = [*named(product_version="version_no"), "product_key"]
     return PRODUCT_HISTORY.join_as_of(lines, products, "order_date", version, salting=BY_LINE.as_in(items)).select(
@@ -187,6 +187,7 @@ def by_order_month(fact: DataFrame) -> DataFrame:
     return cluster_for_writing(fact.withColumn(ORDER_MONTH, F.trunc("order_date", "month")), ORDER_MONTH)
 
 
-def _with_customer_version(orders: DataFrame, customers: DataFrame, booked: DataFrame) -> DataFrame:
+def with_customer_version(orders: DataFrame, customers: DataFrame, booked: DataFrame) -> DataFrame:
+    """Add the number and key of the customer version in force to ``orders`` that derive from ``booked``."""
     version = [*named(customer_version="version_no"), "customer_key"]
     return CUSTOMER_HISTORY.join_as_of(orders, customers, "order_date", version, salting=BY_ORDER.as_in(booked))

@@ -13,12 +13,23 @@ from pyspark.sql import functions as F
 from martsmith.operators.frames import zero_if_null
 from martsmith.operators.history import read_history
 from martsmith.plans.clock import DEFAULT_AS_OF
-from martsmith.plans.mall import dimensions, facts, marketing, operations, sales, staging, summaries, warehouse
+from martsmith.plans.mall import (
+    dimensions,
+    facts,
+    inventory,
+    marketing,
+    operations,
+    sales,
+    staging,
+    summaries,
+    timeline,
+    warehouse,
+)
 from martsmith.plans.mall.dates import date_dimension
 from martsmith.plans.mall.loading import load_sources
 from martsmith.plans.mall.staging import valid
 from martsmith.sources.mall import Mall
-from martsmith.sources.scratch import scratch_folder, scratch_store
+from martsmith.sources.scratch import materialize, scratch_folder, scratch_store
 
 
 def source_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,6 +149,32 @@ def product_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_history(output.table(warehouse.PRODUCTS))
 
 
+def stock_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record the stock of every product extract in turn in a stored history, and return all versions."""
+    output = scratch_store(spark, "stock-history")
+    inventory.snapshot_stock(Mall(spark, data_dir), output)
+    return read_history(output.table(inventory.STOCK))
+
+
+def inventory_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Present products with their available stock, and what to reorder."""
+    mall = Mall(spark, data_dir)
+    return inventory.inventory_status(mall.products, mall.reorder_levels)
+
+
+def version_timeline(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Every version of every customer and product, with what changed and the orders placed while it held."""
+    mall = Mall(spark, data_dir)
+    booked, categories = facts.booked_orders(mall.orders), dimensions.with_paths(mall.categories)
+    customers = materialize(_customer_versions(mall, as_of))
+    products = materialize(dimensions.product_versions(mall.all_rows("mall_products"), categories))
+    orders = facts.with_customer_version(booked, customers, booked)
+    lines = facts.order_item_fact(booked, mall.order_items, customers, products)
+    return timeline.version_timeline("customer", customers, orders).unionByName(
+        timeline.version_timeline("product", products, lines)
+    )
+
+
 def order_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order fact, with version numbers in place of surrogate keys."""
     mall = Mall(spark, data_dir)

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martsmith.functions.times import DAY, HOUR
 from martsmith.operators import checks
 from martsmith.operators.frames import as_rows, named, union_all
-from martsmith.operators.suites import WARN, Audit, Check
+from martsmith.operators.ranking import number_report
+from martsmith.operators.suites import PASS, WARN, Audit, Check
 from martsmith.plans.clock import business_day
-from martsmith.sources.mall import CUSTOMER_STATUSES, ORDER_STATUSES, PAYMENT_STATUSES, Mall
+from martsmith.sources.mall import CUSTOMER_STATUSES, ORDER_STATUSES, PAYMENT_METHODS, PAYMENT_STATUSES, Mall
 from martsmith.sources.tables import Store
 
 # Columns that identify a row: never null and never repeated.
@@ -45,6 +47,16 @@ FOREIGN_KEYS = {
     ],
 }
 
+# Columns whose most common values must be expected ones; rare strays are left to the other tests.
+COMMON_VALUE_CHECKS = [
+    Check(table, column, checks.most_common_in, {"top": top, "values": allowed}, severity=WARN)
+    for table, column, top, allowed in [
+        ("mall_order_items", "quantity", 1, (1, 2, 3)),
+        ("mall_orders", "order_status", 10, ORDER_STATUSES),
+        ("mall_payments", "payment_method", 3, PAYMENT_METHODS),
+    ]
+]
+
 
 def column_checks(now: datetime, status_severity: str = WARN) -> list[Check]:
     """The suite as of ``now``. Unknown statuses on recent orders warn; production may want them to fail."""
@@ -76,6 +88,23 @@ def run_column_suite(mall: Mall, output: Store, now: datetime, status_severity:
     )
 
 
+def common_values(mall: Mall, suite: Iterable[Check] = COMMON_VALUE_CHECKS) -> DataFrame:
+    """The most common values that each check looks at, with their counts, whether each is allowed, and its status."""
+
+    def listed(check: Check) -> DataFrame:
+        values = checks.most_common(mall.current(check.table), check.column, check.arguments["top"])
+        is_allowed = F.col(check.column).isin(*check.arguments["values"])
+        status = F.when(F.bool_and(is_allowed).over(Window.partitionBy()), PASS).otherwise(check.severity)
+        return number_report(values, F.desc("row_count"), check.column).select(
+            *named(table_name=F.lit(check.table), column_name=F.lit(check.column)),
+            "position",
+            *named(value=F.col(check.column).cast("string"), value_count="row_count"),
+            *named(is_allowed=is_allowed, status=status),
+        )
+
+    return union_all(map(listed, suite))
+
+
 def broken_references(mall: Mall) -> DataFrame:
     """Every foreign key value that points at no present row, with the number of rows that hold it.
 

@@ -13,7 +13,7 @@ from martsmith.operators.checks import composite_relationship
 from martsmith.plans.clock import DEFAULT_AS_OF, DEFAULT_NOW
 from martsmith.plans.quality import assessment, business_rules, gated_build, value_rules
 from martsmith.plans.quality.build import build_quality
-from martsmith.plans.quality.column_suite import broken_references, run_column_suite
+from martsmith.plans.quality.column_suite import broken_references, common_values, run_column_suite
 from martsmith.sources.mall import Mall
 from martsmith.sources.scratch import scratch_folder, scratch_store
 
@@ -23,6 +23,11 @@ def column_suite(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW
     return run_column_suite(Mall(spark, data_dir), scratch_store(spark, "column-suite"), now)
 
 
+def most_common_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most common quantities, order statuses and payment methods, and whether they are all allowed."""
+    return common_values(Mall(spark, data_dir))
+
+
 def references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Foreign key values that point at no row."""
     return broken_references(Mall(spark, data_dir))

@@ -22,6 +22,10 @@ class Folder:
     def _locate(self, name: str = ""):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def address(self) -> str:
+        """The path in full, with its file system."""
+        return self._fs.makeQualified(self._locate()).toString()
+
     def split(self) -> tuple[Folder, str]:
         """The folder that holds this one, and this one's name in it."""
         own = self._fs.makeQualified(self._locate())

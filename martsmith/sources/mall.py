@@ -24,6 +24,7 @@ SCHEMAS = {
         unit_price decimal(10,2), cost decimal(10,2), stock_quantity int, quantity_reserved int,
         status string, description string, specifications string, created_at timestamp,
         updated_at timestamp""",
+    "mall_reorder_levels": "product_id bigint, reorder_level int, reorder_quantity int, updated_at timestamp",
     "mall_orders": """
         order_id bigint, customer_id bigint, order_number string, order_date date, order_status string,
         subtotal decimal(12,2), tax_amount decimal(10,2), shipping_fee decimal(8,2),
@@ -49,6 +50,7 @@ EXTRACTED_TABLES = ("mall_customers", "mall_addresses", "mall_products")
 CUSTOMER_STATUSES = ("active", "inactive", "suspended")
 ORDER_STATUSES = ("pending", "processing", "shipped", "delivered", "cancelled", "refunded")
 PAYMENT_STATUSES = ("pending", "completed", "failed", "refunded")
+PAYMENT_METHODS = ("credit_card", "bank_transfer", "cash_on_delivery", "digital_wallet")
 
 
 def latest_extract(extracts: DataFrame) -> DataFrame:
@@ -101,6 +103,10 @@ class Mall:
     def products(self) -> DataFrame:
         return self.current("mall_products")
 
+    @property
+    def reorder_levels(self) -> DataFrame:
+        return self.current("mall_reorder_levels")
+
     @property
     def orders(self) -> DataFrame:
         return self.current("mall_orders")

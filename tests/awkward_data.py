@@ -36,7 +36,7 @@ SKUS = ["FOD-1", "FOD-2", "SET-1", "BEV-1", "BEV-2", "fod-1", "FOD", "-X"]
 
 
 def write_tables(folder: Path, tables: Mapping[str, Sequence[dict]]) -> str:
-    """Write all twelve source tables; those not given are empty, and columns not given are null."""
+    """Write all source tables; those not given are empty, and columns not given are null."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, ddl in {**mall.SCHEMAS, **cafe.SCHEMAS}.items():
         schema = to_arrow_schema(StructType.fromDDL(ddl))
@@ -47,7 +47,15 @@ def write_tables(folder: Path, tables: Mapping[str, Sequence[dict]]) -> str:
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
     """The same seed always gives the same tables."""
     dice = random.Random(seed)
-    return {**_mall_masters(dice), **_mall_transactions(dice), **_cafe(dice)}
+    return {**_mall_masters(dice), **_mall_transactions(dice), **_cafe(dice), **_reorder_levels(dice)}
+
+
+def _reorder_levels(dice: random.Random) -> dict[str, list[dict]]:
+    def level(product_id: int) -> dict:
+        figures = {name: dice.choice([-1, 0, 1, 5, 5, 2**31 - 1]) for name in ("reorder_level", "reorder_quantity")}
+        return {"product_id": product_id, "updated_at": NOW, **figures}
+
+    return {"mall_reorder_levels": [level(product_id) for product_id in dice.sample(range(1, 45), 36)]}
 
 
 def _money(dice: random.Random, nullable: bool = False) -> Decimal | None:

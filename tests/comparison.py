@@ -72,8 +72,10 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(column.name, type_name(column.type)) for column in table.schema]
 
 
-def _sort_key(row: tuple) -> list:
-    return [(value is not None, round(value, 5) if isinstance(value, float) else value) for value in row]
+def _sort_key(value: object) -> object:
+    if isinstance(value, tuple | list):
+        return [(part is not None, _sort_key(part)) for part in value]
+    return round(value, 5) if isinstance(value, float) else value
 
 
 def _equal(left: object, right: object) -> bool:

@@ -7,7 +7,8 @@ from pathlib import Path
 
 import pytest
 
-from martsmith.plans.cafe import builds, ingest, loading, marts, refresh
+from martsmith.operators.suites import Audit
+from martsmith.plans.cafe import builds, ingest, loading, marts, refresh, trials
 from martsmith.sources import cafe
 from martsmith.sources.formats import CSV
 from martsmith.sources.tables import Store
@@ -172,3 +173,39 @@ def test_an_ageing_source_warns_and_a_stale_one_stops_the_build(raw, output, cap
     with pytest.raises(refresh.StaleSource):
         refresh.build_if_all_arrived(output, RUN_AT + timedelta(hours=48, seconds=1))
     assert output.table(builds.ORDER_MART).head() is None
+
+
+def test_a_broken_line_of_an_escaped_export_costs_only_itself(spark, tmp_path, output):
+    # Made up for the test; the second and third customer lines are broken on purpose.
+    files = {
+        f"{cafe.CUSTOMERS}/1.csv": ["'a';' O\\'Neil; \\\\';'';'1'", "'b';'open;;1", "'c';'short'"],
+        f"{cafe.CUSTOMERS}/2.csv": ["d;Dee;true;2"],
+        f"{cafe.ORDERS}/1.csv": ["o1;a;2019-01-01T10:00:00;s;1;0;1;;1", "o2;a;noon;s;1;0;1;;1"],
+        f"{cafe.ORDER_ITEMS}/1.csv": [],
+        f"{cafe.PRODUCTS}/1.csv": [],
+    }
+    for name, lines in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text("\r\n".join(["the;header", *lines]))
+    for _ in range(2):
+        loading.load_escaped_sources(spark, str(tmp_path), output.path, separator=";", quote="'")
+    assert rows_of(output.read(cafe.CUSTOMERS)) == [("a", " O'Neil; \\", None, 1), ("d", "Dee", True, 2)]
+    assert rows_of(output.read(loading.BROKEN_LINES), "broken_line", "reason") == [
+        ("'b';'open;;1", "broken quoting"),
+        ("'c';'short'", "wrong number of fields"),
+    ]
+    assert (output.read(cafe.ORDERS).count(), output.read(loading.QUARANTINE).count()) == (1, 1)
+
+
+def test_a_trial_is_tested_and_compared_and_leaves_production_alone(spark, raw, tmp_path, output):
+    output.replace(loading.load(raw))
+    trials.build_marts(output, output)
+    candidate = Store(spark, str(tmp_path / "candidate"))
+
+    def without_first_order(orders, items, products):
+        return marts.orders_mart(orders.where("order_id <> 'o1'"), items, products)
+
+    report = {row[:2]: row[2:] for row in rows_of(trials.try_change(output, candidate, without_first_order, RUN_AT))}
+    assert (report["orders", "order_total"], report["customers", "lifetime_spend"]) == ((1, 0, 1, 0), (1, 1, 0, 0))
+    assert rows_of(Audit(candidate).latest_problems(), "check_name") == [("pretax_plus_tax",)]
+    assert [output.table(name).head().version for name in trials.MART_KEYS] == [1, 1]

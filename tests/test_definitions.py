@@ -102,6 +102,10 @@ QUERY_BY_DEFINITION = {
     "arrival_gap_scores": monitoring.arrival_gaps,
     "booking_lag_scores": monitoring.event_lag,
     "star_counts": metrics.metrics_build,
+    "stock_history": mall.stock_history,
+    "inventory_status": mall.inventory_status,
+    "version_timeline": mall.version_timeline,
+    "common_values": quality.most_common_values,
     "declaration_failures": metrics.validation,
     "monthly_revenue": metrics.monthly_revenue,
     "revenue_by_tenure": metrics.revenue_by_tenure,
