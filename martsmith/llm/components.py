@@ -24,6 +24,7 @@ def connected_components(edges: DataFrame, workspace: Workspace, edges_in_memory
     Rounds alternate two moves until only stars are left, which takes O(log^2 n) rounds at worst (Kiveris et al.,
     "Connected Components in MapReduce and Beyond", 2014). Every edge jumps from its root to that root's smallest
     neighbour, and every task turns the edges it holds into stars. The centre of a huge star is never a shuffle key.
+    The edges should be stored: a retried task may span the same nodes by other edges, and a mix of both would not.
     """
     ends = [{"root": "node", "parent": "root"}, {"root": "root", "parent": F.lit(None).cast("bigint")}]
     while True:

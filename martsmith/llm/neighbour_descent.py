@@ -145,7 +145,9 @@ def _neighbourhoods(graph: DataFrame, descent: Descent, round_number: int) -> Da
 def _neighbour_join(members: DataFrame, descent: Descent) -> DataFrame:
     """Offers from comparing the neighbours of each pivot with each other."""
     gathered = members.select("node", "vector", "floor", F.inline("pivots")).repartition("pivot")
-    return map_batches(gathered.sortWithinPartitions("pivot"), partial(_compare_neighbours, descent), _EDGES)
+    # In one fixed order, so that a retried task makes the same offers again.
+    in_order = gathered.sortWithinPartitions("pivot", "node", "fresh")
+    return map_batches(in_order, partial(_compare_neighbours, descent), _EDGES)
 
 
 def _projection_join(members: DataFrame, descent: Descent, round_number: int) -> DataFrame:

@@ -58,7 +58,8 @@ def near_duplicate_groups(
         prints = workspace.store(prints)
         points = workspace.store(prints.groupBy("fingerprint").agg(*named(node=F.min("doc_id"), copies=F.count("*"))))
         tiles = _tiles(points, grid_masks(max_distance, bands_per_grid), tile_points, workspace)
-        roots = connected_components(map_batches(tiles, partial(_links, max_distance), EDGES), workspace)
+        forests = workspace.store(map_batches(tiles, partial(_links, max_distance), EDGES))
+        roots = connected_components(forests, workspace)
         classes = points.join(roots, "node", "left").withColumn("component_id", F.coalesce("root", "node"))
         classes = workspace.store(classes.select("fingerprint", "copies", "component_id"))
         grouped = attach(prints, classes, "fingerprint", "copies")
