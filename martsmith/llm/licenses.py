@@ -105,7 +105,14 @@ def _unsuppressed(group: Column) -> Column:
         equal = one["priority"] == other["priority"]
         return F.when(equal, contains & ahead).otherwise(overlaps & (one["priority"] > other["priority"]))
 
-    return F.filter(group, lambda found: ~F.exists(group, lambda rival: suppresses(rival, found)))
+    def survives(found: Column, place: Column, reach: Column) -> Column:
+        nearby = F.sequence(F.greatest(place - reach, F.lit(0)), F.least(place + reach, F.size(group) - 1))
+        return ~F.exists(nearby, lambda rival: suppresses(group[rival], found))
+
+    # A rule starts at most one match per word, so in a long chain of overlaps only near neighbours can be rivals.
+    longest = F.array_max(F.transform(group, lambda found: found["end"] - found["start"]))
+    farthest = longest * F.size(F.array_distinct(group["rule"]))
+    return let(farthest, lambda reach: F.filter(group, lambda found, place: survives(found, place, reach)))
 
 
 def _reported(found: Column) -> Column:
