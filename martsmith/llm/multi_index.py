@@ -5,7 +5,8 @@ centroid is their negated inner product, which adds up over the halves. A heap h
 they hold enough entries, and those are reranked on the original vectors.
 
 Only the codebooks and the size of each cell are broadcast. The entries are dealt into shards of even size, a crowded
-cell over several, and a query travels once to each shard in which it has cells to read.
+cell over several, and a query travels once to each shard in which it has cells to read. A shard is repeated only
+as often as its own readers fill tasks.
 """
 
 from __future__ import annotations
@@ -25,15 +26,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martsmith.llm.batches import places_in_runs, run_starts
-from martsmith.llm.runtime import Batches, array_function, map_batches, map_cogroups
+from martsmith.llm.runtime import Batches, Workspace, array_function, map_batches, map_cogroups
 from martsmith.llm.skew import bounded_sample
 from martsmith.llm.vectors import as_matrix, is_usable
-from martsmith.operators.frames import literal_rows, named
+from martsmith.operators.frames import named
 from martsmith.sources.scratch import materialize
 
 ENTRIES_PER_CELL = 32
-QUERIES_PER_TASK = 2048
 
+_PROBES = "query_id bigint, vector array<double>, shard bigint, cells array<bigint>"
 _SCORED = "query_id bigint, vec_id bigint, score double, cell bigint"
 _ROWS_IN_MEMORY = 256
 _KMEANS_ITERATIONS = 12
@@ -130,7 +131,7 @@ def nearest_neighbours(
         cells = truth.cell[truth.query_id == query_id]
         depths += [index.cell_sizes[distances < distances[cell]].sum() + 1 for cell in cells]
     candidates = int(np.quantile(depths, target_recall, method="higher"))
-    rows = materialize(search(index, queries, k, candidates))
+    rows = search(index, queries, k, candidates)
 
     held_out = truth[truth.query_id.isin(ids[1::2])]
     expected = set(zip(held_out.query_id, held_out.vec_id))
@@ -138,31 +139,38 @@ def nearest_neighbours(
     return Neighbours(rows, candidates, len(expected & set(found)) / len(expected) if expected else 1.0)
 
 
-def search(index: MultiIndex, queries: DataFrame, k: int, candidates: int, shard_entries: int = 8192) -> DataFrame:
+def search(
+    index: MultiIndex,
+    queries: DataFrame,
+    k: int,
+    candidates: int,
+    shard_entries: int = 8192,
+    queries_per_task: int = 2048,
+) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` best among each query's first ``candidates``.
 
     Whole cells are read, and always enough to fill the list if the index can. The score is the inner product in
     double precision, and ties go to the smaller id. A query never finds the entry with its own id. Queries that
     could not be indexed give no rows, and repeated ones are answered once.
     """
-    spark, queries = queries.sparkSession, _queries_for(index, queries)
-    blocks = 1 + queries.count() // QUERIES_PER_TASK
-    before = np.cumsum(index.cell_sizes) - index.cell_sizes
+    spark, before = queries.sparkSession, np.cumsum(index.cell_sizes) - index.cell_sizes
     layout = spark.sparkContext.broadcast((index.quantiser, index.cell_sizes, before))
+    cells = pa.table({"cell": np.arange(len(before)), "before": before, "size": index.cell_sizes})
+    shard = F.floor((F.col("before") + F.pmod(F.xxhash64("vec_id"), F.col("size"))) / shard_entries)
+    entries = index.entries.join(F.broadcast(spark.createDataFrame(cells)), "cell")
+    entries = entries.select("vec_id", "vector", "cell", shard.alias("shard"))
 
+    # Queries are small and costly, so they are spread over more tasks than their bytes would get them.
+    spread = _queries_for(index, queries).repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "query_id")
     plan = partial(_probes, layout, max(candidates, k + 1), shard_entries)
-    # Queries are few and costly, so they are spread more thinly than their bytes would suggest.
-    spread = queries.repartition(max(blocks, spark.sparkContext.defaultParallelism), "query_id")
-    probes = map_batches(spread, plan, "query_id bigint, vector array<double>, shard bigint, cells array<bigint>")
-    probes = probes.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int"))
-
-    filled = np.flatnonzero(index.cell_sizes)
-    cells = np.column_stack([filled, before[filled], index.cell_sizes[filled]]).tolist()
-    entries = index.entries.join(F.broadcast(literal_rows(spark, cells, "cell long, before long, size long")), "cell")
-    shard = F.floor((F.col("before") + F.pmod(F.xxhash64("vec_id"), F.col("size"))) / shard_entries)
-    every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    entries = entries.select("vec_id", "vector", "cell", *named(shard=shard, block=every_block))
-    return _best(map_cogroups(probes, entries, ["shard", "block"], partial(_rerank, k), _SCORED), k).drop("cell")
+    with Workspace() as workspace:
+        probes = workspace.store(map_batches(spread, plan, _PROBES))
+        demand = workspace.store(probes.groupBy("shard").count())
+        blocks = F.ceil(F.col("count") / queries_per_task)
+        readers = attach(probes, demand, "shard", "count").withColumn("block", F.pmod(F.xxhash64("query_id"), blocks))
+        copies = entries.join(demand, "shard").withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        scored = map_cogroups(readers, copies, ["shard", "block"], partial(_rerank, k), _SCORED)
+        return materialize(_best(scored, k).drop("cell"))
 
 
 def exact_neighbours(index: MultiIndex, query_ids: np.ndarray, queries: np.ndarray, k: int) -> DataFrame:
