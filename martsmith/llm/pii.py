@@ -90,14 +90,16 @@ def _candidates() -> Column:
 
 
 def _spans(model: PiiModel, min_probability: float) -> Column:
+    kinds = [finder.kind for finder in FINDERS]
     conclusive = [index for index, finder in enumerate(FINDERS) if finder.conclusive]
 
     def judged(candidate: Column) -> Column:
         return record(
             start=candidate["start"],
+            rank=F.lit([kinds.index(kind) for kind in kinds])[candidate["finder"]],
             finder=candidate["finder"],
             end=candidate["end"],
-            kind=F.lit([finder.kind for finder in FINDERS])[candidate["finder"]],
+            kind=F.lit(kinds)[candidate["finder"]],
             probability=model.probability(candidate),
             certain=candidate["finder"].isin(conclusive) & (candidate["features"][LABELERS.index("validity")] >= 0),
         )
@@ -112,4 +114,5 @@ def _spans(model: PiiModel, min_probability: float) -> Column:
 
     spans = F.transform(_candidates(), judged)
     accepted = F.filter(spans, lambda span: span["certain"] | (span["probability"] > min_probability))
-    return F.transform(F.flatten(F.transform(overlap_groups(accepted), outermost)), lambda s: s.dropFields("finder"))
+    reported = F.flatten(F.transform(overlap_groups(accepted), outermost))
+    return F.transform(reported, lambda span: span.dropFields("rank", "finder"))
