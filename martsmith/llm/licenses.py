@@ -81,7 +81,8 @@ def _detect(line: Column, present: Column, rules: Sequence[Rule]) -> Column:
     """The matches of all rules whose keyword is ``present``."""
     priorities = {evidence: priority for priority, evidence in enumerate(CONFIDENCE)}
     entries = [
-        rule._asdict() | {"rule": n, "priority": priorities[rule.evidence], "pattern": f"(?<![^ ])(?:{rule.pattern})(?![^ ])"}
+        rule._replace(pattern=f"(?<![^ ])(?:{rule.pattern})(?![^ ])")._asdict()
+        | {"rule": n, "priority": priorities[rule.evidence]}
         for n, rule in enumerate(rules)
     ]
 

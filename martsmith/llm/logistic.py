@@ -21,7 +21,8 @@ def fit_logistic(
 
     def loss(candidate: np.ndarray) -> float:
         log_odds = features @ candidate
-        return counts @ (np.logaddexp(0, log_odds) - targets * log_odds) + penalty * np.sum((candidate - prior) ** 2) / 2
+        misfit = counts @ (np.logaddexp(0, log_odds) - targets * log_odds)
+        return misfit + penalty * np.sum((candidate - prior) ** 2) / 2
 
     weights = prior
     for _ in range(100):

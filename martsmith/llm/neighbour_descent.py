@@ -82,7 +82,8 @@ def near_duplicate_vectors(vectors: DataFrame, within: str | None = None, descen
         linked = attach(usable.select("vec_id", "content"), classes, "content", "copies")
         groups = vectors.select("vec_id").join(linked, "vec_id", "left")
         component = F.coalesce("component_id", "vec_id")
-        columns = named(n_links=F.zeroifnull("n_links"), component_id=component, kept=component.eqNullSafe(F.col("vec_id")))
+        is_first = component.eqNullSafe(F.col("vec_id"))
+        columns = named(n_links=F.zeroifnull("n_links"), component_id=component, kept=is_first)
         return Duplicates(materialize(groups.select("vec_id", *columns)), recall, rounds)
 
 
@@ -94,7 +95,8 @@ def _descend(points: DataFrame, descent: Descent, workspace: Workspace) -> tuple
     while True:
         rounds += 1
         with Workspace() as steps:
-            members = steps.store(points.join(_neighbourhoods(graph, descent, rounds), "node", "left").fillna(-1.0, "floor"))
+            members = points.join(_neighbourhoods(graph, descent, rounds), "node", "left")
+            members = steps.store(members.fillna(-1.0, "floor"))
             offers = union_all([_neighbour_join(members, descent), _projection_join(members, descent, rounds)])
             known = graph.select("node", "other", "cosine", "bridge", F.lit(False).alias("fresh"))
             graph = workspace.store(_best_edges(known.unionByName(offers.withColumn("fresh", F.lit(True))), descent))
@@ -229,7 +231,8 @@ def _offers(members: pa.RecordBatch | pa.Table, starts: np.ndarray, fresh: np.nd
 
     Each member is offered the best few that would enter its list, and bridges span all the links that were seen.
     """
-    nodes, floors, directions = members["node"].to_numpy(), members["floor"].to_numpy(), as_directions(members["vector"])
+    nodes, floors = members["node"].to_numpy(), members["floor"].to_numpy()
+    directions = as_directions(members["vector"])
     sizes, offers, links = np.diff(starts, append=len(nodes)), [], []
     for size in np.unique(sizes[sizes > 1]):
         rows = starts[sizes == size, None] + np.arange(size)

@@ -45,7 +45,8 @@ def fit_pii_model(docs: DataFrame) -> PiiModel:
 
     label_model = fit_label_model(finders, ballots, counts)
     weights = fit_end_classifier(label_model, finders, ballots, other_traits, counts).tolist()
-    return PiiModel(dict(zip(LABELERS, label_model.accuracy.tolist())), weights[: len(FINDERS)], weights[len(FINDERS) :])
+    reliability = dict(zip(LABELERS, label_model.accuracy.tolist()))
+    return PiiModel(reliability, biases=weights[: len(FINDERS)], weights=weights[len(FINDERS) :])
 
 
 def with_pii_spans(docs: DataFrame, model: PiiModel, min_probability: float = 0.5) -> DataFrame:

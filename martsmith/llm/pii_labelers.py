@@ -246,7 +246,8 @@ FINDERS = (
     ),
     Finder(
         "birth_date",
-        r"(?<![0-9])(?:[0-3]?[0-9][./][0-3]?[0-9][./](?:19|20)[0-9]{2}|(?:19|20)[0-9]{2}-[01][0-9]-[0-3][0-9])(?![0-9])",
+        r"(?<![0-9])(?:[0-3]?[0-9][./][0-3]?[0-9][./](?:19|20)[0-9]{2}"
+        r"|(?:19|20)[0-9]{2}-[01][0-9]-[0-3][0-9])(?![0-9])",
         needs="digit",
         cues="birth birthday born dob geboren geburtsdatum nacimiento naissance",
     ),

@@ -109,7 +109,8 @@ def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     findings = secret_scan.find_secrets(docs).where(F.col("kind").isin(generic) | credible)
     span = F.struct("start", F.array_position(F.lit(kinds), F.col("kind")), "kind", "end", "verdict")
     per_document = findings.groupBy("doc_id").agg(F.sort_array(F.collect_set(span)).alias("spans"))
-    found = docs.select("doc_id").join(per_document, "doc_id", "left").withColumn("spans", F.coalesce("spans", F.array()))
+    found = docs.select("doc_id").join(per_document, "doc_id", "left")
+    found = found.withColumn("spans", F.coalesce("spans", F.array()))
     found = found.withColumn("base", F.filter("spans", lambda each: each["kind"].isin(generic)))
 
     def judged(verdict: str) -> Column:

@@ -76,7 +76,9 @@ FORMAT_DETECTORS = (
 DETECTORS = GENERIC_DETECTORS + FORMAT_DETECTORS
 
 
-def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_id", example_owners: int = 3) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, owner: str = "source", repository: str = "doc_id", example_owners: int = 3
+) -> DataFrame:
     """One row per candidate: ``doc_id``, ``kind``, ``start``, ``end`` (code points), ``secret_sha256``, the
     secret's ``occurrences``, ``repositories`` and ``owners`` in the whole corpus, and a ``verdict``.
 

@@ -37,9 +37,9 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     mark U+2581. Every row is encoded on its own.
     """
     encoded = _apply(docs.sparkSession, model, "encode", F.col("text"), "struct<ids: array<int>, round_trip: boolean>")
-    both = F.col("ids")
-    columns = {"ids": both["ids"], "n_tokens": F.array_size(both["ids"]).cast("bigint"), "round_trip": both["round_trip"]}
-    return docs.withColumn("ids", encoded).withColumns(columns)
+    ids, round_trip = F.col("ids.ids"), F.col("ids.round_trip")
+    unpacked = {"ids": ids, "n_tokens": F.array_size(ids).cast("bigint"), "round_trip": round_trip}
+    return docs.withColumn("ids", encoded).withColumns(unpacked)
 
 
 def decode(rows: DataFrame, model: PieceModel) -> DataFrame:

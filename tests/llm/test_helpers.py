@@ -25,7 +25,8 @@ UNMERGED_PARTITIONS = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBro
 def test_components_of_a_graph_that_no_task_sees_whole(spark, frame):
     dice = random.Random(1)
     chain = dice.sample(range(300), 300)
-    edges = [*zip(chain, chain[1:]), *((1500, leaf) for leaf in range(1000, 1400)), (7000, 7000), (-3, 8000), (8000, -3)]
+    star = [(1500, leaf) for leaf in range(1000, 1400)]
+    edges = [*zip(chain, chain[1:]), *star, (7000, 7000), (-3, 8000), (8000, -3)]
     edges += [(dice.randrange(2000, 2600), dice.randrange(2000, 2600)) for _ in range(320)]
     expected = smallest_reachable({node for edge in edges for node in edge}, edges)
     with session_settings(spark, UNMERGED_PARTITIONS), Workspace() as workspace:
@@ -73,6 +74,6 @@ def test_matches_are_located_in_code_points(corpus):
 
 
 def test_overlapping_spans_are_masked_together_and_touching_ones_apart(frame):
-    marks = [{"start": start, "end": end, "kind": kind} for start, end, kind in [(6, 7, "c"), (1, 5, "a"), (2, 3, "b"), (4, 6, "b")]]
+    marks = [(6, 7, "c"), (1, 5, "a"), (2, 3, "b"), (4, 6, "b")]
     rows = frame("text string, marks array<struct<start: int, end: int, kind: string>>", ("😀123456é", marks))
     assert values_of(rows, spans.masked(F.col("text"), F.col("marks"))) == ["😀<A><C>é"]

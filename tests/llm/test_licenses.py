@@ -82,5 +82,6 @@ def test_watched_phrases_match_brute_force(spark, corpus, folder_of, sample_text
 def test_repeated_rows_nulls_clashing_columns_and_empty_tables(frame, corpus):
     docs = frame("doc_id long, text string", (1, "GPLv2"), (1, "GPLv2"), (None, None))
     found = with_licenses(with_clashing_columns(docs, "licenses", "label", "start"))
-    assert rows_of(found.select("licenses.n_words", "licenses.score", "label")) == [(0, 0.0, "label"), *[(1, 0.85, "label")] * 2]
+    summary = rows_of(found.select("licenses.n_words", "licenses.score", "label"))
+    assert summary == [(0, 0.0, "label"), *[(1, 0.85, "label")] * 2]
     assert with_licenses(corpus()).isEmpty()

@@ -28,8 +28,9 @@ def test_pairs_chains_crowds_and_unusable_vectors_match_brute_force(spark, frame
     vectors += around(dice, centres[60], 600, 0.02) + around(dice, centres[60] + 0.25 * centres[61], 60, 0.02)
     vectors += around(dice, centres[62], 150, 0.3)
     vectors += [(np.cos(angle) * centres[63] + np.sin(angle) * centres[64]).tolist() for angle in np.arange(0, 3, 0.25)]
-    rows = [(int(vec_id), vector, int(vec_id % 10 == 0)) for vec_id, vector in zip(dice.permutation(len(vectors)), vectors)]
-    odd = [None, [], [0.0] * 32, [0.0] * 32, [None] + [1.0] * 31, [float("nan")] * 32, [float("inf")] * 32, [1.0], [2.0]]
+    ids = dice.permutation(len(vectors)).tolist()
+    rows = [(vec_id, vector, int(vec_id % 10 == 0)) for vec_id, vector in zip(ids, vectors)]
+    odd = [None, [], [0.0] * 32, [0.0] * 32, [None] + [1.0] * 31, [np.nan] * 32, [np.inf] * 32, [1.0], [2.0]]
     rows += [(5000 + n, vector, 0) for n, vector in enumerate(odd)] + [(6000 + n, vectors[0], None) for n in range(2)]
 
     report = queries.near_duplicate_embeddings(spark, folder_of(embeddings=frame(EMBEDDINGS, *rows)))
@@ -38,7 +39,8 @@ def test_pairs_chains_crowds_and_unusable_vectors_match_brute_force(spark, frame
 
 
 def test_refining_raises_the_recall_and_the_audit_reports_a_shortfall(frame):
-    vectors = frame(EMBEDDINGS, *((n, row, 0) for n, row in enumerate(np.random.default_rng(1).normal(size=(900, 5)).tolist())))
+    points = np.random.default_rng(1).normal(size=(900, 5)).tolist()
+    vectors = frame(EMBEDDINGS, *((vec_id, point, 0) for vec_id, point in enumerate(points)))
     feeble = {"projections_per_round": 1, "leaf_size": 4, "min_rounds": 1}
     with pytest.warns(UserWarning, match="audited links"):
         early = near_duplicate_vectors(vectors, descent=Descent(max_rounds=1, **feeble))
@@ -47,7 +49,7 @@ def test_refining_raises_the_recall_and_the_audit_reports_a_shortfall(frame):
 
 
 def test_repeated_rows_null_ids_extreme_sizes_and_clashing_columns(frame):
-    rows = [(1, [1e200, 0.0], 0), (1, [1e200, 0.0], 0), (2, [1e-200, 0.0], 0), (None, [1.0, 0.0], 0), (3, [0.0, 1.0], 0)]
+    rows = [*[(1, [1e200, 0.0], 0)] * 2, (2, [1e-200, 0.0], 0), (None, [1.0, 0.0], 0), (3, [0.0, 1.0], 0)]
     vectors = with_clashing_columns(frame(EMBEDDINGS, *rows), "block", "vector", "node", "component_id")
     assert rows_of(near_duplicate_vectors(vectors, "label", Descent(min_rounds=1)).groups) == [
         (None, 0, None, True),

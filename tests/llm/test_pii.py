@@ -9,6 +9,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from martsmith.llm import pii, queries
 from martsmith.llm.label_model import fit_end_classifier, fit_label_model
@@ -60,7 +61,8 @@ def test_certain_spans_match_brute_force(spark, corpus, folder_of, sample_texts)
 
 
 def test_very_long_texts_neither_stall_nor_overflow_the_stack(corpus):
-    texts = ["7" * 300_000, "1 " * 150_000, "a" * 300_000 + "@", "a@" + "b." * 100_000, "+1" + " " * 300_000, "Aa " * 50_000]
+    texts = ["7" * 300_000, "1 " * 150_000, "a" * 300_000 + "@", "a@" + "b." * 100_000]
+    texts += ["+1" + " " * 300_000, "Aa " * 50_000]
     docs = corpus(*texts, "x@example.org " * 20_000)
     redacted = rows_of(pii.redact(docs, pii.fit_pii_model(docs)))
     assert [text for _, text in redacted] == [*texts[:3], "<EMAIL>.", *texts[4:], "<EMAIL> " * 20_000]
@@ -70,7 +72,7 @@ def test_every_row_is_judged_alone_and_keeps_its_other_columns(frame, corpus):
     rows = frame("doc_id long, text string", (1, "a@b.cc"), (1, "a@b.cc"), (None, None))
     model = pii.fit_pii_model(corpus())
     found = pii.with_pii_spans(with_clashing_columns(rows, "start", "finder", "pii_spans"), model)
-    assert sorted((len(row.pii_spans), row.start) for row in found.collect()) == [(0, "start"), (1, "start"), (1, "start")]
+    assert rows_of(found.select(F.size("pii_spans"), "start")) == [(0, "start"), (1, "start"), (1, "start")]
     assert pii.redact(corpus(), model).isEmpty()
 
 

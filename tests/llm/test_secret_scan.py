@@ -36,7 +36,8 @@ def test_ownership_separates_examples_from_live_credentials(frame):
     copied, own, between_two = (noise(20, seed) for seed in range(3))
     holders = [(copied, f"owner{n % 40}", f"repo{n % 80}") for n in range(400)]
     holders += [(own, "solo", f"repo{n % 7}") for n in range(70)]
-    holders += [(between_two, "solo", "a"), (between_two, None, None), ("your_key_here_123", "solo", "a"), ("aaaa1111", "solo", "a")]
+    holders += [(secret, "solo", "a") for secret in (between_two, "your_key_here_123", "aaaa1111")]
+    holders += [(between_two, None, None)]
     rows = [(doc_id, f"token = '{secret}'", *holder) for doc_id, (secret, *holder) in enumerate(holders)]
     found = find_secrets(frame("doc_id long, text string, user string, project string", *rows), "user", "project")
     assert set(rows_of(found, "secret_sha256", "occurrences", "repositories", "owners", "verdict")) == {

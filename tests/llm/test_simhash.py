@@ -26,7 +26,8 @@ def test_the_embedding_is_the_bit_counts_of_the_segments(frame):
     counts = [np.array([(value >> 2 * axis & 3).bit_count() for axis in range(32)]) for value in prints]
     for a, b in combinations(range(50), 2):
         manhattan = np.abs(counts[a] - counts[b]).sum()
-        assert ((points[a] ^ points[b]) % 2**64).bit_count() == manhattan <= ((prints[a] ^ prints[b]) % 2**64).bit_count()
+        assert manhattan == ((points[a] ^ points[b]) % 2**64).bit_count()
+        assert manhattan <= ((prints[a] ^ prints[b]) % 2**64).bit_count()
 
 
 def test_some_grid_ignores_any_three_axes():
@@ -40,7 +41,8 @@ def test_groups_match_brute_force_however_cells_are_tiled(corpus, max_distance,
     dice, texts = random.Random(0), [*BLANK_TEXTS, *[prose(0, 30)] * 100]
     for seed in range(1, 5):
         for _ in range(90):
-            texts.append(" ".join(word if dice.random() > 0.012 else str(dice.random()) for word in prose(seed, 200).split()))
+            edited = (word if dice.random() > 0.012 else str(dice.random()) for word in prose(seed, 200).split())
+            texts.append(" ".join(edited))
     prints = {doc_id: fingerprint(text) for doc_id, text in enumerate(texts)}
     expected = fingerprint_groups(prints, max_distance)
     assert max_distance == 0 or 6 < len(set(expected.values())) < len(set(prints.values()))

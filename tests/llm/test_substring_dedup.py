@@ -63,7 +63,8 @@ def test_copies_shared_edits_and_long_texts(corpus):
 
 def test_layout_other_columns_repeated_rows_and_null_ids_survive(frame):
     rows = [(1, " a b\tc\n"), (2, " x\n\na b c y z "), (2, " x\n\na b c y z "), (None, "a b c"), (3, None)]
-    docs = with_clashing_columns(frame("doc_id int, text string", *rows), "start", "owner", "removed_spans", "n_removed")
+    clashing = ("start", "owner", "removed_spans", "n_removed")
+    docs = with_clashing_columns(frame("doc_id int, text string", *rows), *clashing)
     assert rows_of(remove_repeats(docs, 3), "doc_id", "text", "n_removed", "owner") == [
         (None, "a b c", 0, "owner"),
         (1, " a b\tc\n", 0, "owner"),

@@ -46,7 +46,9 @@ def field(number: int, value: int | float | bytes) -> bytes:
 
     if isinstance(value, bytes):
         return varint(number * 8 + 2) + varint(len(value)) + value
-    return varint(number * 8 + 5) + struct.pack("<f", value) if isinstance(value, float) else varint(number * 8) + varint(value)
+    if isinstance(value, float):
+        return varint(number * 8 + 5) + struct.pack("<f", value)
+    return varint(number * 8) + varint(value)
 
 
 def unigram_file(normaliser: bytes, kind: Kind = Kind.NORMAL) -> bytes:
@@ -72,13 +74,15 @@ def test_texts_glued_from_pieces_are_cut_as_merging_would(model, transducer, lib
 
 @pytest.mark.parametrize("rules", ["identity", "nmt_nfkc"])
 def test_a_unigram_model_takes_the_likeliest_path_after_normalising(rules):
-    content = unigram_file(sentencepiece.SentencePieceNormalizer(rule_name=rules).serialized_normalizer_spec() + field(3, 1) + field(4, 1) + field(5, 1))
+    normaliser = sentencepiece.SentencePieceNormalizer(rule_name=rules).serialized_normalizer_spec()
+    content = unigram_file(normaliser + field(3, 1) + field(4, 1) + field(5, 1))
     ours, theirs = PieceTransducer(PieceModel.parse(content)), sentencepiece.SentencePieceProcessor(model_proto=content)
     dice = random.Random(1)
     for text in ("".join(dice.choices("aaabbb  zﬁ①Ａ\t　é", k=dice.randrange(12))) for _ in range(2000)):
         assert ours.normalise(text) == theirs.normalize(text)
         scores = [sum(map(theirs.get_score, ids)) for ids in (ours.encode(text).tolist(), theirs.encode(text))]
-        assert scores[0] == pytest.approx(scores[1]) and theirs.decode(ours.encode(text).tolist()) == theirs.decode(theirs.encode(text))
+        assert scores[0] == pytest.approx(scores[1])
+        assert theirs.decode(ours.encode(text).tolist()) == theirs.decode(theirs.encode(text))
 
 
 def test_a_model_that_would_be_encoded_wrongly_is_refused():
