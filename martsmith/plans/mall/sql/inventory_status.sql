@@ -1,6 +1,8 @@
 -- Each present product's available stock against its reorder level.
 -- uses: present_products
-SELECT *, CASE stock_status WHEN 'reorder' THEN reorder_level - available_quantity WHEN 'sufficient' THEN 0 END AS shortfall,
+SELECT *,
+       CASE stock_status WHEN 'reorder' THEN reorder_level - available_quantity
+                         WHEN 'sufficient' THEN 0 END AS shortfall,
        CASE stock_status WHEN 'reorder' THEN reorder_quantity WHEN 'sufficient' THEN 0 END AS quantity_to_order
 FROM (
     SELECT product_id, product_name, sku, supplier_id, status AS product_status, stock_quantity, quantity_reserved,

@@ -9,7 +9,8 @@ WITH versions AS (
                if(v.phone IS DISTINCT FROM p.phone, 'phone', NULL),
                if(v.registration_date IS DISTINCT FROM p.registration_date, 'registration_date', NULL),
                if(v.customer_status IS DISTINCT FROM p.customer_status, 'customer_status', NULL),
-               if(v.customer_tenure_segment IS DISTINCT FROM p.customer_tenure_segment, 'customer_tenure_segment', NULL),
+               if(v.customer_tenure_segment IS DISTINCT FROM p.customer_tenure_segment,
+                  'customer_tenure_segment', NULL),
                if(v.prefecture IS DISTINCT FROM p.prefecture, 'prefecture', NULL),
                if(v.city IS DISTINCT FROM p.city, 'city', NULL),
                if(v.region IS DISTINCT FROM p.region, 'region', NULL),

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from martsmith.errors import MartsmithError
-from martsmith.operators.frames import named, zero_if_null
+from martsmith.operators.frames import named, with_missing_columns, zero_if_null
 from martsmith.operators.history import is_open, read_history
 from martsmith.plans.mall import warehouse
 from martsmith.plans.mall.dimensions import CUSTOMER_HISTORY, PRODUCT_HISTORY
@@ -26,13 +27,14 @@ def version_timeline(entity: str, versions: DataFrame, fact: DataFrame) -> DataF
         F.count_distinct("order_id").alias("order_count"),
         *named(first_order_date=F.min("order_date"), last_order_date=F.max("order_date")),
     )
-    particulars = {"email": "string", "unit_price": "decimal(10,2)"}
-    joined = history.with_changes(versions).join(orders, [history.key, "version_no"], "left")
+    particulars = StructType.fromDDL("email string, unit_price decimal(10,2)")
+    described = with_missing_columns(history.with_changes(versions), particulars)
+    joined = described.join(orders, [history.key, "version_no"], "left")
     return zero_if_null(joined, "order_count").select(
         *named(entity=F.lit(entity), entity_id=history.key),
         "version_no",
         *named(name=f"{entity}_name", status=f"{entity}_status"),
-        *(name if name in versions.columns else F.lit(None).cast(kind).alias(name) for name, kind in particulars.items()),
+        *particulars.names,
         "valid_from",
         "valid_to",
         is_open().alias("is_current"),

@@ -57,19 +57,19 @@ def assess(mall: Mall, as_of: date) -> DataFrame:
     plausible_customer = {"email": F.col("email").contains("@"), "age": F.col("age").between(0, 150)}
     positive_price = {"unit_price": F.col("unit_price") > 0}
     positive_line = {column: F.col(column) > 0 for column in ("quantity", "line_total")}
+    identifying = ["customer_id", "customer_name", "email"]
+    line_columns = ["order_item_id", "order_id", *positive_line]
     measurements = {
-        "mall_customers": [
-            scores.profile(
-                customers, ["customer_id", "email"], plausible_customer, unique=["customer_id", "customer_name", "email"]
-            )
+        "mall_customers": [scores.profile(customers, ["customer_id", "email"], plausible_customer, unique=identifying)],
+        "mall_products": [
+            scores.profile(products, ["product_id", "unit_price"], positive_price, unique=["product_id"])
         ],
-        "mall_products": [scores.profile(products, ["product_id", "unit_price"], positive_price, unique=["product_id"])],
         "mall_orders": [
             scores.profile(orders, ["order_id", "customer_id"], unique=["order_id"]),
             scores.key_consistency(orders, "customer_id", customers),
         ],
         "mall_order_items": [
-            scores.profile(items, ["order_item_id", "order_id", *positive_line], positive_line, unique=["order_item_id"]),
+            scores.profile(items, line_columns, positive_line, unique=["order_item_id"]),
             scores.key_consistency(items, "order_id", orders),
         ],
         "mall_payments": [

@@ -79,7 +79,8 @@ def test_abc_classes_and_lifecycle_stages(frame, versions):
     ranked = sales.product_performance(lines, versions("product_id", range(11), described), TODAY)
     _, classes, stages = zip(*rows_of(ranked, "product_id", "abc_category", "product_lifecycle_stage"))
     assert "".join(classes) == "AAABBBCCCCC"
-    assert stages == ("Active", "Active", "Declining", "Declining", "At Risk", "At Risk", "Inactive", *["Active"] * 3, "Inactive")
+    assert stages[:7] == ("Active", "Active", "Declining", "Declining", "At Risk", "At Risk", "Inactive")
+    assert stages[7:] == ("Active", "Active", "Active", "Inactive")
 
 
 def test_fulfilment_precedence_and_delivery_speeds(source, versions):
@@ -124,7 +125,8 @@ def test_an_order_counts_once_for_every_ancestor_of_its_categories(source, frame
     parents = {1: None, 2: 1, 3: 1, 4: 2, 5: None}
     nodes = ({"category_id": n, "parent_category_id": parent, "category_code": "c"} for n, parent in parents.items())
     sold = [(1, 4, 1), (1, 3, 10), (1, 2, 100), (2, 4, 1000)]
-    lines = frame(f"{LINES}, line_total int", *((total, order, 1, product, TODAY, 1, total) for order, product, total in sold))
+    rows = ((total, order, 1, product, TODAY, 1, total) for order, product, total in sold)
+    lines = frame(f"{LINES}, line_total int", *rows)
     orders = source("mall_orders", *({"order_id": order, "order_date": TODAY} for order in (1, 2)))
     tree = dimensions.category_tree(source("mall_categories", *nodes))
     rollup = sales.category_sales_rollup(orders, lines, versions("product_id", parents, "category_id"), tree)
@@ -139,7 +141,8 @@ def test_an_order_counts_once_for_every_ancestor_of_its_categories(source, frame
 
 def test_a_day_must_move_by_more_than_half_of_a_positive_day_before(source):
     totals = [100, 150, 226, 113, 56, 0, 9]
-    orders = source("mall_orders", *({"order_date": ago(20 - 2 * n), "total_amount": total} for n, total in enumerate(totals)))
+    days = ({"order_date": ago(20 - 2 * n), "total_amount": total} for n, total in enumerate(totals))
+    orders = source("mall_orders", *days)
     assert rows_of(order_monitors.daily_value_changes(orders), "daily_value") == [(0,), (56,), (226,)]
 
 
@@ -163,15 +166,20 @@ def test_the_night_runs_from_two_until_seven_and_may_hold_a_tenth(source, at_noo
     assert rows_of(order_monitors.night_share(orders), "night_order_count", "anomaly_status") == [(2, status)]
 
 
-@pytest.mark.parametrize(("total", "verdict"), [(142, None), (143, "unusually_high_sales"), (57, "unusually_low_sales")])
+@pytest.mark.parametrize(
+    ("total", "verdict"), [(142, None), (143, "unusually_high_sales"), (57, "unusually_low_sales")]
+)
 def test_a_month_may_be_three_deviations_from_its_past(source, total, verdict):
     """The two Decembers within reach have a mean of 100 and a standard deviation of 14.14."""
-    totals = {date(2022, 12, 30): 999, date(2022, 12, 31): 90, date(2023, 12, 1): 110, date(2024, 11, 30): 999, TODAY: total}
+    totals = {date(2022, 12, 31): 90, date(2023, 12, 1): 110, TODAY: total}
+    totals |= {date(2022, 12, 30): 999, date(2024, 11, 30): 999}
     orders = source("mall_orders", *({"order_date": day, "total_amount": amount} for day, amount in totals.items()))
     assert rows_of(order_monitors.month_against_past_years(orders, TODAY), "anomaly_type") == [(verdict,)]
 
 
-@pytest.mark.parametrize(("others", "hours", "severity"), [(9, 6, None), (10, 7, "MEDIUM"), (25, 12, "MEDIUM"), (26, 13, "CRITICAL")])
+@pytest.mark.parametrize(
+    ("others", "hours", "severity"), [(9, 6, None), (10, 7, "MEDIUM"), (25, 12, "MEDIUM"), (26, 13, "CRITICAL")]
+)
 def test_the_anomaly_report_grades_outliers_and_stale_orders(source, others, hours, severity):
     """One odd amount among n is 2.85 standard deviations out for n = 10, 3.02 for 11, 4.9 for 26 and 5.004 for 27."""
     orders = source("mall_orders", *orders_per_day({0: others}), *orders_per_day({0: 1}, amount=50))
@@ -182,7 +190,8 @@ def test_the_anomaly_report_grades_outliers_and_stale_orders(source, others, hou
 
 def test_the_operations_report_at_its_limits(spark, tmp_path):
     def aged(hours: float, **fields: object) -> dict:
-        return dict.fromkeys(("created_at", "updated_at"), NOW - timedelta(hours=hours)) | {"extracted_at": NOW} | fields
+        written = NOW - timedelta(hours=hours)
+        return {"created_at": written, "updated_at": written, "extracted_at": NOW, **fields}
 
     orders = [order | aged(12) for order in orders_per_day({8: 50, 3: 3, 2: 3, 1: 1, 0: 1, -1: 1})]
     for order, total in zip(orders, ["0", "-0.01", "1000000", "1000000.01"]):
@@ -192,7 +201,8 @@ def test_the_operations_report_at_its_limits(spark, tmp_path):
         "mall_customers": [aged(24, email=None if n < 2 else "a@b") for n in range(20)],
         "mall_products": [aged(0, unit_price=None if n < 1 else 1) for n in range(20)],
         "mall_payments": [
-            aged(24.5, order_id=0, payment_status="completed", payment_amount=Decimal(paid)) for paid in ("0.01", "0.02")
+            aged(24.5, order_id=0, payment_status="completed", payment_amount=Decimal(paid))
+            for paid in ("0.01", "0.02")
         ],
     }
     report = reports.operations_report(Mall(spark, write_tables(tmp_path, tables)), NOW)
@@ -249,7 +259,7 @@ def test_stock_at_its_reorder_level_is_reordered_and_impossible_figures_come_fir
         (10, 0, -1, "invalid", None, None),
     ]
     rows = [
-        {"product_id": n, "stock_quantity": stock, "quantity_reserved": reserved, "reorder_level": level, "reorder_quantity": 20}
+        dict(product_id=n, stock_quantity=stock, quantity_reserved=reserved, reorder_level=level, reorder_quantity=20)
         for n, (stock, reserved, level, *_) in enumerate(cases)
     ]
     levels = source("mall_reorder_levels", *(row for row in rows if row["reorder_level"] is not None))

@@ -118,7 +118,7 @@ def test_the_folder_holds_the_current_rows_and_old_ones_can_be_deleted(spark, fr
 
 
 @pytest.mark.parametrize("replacing", [None, [], [2]])
-def test_a_stop_between_any_two_moves_leaves_the_old_rows_and_can_be_repeated(spark, frame, output, monkeypatch, replacing):
+def test_a_stop_between_any_two_moves_leaves_the_old_rows(spark, frame, output, monkeypatch, replacing):
     old, new = [(1, 10), (2, 20)], [(2, 21), (3, 30)]
     move, finished = Folder.move, False
     for allowed in range(1, 7):
