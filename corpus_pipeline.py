@@ -7,11 +7,14 @@ An empty table passes through every stage as an empty table.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.llm import mixing, pii, quality, queries, simhash, tokenization
 from martsmith.llm.runtime import Workspace
+from martsmith.session import create_session
 from martsmith.sources.scratch import materialize
 
 
@@ -54,11 +57,23 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, handing each result on as Parquet in the shared checkpoint folder."""
-    *early, (_, last_stored), (_, last) = STAGES
+    *early, next_to_last, last = (stage for _, stage in STAGES)
     docs = queries.read_table(spark, sf_dir, "documents")
     with Workspace() as workspace:
-        for _, stage in early:
+        for stage in early:
             docs = workspace.store(stage(spark, docs, sf_dir))
         # The result still has to read this table, so it outlives the others.
-        docs = materialize(last_stored(spark, docs, sf_dir))
+        docs = materialize(next_to_last(spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn a folder of corpus tables into token ids.")
+    parser.add_argument("corpus_dir", help="holds documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="a new folder for the Parquet files of token ids")
+    arguments = parser.parse_args()
+    run(create_session("corpus pipeline"), arguments.corpus_dir).write.parquet(arguments.output_dir)
+
+
+if __name__ == "__main__":
+    main()
