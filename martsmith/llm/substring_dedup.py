@@ -38,8 +38,9 @@ from martsmith.llm.suffix_automaton import SuffixAutomaton
 from martsmith.operators.frames import named, union_all
 from martsmith.sources.scratch import materialize
 
-# The passages of an anchor are dealt over enough tasks that each gets about this many.
-COPIES_PER_LANE = 64
+# A passage's copies are dealt over lanes, each a task's work. A lane builds the automaton anew, so it gets many
+# times as many words to stream as a shard holds.
+SHARDS_PER_LANE = 10
 
 _ANCHORS = "doc_id bigint, start int, anchor bigint, first int, windows int, places int"
 _ROUTED = "doc_id bigint, start int, text binary, words int, owner bigint, copies bigint"
@@ -111,7 +112,7 @@ def _match(routed: DataFrame, window: int, shard_words: int, broadcast_words: in
     # One more word parts a passage from the next.
     reference_words = F.sum(F.when(is_reference, F.col("words") + 1).otherwise(0))
     shard_count = 1 + (routed.agg(reference_words).first()[0] or 0) // shard_words
-    lane = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("copies") / COPIES_PER_LANE))
+    lane = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("copies") * F.col("words") / (SHARDS_PER_LANE * shard_words)))
     passages = routed.withColumns({"shard": F.pmod(F.xxhash64("owner"), F.lit(shard_count)), "lane": lane})
 
     loads = passages.groupBy("shard").agg(*named(size=reference_words, traffic=F.sum("words")))
@@ -162,13 +163,13 @@ def _anchors(window: int, anchor_words: int, seed: int, batches: Batches) -> Bat
 
 
 def _cut(window: int, batches: Batches) -> Batches:
-    """One passage per stretch of consecutive windows with the same owner."""
+    """One passage per stretch of consecutive windows with the same owner. It has no more copies than its rarest anchor."""
     for batch in small_pieces(batches, "text"):
         row = np.repeat(np.arange(len(batch)), batch["runs"].value_lengths().to_numpy())
         first, windows, owner, copies = (field.to_numpy() for field in batch["runs"].flatten().flatten())
         skipped = first - (np.cumsum(windows) - windows)
         starts = run_starts(row, owner, skipped)
-        sizes, most_copies = np.add.reduceat(windows, starts) + window - 1, np.maximum.reduceat(copies, starts)
+        sizes, most_copies = np.add.reduceat(windows, starts) + window - 1, np.minimum.reduceat(copies, starts)
         stretches = np.column_stack([row[starts], first[starts], sizes, owner[starts], most_copies])
         sources, passages = list(_passages(batch)), []
         for index, offset, size, *route in stretches.tolist():
