@@ -5,7 +5,9 @@ from __future__ import annotations
 from array import array
 from bisect import bisect_left
 from collections.abc import Iterable
-from itertools import accumulate
+from itertools import accumulate, chain
+
+import numpy as np
 
 _BETWEEN_PASSAGES = 0
 
@@ -20,41 +22,22 @@ class SuffixAutomaton:
     BYTES_PER_WORD = 84
 
     def __init__(self, passages: Iterable[tuple[int, int, list[int]]]):
-        edges, link, length, first_end = [{}], [-1], [0], [(0, 0)]
-        last = 0
+        text, doc_ids, places = [], [], []
         for doc_id, start, words in passages:
-            for place, word in enumerate([*words, _BETWEEN_PASSAGES], start):
-                state, last = last, len(edges)
-                edges.append({})
-                link.append(0)
-                length.append(length[state] + 1)
-                first_end.append((doc_id, place))
-                while state >= 0 and word not in edges[state]:
-                    edges[state][word] = last
-                    state = link[state]
-                if state < 0:
-                    continue
-                known = edges[state][word]
-                if length[known] == length[state] + 1:
-                    link[last] = known
-                    continue
-                clone = len(edges)
-                edges.append(edges[known].copy())
-                link.append(link[known])
-                length.append(length[state] + 1)
-                first_end.append(first_end[known])
-                link[known] = link[last] = clone
-                while state >= 0 and edges[state][word] == known:
-                    edges[state][word] = clone
-                    state = link[state]
+            text += [*words, _BETWEEN_PASSAGES]
+            doc_ids += [doc_id] * (len(words) + 1)
+            places += range(start, start + len(words) + 1)
+        edges, link, length, first_end = _construct(text)
 
         self._link, self._length = array("i", link), array("i", length)
-        self._first_doc = array("q", (doc_id for doc_id, _ in first_end))
-        self._first_place = array("i", (place for _, place in first_end))
-        self._edge_start = array("i", accumulate(map(len, edges), initial=0))
-        ordered = [edge for outgoing in edges for edge in sorted(outgoing.items())]
-        self._edge_word = array("Q", (word for word, _ in ordered))
-        self._edge_target = array("i", (target for _, target in ordered))
+        self._first_doc = array("q", [0, *map(doc_ids.__getitem__, first_end[1:])])
+        self._first_place = array("i", [0, *map(places.__getitem__, first_end[1:])])
+        degrees = list(map(len, edges))
+        words = np.fromiter(chain.from_iterable(edges), np.uint64)
+        targets = np.fromiter(chain.from_iterable(map(dict.values, edges)), np.int32)
+        order = np.lexsort((words, np.repeat(np.arange(len(edges)), degrees)))
+        self._edge_start = array("i", accumulate(degrees, initial=0))
+        self._edge_word, self._edge_target = array("Q", words[order].tobytes()), array("i", targets[order].tobytes())
 
     def matching_statistics(self, doc_id: int, start: int, words: list[int]) -> list[int]:
         """For each word of a passage, the length of the longest run that ends there and also occurs earlier."""
@@ -76,3 +59,32 @@ class SuffixAutomaton:
                 matched = self._length[state]
             statistics.append(matched)
         return statistics
+
+
+def _construct(text: list[int]) -> tuple[list[dict[int, int]], list[int], list[int], list[int]]:
+    """Per state: its edges, its suffix link, its longest run's length, and where in the text its runs first end."""
+    edges, link, length, first_end = [{}], [-1], [0], [0]
+    last = 0
+    for position, word in enumerate(text):
+        state, last = last, len(edges)
+        edges.append({})
+        link.append(0)
+        length.append(position + 1)
+        first_end.append(position)
+        while state >= 0 and (known := edges[state].setdefault(word, last)) == last:
+            state = link[state]
+        if state < 0:
+            continue
+        if length[known] == length[state] + 1:
+            link[last] = known
+            continue
+        clone = len(edges)
+        edges.append(edges[known].copy())
+        link.append(link[known])
+        length.append(length[state] + 1)
+        first_end.append(first_end[known])
+        link[known] = link[last] = clone
+        while state >= 0 and edges[state][word] == known:
+            edges[state][word] = clone
+            state = link[state]
+    return edges, link, length, first_end
