@@ -41,18 +41,19 @@ def with_paths(categories: DataFrame) -> DataFrame:
 def with_default_address(customers: DataFrame, addresses: DataFrame, per_extract: bool = False) -> DataFrame:
     """Flatten staged customers with one staged address each: of those marked default, the newest id.
 
-    With ``per_extract``, the tables hold several extracts and a customer gets an address of the same one. That
-    is tested after the join by customer, whose partitioning a history can then go on with.
+    With ``per_extract``, the tables hold several extracts and a customer gets an address of the same one. The
+    join is by customer alone all the same, so that a history can go on with its partitioning.
     """
     keys = ["customer_id", "extracted_at"] if per_extract else ["customer_id"]
-    defaults = addresses.where("is_default").select(
-        *keys, F.col("address_id").alias("default_address_id"), "prefecture", "city", "region", "full_address"
-    )
-    newest = keep_latest(defaults, keys, "default_address_id").withColumnsRenamed({key: f"_{key}" for key in keys})
-    belongs = F.col("customer_id") == F.col("_customer_id")
+    address = F.struct(F.col("address_id").alias("default_address_id"), "prefecture", "city", "region", "full_address")
+    newest = addresses.where("is_default").groupBy(*keys).agg(F.max_by(address, "address_id").alias("address"))
     if per_extract:
-        belongs &= F.col("extracted_at").between(F.col("_extracted_at"), F.col("_extracted_at"))
-    return customers.join(newest, belongs, "left").select(
+        by_extract = F.map_from_entries(F.collect_list(F.struct("extracted_at", "address")))
+        joined = customers.join(newest.groupBy("customer_id").agg(by_extract.alias("addresses")), "customer_id", "left")
+        joined = joined.withColumn("address", F.col("addresses")[F.col("extracted_at")])
+    else:
+        joined = customers.join(newest, "customer_id", "left")
+    return joined.select("*", "address.*").select(
         *keys,
         "customer_name",
         "email",
