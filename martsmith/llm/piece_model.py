@@ -39,6 +39,10 @@ class PieceModel:
     character_map: bytes = b""
     unknown_surface: str = " ⁇ "
 
+    @property
+    def unknown_id(self) -> int:
+        return next(number for number, piece in enumerate(self.pieces) if piece.kind == Kind.UNKNOWN)
+
     @classmethod
     def parse(cls, content: bytes) -> PieceModel:
         """Read a unigram or BPE model. A model with options that would be encoded wrongly is refused."""

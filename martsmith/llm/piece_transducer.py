@@ -11,54 +11,70 @@ Weights are tropical: they add along a path and the lightest path wins. A unigra
 a piece weighs its negated log-probability. A BPE model's scores are merge ranks, and their sum says nothing about
 what merging produces. But a sequence of pieces is the result of merging exactly if every two neighbours survive
 being merged on their own (Berglund and van der Merwe, 2023). So there the grammar's state is the last piece, and
-all other pairs weigh infinity.
+all other pairs weigh infinity. Either way, one grammar state per input position is all that a search has to keep.
+
+Every path passes through the places that no piece can span. Texts are cut there, and the distinct segments of a
+batch are searched side by side.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from array import array
-from functools import lru_cache
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 
-from martsmith.llm.components import as_stars
 from martsmith.llm.piece_model import Kind, PieceModel
 
 SPACE = "▁"
 
-_START = ""
+_CODE_POINTS = 0x110000
 _FALLBACK_PENALTY = 10.0
-_REMEMBERED_SEGMENTS, _REMEMBERED_PAIRS = 300_000, 200_000
+_REMEMBERED_PAIRS = 4_194_301
 
 
 class PieceTransducer:
-    """The compiled model. Its memory is bounded: the vocabulary, and fixed numbers of recent paths and arcs."""
+    """The compiled model. Its memory is bounded: the vocabulary, and a fixed number of the grammar's arcs."""
 
     def __init__(self, model: PieceModel):
         self._model = model
-        self._scores = {piece.text: piece.score for piece in model.pieces if piece.kind == Kind.NORMAL}
-        ids = {piece.text: number for number, piece in enumerate(model.pieces)}
-        # The lexicon's states are the prefixes of pieces. A final one holds what its closing arc puts out and weighs.
-        self._lexicon = {text[:end]: None for text in self._scores for end in range(1, len(text))}
-        for text, score in self._scores.items():
-            self._lexicon[text] = (_packed(ids[text]), 1.0 if model.is_bpe else -score)
-        self._bytes = {int(p.text[1:-1], 16): _packed(ids[p.text]) for p in model.pieces if p.kind == Kind.BYTE}
-        self._unknown = next(ids[piece.text] for piece in model.pieces if piece.kind == Kind.UNKNOWN)
-        self._fallback_weight = 1.0 if model.is_bpe else _FALLBACK_PENALTY - min(self._scores.values())
-        self._segments = _segment_pattern(list(self._scores))
-        self._best_path = lru_cache(_REMEMBERED_SEGMENTS)(self._shortest_path)
-        self._pair_weight = lru_cache(_REMEMBERED_PAIRS)(self._weigh_pair)
-
-    def encode(self, text: str) -> np.ndarray:
-        """The ids on the lightest path of the whole text."""
-        ids = np.frombuffer(b"".join(map(self._best_path, self._segments.findall(self.normalise(text)))), np.int32)
-        if self._bytes or not len(ids):
-            return ids
+        self._texts = [piece.text if piece.kind == Kind.NORMAL else "" for piece in model.pieces]
+        self._scores = {text: piece.score for text, piece in zip(self._texts, model.pieces) if text}
+        # The fallback arc puts out the unknown piece, which is spelled in bytes afterwards.
+        self._unknown = model.unknown_id
+        byte_ids = {piece.text: number for number, piece in enumerate(model.pieces) if piece.kind == Kind.BYTE}
+        self._byte_ids = np.array([byte_ids[name] for name in sorted(byte_ids)], np.int32)
+        self._weights = np.array([1.0 if model.is_bpe else -piece.score for piece in model.pieces])
+        self._weights[self._unknown] = 1.0 if model.is_bpe else _FALLBACK_PENALTY - min(self._scores.values())
+
+        # A lexicon state is a prefix of a piece, numbered like the one arc that leads to it. The root is state 0.
+        prefixes = sorted({text[:end] for text in self._texts for end in range(len(text) + 1)})
+        states = {prefix: state for state, prefix in enumerate(prefixes)}
+        self._arcs = pd.Index([-1, *(states[prefix[:-1]] * _CODE_POINTS + ord(prefix[-1]) for prefix in prefixes[1:])])
+        ids = {text: number for number, text in enumerate(self._texts) if text}
+        self._outputs = np.array([ids.get(prefix, -1) for prefix in prefixes], np.int32)
+        self._joined = pd.Index({ord(a) * _CODE_POINTS + ord(b) for text in self._texts for a, b in pairwise(text)})
+        self._known_pairs, self._allowed = np.full(_REMEMBERED_PAIRS, -1), np.zeros(_REMEMBERED_PAIRS, bool)
+
+    def encode(self, texts: Sequence[str]) -> pa.ListArray:
+        """The ids on the lightest path of each whole text."""
+        normalised = [self.normalise(text) for text in texts]
+        codes = np.frombuffer("".join(normalised).encode("utf-32-le"), "<u4")
+        text_starts = np.cumsum([0, *map(len, normalised)])
+        is_cut = np.ones(len(codes) + 1, bool)
+        is_cut[1:-1] = self._joined.get_indexer(codes[:-1].astype(np.int64) * _CODE_POINTS + codes[1:]) < 0
+        is_cut[text_starts] = True
+        cuts = np.flatnonzero(is_cut)
+
+        occurrences, distinct_codes, bounds = _distinct_segments(codes, cuts)
+        paths = self._shortest_paths(distinct_codes, bounds).take(occurrences)
+        ids = pa.ListArray.from_arrays(paths.offsets.take(np.searchsorted(cuts, text_starts)), paths.values)
         # Without byte pieces, a run of unknown characters is a single unknown piece.
-        return ids[np.append(True, (ids[1:] != self._unknown) | (ids[:-1] != self._unknown))]
+        return ids if len(self._byte_ids) else _without_repeats(ids, self._unknown)
 
     def normalise(self, text: str) -> str:
         if self._model.character_map:
@@ -69,67 +85,99 @@ class PieceTransducer:
             text = f" {text}"
         return text.replace(" ", SPACE)
 
-    def _shortest_path(self, segment: str) -> bytes:
-        """Relax the arcs of the composition in input order. Its states are a position and a grammar state."""
-        lexicon, pair_weight, is_bpe, size = self._lexicon, self._pair_weight, self._model.is_bpe, len(segment)
-        # Each state holds its distance, the output of its best arc, and the same for that arc's origin.
-        reached = [{} for _ in range(size + 1)]
-        reached[0][_START] = (0.0, b"", None)
-        for start, character in enumerate(segment):
-            for previous, origin in reached[start].items():
-                if lexicon.get(character) is None:
-                    _relax(reached[start + 1], _START, origin, self._fallback(character), self._fallback_weight)
-                end = start + 1
-                while end <= size and (text := segment[start:end]) in lexicon:
-                    if (arc := lexicon[text]) and not (is_bpe and pair_weight(previous, text) == math.inf):
-                        _relax(reached[end], text if is_bpe else _START, origin, *arc)
-                    end += 1
-        step, outputs = min(reached[size].values(), key=lambda state: state[0]), []
-        while step:
-            _, output, step = step
-            outputs.append(output)
-        return b"".join(reversed(outputs))
-
-    def _fallback(self, character: str) -> bytes:
-        return b"".join(self._bytes[byte] for byte in character.encode()) if self._bytes else _packed(self._unknown)
-
-    def _weigh_pair(self, previous: str, piece: str) -> float:
-        """Zero if merging the two pieces' characters, best score and leftmost first, gives back the two pieces."""
-        parts = list(previous + piece)
+    def _compose(self, codes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The arcs of the segments composed with the lexicon: those into every first position, every second, and so on.
+
+        An arc has the position before its piece (-1 at a segment's start), its last position, and the piece.
+        """
+        goes_on = np.ones(len(codes), bool)
+        goes_on[bounds[1:] - 1] = False
+        front = positions = bounds[:-1]
+        origins, states = np.full(len(front), -1), np.zeros(len(front), np.int64)
+        while len(front):
+            states = self._arcs.get_indexer(states * _CODE_POINTS + codes[positions]).clip(0)
+            pieces = self._outputs[states]
+            # The walks that have just left the root come first; where they found no piece, the fallback applies.
+            pieces[np.flatnonzero(pieces[: len(front)] < 0)] = self._unknown
+            final = np.flatnonzero(pieces >= 0)
+            yield origins[final], positions[final], pieces[final]
+
+            front, walking = front[goes_on[front]] + 1, np.flatnonzero((states > 0) & goes_on[positions])
+            origins = np.concatenate([front - 1, origins[walking]])
+            positions = np.concatenate([front, positions[walking] + 1])
+            states = np.concatenate([np.zeros_like(front), states[walking]])
+
+    def _shortest_paths(self, codes: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
+        """Relax the arcs in input order, then walk back from each segment's end. The last slot is the start state."""
+        distance = np.append(np.full(len(codes), np.inf), 0.0)
+        last_piece, origin = np.full(len(codes) + 1, self._unknown, np.int32), np.zeros(len(codes), np.int32)
+        for origins, ends, pieces in self._compose(codes, bounds):
+            if self._model.is_bpe:
+                finite = np.flatnonzero(self._may_follow(last_piece[origins], pieces))
+                origins, ends, pieces = origins[finite], ends[finite], pieces[finite]
+            reached = distance[origins] + self._weights[pieces]
+            np.minimum.at(distance, ends, reached)
+            lightest = np.flatnonzero(reached == distance[ends])
+            origin[ends[lightest]] = origins[lightest]
+            chosen = lightest[origin[ends[lightest]] == origins[lightest]]
+            last_piece[ends[chosen]] = pieces[chosen]
+
+        on_path, ends = np.zeros(len(codes), bool), bounds[1:] - 1
+        while len(ends):
+            on_path[ends] = True
+            ends = origin[ends][origin[ends] >= 0]
+        return self._emit(np.where(on_path, last_piece[:-1], -1), codes, bounds)
+
+    def _emit(self, pieces: np.ndarray, codes: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
+        """Each segment's ids, from the piece that ends at each position, with the fallback arcs spelled in bytes."""
+        counts, is_fallback = (pieces >= 0).astype(np.int32), (pieces == self._unknown) & bool(len(self._byte_ids))
+        counts[is_fallback] += np.searchsorted([0x80, 0x800, 0x10000], codes[is_fallback], side="right")
+        ids = np.repeat(pieces, counts)
+        spelled = codes[is_fallback].tobytes().decode("utf-32-le").encode()
+        ids[np.repeat(is_fallback, counts)] = self._byte_ids[np.frombuffer(spelled, np.uint8)]
+        return pa.ListArray.from_arrays(np.append(0, np.cumsum(counts))[bounds].astype(np.int32), ids)
+
+    def _may_follow(self, previous: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+        """Whether the grammar has these arcs. They are worked out when first needed and kept in a fixed table."""
+        pairs = previous.astype(np.int64) * len(self._texts) + pieces
+        slots = pairs % _REMEMBERED_PAIRS
+        allowed, missing = self._allowed[slots], np.flatnonzero(self._known_pairs[slots] != pairs)
+        if len(missing):
+            new, places = np.unique(pairs[missing], return_inverse=True)
+            verdicts = np.array([self._survive_merging(*divmod(pair, len(self._texts))) for pair in new.tolist()])
+            allowed[missing] = verdicts[places]
+            free, first = np.unique(new % _REMEMBERED_PAIRS, return_index=True)
+            self._known_pairs[free], self._allowed[free] = new[first], verdicts[first]
+        return allowed
+
+    def _survive_merging(self, *piece_ids: int) -> bool:
+        """Whether merging the pieces' characters, best score and leftmost first, gives back just these pieces."""
+        texts = [self._texts[piece_id] for piece_id in piece_ids if self._texts[piece_id]]
+        parts = list("".join(texts))
         while len(parts) > 1:
             scores = [self._scores.get(left + right, -math.inf) for left, right in pairwise(parts)]
             if (best := max(scores)) == -math.inf:
                 break
             place = scores.index(best)
             parts[place : place + 2] = [parts[place] + parts[place + 1]]
-        return 0.0 if parts == ([previous, piece] if previous else [piece]) else math.inf
-
-
-def _relax(states: dict[str, tuple], state: str, origin: tuple, output: bytes, weight: float) -> None:
-    distance = origin[0] + weight
-    if state not in states or distance < states[state][0]:
-        states[state] = (distance, output, origin)
-
+        return parts == texts
 
-def _packed(piece_id: int) -> bytes:
-    return array("i", [piece_id]).tobytes()
 
+def _distinct_segments(codes: np.ndarray, cuts: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """For each segment its number among the distinct ones, and the code points and bounds of those."""
+    segments = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, *map(pa.py_buffer, (4 * cuts, codes))])
+    encoded = segments.dictionary_encode()
+    _, offsets, content = encoded.dictionary.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(encoded.dictionary) + 1) // 4
+    return encoded.indices, np.frombuffer(content, "<u4", bounds[-1]), bounds
 
-def _segment_pattern(pieces: list[str]) -> re.Pattern:
-    """Cuts a text at places that no piece can span. Every path passes through them, so segments are solved alone.
 
-    Characters belong to one family if pieces join them, directly or through others. A segment is a run of one
-    family with the spaces before it. Should spaces occur inside pieces, they are characters like any other.
-    """
-    bodies = [piece.lstrip(SPACE) for piece in pieces]
-    lead, bodies = ("", pieces) if any(SPACE in body for body in bodies) else (f"{SPACE}*", bodies)
-    neighbours = np.array(list({(ord(left), ord(right)) for body in bodies for left, right in pairwise(body)}), int)
-    roots = dict(zip(*(side.tolist() for side in as_stars(*neighbours.reshape(-1, 2).T))))
-    families = {}
-    for code in np.unique(neighbours).tolist():
-        families.setdefault(roots.get(code, code), []).append(re.escape(chr(code)))
-    runs = [f"[{''.join(family)}]+" for family in sorted(families.values(), key=len, reverse=True)]
-    return re.compile(f"{lead}(?:{'|'.join([*runs, '.'])})", re.DOTALL)
+def _without_repeats(lists: pa.ListArray, piece_id: int) -> pa.ListArray:
+    ids, offsets = lists.values.to_numpy(), lists.offsets.to_numpy()
+    kept = np.ones(len(ids) + 1, bool)
+    kept[1:-1] = (ids[1:] != piece_id) | (ids[:-1] != piece_id)
+    kept[offsets] = True
+    return pa.ListArray.from_arrays(np.cumsum(kept, dtype=np.int32)[offsets] - 1, ids[kept[:-1]])
 
 
 def _rewrite(character_map: bytes, text: str) -> str:

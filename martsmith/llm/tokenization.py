@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.errors import MartsmithError
+from martsmith.llm.batches import small_pieces
 from martsmith.llm.piece_model import Kind, PieceModel
 from martsmith.llm.piece_transducer import SPACE, PieceTransducer
 from martsmith.llm.runtime import array_function
@@ -61,24 +62,20 @@ class _Codec:
 
     def __init__(self, model: PieceModel):
         self._model = model
-        self._unknown = [piece.kind for piece in model.pieces].index(Kind.UNKNOWN)
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        flat, offsets, faithful = bytearray(), [0], []
-        for value in texts:
-            text = value.as_py() or ""
-            ids = self._transducer.encode(text)
-            flat += ids.tobytes()
-            offsets.append(offsets[-1] + len(ids))
-            faithful.append(self._spell(ids) == text)
-        lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), np.frombuffer(flat, np.int32))
-        columns = [lists, pa.array(faithful, pa.bool_())]
+        encoded, faithful = [], []
+        for piece in small_pieces([pa.record_batch({"text": texts})], "text"):
+            originals = piece["text"].fill_null("").to_pylist()
+            encoded.append(self._transducer.encode(originals))
+            faithful += (self._spell(ids.values.to_numpy()) == text for ids, text in zip(encoded[-1], originals))
+        columns = [pa.concat_arrays(encoded), pa.array(faithful)]
         return pa.StructArray.from_arrays(columns, ["ids", "round_trip"], mask=texts.is_null())
 
     def decode(self, lists: pa.Array) -> pa.Array:
         def known(ids: pa.Array) -> np.ndarray:
             numbers = ids.fill_null(-1).to_numpy()
-            return np.where((numbers >= 0) & (numbers < len(self._model.pieces)), numbers, self._unknown)
+            return np.where((numbers >= 0) & (numbers < len(self._model.pieces)), numbers, self._model.unknown_id)
 
         return pa.array((self._spell(known(ids.values)) if ids.is_valid else None for ids in lists), pa.string())
 

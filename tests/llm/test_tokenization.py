@@ -63,13 +63,13 @@ def unigram_file(normaliser: bytes, kind: Kind = Kind.NORMAL) -> bytes:
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.text() | st.text(" \n▁=-*eant"))
 def test_the_shortest_path_is_what_merging_gives(transducer, library, text):
-    assert transducer.encode(text).tolist() == library.encode(text)
+    assert transducer.encode([text]).to_pylist() == [library.encode(text)]
 
 
 def test_texts_glued_from_pieces_are_cut_as_merging_would(model, transducer, library):
     dice, texts = random.Random(0), [piece.text for piece in model.pieces if piece.kind == Kind.NORMAL]
-    for text in [*texts, *("".join(dice.choices(texts, k=4)) for _ in range(5000))]:
-        assert transducer.encode(text).tolist() == library.encode(text), text
+    texts += ["".join(dice.choices(texts, k=4)) for _ in range(5000)]
+    assert transducer.encode(texts).to_pylist() == library.encode(texts)
 
 
 @pytest.mark.parametrize("rules", ["identity", "nmt_nfkc"])
@@ -78,11 +78,11 @@ def test_a_unigram_model_takes_the_likeliest_path_after_normalising(rules):
     content = unigram_file(normaliser + field(3, 1) + field(4, 1) + field(5, 1))
     ours, theirs = PieceTransducer(PieceModel.parse(content)), sentencepiece.SentencePieceProcessor(model_proto=content)
     dice = random.Random(1)
-    for text in ("".join(dice.choices("aaabbb  zﬁ①Ａ\t　é", k=dice.randrange(12))) for _ in range(2000)):
+    texts = ["".join(dice.choices("aaabbb  zﬁ①Ａ\t　é", k=dice.randrange(12))) for _ in range(2000)]
+    for text, ids, expected in zip(texts, ours.encode(texts).to_pylist(), theirs.encode(texts)):
         assert ours.normalise(text) == theirs.normalize(text)
-        scores = [sum(map(theirs.get_score, ids)) for ids in (ours.encode(text).tolist(), theirs.encode(text))]
-        assert scores[0] == pytest.approx(scores[1])
-        assert theirs.decode(ours.encode(text).tolist()) == theirs.decode(theirs.encode(text))
+        assert sum(map(theirs.get_score, ids)) == pytest.approx(sum(map(theirs.get_score, expected)))
+        assert theirs.decode(ids) == theirs.decode(expected)
 
 
 def test_a_model_that_would_be_encoded_wrongly_is_refused():
