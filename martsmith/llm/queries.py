@@ -5,15 +5,18 @@ The folder holds ``documents.parquet``, ``labels.parquet`` and ``embeddings.parq
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.llm import licenses, mixing, multi_index, pii, quality, secret_scan, simhash, tokenization
 from martsmith.llm.neighbour_descent import Descent, near_duplicate_vectors
 from martsmith.llm.pii_labelers import FINDERS
-from martsmith.llm.spans import listing, text_or_empty, words
+from martsmith.llm.runtime import array_function
+from martsmith.llm.spans import listing
 from martsmith.llm.substring_dedup import remove_repeats
 from martsmith.operators.frames import named
 from martsmith.sources.scratch import materialize
@@ -42,12 +45,10 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its words, those that repeat an earlier passage, and a digest of the rest."""
     cleaned = remove_repeats(read_table(spark, data_dir, "documents"), REPEAT_WORDS)
-    return cleaned.withColumn("kept", words(text_or_empty())).select(
-        "doc_id",
-        (F.size("kept") + F.col("n_removed")).alias("n_words"),
-        "n_removed",
-        F.sha2(F.array_join("kept", " "), 256).alias("kept_sha256"),
-    )
+    digest = array_function(spark, _word_digests, "struct<words: bigint, sha256: string>")
+    kept = cleaned.withColumn("kept", digest("text"))
+    n_words = (F.col("kept.words") + F.col("n_removed")).alias("n_words")
+    return kept.select("doc_id", n_words, "n_removed", *named(kept_sha256="kept.sha256"))
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,6 +142,13 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.rows.withColumn("measured_recall", F.lit(found.recall))
 
 
+def _word_digests(texts: pa.Array) -> pa.Array:
+    """The number of words of each text, and the SHA-256 of those words joined by single spaces."""
+    split = ((text.as_py() or b"").split() for text in texts.cast(pa.binary()))
+    digests = [(len(words), hashlib.sha256(b" ".join(words)).hexdigest()) for words in split]
+    return pa.array(digests, pa.struct({"words": pa.int64(), "sha256": pa.string()}))
+
+
 def _span_report(found: DataFrame, kinds: Sequence[str], **more: Column) -> DataFrame:
     """Counts by kind and a digest of the ``base`` spans, and a listing of all ``spans``."""
 

@@ -51,12 +51,12 @@ def map_cogroups(
     return first.cogroup(second).applyInArrow(lambda ours, theirs: function(ours, theirs), schema)
 
 
-def array_function(spark: SparkSession, function: Callable[[pa.Array], pa.Array], result: str) -> Callable[..., Column]:
-    """Make a column function from a function of this package that turns one Arrow array into another."""
+def array_function(spark: SparkSession, function: Callable[..., pa.Array], result: str) -> Callable[..., Column]:
+    """Make a column function from a function of this package that turns Arrow arrays into one of equal length."""
     ship_package(spark)
 
-    def apply(values: pa.Array) -> pa.Array:
-        return function(values)
+    def apply(*arrays: pa.Array) -> pa.Array:
+        return function(*arrays)
 
     return F.arrow_udf(apply, result)
 

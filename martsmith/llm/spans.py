@@ -102,23 +102,19 @@ def merged(spans: Column) -> Column:
     return F.transform(overlap_groups(spans), lambda group: group[0].withField("end", F.array_max(group["end"])))
 
 
-def splice(units: Column, spans: Column, replacement: Expression) -> Column:
-    """Join the ``units`` of a text, with each of the sorted, disjoint ``spans`` of them replaced."""
+def masked(text: Column, spans: Column) -> Column:
+    """The text with each span of code points replaced by its ``kind``, as in ``<EMAIL>``."""
 
-    def joined(all_units: Column, cuts: Column) -> Column:
+    def joined(characters: Column, cuts: Column) -> Column:
         def up_to(index: Column) -> Column:
             start = F.coalesce(F.get(cuts, index - 1)["end"], F.lit(0))
-            end = F.coalesce(F.get(cuts, index)["start"], F.size(all_units))
-            return F.concat_ws("", _part(all_units, start, end), F.when(index < F.size(cuts), replacement(cuts[index])))
+            end = F.coalesce(F.get(cuts, index)["start"], F.size(characters))
+            tag = F.concat(F.lit("<"), F.upper(F.get(cuts, index)["kind"]), F.lit(">"))
+            return F.concat_ws("", _part(characters, start, end), tag)
 
         return F.concat_ws("", F.transform(F.sequence(F.lit(0), F.size(cuts)), up_to))
 
-    return let(units, lambda all_units: let(spans, lambda cuts: joined(all_units, cuts)))
-
-
-def masked(text: Column, spans: Column) -> Column:
-    """The text with each span of code points replaced by its ``kind``, as in ``<EMAIL>``."""
-    tagged = splice(F.split(text, ""), merged(spans), lambda span: F.format_string("<%s>", F.upper(span["kind"])))
+    tagged = let(F.split(text, ""), lambda characters: let(merged(spans), lambda cuts: joined(characters, cuts)))
     return F.when(F.size(spans) > 0, tagged).otherwise(text)
 
 

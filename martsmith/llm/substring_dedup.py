@@ -19,22 +19,24 @@ from __future__ import annotations
 import math
 import pickle
 from collections.abc import Callable, Iterator
-from functools import partial
-from itertools import accumulate, count
+from dataclasses import dataclass
+from functools import cached_property, partial
+from itertools import accumulate, count, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
-from martsmith.llm.batches import places_in_runs, run_starts, small_pieces
-from martsmith.llm.runtime import Batches, Workspace, map_batches, map_cogroups
+from martsmith.llm.anchors import anchor_runs, word_bounds
+from martsmith.llm.batches import run_starts, small_pieces
+from martsmith.llm.runtime import Batches, Workspace, array_function, map_batches, map_cogroups
 from martsmith.llm.skew import attach
-from martsmith.llm.spans import WORD, merged, splice
-from martsmith.llm.suffix_automaton import SuffixAutomaton
+from martsmith.llm.spans import merged
+from martsmith.llm.suffix_automaton import Passage, SuffixAutomaton
 from martsmith.operators.frames import named, union_all
 from martsmith.sources.scratch import materialize
 
@@ -49,13 +51,13 @@ _ARROW_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "binary": pa.binary()}
 
 
 def repeated_spans(
-    docs: DataFrame, min_words: int = 20, shard_words: int = 20_000, broadcast_words: int = 400_000
+    docs: DataFrame, min_words: int = 20, shard_words: int = 20_000, broadcast_words: int = 200_000
 ) -> DataFrame:
     """``doc_id`` and ``removed_spans`` (``start``, ``end``, in words) of each document that repeats something.
 
     The spans cover every window of ``min_words`` words whose word sequence also starts earlier, in a document with
     a smaller id or in the same one. All windows are judged on the input. Words lie between ASCII white space and
-    are compared by 64-bit hashes. A shard holds about ``shard_words`` words, but never less than an owner's own.
+    are compared exactly. A shard holds about ``shard_words`` words, but never less than an owner's own.
     Automata of at most ``broadcast_words`` words in all are broadcast; neither figure changes the result.
     """
     if min_words < 1:
@@ -83,16 +85,11 @@ def remove_repeats(docs: DataFrame, min_words: int = 20, **layout: int) -> DataF
     A removed word takes the white space after it along; all other characters stay. Null texts, texts shorter than
     a window and rows without an id stay as they are. Repeated rows are one document and are all cut alike.
     """
-    spans = F.col("removed_spans")
+    spans = F.coalesce("removed_spans", F.array())
     joined = docs.drop("removed_spans").join(repeated_spans(docs, min_words, **layout), "doc_id", "left")
-    spaced_words = F.regexp_extract_all("text", F.lit(rf"(?:\A\s++)?{WORD}\s*"), 0)
-    lengths = F.transform(spans, lambda span: span["end"] - span["start"])
-    return joined.withColumn("removed_spans", F.coalesce(spans, F.array())).withColumns(
-        {
-            "text": F.when(F.size(spans) > 0, splice(spaced_words, spans, lambda _: F.lit(""))).otherwise(F.col("text")),
-            "n_removed": F.aggregate(lengths, F.lit(0).cast("bigint"), lambda total, length: total + length),
-        }
-    )
+    remainder = array_function(docs.sparkSession, _without_spans, "string")("text", spans)
+    removed = F.aggregate(spans, F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
+    return joined.withColumns({"text": remainder, "removed_spans": spans, "n_removed": removed})
 
 
 def _route(passages: DataFrame, window: int, anchor_words: int, seed: int, workspace: Workspace) -> DataFrame:
@@ -101,7 +98,7 @@ def _route(passages: DataFrame, window: int, anchor_words: int, seed: int, works
         anchors = steps.store(map_batches(passages, partial(_anchors, window, anchor_words, seed), _ANCHORS))
         owners = anchors.groupBy("anchor").agg(*named(owner=F.min("doc_id"), copies=F.sum("places")))
         owned = attach(anchors, steps.store(owners.where(F.col("copies") > 1)), "anchor", "copies")
-        runs = F.sort_array(F.collect_set(F.struct("first", "windows", "owner", "copies")))
+        runs = F.collect_list(F.struct("first", "windows", "owner", "copies"))
         plans = steps.store(owned.groupBy("doc_id", "start").agg(runs.alias("runs")))
         return workspace.store(map_batches(passages.join(plans, ["doc_id", "start"]), partial(_cut, window), _ROUTED))
 
@@ -112,7 +109,8 @@ def _match(routed: DataFrame, window: int, shard_words: int, broadcast_words: in
     # One more word parts a passage from the next.
     reference_words = F.sum(F.when(is_reference, F.col("words") + 1).otherwise(0))
     shard_count = 1 + (routed.agg(reference_words).first()[0] or 0) // shard_words
-    lane = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("copies") * F.col("words") / (SHARDS_PER_LANE * shard_words)))
+    lane_count = F.ceil(F.col("copies") * F.col("words") / (SHARDS_PER_LANE * shard_words))
+    lane = F.when(is_reference, 0).otherwise(F.pmod(F.xxhash64("doc_id"), lane_count))
     passages = routed.withColumns({"shard": F.pmod(F.xxhash64("owner"), F.lit(shard_count)), "lane": lane})
 
     loads = passages.groupBy("shard").agg(*named(size=reference_words, traffic=F.sum("words")))
@@ -121,13 +119,17 @@ def _match(routed: DataFrame, window: int, shard_words: int, broadcast_words: in
     totals = accumulate(load["size"] for load in busiest)
     is_broadcast = F.col("shard").isin([load.shard for load, total in zip(busiest, totals) if total <= broadcast_words])
 
-    built = passages.where(is_broadcast & is_reference).groupBy("shard").applyInArrow(_pack, "shard bigint, data binary")
-    automata = routed.sparkSession.sparkContext.broadcast({shard: pickle.loads(data) for shard, data in built.collect()})
+    def build(reference: pa.Table) -> pa.Table:
+        return pa.table({"shard": reference["shard"][:1], "data": [pickle.dumps(_automaton(reference, window))]})
+
+    built = passages.where(is_broadcast & is_reference).groupBy("shard").applyInArrow(build, "shard long, data binary")
+    automata = routed.sparkSession.sparkContext.broadcast({shard: _Packed(data) for shard, data in built.collect()})
     in_place = map_batches(passages.where(is_broadcast), partial(_stream_in_place, window, automata), _OUTCOMES)
 
     others = passages.where(~is_broadcast)
-    references = others.where(is_reference).drop("lane").join(others.select("shard", "lane").distinct(), "shard")
-    shuffled = map_cogroups(references, others, ["shard", "lane"], partial(_stream_lane, window), _OUTCOMES)
+    lanes = others.select("shard", "lane").distinct()
+    sides = others.where(is_reference).drop("lane").join(lanes, "shard"), others.where(~is_reference)
+    shuffled = map_cogroups(*sides, ["shard", "lane"], partial(_stream_lane, window), _OUTCOMES)
     try:
         return workspace.store(in_place.unionByName(shuffled))
     finally:
@@ -135,66 +137,58 @@ def _match(routed: DataFrame, window: int, shard_words: int, broadcast_words: in
 
 
 def _anchors(window: int, anchor_words: int, seed: int, batches: Batches) -> Batches:
-    """One row per run of windows with the same anchor, and at how many ``places`` the run holds that anchor."""
-    multiplier = np.uint64(xxh3_64_intdigest(b"anchor", seed) | 1)
     for batch in small_pieces(batches, "text"):
-        hashed = [np.fromiter(map(xxh3_64_intdigest, text.split()), np.uint64) for text in batch["text"].to_pylist()]
-        sizes, words = np.array([len(passage) for passage in hashed]), np.concatenate(hashed)
-        row = np.repeat(np.arange(len(batch)), sizes)
-        place = places_in_runs(row)
-        windows = np.flatnonzero(place + window <= sizes[row])
-        if not len(windows):
-            continue
-        grams = np.zeros(len(words) - anchor_words + 1, np.uint64)
-        for offset in range(anchor_words):
-            grams = (grams + words[offset : offset + len(grams)]) * multiplier
-        anchor_at = windows + sliding_window_view(grams, window - anchor_words + 1).argmin(axis=1)[windows]
-        starts = run_starts(row[windows], grams[anchor_at])
-        distinct_places = np.add.reduceat(np.diff(anchor_at, prepend=-1) != 0, starts, dtype=np.int32)
-        columns = {
-            "doc_id": batch["doc_id"].take(row[windows[starts]]),
-            "start": batch["start"].take(row[windows[starts]]),
-            "anchor": grams[anchor_at[starts]].view(np.int64),
-            "first": place[windows[starts]].astype(np.int32),
-            "windows": np.diff(starts, append=len(windows)).astype(np.int32),
-            "places": distinct_places,
-        }
-        yield pa.record_batch(columns)
+        if runs := anchor_runs(batch["text"].to_pylist(), window, anchor_words, seed):
+            origins = batch.select(["doc_id", "start"]).take(runs.text)
+            yield pa.record_batch([*origins.columns, *runs[1:]], [*origins.column_names, *runs._fields[1:]])
 
 
 def _cut(window: int, batches: Batches) -> Batches:
-    """One passage per stretch of consecutive windows with the same owner. It has no more copies than its rarest anchor."""
+    """One passage per stretch of consecutive windows with one owner. It has no more copies than its rarest anchor."""
     for batch in small_pieces(batches, "text"):
         row = np.repeat(np.arange(len(batch)), batch["runs"].value_lengths().to_numpy())
-        first, windows, owner, copies = (field.to_numpy() for field in batch["runs"].flatten().flatten())
-        skipped = first - (np.cumsum(windows) - windows)
-        starts = run_starts(row, owner, skipped)
+        runs = np.stack([row, *(field.to_numpy() for field in batch["runs"].flatten().flatten())])
+        # In text order, and each once: a repeated row brings its runs again.
+        row, first, windows, owner, copies = runs[:, np.unique(runs[0] << 32 | runs[1], return_index=True)[1]]
+        starts = run_starts(row, owner, first - (np.cumsum(windows) - windows))
         sizes, most_copies = np.add.reduceat(windows, starts) + window - 1, np.minimum.reduceat(copies, starts)
-        stretches = np.column_stack([row[starts], first[starts], sizes, owner[starts], most_copies])
-        sources, passages = list(_passages(batch)), []
-        for index, offset, size, *route in stretches.tolist():
-            doc_id, start, words = sources[index]
-            passages.append((doc_id, start + offset, b" ".join(words[offset : offset + size]), size, *route))
+        stretches = np.column_stack([row[starts], first[starts], sizes, owner[starts], most_copies]).tolist()
+
+        sources, passages = list(zip(*(batch[name].to_pylist() for name in ("doc_id", "start", "text")))), []
+        for index, own in groupby(stretches, key=itemgetter(0)):
+            doc_id, start, text = sources[index]
+            begins, ends = word_bounds(text)
+            for _, offset, size, *route in own:
+                if (last := offset + size - 1) < len(ends):
+                    passages.append((doc_id, start + offset, text[begins[offset] : ends[last]], size, *route))
         yield _batch(passages, _ROUTED)
 
 
-def _automaton(reference: pa.Table) -> SuffixAutomaton:
-    ordered = reference.sort_by([("doc_id", "ascending"), ("start", "ascending")])
-    return SuffixAutomaton((doc_id, start, _hashes(words)) for doc_id, start, words in _passages(ordered))
+@dataclass
+class _Packed:
+    """An automaton in transit. Each worker unpacks it once, when it first needs it."""
+
+    data: bytes
+
+    @cached_property
+    def automaton(self) -> SuffixAutomaton:
+        return pickle.loads(self.data)
 
 
-def _pack(reference: pa.Table) -> pa.Table:
-    return pa.table({"shard": reference["shard"][:1], "data": [pickle.dumps(_automaton(reference))]})
+def _automaton(reference: pa.Table, window: int) -> SuffixAutomaton:
+    return SuffixAutomaton(_passages(reference.sort_by([("doc_id", "ascending"), ("start", "ascending")])), window)
 
 
 def _stream_in_place(window: int, automata: Broadcast, batches: Batches) -> Batches:
     for batch in small_pieces(batches, "text"):
-        yield _stream(batch, automata.value.__getitem__, window)
+        yield _stream(batch, lambda shard: automata.value[shard].automaton, window)
 
 
 def _stream_lane(window: int, reference: pa.Table, passages: pa.Table) -> pa.Table:
-    automaton = _automaton(reference)
-    return pa.Table.from_batches([_stream(passages, lambda _: automaton, window)])
+    automaton = _automaton(reference, window)
+    # The owners' passages come to every lane, and the first one answers for them.
+    owned = reference.filter(pc.field("lane") == 0)
+    return pa.Table.from_batches([_stream(rows, lambda _: automaton, window) for rows in (owned, passages)])
 
 
 def _stream(
@@ -203,24 +197,30 @@ def _stream(
     outcomes = []
     routes = zip(passages["shard"].to_pylist(), passages["owner"].to_pylist())
     for (doc_id, start, words), (shard, owner) in zip(_passages(passages), routes):
-        statistics = automaton_of(shard).matching_statistics(doc_id, start, _hashes(words))
-        repeated = np.array(statistics[window - 1 :]) >= window
-        firsts = run_starts(repeated).tolist()
-        for first, following in zip(firsts, [*firsts[1:], len(repeated)]):
-            end = following + window - 1
-            if repeated[first]:
-                outcomes.append((doc_id, start + first, start + end, None))
-            elif doc_id != owner:
-                outcomes.append((doc_id, start + first, start + end, b" ".join(words[first:end])))
+        matches = automaton_of(shard).maximal_matches(doc_id, start, words)
+        outcomes += [(doc_id, start + first, start + end, None) for first, end in matches]
+        if doc_id != owner:
+            firsts = [0, *(end - window + 1 for _, end in matches)]
+            ends = [*(first + window - 1 for first, _ in matches), len(words)]
+            unmatched = ((first, end) for first, end in zip(firsts, ends) if end - first >= window)
+            outcomes += [(doc_id, start + first, start + end, b" ".join(words[first:end])) for first, end in unmatched]
     return _batch(outcomes, _OUTCOMES)
 
 
-def _passages(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, int, list[bytes]]]:
-    return zip(rows["doc_id"].to_pylist(), rows["start"].to_pylist(), (text.as_py().split() for text in rows["text"]))
+def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    def remainder(text: bytes | None, cuts: list[dict[str, int]]) -> bytes | None:
+        if not text or not cuts:
+            return text
+        offsets = np.append(word_bounds(text)[0], len(text))
+        marks = [0, *offsets.take([cut[side] for cut in cuts for side in ("start", "end")], mode="clip"), len(text)]
+        return b"".join(text[start:end] for start, end in zip(marks[::2], marks[1::2]))
+
+    originals = (text.as_py() for text in texts.cast(pa.binary()))
+    return pa.array(map(remainder, originals, spans.to_pylist()), pa.binary()).view(pa.string())
 
 
-def _hashes(words: list[bytes]) -> list[int]:
-    return list(map(xxh3_64_intdigest, words))
+def _passages(rows: pa.RecordBatch | pa.Table) -> Iterator[Passage]:
+    return zip(rows["doc_id"].to_pylist(), rows["start"].to_pylist(), (text.as_py().split() for text in rows["text"]))
 
 
 def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:

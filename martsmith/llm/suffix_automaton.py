@@ -2,89 +2,100 @@
 
 from __future__ import annotations
 
-from array import array
-from bisect import bisect_left
-from collections.abc import Iterable
-from itertools import accumulate, chain
+from bisect import bisect_right
+from collections.abc import Iterable, Iterator
+from itertools import compress, count
+from operator import ne
 
-import numpy as np
+Passage = tuple[int, int, list[bytes]]
 
-_BETWEEN_PASSAGES = 0
+_WORDS_PER_LEAP = 256
 
 
 class SuffixAutomaton:
-    """Recognises every run of words of some passages, each given as ``(doc_id, start, words)`` in that order.
+    """Recognises every run of words of some passages, each given as ``(doc_id, start, words)``, in that order.
 
-    Words are 64-bit hashes. With n words there are under 2n states and 3n edges, held in flat arrays of at most
-    ``BYTES_PER_WORD`` * n bytes that are cheap to send to other machines.
+    With n words there are at most 2n states and 3n edges. Only matches of ``min_words`` or more are reported.
     """
 
-    BYTES_PER_WORD = 84
-
-    def __init__(self, passages: Iterable[tuple[int, int, list[int]]]):
-        text, doc_ids, places = [], [], []
+    def __init__(self, passages: Iterable[Passage], min_words: int):
+        self._min_words = min_words
+        self._text, self._offsets, self._origins = [], [], []
+        # Per state: its edges, its suffix link, its longest run's length, and where in the text its runs first end.
+        self._edges, self._link, self._length, self._first_end = [{}], [-1], [0], [-1]
+        # The state of each prefix of the text.
+        self._spine = [0]
+        self._own_matches = {}
         for doc_id, start, words in passages:
-            text += [*words, _BETWEEN_PASSAGES]
-            doc_ids += [doc_id] * (len(words) + 1)
-            places += range(start, start + len(words) + 1)
-        edges, link, length, first_end = _construct(text)
+            if (doc_id, start) not in self._own_matches:
+                self._offsets.append(len(self._text))
+                self._origins.append((doc_id, start))
+                # A passage's number closes it. That symbol occurs once, so no match runs past it.
+                self._own_matches[doc_id, start] = self._extend([*words, len(self._origins)])
 
-        self._link, self._length = array("i", link), array("i", length)
-        self._first_doc = array("q", [0, *map(doc_ids.__getitem__, first_end[1:])])
-        self._first_place = array("i", [0, *map(places.__getitem__, first_end[1:])])
-        degrees = list(map(len, edges))
-        words = np.fromiter(chain.from_iterable(edges), np.uint64)
-        targets = np.fromiter(chain.from_iterable(map(dict.values, edges)), np.int32)
-        order = np.lexsort((words, np.repeat(np.arange(len(edges)), degrees)))
-        self._edge_start = array("i", accumulate(degrees, initial=0))
-        self._edge_word, self._edge_target = array("Q", words[order].tobytes()), array("i", targets[order].tobytes())
+    def maximal_matches(self, doc_id: int, start: int, words: list[bytes]) -> list[tuple[int, int]]:
+        """The index ranges of a passage that occur earlier and cannot be extended, in order. They may overlap."""
+        if (doc_id, start) in self._own_matches:
+            return self._own_matches[doc_id, start]
+        peaks = self._matching_statistics(doc_id, start, words)
+        return [(end - length, end) for end, length in peaks if length >= self._min_words]
 
-    def matching_statistics(self, doc_id: int, start: int, words: list[int]) -> list[int]:
-        """For each word of a passage, the length of the longest run that ends there and also occurs earlier."""
-        edge_start, edge_word, edge_target = self._edge_start, self._edge_word, self._edge_target
-        first_doc, first_place = self._first_doc, self._first_place
-        statistics, state, matched = [], 0, 0
-        for place, word in enumerate(words, start):
-            while True:
-                stop = edge_start[state + 1]
-                edge = bisect_left(edge_word, word, edge_start[state], stop)
-                if edge < stop and edge_word[edge] == word:
-                    target = edge_target[edge]
-                    if first_doc[target] < doc_id or (first_doc[target] == doc_id and first_place[target] < place):
-                        state, matched = target, matched + 1
-                        break
+    def _matching_statistics(self, doc_id: int, start: int, words: list[bytes]) -> Iterator[tuple[int, int]]:
+        """Track the longest run that ends at each word and occurs earlier; yield its end and length at each peak."""
+        state, matched, index, has_grown = 0, 0, 0, False
+        while index < len(words):
+            target = self._edges[state].get(words[index])
+            if target is None or self._place(self._first_end[target]) >= (doc_id, start + index):
+                if has_grown:
+                    yield index, matched
                 if state == 0:
-                    break
-                state = self._link[state]
-                matched = self._length[state]
-            statistics.append(matched)
-        return statistics
+                    index += 1
+                state = max(self._link[state], 0)
+                matched, has_grown = self._length[state], False
+                continue
+            state, matched, index, has_grown = target, matched + 1, index + 1, True
+            if self._spine[position := self._length[state]] == state:
+                # Along the spine the edges spell the text itself, so it is followed by comparing many words at once.
+                ours, theirs = words[index : index + _WORDS_PER_LEAP], self._text[position : position + _WORDS_PER_LEAP]
+                leap = next(compress(count(), map(ne, ours, theirs)), len(ours))
+                state, matched, index = self._spine[position + leap], matched + leap, index + leap
+        yield index, matched
 
+    def _place(self, position: int) -> tuple[int, int]:
+        """The document and word number of a position in the text."""
+        passage = bisect_right(self._offsets, position) - 1
+        doc_id, start = self._origins[passage]
+        return doc_id, start + position - self._offsets[passage]
 
-def _construct(text: list[int]) -> tuple[list[dict[int, int]], list[int], list[int], list[int]]:
-    """Per state: its edges, its suffix link, its longest run's length, and where in the text its runs first end."""
-    edges, link, length, first_end = [{}], [-1], [0], [0]
-    last = 0
-    for position, word in enumerate(text):
-        state, last = last, len(edges)
-        edges.append({})
-        link.append(0)
-        length.append(position + 1)
-        first_end.append(position)
-        while state >= 0 and (known := edges[state].setdefault(word, last)) == last:
-            state = link[state]
-        if state < 0:
-            continue
-        if length[known] == length[state] + 1:
-            link[last] = known
-            continue
-        clone = len(edges)
-        edges.append(edges[known].copy())
-        link.append(link[known])
-        length.append(length[state] + 1)
-        first_end.append(first_end[known])
-        link[known] = link[last] = clone
-        while state >= 0 and edges[state][word] == known:
-            edges[state][word] = clone
-            state = link[state]
-    return edges, link, length, first_end
+    def _extend(self, words: list[bytes]) -> list[tuple[int, int]]:
+        """Add words to the text. Their own matches with what came before fall out of the construction."""
+        edges, link, length, first_end, spine = self._edges, self._link, self._length, self._first_end, self._spine
+        offset, last, min_words, ends = len(self._text), spine[-1], self._min_words, {}
+        self._text += words
+        for position, word in enumerate(words, offset):
+            state, last = last, len(edges)
+            edges.append({})
+            link.append(0)
+            length.append(position + 1)
+            first_end.append(position)
+            spine.append(last)
+            while state >= 0 and (known := edges[state].setdefault(word, last)) == last:
+                state = link[state]
+            if state < 0:
+                continue
+            matched = length[state] + 1
+            if matched >= min_words:
+                ends[position + 1 - offset - matched] = position + 1 - offset
+            if length[known] == matched:
+                link[last] = known
+                continue
+            clone = len(edges)
+            edges.append(edges[known].copy())
+            link.append(link[known])
+            length.append(matched)
+            first_end.append(first_end[known])
+            link[known] = link[last] = clone
+            while state >= 0 and edges[state][word] == known:
+                edges[state][word] = clone
+                state = link[state]
+        return list(ends.items())

@@ -27,21 +27,26 @@ def assert_matches_brute_force(corpus, texts: list[str | None], window: int, **l
     ]
 
 
-@settings(deadline=None, database=None)
-@given(st.lists(st.lists(st.integers(1, 3), max_size=14), min_size=1, max_size=4))
-def test_matching_statistics_are_the_longest_earlier_matches(passages):
-    automaton = SuffixAutomaton((doc_id, 0, words) for doc_id, words in enumerate(passages))
-    seen = {()}
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(st.lists(st.sampled_from([b"a", b"b", b"c"]), max_size=14), min_size=1, max_size=4))
+def test_an_automaton_gives_the_maximal_earlier_matches(passages):
+    """The last passage is streamed through the automaton of the others."""
+    automaton, seen = SuffixAutomaton(((doc_id, 0, words) for doc_id, words in enumerate(passages[:-1])), 2), {()}
     for doc_id, words in enumerate(passages):
-        for end, matched in enumerate(automaton.matching_statistics(doc_id, 0, words), 1):
+        expected = {}
+        for end in range(1, len(words) + 1):
             suffixes = {tuple(words[start:end]) for start in range(end + 1)}
-            assert matched == max(map(len, suffixes & seen))
-            seen |= suffixes
+            if (longest := max(map(len, suffixes & seen))) >= 2:
+                expected[end - longest] = end
+            if doc_id < len(passages) - 1:
+                seen |= suffixes
+        assert automaton.maximal_matches(doc_id, 0, words) == list(expected.items())
+    assert automaton.maximal_matches(-1, 0, passages[0]) == []
 
 
-def test_an_automaton_stays_within_its_size_bound():
-    words = random.Random(0).choices([1, 2], k=20_000)
-    assert len(pickle.dumps(SuffixAutomaton([(0, 0, words)]))) <= SuffixAutomaton.BYTES_PER_WORD * len(words)
+def test_what_is_broadcast_grows_in_proportion_to_the_words():
+    words = random.Random(0).choices([b"a", b"b"], k=20_000)
+    assert len(pickle.dumps(SuffixAutomaton([(0, 0, words)], 20))) <= 84 * len(words)
 
 
 @pytest.mark.parametrize("broadcast_words", [0, 600, 1_000_000])
