@@ -20,7 +20,10 @@ from martsmith.sources.scratch import materialized, scratch_folder
 
 Batches = Iterator[pa.RecordBatch]
 
-_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 _supplied_contexts = WeakSet()
 
 
@@ -31,7 +34,7 @@ class Workspace(ExitStack):
     """
 
     def store(self, rows: DataFrame) -> DataFrame:
-        with _setting(rows.sparkSession, _DROP_SHUFFLE_FILES, "true"):
+        with _settings(rows.sparkSession, _WHILE_STORING):
             return self.enter_context(materialized(rows))
 
 
@@ -77,10 +80,10 @@ def ship_package(spark: SparkSession) -> None:
 
 
 @contextmanager
-def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
+def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    with ExitStack() as changes:
+        for name, value in settings.items():
+            if (before := spark.conf.get(name)) != value:
+                changes.callback(spark.conf.set, name, before)
+                spark.conf.set(name, value)
         yield
-    finally:
-        spark.conf.set(name, before)

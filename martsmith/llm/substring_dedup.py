@@ -99,8 +99,8 @@ def _route(passages: DataFrame, window: int, anchor_words: int, seed: int, works
         owners = anchors.groupBy("anchor").agg(*named(owner=F.min("doc_id"), copies=F.sum("places")))
         owned = attach(anchors, steps.store(owners.where(F.col("copies") > 1)), "anchor", "copies")
         runs = F.collect_list(F.struct("first", "windows", "owner", "copies"))
-        plans = steps.store(owned.groupBy("doc_id", "start").agg(runs.alias("runs")))
-        return workspace.store(map_batches(passages.join(plans, ["doc_id", "start"]), partial(_cut, window), _ROUTED))
+        plans = workspace.store(owned.groupBy("doc_id", "start").agg(runs.alias("runs")))
+    return workspace.store(map_batches(passages.join(plans, ["doc_id", "start"]), partial(_cut, window), _ROUTED))
 
 
 def _match(routed: DataFrame, window: int, shard_words: int, broadcast_words: int, workspace: Workspace) -> DataFrame:
