@@ -14,6 +14,7 @@ from martsmith.plans.cafe.data_tests import data_tests
 from martsmith.plans.cafe.loading import load
 from martsmith.session import run_together
 from martsmith.sources.cafe import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, CafeTables, read_exports
+from martsmith.sources.scratch import releasing_scratch
 from martsmith.sources.tables import Commit, Store
 
 ORDER_MART, CUSTOMER_MART, TEST_RESULTS = "orders", "customers", "data_test_results"
@@ -59,6 +60,7 @@ def build_tested(spark: SparkSession, input_dir: str, output_dir: str, run_at: d
     return output.read(CUSTOMER_MART)
 
 
+@releasing_scratch()
 def replace_order_mart(output: Store, staged: CafeTables) -> Commit:
     """Publish the tested order mart."""
     return output.table(ORDER_MART).replace(marts.orders_mart(staged[ORDERS], staged[ORDER_ITEMS], staged[PRODUCTS]))

@@ -13,6 +13,7 @@ from martsmith.operators.frames import named
 from martsmith.operators.ranking import tile, with_ranks
 from martsmith.operators.schemas import ModelContract, column_types
 from martsmith.sources.names import publish_name
+from martsmith.sources.scratch import releasing_scratch
 from martsmith.sources.tables import Store
 
 log = logging.getLogger(__name__)
@@ -50,6 +51,7 @@ def score_customers(spark: SparkSession, order_table: str, output_dir: str, data
     return score_orders(published, Store(spark, output_dir), database)
 
 
+@releasing_scratch()
 def score_orders(orders: DataFrame, output: Store, database: str | None = None) -> DataFrame:
     """Replace the copy of the needed order columns and the score table, and return the latter."""
     if missing := [name for name in INPUT_COLUMNS if name not in column_types(orders.schema)]:

@@ -11,6 +11,7 @@ from martsmith.operators.schemas import column_types, schema_changes
 from martsmith.plans.mall.dimensions import with_paths
 from martsmith.session import run_each
 from martsmith.sources.mall import SCHEMAS, Mall
+from martsmith.sources.scratch import releasing_scratch
 from martsmith.sources.tables import Store
 
 CONSTRAINTS = {
@@ -44,6 +45,7 @@ class SchemaMismatch(MartsmithError):
     """A source's files don't have the declared columns and types."""
 
 
+@releasing_scratch()
 def load_sources(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Replace the loaded tables, each beside a ``<table>_quarantine`` of its rejected rows; report the counts.
 

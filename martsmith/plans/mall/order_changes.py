@@ -13,7 +13,7 @@ from martsmith.operators.frames import union_all
 from martsmith.operators.joins import with_match_flag
 from martsmith.operators.merge import update
 from martsmith.plans.mall.facts import BY_ORDER
-from martsmith.sources.scratch import materialize
+from martsmith.sources.scratch import materialize, releasing_scratch
 from martsmith.sources.tables import Store, cluster_for_writing
 
 ORDERS, REJECTED = "orders", "rejected_orders"
@@ -33,6 +33,7 @@ def read_order_table(output: Store) -> DataFrame:
     return output.read(ORDERS).drop(_QUARTER)
 
 
+@releasing_scratch()
 def apply_order_changes(output: Store, updates: DataFrame, inserts: DataFrame, customers: DataFrame) -> None:
     """Apply a batch in one commit, and give every order that still waits for its number one.
 

@@ -19,6 +19,7 @@ from martsmith.plans.mall import dimensions, facts, marketing, operations, sales
 from martsmith.plans.mall.dates import date_dimension
 from martsmith.session import run_each, run_together
 from martsmith.sources.mall import Mall
+from martsmith.sources.scratch import releasing_scratch
 from martsmith.sources.tables import Store
 
 CUSTOMERS, PRODUCTS, DATES = "mall_customer_history", "mall_product_history", "mall_date_dimension"
@@ -97,6 +98,7 @@ def snapshot_products(mall: Mall, warehouse: Store, extracted_at: datetime | Non
     dimensions.PRODUCT_HISTORY.record(warehouse.table(PRODUCTS), records, runs)
 
 
+@releasing_scratch()
 def build_warehouse(spark: SparkSession, input_dir: str, output_dir: str, as_of: date) -> DataFrame:
     """Build and test all tables; return each one's row count and reconciliation amount.
 

@@ -16,6 +16,7 @@ from martsmith.plans.mall.staging import valid
 from martsmith.plans.metrics.declarations import CUSTOMERS, MODELS, ORDER_ITEMS, ORDERS, PRODUCTS, metrics_layer
 from martsmith.session import run_each
 from martsmith.sources.mall import Mall
+from martsmith.sources.scratch import releasing_scratch
 from martsmith.sources.tables import Store
 
 CALENDAR, VALIDATION = "metric_dates", "metric_validation"
@@ -53,6 +54,7 @@ def star_tables(mall: Mall, as_of: date, category_paths: bool = False) -> Callab
     return lambda name: models[name]()
 
 
+@releasing_scratch()
 def build_star(spark: SparkSession, input_dir: str, output_dir: str, as_of: date) -> DataFrame:
     """Store the star and the validation of the declarations against it; return a row of counts per table.
 

@@ -16,11 +16,13 @@ from martsmith.plans.monitoring import reports
 from martsmith.plans.quality import assessment, business_rules, marts, value_rules
 from martsmith.session import run_together
 from martsmith.sources.mall import Mall
+from martsmith.sources.scratch import releasing_scratch
 from martsmith.sources.tables import Store
 
 log = logging.getLogger(__name__)
 
 
+@releasing_scratch()
 def build_quality(spark: SparkSession, input_dir: str, output_dir: str, now: datetime) -> DataFrame:
     """Build every model, run every check, log the outcomes as one invocation and return them from the log.
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,8 @@ from martsmith.sources.tables import Store
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_removals: ContextVar[ExitStack | None] = ContextVar("scratch_removals", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only a local session may go without one."""
@@ -29,12 +32,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder inside the shared one. It lasts until the application ends."""
+    """A new, empty folder inside the shared one. It goes with the application, or a ``releasing_scratch`` block."""
     shared = Folder(spark, shared_folder(spark))
     name = shared.create_temporary(f"martsmith-{label}")
+    if removals := _removals.get():
+        removals.callback(shared.remove, name)
     return f"{shared.path}/{name}"
 
 
+@contextmanager
+def releasing_scratch() -> Iterator[None]:
+    """Remove the scratch folders made in a block, or a decorated job, at its end. No result may still need them."""
+    with ExitStack() as removals:
+        removals.callback(_removals.reset, _removals.set(removals))
+        yield
+
+
 def scratch_store(spark: SparkSession, label: str) -> Store:
     """A place for tables that nobody needs after the application ends."""
     return Store(spark, scratch_folder(spark, label))

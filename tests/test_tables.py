@@ -16,7 +16,7 @@ from martsmith.errors import MartsmithError
 from martsmith.session import run_each
 from martsmith.sources.files import Folder
 from martsmith.sources.formats import CSV, csv_format
-from martsmith.sources.scratch import materialize, materialized, shared_folder
+from martsmith.sources.scratch import materialize, materialized, releasing_scratch, shared_folder
 from martsmith.sources.tables import Table, UnknownVersion
 from tests.comparison import assert_same, rows_of, utc
 
@@ -194,6 +194,14 @@ def test_a_scratch_table_for_a_block_goes_with_the_block(spark):
     assert not any(file.exists() for file in files)
 
 
+def test_a_job_releases_the_scratch_tables_of_its_own_threads_and_no_others(spark):
+    earlier = materialize(spark.range(5))
+    with releasing_scratch():
+        tables = run_each(spark, lambda n: materialize(spark.range(n)), [1, 2])
+        files = [Path(file.removeprefix("file:")) for table in tables for file in table.inputFiles()]
+    assert files and not any(file.exists() for file in files) and earlier.count() == 5
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_gets_no_local_scratch_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
