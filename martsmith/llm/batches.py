@@ -9,9 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from martsmith.llm.runtime import Batches
-
-BYTES_PER_PIECE = 1 << 20
+from martsmith.llm.runtime import BYTES_PER_PIECE, Batches
 
 
 def small_pieces(batches: Batches, column: str) -> Batches:

@@ -58,7 +58,7 @@ class PieceTransducer:
         ids = {text: number for number, text in enumerate(self._texts) if text}
         self._outputs = np.array([ids.get(prefix, -1) for prefix in prefixes], np.int32)
         self._joined = pd.Index({ord(a) * _CODE_POINTS + ord(b) for text in self._texts for a, b in pairwise(text)})
-        self._known_pairs, self._allowed = np.full(_REMEMBERED_PAIRS, -1), np.zeros(_REMEMBERED_PAIRS, bool)
+        self._tags, self._allowed = np.full(_REMEMBERED_PAIRS, -1, np.int32), np.zeros(_REMEMBERED_PAIRS, bool)
 
     def encode(self, texts: Sequence[str]) -> pa.ListArray:
         """The ids on the lightest path of each whole text."""
@@ -140,14 +140,14 @@ class PieceTransducer:
     def _may_follow(self, previous: np.ndarray, pieces: np.ndarray) -> np.ndarray:
         """Whether the grammar has these arcs. They are worked out when first needed and kept in a fixed table."""
         pairs = previous.astype(np.int64) * len(self._texts) + pieces
-        slots = pairs % _REMEMBERED_PAIRS
-        allowed, missing = self._allowed[slots], np.flatnonzero(self._known_pairs[slots] != pairs)
+        tags, slots = np.divmod(pairs, _REMEMBERED_PAIRS)
+        allowed, missing = self._allowed[slots], np.flatnonzero(self._tags[slots] != tags)
         if len(missing):
             new, places = np.unique(pairs[missing], return_inverse=True)
             verdicts = np.array([self._survive_merging(*divmod(pair, len(self._texts))) for pair in new.tolist()])
             allowed[missing] = verdicts[places]
             free, first = np.unique(new % _REMEMBERED_PAIRS, return_index=True)
-            self._known_pairs[free], self._allowed[free] = new[first], verdicts[first]
+            self._tags[free], self._allowed[free] = new[first] // _REMEMBERED_PAIRS, verdicts[first]
         return allowed
 
     def _survive_merging(self, *piece_ids: int) -> bool:

@@ -20,6 +20,8 @@ from martsmith.sources.scratch import materialized, scratch_folder
 
 Batches = Iterator[pa.RecordBatch]
 
+BYTES_PER_PIECE = 1 << 20
+
 _WHILE_STORING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
@@ -55,11 +57,20 @@ def map_cogroups(
 
 
 def array_function(spark: SparkSession, function: Callable[..., pa.Array], result: str) -> Callable[..., Column]:
-    """Make a column function from a function of this package that turns Arrow arrays into one of equal length."""
+    """Make a column function from a function of this package that turns Arrow arrays into one of equal length.
+
+    It gets each batch in pieces of about a megabyte, and a piece's result is sent back before the next is begun.
+    """
     ship_package(spark)
 
-    def apply(*arrays: pa.Array) -> pa.Array:
-        return function(*arrays)
+    def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            # A single column arrives without the tuple.
+            arrays = batch if isinstance(batch, tuple) else (batch,)
+            rows = len(arrays[0])
+            step = 1 + rows * BYTES_PER_PIECE // (1 + sum(array.nbytes for array in arrays))
+            for start in range(0, rows, step):
+                yield function(*(array[start : start + step] for array in arrays))
 
     return F.arrow_udf(apply, result)
 

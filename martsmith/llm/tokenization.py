@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.errors import MartsmithError
-from martsmith.llm.batches import small_pieces
 from martsmith.llm.piece_model import Kind, PieceModel
 from martsmith.llm.piece_transducer import SPACE, PieceTransducer
 from martsmith.llm.runtime import array_function
@@ -64,13 +63,10 @@ class _Codec:
         self._model = model
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        encoded, faithful = [], []
-        for piece in small_pieces([pa.record_batch({"text": texts})], "text"):
-            originals = piece["text"].fill_null("").to_pylist()
-            encoded.append(self._transducer.encode(originals))
-            faithful += (self._spell(ids.values.to_numpy()) == text for ids, text in zip(encoded[-1], originals))
-        columns = [pa.concat_arrays(encoded), pa.array(faithful)]
-        return pa.StructArray.from_arrays(columns, ["ids", "round_trip"], mask=texts.is_null())
+        originals = texts.fill_null("").to_pylist()
+        encoded = self._transducer.encode(originals)
+        faithful = pa.array([self._spell(ids.values.to_numpy()) == text for ids, text in zip(encoded, originals)])
+        return pa.StructArray.from_arrays([encoded, faithful], ["ids", "round_trip"], mask=texts.is_null())
 
     def decode(self, lists: pa.Array) -> pa.Array:
         def known(ids: pa.Array) -> np.ndarray:
