@@ -144,7 +144,7 @@ def search(
     queries: DataFrame,
     k: int,
     candidates: int,
-    shard_entries: int = 8192,
+    max_shard_entries: int = 8192,
     queries_per_task: int = 2048,
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` best among each query's first ``candidates``.
@@ -154,6 +154,8 @@ def search(
     could not be indexed give no rows, and repeated ones are answered once.
     """
     spark, before = queries.sparkSession, np.cumsum(index.cell_sizes) - index.cell_sizes
+    total = max(int(index.cell_sizes.sum()), 1)
+    shard_entries = math.ceil(total / math.ceil(total / max_shard_entries))
     layout = spark.sparkContext.broadcast((index.quantiser, index.cell_sizes, before))
     cells = pa.table({"cell": np.arange(len(before)), "before": before, "size": index.cell_sizes})
     shard = F.floor((F.col("before") + F.pmod(F.xxhash64("vec_id"), F.col("size"))) / shard_entries)
@@ -161,7 +163,8 @@ def search(
     entries = entries.select("vec_id", "vector", "cell", shard.alias("shard"))
 
     # Queries are small and costly, so they are spread over more tasks than their bytes would get them.
-    spread = _queries_for(index, queries).repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "query_id")
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spread = _queries_for(index, queries).repartition(tasks, F.xxhash64("query_id"))
     plan = partial(_probes, layout, max(candidates, k + 1), shard_entries)
     with Workspace() as workspace:
         probes = workspace.store(map_batches(spread, plan, _PROBES))

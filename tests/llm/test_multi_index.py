@@ -33,7 +33,7 @@ def test_a_full_traversal_is_exact_with_ties_a_crowded_cell_and_unusable_vectors
     rows = frame(EMBEDDINGS, *vectors.items(), (5, vectors[5]), (None, [9.0] * 7), (700, [9.0]))
     rows = with_clashing_columns(rows, "cell", "vector", "score")
     index = multi_index.build_index(rows)
-    found = multi_index.search(index, rows, k=5, candidates=600, shard_entries=64, queries_per_task=300)
+    found = multi_index.search(index, rows, k=5, candidates=600, max_shard_entries=64, queries_per_task=300)
     assert rows_of(found) == largest_inner_products(vectors, list(vectors), 5)
 
 
