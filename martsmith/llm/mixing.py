@@ -1,4 +1,10 @@
-"""Mixing sources to target weights by repeating or thinning their documents."""
+"""Mixing sources to target weights by repeating or thinning their documents.
+
+A document is taken floor(rate) times, and once more by a hash-seeded Bernoulli draw. Such draws meet a target only on
+average: a few long documents can put a small source off by half. Each source therefore tries several seeds and keeps
+the one that comes nearest, as in rejective sampling (Fuller, "Some design properties of a rejective sampling
+procedure", 2009). A document's chance stays close to the rate's fraction, unless it makes up much of its source.
+"""
 
 from __future__ import annotations
 
@@ -43,49 +49,79 @@ def word_count() -> Column:
 
 
 def source_rates(
-    docs: DataFrame, weights: Weights, size: Column | None = None, share: float = 1.0, max_repeats: float = 3.0
+    docs: DataFrame,
+    weights: Weights,
+    size: Column | None = None,
+    share: float = 1.0,
+    max_repeats: float = 3.0,
+    seeds: Sequence[int] = range(64),
 ) -> DataFrame:
-    """One row per ``source``: ``documents``, ``source_size``, ``weight``, ``target`` and ``rate`` (target / size).
+    """One row per ``source``: ``documents``, ``source_size``, ``weight``, ``target``, ``rate`` and ``seed``.
 
     The sources share ``share`` times the corpus's size by weight. A target stops at ``max_repeats`` times its
-    source's size, and the excess is shared among the others until none is above. ``size`` measures a document, by
-    default in words. Null is a source like any other; a source of size or weight zero has target and rate zero.
-    The table stays distributed, so sources may be as many as there are web hosts.
+    source's size, and the excess is shared among the others until none is above. The rate is target / size, and the
+    seed is that of ``seeds`` whose draws come nearest to the target, the smallest in a tie. ``size`` measures a
+    document, by default in words. Null is a source like any other; a source of size or weight zero has target and
+    rate zero. The texts are read once. The table stays distributed, so sources may be as many as there are web hosts.
     """
-    total = F.coalesce(F.sum(word_count() if size is None else size), F.lit(0))
+    if not seeds:
+        raise ValueError("at least one seed must be given")
     with Workspace() as workspace:
-        sources = workspace.store(docs.groupBy("source").agg(*named(documents=F.count("*"), source_size=total)))
-        sources = weights(sources).withColumn("limit", F.col("source_size") * float(max_repeats))
+        size = F.zeroifnull(word_count() if size is None else size)
+        sized = workspace.store(docs.select("doc_id", *named(key=F.struct("source"), size=size)))
+        sources = workspace.store(sized.groupBy("key").agg(*named(documents=F.count("*"), source_size=F.sum("size"))))
+        sources = weights(sources.select("key.source", "*"))
+        sources = sources.withColumn("limit", F.col("source_size") * float(max_repeats))
         target = F.least("limit", F.col("weight") * _size_per_weight(sources, share))
         rate = F.least(F.coalesce(F.try_divide(target, F.col("source_size")), F.lit(0.0)), F.lit(float(max_repeats)))
-        return materialize(sources.withColumns({"target": target, "rate": rate}).drop("limit"))
+        rates = workspace.store(sources.withColumns({"target": target, "rate": rate}).drop("limit"))
+        nearest = _nearest_seeds(attach(sized, rates, "key", "documents"), seeds)
+        return materialize(rates.join(nearest, "key").drop("key"))
 
 
-def with_copies(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
+def with_copies(docs: DataFrame, rates: DataFrame, seed: int | None = None) -> DataFrame:
     """Add ``copies``, how often the mix takes each row, and its source's ``source_size``, ``target`` and ``rate``.
 
     A row is taken floor(rate) times, and once more with the probability that is left over. The draw is a hash of
-    ``doc_id`` and ``seed``, so reruns and retried tasks agree, and rows with the same id, or with none, draw alike.
-    A source that ``rates`` lacks is not taken. Rows of the largest sources are not shuffled.
+    ``doc_id`` and its source's seed, or else ``seed`` if one is given. So reruns and retried tasks agree, and a
+    source's rows with the same id, or with none, draw alike. A source that ``rates`` lacks is not taken. Rows of the
+    largest sources are not shuffled.
     """
     rows = docs.select(F.struct("source").alias("key"), F.struct("*").alias("row"))
     rated = attach(rows, rates.withColumn("key", F.struct("source")), "key", "documents", "left")
     rate = F.coalesce("rate", F.lit(0.0))
-    draw = F.shiftrightunsigned(F.xxhash64("row.doc_id", F.lit(seed)), 11) / float(1 << 53)
     added = {"source_size": F.col("source_size"), "target": F.col("target"), "rate": rate}
-    added["copies"] = F.floor(rate) + (draw < rate - F.floor(rate)).cast("bigint")
+    extra = _wins_draw(F.col("row.doc_id"), F.col("seed") if seed is None else F.lit(seed), rate % 1)
+    added["copies"] = F.floor(rate) + extra.cast("bigint")
     row = F.col("row")
     for name, value in added.items():
         row = row.withField(name, value)
     return rated.select(row.alias("row")).select("row.*")
 
 
-def mix(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
+def mix(docs: DataFrame, rates: DataFrame, seed: int | None = None) -> DataFrame:
     """The mixed corpus: every row unchanged, as many times as ``with_copies`` says."""
     counted = with_copies(docs.select("doc_id", "source", F.struct("*").alias("row")), rates, seed)
     return counted.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select("row.*")
 
 
+def _wins_draw(doc_id: Column, seed: Column, chance: Column) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(doc_id, seed.cast("bigint")), 11) < chance * float(1 << 53)
+
+
+def _nearest_seeds(rated: DataFrame, seeds: Sequence[int]) -> DataFrame:
+    """Each source's best ``seed``. All are tried in one aggregation, which sends one row per source and task."""
+    rated = rated.select("key", "doc_id", "size", (F.col("rate") % 1).alias("chance"))
+    wanted = F.sum("size") * F.max("chance")
+
+    def outcome(seed: Column) -> Column:
+        won = F.sum(F.when(_wins_draw(F.col("doc_id"), seed, F.col("chance")), F.col("size")).otherwise(0))
+        return F.struct(*named(miss=F.abs(won - wanted), seed=seed))
+
+    outcomes = F.array(*(outcome(F.lit(seed).cast("bigint")) for seed in seeds))
+    return rated.groupBy("key").agg(F.array_min(outcomes)["seed"].alias("seed"))
+
+
 def _size_per_weight(sources: DataFrame, share: float) -> float:
     """What one unit of weight gets, raised until the sources below their limit take up all that the full ones leave."""
     level = 0.0

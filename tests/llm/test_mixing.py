@@ -40,6 +40,20 @@ def test_a_rate_is_whole_copies_and_one_more_by_chance(spark):
     assert rows_of(mixing.mix(docs, rates, seed=1)) != rows_of(mixing.mix(docs, rates))
 
 
+def test_each_source_keeps_the_seed_that_comes_nearest_and_long_documents_keep_their_chance(spark):
+    docs = spark.range(12_000).selectExpr("id AS doc_id", "nullif(id % 300, 0) AS source", "1 + id % 7 * 100 AS size")
+    rates = mixing.source_rates(docs, mixing.repeating_weights([1]), F.col("size"), share=0.3, seeds=[7, 8, 9])
+
+    def misses(seed: int | None) -> dict[int | None, float]:
+        miss = F.abs(F.sum(F.col("copies") * F.col("size")) - F.max("target"))
+        return dict(mixing.with_copies(docs, rates, seed).groupBy("source").agg(miss).collect())
+
+    tried = [misses(seed) for seed in (7, 8, 9)]
+    assert misses(None) == pytest.approx({source: min(each[source] for each in tried) for source in tried[0]})
+    chances = mixing.with_copies(docs, rates).groupBy("size").avg("copies").collect()
+    assert [chance for _, chance in chances] == pytest.approx([0.3] * 7, abs=0.04)
+
+
 def test_a_budget_beyond_all_limits_fills_every_weighted_source(frame):
     docs = frame(DOCUMENTS, (1, "a b", "x"), (2, "c", None), (3, "d", "unwanted"))
     rates = mixing.source_rates(docs, mixing.named_weights({"x": 1, None: 9}), F.length("text"), share=50)
@@ -69,3 +83,4 @@ def test_the_report_keeps_the_corpus_size_and_comes_near_each_target(spark, medi
         chance = rows.target.iloc[0] / rows["size"].sum() % 1
         deviation = (chance * (1 - chance) * (rows["size"] ** 2).sum()) ** 0.5
         assert abs(rows.taken.sum() - rows.target.iloc[0]) <= 4 * deviation + 1e-6
+        assert rows.taken.sum() == pytest.approx(rows.target.iloc[0], rel=0.05)
