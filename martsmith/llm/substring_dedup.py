@@ -59,6 +59,7 @@ def repeated_spans(
     a smaller id or in the same one. All windows are judged on the input. Words lie between ASCII white space and
     are compared exactly. A shard holds about ``shard_words`` words, but never less than an owner's own.
     Automata of at most ``broadcast_words`` words in all are broadcast; neither figure changes the result.
+    An id that stands for different texts gives them no order, so its rows take no part.
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
@@ -66,7 +67,7 @@ def repeated_spans(
         *named(doc_id=F.col("doc_id").cast("bigint"), start=F.lit(0), text=F.col("text").cast("binary"))
     )
     with Workspace() as workspace:
-        found = []
+        pending, found = pending.join(_ambiguous_ids(docs, workspace), "doc_id", "left_anti"), []
         for attempt in count():
             anchor_words = min_words if attempt else math.ceil(0.4 * min_words)
             routed = _route(pending, min_words, anchor_words, attempt, workspace)
@@ -83,15 +84,24 @@ def remove_repeats(docs: DataFrame, min_words: int = 20, **layout: int) -> DataF
     """Cut the ``repeated_spans`` out of ``text``, and add ``removed_spans`` and ``n_removed``, their words.
 
     A removed word takes the white space after it along; all other characters stay. Null texts, texts shorter than
-    a window and rows without an id stay as they are. Repeated rows are one document and are all cut alike.
+    a window, rows without an id and different texts under one id stay as they are. Repeated rows are one document
+    and are all cut alike.
     """
-    spans = F.coalesce("removed_spans", F.array())
+    spans = F.coalesce(F.when(F.col("text").isNotNull(), F.col("removed_spans")), F.array())
     joined = docs.drop("removed_spans").join(repeated_spans(docs, min_words, **layout), "doc_id", "left")
     remainder = array_function(docs.sparkSession, _without_spans, "string")("text", spans)
     removed = F.aggregate(spans, F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
     return joined.withColumns({"text": remainder, "removed_spans": spans, "n_removed": removed})
 
 
+def _ambiguous_ids(docs: DataFrame, workspace: Workspace) -> DataFrame:
+    """The ids with more than one text. Only the texts of repeated ids are looked at."""
+    repeated = workspace.store(docs.groupBy("doc_id").count().where(F.col("count") > 1))
+    digests = docs.join(repeated, "doc_id", "left_semi").select("doc_id", F.sha2("text", 256).alias("digest"))
+    texts = digests.groupBy("doc_id").agg(F.count_distinct("digest").alias("texts"))
+    return workspace.store(texts.where(F.col("texts") > 1).select("doc_id"))
+
+
 def _route(passages: DataFrame, window: int, anchor_words: int, seed: int, workspace: Workspace) -> DataFrame:
     """The parts of the passages whose windows have a repeated anchor, cut wherever the ``owner`` changes."""
     with Workspace() as steps:

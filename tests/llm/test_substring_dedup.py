@@ -78,6 +78,17 @@ def test_layout_other_columns_repeated_rows_and_null_ids_survive(frame):
     ]
 
 
+def test_no_text_is_cut_where_another_with_its_id_repeats_something(frame):
+    rows = [(1, "a b c d"), (2, "a b c d"), (2, "v w x y z"), (3, "b c d e"), (3, None)]
+    assert rows_of(remove_repeats(frame("doc_id long, text string", *rows), 3), "doc_id", "text", "n_removed") == [
+        (1, "a b c d", 0),
+        (2, "a b c d", 0),
+        (2, "v w x y z", 0),
+        (3, None, 0),
+        (3, "e", 3),
+    ]
+
+
 def test_an_empty_table_stays_empty(corpus):
     assert remove_repeats(corpus()).isEmpty()
 
