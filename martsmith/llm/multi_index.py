@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from martsmith.llm.batches import places_in_runs, run_starts
 from martsmith.llm.runtime import Batches, Workspace, array_function, map_batches, map_cogroups
 from martsmith.llm.skew import attach, bounded_sample
-from martsmith.llm.vectors import as_matrix, is_usable
+from martsmith.llm.vectors import as_matrix, is_usable, one_per_id
 from martsmith.operators.frames import named
 from martsmith.sources.scratch import materialize
 
@@ -94,19 +94,19 @@ def build_index(vectors: DataFrame, sample_rows: int = 20_000, max_centroids: in
     """Index every usable vector, with codebooks fitted by k-means on at most ``sample_rows`` of them.
 
     Rows take no part if their id or vector is null, or the vector is zero, holds a null or non-finite number, or
-    differs from the most common length. Repeated rows are indexed once.
+    differs from the most common length. A repeated id is indexed once, with its vector that sorts first.
     """
     usable = _usable(vectors)
     commonest = usable.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
     dimension, total = commonest or (0, 0)
-    usable = usable.where(F.size("vector") == dimension)
+    usable = one_per_id(usable.where(F.size("vector") == dimension))
     sample = as_matrix(bounded_sample(usable, "vec_id", sample_rows, total, seed).toArrow()["vector"])
     centroids = min(math.ceil(math.sqrt(total / ENTRIES_PER_CELL)), max_centroids)
     quantiser = Quantiser(*(_kmeans(half, centroids) for half in np.hsplit(sample, [dimension // 2])))
 
     shared = vectors.sparkSession.sparkContext.broadcast(quantiser)
     cell = array_function(vectors.sparkSession, lambda batch: pa.array(shared.value.cells(as_matrix(batch))), "bigint")
-    entries = materialize(usable.dropDuplicates(["vec_id"]).withColumn("cell", cell("vector")))
+    entries = materialize(usable.withColumn("cell", cell("vector")))
     counts, cell_sizes = entries.groupBy("cell").count().toArrow(), np.zeros(len(quantiser.first) ** 2, np.int64)
     cell_sizes[counts["cell"].to_numpy()] = counts["count"].to_numpy()
     return MultiIndex(quantiser, cell_sizes, entries)
@@ -225,7 +225,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _queries_for(index: MultiIndex, queries: DataFrame) -> DataFrame:
-    fitting = _usable(queries).where(F.size("vector") == index.quantiser.dimension).dropDuplicates(["vec_id"])
+    fitting = one_per_id(_usable(queries).where(F.size("vector") == index.quantiser.dimension))
     return fitting.select(*named(query_id="vec_id", vector=F.col("vector").cast("array<double>")))
 
 

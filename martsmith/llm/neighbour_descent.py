@@ -25,7 +25,7 @@ from martsmith.llm.batches import places_in_runs, run_starts, whole_groups
 from martsmith.llm.components import as_stars, connected_components
 from martsmith.llm.runtime import Batches, Workspace, array_function, map_batches, map_cogroups
 from martsmith.llm.skew import attach
-from martsmith.llm.vectors import as_directions, is_usable
+from martsmith.llm.vectors import as_directions, is_usable, one_per_id
 from martsmith.operators.frames import as_rows, named, union_all
 from martsmith.sources.scratch import materialize
 
@@ -65,8 +65,9 @@ def near_duplicate_vectors(vectors: DataFrame, within: str | None = None, descen
 
     Two vectors link if their cosine, in double precision, reaches the threshold, they are equally long, and they
     agree in the column ``within``. A row links with nothing if that column or its id is null, or its vector is null,
-    zero, or holds a null or non-finite number. Equal vectors enter the graph once. Repeated rows count as one vector
-    and get repeated results. If the recall is still short after the last round, a warning says so.
+    zero, or holds a null or non-finite number. Equal vectors enter the graph once. Rows with one id count as its
+    usable vector that sorts first, and get repeated results. If the recall is still short after the last round, a
+    warning says so.
     """
     scope = F.lit(0) if within is None else F.col(within)
     usable = vectors.where(is_usable() & scope.isNotNull()).select(
@@ -74,7 +75,7 @@ def near_duplicate_vectors(vectors: DataFrame, within: str | None = None, descen
     )
     content = F.struct(*named(first=F.xxhash64("block", "vector"), second=F.xxhash64("vector", "block")))
     with Workspace() as workspace:
-        usable = workspace.store(usable.dropDuplicates(["vec_id"]).withColumn("content", content))
+        usable = workspace.store(one_per_id(usable).withColumn("content", content))
         distinct = named(node=F.min("vec_id"), copies=F.count("*"), block=F.first("block"), vector=F.first("vector"))
         points = workspace.store(usable.groupBy("content").agg(*distinct))
         graph, recall, rounds = _descend(points, descent, workspace)

@@ -18,7 +18,7 @@ from itertools import combinations, repeat
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -44,7 +44,7 @@ def near_duplicate_groups(
 
     Fingerprints link at ``max_distance`` or fewer differing bits, and a component is named by its smallest id.
     Null and wordless texts have the fingerprint zero and link like any other. Rows without an id are left out;
-    repeated rows get repeated results.
+    repeated rows get repeated results. Different texts under one id each keep their own fingerprint.
 
     Equal fingerprints enter the join once. A cell with more than ``tile_points`` points is cut into tiles for
     separate tasks, and a task reports a spanning forest of its links, never the pairs. Cells stay small up to some
@@ -67,11 +67,17 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """One unchanged row of each group of near duplicates, that of the smallest id. Rows without an id go."""
+    """One unchanged row of each group of near duplicates, that of the smallest id. Rows without an id go.
+
+    Of several rows with that id, one with the text that sorts last stays.
+    """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
     firsts = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    rows = docs.select("doc_id", F.struct("*").alias("row"))
-    return rows.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("row.*")
+    # The text travels beside its row, not a second time within it.
+    rows = docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("text")))
+    kept = rows.join(firsts, "doc_id", "left_semi").withColumn("place", place).where(F.col("place") == 1)
+    return kept.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
 def simhash(text: bytes, shingle_words: int) -> int:

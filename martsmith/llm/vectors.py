@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -16,6 +16,12 @@ def is_usable() -> Column:
     return F.coalesce(F.col("vec_id").isNotNull() & finite & nonzero, F.lit(False))
 
 
+def one_per_id(rows: DataFrame) -> DataFrame:
+    """Each ``vec_id`` once, with the ``vector`` that sorts first, so that reruns and retried tasks choose alike."""
+    others = [name for name in rows.columns if name not in ("vec_id", "vector")]
+    return rows.groupBy("vec_id").agg(F.min(F.struct("vector", *others)).alias("first")).select("vec_id", "first.*")
+
+
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """One row of doubles per vector; shorter vectors are padded with zeros."""
     lengths = pc.list_value_length(vectors).to_numpy()

@@ -30,7 +30,7 @@ def test_a_full_traversal_is_exact_with_ties_a_crowded_cell_and_unusable_vectors
     vectors = (dice.normal(size=(600, 7)) * dice.uniform(0.2, 3, size=(600, 1))).tolist()
     vectors[::3] = [[3.3] * 7] * 200
     vectors = dict(enumerate([*vectors, None, [0.0] * 7, [None] * 7, [float("nan")] * 7, [float("-inf")] * 7]))
-    rows = frame(EMBEDDINGS, *vectors.items(), (5, vectors[5]), (None, [9.0] * 7), (700, [9.0]))
+    rows = frame(EMBEDDINGS, *vectors.items(), (5, vectors[5]), (7, [99.0] * 7), (None, [9.0] * 7), (700, [9.0]))
     rows = with_clashing_columns(rows, "cell", "vector", "score")
     index = multi_index.build_index(rows)
     found = multi_index.search(index, rows, k=5, candidates=600, max_shard_entries=64, queries_per_task=300)

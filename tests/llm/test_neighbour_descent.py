@@ -50,12 +50,14 @@ def test_refining_raises_the_recall_and_the_audit_reports_a_shortfall(frame):
 
 def test_repeated_rows_null_ids_extreme_sizes_and_clashing_columns(frame):
     rows = [*[(1, [1e200, 0.0], 0)] * 2, (2, [1e-200, 0.0], 0), (None, [1.0, 0.0], 0), (3, [0.0, 1.0], 0)]
+    rows += [(4, [1.0, 0.0], 0), (4, [-1.0, 0.0], 0)]
     vectors = with_clashing_columns(frame(EMBEDDINGS, *rows), "block", "vector", "node", "component_id")
     assert rows_of(near_duplicate_vectors(vectors, "label", Descent(min_rounds=1)).groups) == [
         (None, 0, None, True),
         *[(1, 1, 1, True)] * 2,
         (2, 1, 1, False),
         (3, 0, 3, True),
+        *[(4, 0, 4, True)] * 2,
     ]
 
 

@@ -60,6 +60,12 @@ def test_one_row_of_each_group_stays(frame):
     assert rows_of(kept, "doc_id", "row") == [(4, "row"), (5, "row"), (7, "row")]
 
 
+def test_the_row_kept_for_a_repeated_id_does_not_depend_on_the_order(frame):
+    rows = [(1, "a b c"), (1, "x y z"), (2, "r s t"), (2, "d e f"), (3, None), (3, "k l m")]
+    kept = simhash.drop_near_duplicates(frame("doc_id long, text string", *rows))
+    assert rows_of(kept) == [(1, "x y z"), (2, "r s t"), (3, "k l m")]
+
+
 def test_an_empty_table_has_no_groups(corpus):
     assert simhash.near_duplicate_groups(corpus()).isEmpty()
 
