@@ -6,12 +6,14 @@ graph and shake it out of dead ends. A list that holds nothing but links is satu
 go on until they stop finding links and a brute-force audit of sampled vectors confirms the recall.
 
 Lists have a greatest length, so no group of near copies makes a row or a task grow. The vectors that are still
-saturated at that length are compared, in tiles, with their whole component, which counts their links exactly.
+saturated at that length are compared, in tiles, with their whole component and with every vector outside it that the
+triangle inequality leaves within reach. That counts their links exactly and joins the components that they link.
 """
 
 from __future__ import annotations
 
 import warnings
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -31,8 +33,13 @@ from martsmith.sources.scratch import materialize
 
 # A bridge is no list entry. It only says that two vectors are connected, whichever links their lists have room for.
 _EDGES = "node bigint, other bigint, cosine double, bridge boolean"
+# A ``root`` is another component that the node links with.
+_COUNTS = "node bigint, links bigint, root bigint"
 _SIGNATURE_BITS = 32
 _ROWS_IN_MEMORY = 5000
+_BROADCAST_CENTRES = 2000
+# In radians, and well above what rounding does to the arc cosine near 1.
+_ANGLE_SLACK = 1e-5
 
 
 @dataclass(frozen=True)
@@ -171,7 +178,9 @@ def _audit(points: DataFrame, graph: DataFrame, descent: Descent, round_number:
     """The share of a fresh sample's true links, as far as a list can hold them, that are in the graph."""
     sampled = F.pmod(F.xxhash64("node", F.lit(round_number)), F.lit(max(points.count(), 1))) < descent.audit_size
     with Workspace() as steps:
-        truth = _exact_link_counts(points.withColumns({"asks": sampled, "copies": F.lit(1)}), descent, steps)
+        points = points.withColumns({"asks": sampled, "copies": F.lit(1).cast("bigint"), "component": F.col("block")})
+        truth = _exact_links(points.where("asks"), points, descent, steps)
+        truth = truth.groupBy("node").agg(F.sum("links").alias("links"))
         expected = truth.where(sampled).agg(F.sum(F.least("links", F.lit(descent.max_neighbours)))).first()[0]
     return _links(graph, descent).where(sampled).count() / expected if expected else 1.0
 
@@ -181,31 +190,70 @@ def _classes(points: DataFrame, graph: DataFrame, descent: Descent, workspace: W
     roots = connected_components(graph.where("bridge").select("node", F.col("other").alias("root")), workspace)
     lists = _links(graph, descent).groupBy("node").agg(*named(asks=F.max("saturated"), others=F.collect_list("other")))
     placed = points.join(roots, "node", "left").join(lists, "node", "left").fillna(False, "asks")
-    placed = workspace.store(placed.withColumn("block", F.coalesce("root", "node")))
+    placed = workspace.store(placed.withColumn("component", F.coalesce("root", "node")).drop("root"))
+    members = placed.withColumn("block", F.col("component"))
+    reachable = members.unionByName(workspace.store(_outsiders_in_reach(placed, descent, workspace)))
+    exact = workspace.store(_exact_links(members.where("asks"), reachable, descent, workspace))
+    bridges = exact.where(F.col("root").isNotNull()).select("node", "root")
+    if not bridges.isEmpty():
+        roots = connected_components(roots.unionByName(bridges), workspace)
     # Links with a saturated end are counted exactly, and the others from the lists, which hold them both ways.
-    counted = _exact_link_counts(placed, descent, workspace)
+    counted = exact.groupBy("node").agg(F.sum("links").alias("links"))
     listed = placed.where(~F.col("asks")).select(F.explode("others").alias("node"), "copies")
     listed = listed.groupBy("node").agg(F.sum("copies").alias("listed"))
     n_links = F.col("copies") - 1 + F.zeroifnull("links") + F.when(F.col("asks"), 0).otherwise(F.zeroifnull("listed"))
-    classes = placed.join(counted, "node", "left").join(listed, "node", "left")
-    return classes.select("content", "copies", *named(n_links=n_links, component_id="block"))
+    classes = placed.join(counted, "node", "left").join(listed, "node", "left").join(roots, "node", "left")
+    return classes.select("content", "copies", *named(n_links=n_links, component_id=F.coalesce("root", "node")))
 
 
-def _exact_link_counts(points: DataFrame, descent: Descent, workspace: Workspace) -> DataFrame:
-    """Compare each point that ``asks`` with all of its ``block``, and count those ``links`` at both ends."""
-    points = points.select("block", "node", "vector", "copies", "asks")
-    sizes = points.groupBy("block").agg(*named(size=F.count("*"), asking=F.count_if("asks"))).where("asking > 0")
-    sized = attach(points, workspace.store(sizes), "block", "size")
+def _outsiders_in_reach(placed: DataFrame, descent: Descent, workspace: Workspace) -> DataFrame:
+    """Each point once for every other component whose saturated vectors it may link with, given as its ``block``.
+
+    Those vectors lie within an angle, the ``radius``, of one of them, the ``centre``. A point that is farther from the
+    centre than the radius plus the angle of a link can link with none of them.
+    """
+    saturated = placed.where("asks")
+    summary = named(block=F.first("block"), centre=F.min_by("vector", "node"), members=F.count("*"))
+    centres = workspace.store(saturated.groupBy("component").agg(*summary))
+    around = saturated.select("component", "vector")
+    around = attach(around, centres, "component", "members", hot_keys=_BROADCAST_CENTRES)
+    angle = array_function(placed.sparkSession, _angles, "double")
+    radii = around.groupBy("component").agg(F.max(angle("vector", "centre")).alias("radius"))
+    balls = workspace.store(centres.join(radii, "component").withColumnRenamed("component", "node"))
+    points, reach_tile = placed.select("block", "node", "vector", "component"), partial(_reach_tile, descent.threshold)
+    near = _in_tiles(balls, points, reach_tile, "node bigint, block bigint", descent, workspace)
+    return placed.drop("block").join(near, "node")
+
+
+def _exact_links(askers: DataFrame, points: DataFrame, descent: Descent, workspace: Workspace) -> DataFrame:
+    """Compare each asker with all points of its ``block``, and count the ``links`` of each tile at both ends.
+
+    A point that ``asks`` is counted only as an asker, so that no link is counted twice.
+    """
+    sides = (side.select("block", "node", "vector", "copies", "asks", "component") for side in (askers, points))
+    return _in_tiles(*sides, partial(_count_tile, descent.threshold), _COUNTS, descent, workspace)
+
+
+def _in_tiles(
+    askers: DataFrame,
+    points: DataFrame,
+    compare: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+    descent: Descent,
+    workspace: Workspace,
+) -> DataFrame:
+    """Call ``compare`` on tiles of bounded size, in which each asker meets each point of its ``block`` once."""
+    asking = askers.groupBy("block").agg(F.count("*").alias("asking"))
+    sizes = workspace.store(points.groupBy("block").agg(F.count("*").alias("size")).join(asking, "block"))
 
     def tiled(rows: DataFrame, own: str, across: str) -> DataFrame:
         own_tiles, other_tiles = (F.ceil(F.col(count) / descent.tile_size) for count in (own, across))
         own_tile, every_other = F.pmod(F.xxhash64("node"), own_tiles), F.explode(F.sequence(F.lit(0), other_tiles - 1))
-        return rows.select(*points.columns, own_tile.alias(f"{own}_tile"), every_other.alias(f"{across}_tile"))
+        sized = attach(rows, sizes, "block", own)
+        return sized.select(*rows.columns, own_tile.alias(f"{own}_tile"), every_other.alias(f"{across}_tile"))
 
-    sides = tiled(sized.where("asks"), "asking", "size"), tiled(sized, "size", "asking")
-    count_tile = partial(_count_tile, descent.threshold)
-    counts = map_cogroups(*sides, ["block", "asking_tile", "size_tile"], count_tile, "node bigint, links bigint")
-    return counts.groupBy("node").agg(F.sum("links").alias("links"))
+    sides = tiled(askers, "asking", "size"), tiled(points, "size", "asking")
+    return map_cogroups(*sides, ["block", "asking_tile", "size_tile"], compare, schema)
 
 
 def _signatures(descent: Descent, round_number: int, vectors: pa.Array) -> pa.Array:
@@ -255,12 +303,33 @@ def _edges(nodes: np.ndarray, others: np.ndarray, cosines: np.ndarray, bridge: b
     return pa.record_batch({"node": nodes, "other": others, "cosine": cosines, "bridge": np.full(len(nodes), bridge)})
 
 
+def _as_angles(cosines: np.ndarray | float) -> np.ndarray:
+    return np.arccos(np.clip(cosines, -1, 1))
+
+
+def _angles(vectors: pa.Array, centres: pa.Array) -> pa.Array:
+    return pa.array(_as_angles((as_directions(vectors) * as_directions(centres)).sum(axis=1)))
+
+
+def _reach_tile(threshold: float, balls: pa.Table, points: pa.Table) -> pa.Table:
+    if not len(balls) or not len(points):
+        return pa.table({})
+    components, reach = balls["node"].to_numpy(), balls["radius"].to_numpy() + _as_angles(threshold) + _ANGLE_SLACK
+    angles = _as_angles(as_directions(balls["centre"]) @ as_directions(points["vector"]).T)
+    ball, point = np.nonzero((angles <= reach[:, None]) & (components[:, None] != points["component"].to_numpy()))
+    return pa.table({"node": points["node"].to_numpy()[point], "block": components[ball]})
+
+
 def _count_tile(threshold: float, askers: pa.Table, points: pa.Table) -> pa.Table:
-    nodes = [side["node"].to_numpy() for side in (askers, points)]
-    linked = np.zeros((len(askers), len(points)), bool)
-    if linked.size:
-        cosines = as_directions(askers["vector"]) @ as_directions(points["vector"]).T
-        linked = (cosines >= threshold) & (nodes[0][:, None] != nodes[1])
-    at_far_end = (askers["copies"].to_numpy() @ linked) * ~points["asks"].to_numpy()
-    links = np.concatenate([linked @ points["copies"].to_numpy(), at_far_end]).astype(np.int64)
-    return pa.table({"node": np.concatenate(nodes)[links > 0], "links": links[links > 0]})
+    if not len(askers) or not len(points):
+        return pa.table({})
+    nodes, components = ([side[name].to_numpy() for side in (askers, points)] for name in ("node", "component"))
+    cosines = as_directions(askers["vector"]) @ as_directions(points["vector"]).T
+    linked = (cosines >= threshold) & (nodes[0][:, None] != nodes[1])
+    crossing = linked & (components[0][:, None] != components[1])
+    one_sided = linked & ~points["asks"].to_numpy()
+    links = np.concatenate([linked @ points["copies"].to_numpy(), askers["copies"].to_numpy() @ one_sided])
+    # Where all askers share a component, one bridge for each point spans every crossing link.
+    bridged = np.concatenate([np.zeros(len(askers), bool), crossing.any(axis=0)])
+    roots = pa.array(np.concatenate([components[0], components[0][crossing.argmax(axis=0)]]), mask=~bridged)
+    return pa.table({"node": np.concatenate(nodes), "links": links, "root": roots}).filter((links > 0) | bridged)

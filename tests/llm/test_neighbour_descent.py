@@ -38,6 +38,20 @@ def test_pairs_chains_crowds_and_unusable_vectors_match_brute_force(spark, frame
     assert report.first().audited_recall >= 0.995
 
 
+def test_two_large_crowds_are_joined_by_a_single_pair(frame):
+    """One vector of each crowd leans just far enough towards the other. Each label has its own two crowds."""
+    dice, lean, vectors = np.random.default_rng(2), 0.002, []
+    apart = np.arccos(0.93) + 1.5 * lean
+    for _ in range(2):
+        angles = np.array([0.0] * 399 + [lean] + [apart] * 399 + [apart - lean])
+        vectors += np.column_stack([np.cos(angles), np.sin(angles), 1e-4 * dice.normal(size=(800, 30))]).tolist()
+    rows = [(vec_id, vector, vec_id // 800) for vec_id, vector in enumerate(vectors)]
+    found = rows_of(near_duplicate_vectors(frame(EMBEDDINGS, *rows), "label").groups)
+    assert [vec_id for vec_id, _, _, kept in found if kept] == [0, 800]
+    assert [vec_id for vec_id, n_links, _, _ in found if n_links == 400] == [399, 799, 1199, 1599]
+    assert found == cosine_groups(rows, 0.93)
+
+
 def test_refining_raises_the_recall_and_the_audit_reports_a_shortfall(frame):
     points = np.random.default_rng(1).normal(size=(900, 5)).tolist()
     vectors = frame(EMBEDDINGS, *((vec_id, point, 0) for vec_id, point in enumerate(points)))
