@@ -33,8 +33,8 @@ from martsmith.sources.scratch import materialize
 
 # A bridge is no list entry. It only says that two vectors are connected, whichever links their lists have room for.
 _EDGES = "node bigint, other bigint, cosine double, bridge boolean"
-# A ``root`` is another component that the node links with.
-_COUNTS = "node bigint, links bigint, root bigint"
+# ``links`` counts every copy of a linked vector. A ``root`` is another component that the node links with.
+_COUNTS = "node bigint, links bigint, distinct_links bigint, root bigint"
 _SIGNATURE_BITS = 32
 _ROWS_IN_MEMORY = 5000
 _BROADCAST_CENTRES = 2000
@@ -60,7 +60,10 @@ class Descent:
 
 
 class Duplicates(NamedTuple):
-    """The groups, the share of the audited vectors' links that the graph held, and the refining rounds it took."""
+    """The groups, the share of the audited vectors' links that they hold, and the refining rounds it took.
+
+    Saturated and unsaturated vectors are audited separately, and ``recall`` is the lower of the two shares.
+    """
 
     groups: DataFrame
     recall: float
@@ -85,8 +88,7 @@ def near_duplicate_vectors(vectors: DataFrame, within: str | None = None, descen
         usable = workspace.store(one_per_id(usable).withColumn("content", content))
         distinct = named(node=F.min("vec_id"), copies=F.count("*"), block=F.first("block"), vector=F.first("vector"))
         points = workspace.store(usable.groupBy("content").agg(*distinct))
-        graph, recall, rounds = _descend(points, descent, workspace)
-        classes = workspace.store(_classes(points, graph, descent, workspace))
+        classes, recall, rounds = _descend(points, descent, workspace)
         linked = attach(usable.select("vec_id", "content"), classes, "content", "copies")
         groups = vectors.select("vec_id").join(linked, "vec_id", "left")
         component = F.coalesce("component_id", "vec_id")
@@ -95,8 +97,8 @@ def near_duplicate_vectors(vectors: DataFrame, within: str | None = None, descen
         return Duplicates(materialize(groups.select("vec_id", *columns)), recall, rounds)
 
 
-def _descend(points: DataFrame, descent: Descent, workspace: Workspace) -> tuple[DataFrame, float, int]:
-    points = points.select("node", "block", "vector")
+def _descend(distinct: DataFrame, descent: Descent, workspace: Workspace) -> tuple[DataFrame, float, int]:
+    points = distinct.select("node", "block", "vector")
     seeds = _projection_join(points.withColumn("floor", F.lit(-1.0)), descent, 0)
     graph = workspace.store(_best_edges(seeds.withColumn("fresh", F.lit(True)), descent))
     rounds = 0
@@ -112,12 +114,14 @@ def _descend(points: DataFrame, descent: Descent, workspace: Workspace) -> tuple
         links, new_links = open_links.agg(F.count("*"), F.count_if("fresh")).first()
         settled = rounds >= descent.min_rounds and new_links <= (1 - descent.target_recall) * links
         if settled or rounds >= descent.max_rounds:
-            recall = _audit(points, graph, descent, rounds)
+            with Workspace() as steps:
+                classes = workspace.store(_classes(distinct, graph, descent, steps))
+            recall = _audit(points, classes, descent, rounds)
             if recall >= descent.target_recall:
-                return graph, recall, rounds
+                return classes, recall, rounds
             if rounds >= descent.max_rounds:
                 warnings.warn(f"only {recall:.1%} of the audited links were found in {rounds} rounds", stacklevel=3)
-                return graph, recall, rounds
+                return classes, recall, rounds
 
 
 def _links(graph: DataFrame, descent: Descent) -> DataFrame:
@@ -174,36 +178,43 @@ def _projection_join(members: DataFrame, descent: Descent, round_number: int) ->
     return map_batches(in_order, partial(_compare_leaves, descent), _EDGES)
 
 
-def _audit(points: DataFrame, graph: DataFrame, descent: Descent, round_number: int) -> float:
-    """The share of a fresh sample's true links, as far as a list can hold them, that are in the graph."""
-    sampled = F.pmod(F.xxhash64("node", F.lit(round_number)), F.lit(max(points.count(), 1))) < descent.audit_size
+def _audit(points: DataFrame, classes: DataFrame, descent: Descent, round_number: int) -> float:
+    """The share of a fresh sample's true links that ``classes`` counts and keeps within one component.
+
+    Saturated and unsaturated vectors each get a sample and a share of their own, and the lower share is returned.
+    """
+    saturated, unsaturated = classes.agg(F.count_if("saturated"), F.count_if(~F.col("saturated"))).first()
+    peers = F.when(F.col("saturated"), max(saturated, 1)).otherwise(max(unsaturated, 1))
+    sampled = F.pmod(F.xxhash64("node", F.lit(round_number)), peers) < descent.audit_size
+    audit_tile, schema = partial(_audit_tile, descent.threshold), "node bigint, expected bigint, together bigint"
     with Workspace() as steps:
-        points = points.withColumns({"asks": sampled, "copies": F.lit(1).cast("bigint"), "component": F.col("block")})
-        truth = _exact_links(points.where("asks"), points, descent, steps)
-        truth = truth.groupBy("node").agg(F.sum("links").alias("links"))
-        expected = truth.where(sampled).agg(F.sum(F.least("links", F.lit(descent.max_neighbours)))).first()[0]
-    return _links(graph, descent).where(sampled).count() / expected if expected else 1.0
+        placed = steps.store(points.join(classes.select("node", "saturated", "component_id"), "node"))
+        truth = _in_tiles(placed.where(sampled), placed, audit_tile, schema, descent, steps)
+        truth = truth.groupBy("node").agg(*named(expected=F.sum("expected"), together=F.sum("together")))
+        share = F.sum(F.least("distinct_links", "together")) / F.sum("expected")
+        shares = truth.join(classes, "node").groupBy("saturated").agg(share.alias("recall")).collect()
+    return min((row.recall for row in shares), default=1.0)
 
 
 def _classes(points: DataFrame, graph: DataFrame, descent: Descent, workspace: Workspace) -> DataFrame:
-    """``n_links`` and ``component_id`` of each distinct vector."""
+    """``n_links`` and ``component_id`` of each distinct vector, its ``distinct_links`` and if it is ``saturated``."""
     roots = connected_components(graph.where("bridge").select("node", F.col("other").alias("root")), workspace)
     lists = _links(graph, descent).groupBy("node").agg(*named(asks=F.max("saturated"), others=F.collect_list("other")))
     placed = points.join(roots, "node", "left").join(lists, "node", "left").fillna(False, "asks")
     placed = workspace.store(placed.withColumn("component", F.coalesce("root", "node")).drop("root"))
-    members = placed.withColumn("block", F.col("component"))
-    reachable = members.unionByName(workspace.store(_outsiders_in_reach(placed, descent, workspace)))
-    exact = workspace.store(_exact_links(members.where("asks"), reachable, descent, workspace))
+    exact = workspace.store(_exact_links(placed, descent, workspace))
     bridges = exact.where(F.col("root").isNotNull()).select("node", "root")
     if not bridges.isEmpty():
         roots = connected_components(roots.unionByName(bridges), workspace)
     # Links with a saturated end are counted exactly, and the others from the lists, which hold them both ways.
-    counted = exact.groupBy("node").agg(F.sum("links").alias("links"))
+    counted = exact.groupBy("node").agg(*named(links=F.sum("links"), distinct_links=F.sum("distinct_links")))
     listed = placed.where(~F.col("asks")).select(F.explode("others").alias("node"), "copies")
-    listed = listed.groupBy("node").agg(F.sum("copies").alias("listed"))
+    listed = listed.groupBy("node").agg(*named(listed=F.sum("copies"), distinct_listed=F.count("*")))
     n_links = F.col("copies") - 1 + F.zeroifnull("links") + F.when(F.col("asks"), 0).otherwise(F.zeroifnull("listed"))
     classes = placed.join(counted, "node", "left").join(listed, "node", "left").join(roots, "node", "left")
-    return classes.select("content", "copies", *named(n_links=n_links, component_id=F.coalesce("root", "node")))
+    distinct = F.zeroifnull("distinct_links") + F.when(F.col("asks"), 0).otherwise(F.zeroifnull("distinct_listed"))
+    columns = named(n_links=n_links, component_id=F.coalesce("root", "node"), distinct_links=distinct, saturated="asks")
+    return classes.select("node", "content", "copies", *columns)
 
 
 def _outsiders_in_reach(placed: DataFrame, descent: Descent, workspace: Workspace) -> DataFrame:
@@ -225,13 +236,13 @@ def _outsiders_in_reach(placed: DataFrame, descent: Descent, workspace: Workspac
     return placed.drop("block").join(near, "node")
 
 
-def _exact_links(askers: DataFrame, points: DataFrame, descent: Descent, workspace: Workspace) -> DataFrame:
-    """Compare each asker with all points of its ``block``, and count the ``links`` of each tile at both ends.
-
-    A point that ``asks`` is counted only as an asker, so that no link is counted twice.
-    """
-    sides = (side.select("block", "node", "vector", "copies", "asks", "component") for side in (askers, points))
-    return _in_tiles(*sides, partial(_count_tile, descent.threshold), _COUNTS, descent, workspace)
+def _exact_links(placed: DataFrame, descent: Descent, workspace: Workspace) -> DataFrame:
+    """All links of the points that ``asks`` marks, counted tile by tile at both ends, and the bridges among them."""
+    columns = ["block", "node", "vector", "copies", "asks", "component"]
+    members = placed.withColumn("block", F.col("component")).select(*columns)
+    reachable = members.union(workspace.store(_outsiders_in_reach(placed, descent, workspace).select(*columns)))
+    count_tile = partial(_count_tile, descent.threshold)
+    return _in_tiles(members.where("asks"), reachable, count_tile, _COUNTS, descent, workspace)
 
 
 def _in_tiles(
@@ -320,16 +331,30 @@ def _reach_tile(threshold: float, balls: pa.Table, points: pa.Table) -> pa.Table
     return pa.table({"node": points["node"].to_numpy()[point], "block": components[ball]})
 
 
+def _linked(threshold: float, askers: pa.Table, points: pa.Table) -> np.ndarray:
+    cosines = as_directions(askers["vector"]) @ as_directions(points["vector"]).T
+    return (cosines >= threshold) & (askers["node"].to_numpy()[:, None] != points["node"].to_numpy())
+
+
 def _count_tile(threshold: float, askers: pa.Table, points: pa.Table) -> pa.Table:
+    """The askers share one component. A point that ``asks`` is counted in the tiles where it is the asker."""
     if not len(askers) or not len(points):
         return pa.table({})
-    nodes, components = ([side[name].to_numpy() for side in (askers, points)] for name in ("node", "component"))
-    cosines = as_directions(askers["vector"]) @ as_directions(points["vector"]).T
-    linked = (cosines >= threshold) & (nodes[0][:, None] != nodes[1])
-    crossing = linked & (components[0][:, None] != components[1])
+    linked, component = _linked(threshold, askers, points), askers["component"][0].as_py()
     one_sided = linked & ~points["asks"].to_numpy()
+    nodes = np.concatenate([side["node"].to_numpy() for side in (askers, points)])
     links = np.concatenate([linked @ points["copies"].to_numpy(), askers["copies"].to_numpy() @ one_sided])
-    # Where all askers share a component, one bridge for each point spans every crossing link.
-    bridged = np.concatenate([np.zeros(len(askers), bool), crossing.any(axis=0)])
-    roots = pa.array(np.concatenate([components[0], components[0][crossing.argmax(axis=0)]]), mask=~bridged)
-    return pa.table({"node": np.concatenate(nodes), "links": links, "root": roots}).filter((links > 0) | bridged)
+    distinct = np.concatenate([linked.sum(axis=1), one_sided.sum(axis=0)])
+    bridged = np.pad(linked.any(axis=0) & (points["component"].to_numpy() != component), (len(askers), 0))
+    roots = pa.array(np.full(len(nodes), component), mask=~bridged)
+    counts = pa.table({"node": nodes, "links": links, "distinct_links": distinct, "root": roots})
+    return counts.filter((links > 0) | bridged)
+
+
+def _audit_tile(threshold: float, askers: pa.Table, points: pa.Table) -> pa.Table:
+    if not len(askers) or not len(points):
+        return pa.table({})
+    linked = _linked(threshold, askers, points)
+    together = linked & (askers["component_id"].to_numpy()[:, None] == points["component_id"].to_numpy())
+    counts = pa.table({"node": askers["node"], "expected": linked.sum(axis=1), "together": together.sum(axis=1)})
+    return counts.filter(linked.any(axis=1))

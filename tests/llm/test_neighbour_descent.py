@@ -62,6 +62,28 @@ def test_refining_raises_the_recall_and_the_audit_reports_a_shortfall(frame):
     assert early.recall < 0.8 and settled.recall >= 0.97 and settled.rounds < 12
 
 
+def test_a_crowd_does_not_hide_the_links_that_other_vectors_miss(frame):
+    dice = np.random.default_rng(3)
+    pairs = [vector for centre in dice.normal(size=(400, 32)) for vector in around(dice, centre, 2, 0.22)]
+    rows = [(vec_id, vector, 0) for vec_id, vector in enumerate(pairs)]
+    rows += [(1000 + n, vector, 1) for n, vector in enumerate(around(dice, dice.normal(size=32), 800, 0.02))]
+    hasty = Descent(projections_per_round=1, leaf_size=32, min_rounds=1, max_rounds=1, target_recall=0.95)
+    with pytest.warns(UserWarning, match="audited links"):
+        found = near_duplicate_vectors(frame(EMBEDDINGS, *rows), "label", hasty)
+    counted, true = (sum(row[1] for row in each[:800]) for each in (rows_of(found.groups), cosine_groups(rows, 0.93)))
+    assert found.recall == pytest.approx(counted / true)
+
+
+def test_the_audit_sees_a_split_component(frame, monkeypatch):
+    crowd = around(np.random.default_rng(4), np.ones(8), 40, 0.01)
+    vectors = frame(EMBEDDINGS, *((vec_id, vector, 0) for vec_id, vector in enumerate(crowd)))
+    halves = frame("node long, root long", *((node, node % 2) for node in range(2, 40)))
+    monkeypatch.setattr("martsmith.llm.neighbour_descent.connected_components", lambda *_: halves)
+    with pytest.warns(UserWarning, match="audited links"):
+        found = near_duplicate_vectors(vectors, descent=Descent(min_rounds=1, max_rounds=1))
+    assert found.recall == pytest.approx(19 / 39)
+
+
 def test_repeated_rows_null_ids_extreme_sizes_and_clashing_columns(frame):
     rows = [*[(1, [1e200, 0.0], 0)] * 2, (2, [1e-200, 0.0], 0), (None, [1.0, 0.0], 0), (3, [0.0, 1.0], 0)]
     rows += [(4, [1.0, 0.0], 0), (4, [-1.0, 0.0], 0)]
