@@ -101,13 +101,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: counts and a digest of the generic candidates, all spans, and those that look live.
 
-    A token in a known format counts only if it is neither a widely copied example nor a placeholder.
+    ``spans`` lists every finding, whatever its verdict. ``live_spans`` and ``example_spans`` are parts of it.
     """
     docs = read_table(spark, data_dir, "documents")
     kinds = [detector.kind for detector in secret_scan.DETECTORS]
     generic = [detector.kind for detector in secret_scan.GENERIC_DETECTORS]
-    credible = F.col("verdict").isin(secret_scan.LIVE, secret_scan.SHARED)
-    findings = secret_scan.find_secrets(docs).where(F.col("kind").isin(generic) | credible)
+    findings = secret_scan.find_secrets(docs)
     span = F.struct("start", F.array_position(F.lit(kinds), F.col("kind")), "kind", "end", "verdict")
     per_document = findings.groupBy("doc_id").agg(F.sort_array(F.collect_set(span)).alias("spans"))
     found = docs.select("doc_id").join(per_document, "doc_id", "left")

@@ -23,6 +23,8 @@ MIN_ENTROPY_BITS = 2.75
 
 # What people write where the reader's own credential should go.
 PLACEHOLDER_WORDS = "changeme dummy example fake insert password placeholder redacted sample secret todo xxxx your"
+# The part of a secret that those words must cover, since a long random key holds a short one by chance.
+MIN_PLACEHOLDER_SHARE = 1 / 6
 
 
 @dataclass(frozen=True)
@@ -136,5 +138,7 @@ def _looks_random(secret: Column) -> Column:
         F.array_distinct(F.split(secret, "")), lambda letter: 1 - F.length(F.replace(secret, letter)) / F.length(secret)
     )
     entropy = F.aggregate(shares, F.lit(0.0), lambda bits, share: bits - share * F.log2(share))
-    is_wording = secret.rlike(f"(?i){'|'.join(PLACEHOLDER_WORDS.split())}") | secret.rlike(r"^(?:[a-z_.-]+|[A-Z_]+)\z")
+    rest = F.regexp_replace(secret, f"(?i){'|'.join(PLACEHOLDER_WORDS.split())}", "")
+    stock_share = (F.length(secret) - F.length(rest)) / F.length(secret)
+    is_wording = (stock_share >= MIN_PLACEHOLDER_SHARE) | secret.rlike(r"^(?:[a-z_.-]+|[A-Z_]+)\z")
     return ~is_wording & (entropy >= MIN_ENTROPY_BITS)

@@ -49,7 +49,7 @@ def test_ownership_separates_examples_from_live_credentials(frame):
     }
 
 
-def test_known_formats_are_added_unless_they_are_copied_examples(spark, frame, folder_of):
+def test_known_formats_are_reported_whatever_their_verdict(spark, frame, folder_of):
     tokens = {
         "github": f"ghp_{noise(36)}",
         "gitlab": f"glpat-{noise(20)}",
@@ -65,9 +65,23 @@ def test_known_formats_are_added_unless_they_are_copied_examples(spark, frame, f
     assert list(tokens) == [detector.kind for detector in FORMAT_DETECTORS]
     rows = [(doc_id, f"é {token}", "solo") for doc_id, token in enumerate(tokens.values())]
     rows += [(100 + n, f"ghp_{noise(36, seed=9)}", f"owner{n}") for n in range(3)]
-    report = rows_of(queries.leaked_secrets(spark, folder_of(documents=frame(DOCUMENTS, *rows))), "doc_id", "spans")
+    rows += [(200, f"ghp_{'x' * 36}", "solo")]
+    report = queries.leaked_secrets(spark, folder_of(documents=frame(DOCUMENTS, *rows)))
     expected = [f"{kind}:2:{2 + len(token.rstrip('@'))}" for kind, token in tokens.items()]
-    assert [spans for _, spans in report] == [*expected, "", "", ""]
+    assert [row[1:] for row in rows_of(report, "doc_id", "spans", "live_spans", "example_spans")] == [
+        *((span, span, "") for span in expected),
+        *[("github:0:40", "", "github:0:40")] * 3,
+        ("github:0:40", "", ""),
+    ]
+
+
+def test_a_placeholder_word_must_cover_a_real_share_of_the_secret(frame):
+    # Made up for the test: random keys that happen to spell a word, and two obvious stand-ins.
+    bodies = [f"{noise(800)}{word}{noise(800, seed=1)}" for word in ("fAkE", "ToDo", "yOUr", "xXxX")]
+    texts = [f"-----BEGIN PRIVATE KEY-----\n{body}\n-----END PRIVATE KEY-----" for body in bodies]
+    texts += [f"ghp_{noise(32)}todo", f"ghp_YourSampleToken{noise(21)}", f"token={noise(30)}EXAMPLEKEY"]
+    found = find_secrets(frame(DOCUMENTS, *((doc_id, text, "solo") for doc_id, text in enumerate(texts))))
+    assert rows_of(found, "doc_id", "verdict") == list(enumerate(["live"] * 5 + ["placeholder"] * 2))
 
 
 def test_repeated_rows_nulls_clashing_columns_and_empty_tables(frame):
