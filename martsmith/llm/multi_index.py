@@ -29,7 +29,7 @@ from martsmith.llm.batches import places_in_runs, run_starts
 from martsmith.llm.runtime import Batches, Workspace, array_function, map_batches, map_cogroups
 from martsmith.llm.skew import attach, bounded_sample
 from martsmith.llm.vectors import as_matrix, is_usable, one_per_id
-from martsmith.operators.frames import named
+from martsmith.operators.frames import named, union_all
 from martsmith.sources.scratch import materialize
 
 ENTRIES_PER_CELL = 32
@@ -83,29 +83,40 @@ class MultiIndex(NamedTuple):
 
 
 class Neighbours(NamedTuple):
-    """Search results, the entries that each query read at least, and the recall on queries that did not set that."""
+    """Search results, the depth of the search in entries, and the recall on queries that did not set that depth."""
 
     rows: DataFrame
     candidates: int
     recall: float
 
 
-def build_index(vectors: DataFrame, sample_rows: int = 20_000, max_centroids: int = 1024, seed: int = 0) -> MultiIndex:
-    """Index every usable vector, with codebooks fitted by k-means on at most ``sample_rows`` of them.
+def build_index(
+    vectors: DataFrame, sample_rows: int = 20_000, max_centroids: int = 1024, seed: int = 0
+) -> list[MultiIndex]:
+    """Index every usable vector: one index per length, its codebooks fitted by k-means on at most ``sample_rows``.
 
-    Rows take no part if their id or vector is null, or the vector is zero, holds a null or non-finite number, or
-    differs from the most common length. A repeated id is indexed once, with its vector that sorts first.
+    Rows take no part if their id or vector is null, or the vector is zero or holds a null or non-finite number.
+    A repeated id is indexed once, with its vector that sorts first. No usable rows give one empty index.
     """
-    usable = _usable(vectors)
-    commonest = usable.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    dimension, total = commonest or (0, 0)
-    usable = one_per_id(usable.where(F.size("vector") == dimension))
+    length = F.size("vector")
+    with Workspace() as workspace:
+        usable = workspace.store(one_per_id(_usable(vectors)))
+        totals = sorted(usable.groupBy(length).count().collect()) or [(0, 0)]
+        return [
+            _index_one_length(usable.where(length == dimension), dimension, total, sample_rows, max_centroids, seed)
+            for dimension, total in totals
+        ]
+
+
+def _index_one_length(
+    usable: DataFrame, dimension: int, total: int, sample_rows: int, max_centroids: int, seed: int
+) -> MultiIndex:
     sample = as_matrix(bounded_sample(usable, "vec_id", sample_rows, total, seed).toArrow()["vector"])
     centroids = min(math.ceil(math.sqrt(total / ENTRIES_PER_CELL)), max_centroids)
     quantiser = Quantiser(*(_kmeans(half, centroids) for half in np.hsplit(sample, [dimension // 2])))
 
-    shared = vectors.sparkSession.sparkContext.broadcast(quantiser)
-    cell = array_function(vectors.sparkSession, lambda batch: pa.array(shared.value.cells(as_matrix(batch))), "bigint")
+    shared = usable.sparkSession.sparkContext.broadcast(quantiser)
+    cell = array_function(usable.sparkSession, lambda batch: pa.array(shared.value.cells(as_matrix(batch))), "bigint")
     entries = materialize(usable.withColumn("cell", cell("vector")))
     counts, cell_sizes = entries.groupBy("cell").count().toArrow(), np.zeros(len(quantiser.first) ** 2, np.int64)
     cell_sizes[counts["cell"].to_numpy()] = counts["count"].to_numpy()
@@ -113,13 +124,21 @@ def build_index(vectors: DataFrame, sample_rows: int = 20_000, max_centroids: in
 
 
 def nearest_neighbours(
-    index: MultiIndex, queries: DataFrame, k: int, target_recall: float = 0.97, sample_queries: int = 256
+    indexes: list[MultiIndex], queries: DataFrame, k: int, target_recall: float = 0.97, sample_queries: int = 256
 ) -> Neighbours:
     """``search`` as deep as ``target_recall`` needs, which brute force on ``sample_queries`` queries finds out.
 
     Half of the sample sets the depth. The recall of the results is measured on the other half, and is 1 if that is
     empty. Clustered vectors need a small share of the index; vectors without structure need much of it.
+    Each vector length has its own sample and depth. The greatest depth and the lowest recall are reported.
     """
+    rows, depths, recalls = zip(*(_tuned_search(index, queries, k, target_recall, sample_queries) for index in indexes))
+    return Neighbours(union_all(rows), max(depths), min(recalls))
+
+
+def _tuned_search(
+    index: MultiIndex, queries: DataFrame, k: int, target_recall: float, sample_queries: int
+) -> Neighbours:
     usable = _queries_for(index, queries)
     sample = bounded_sample(usable, "query_id", sample_queries, usable.count()).toArrow()
     ids, matrix = sample["query_id"].to_numpy(), as_matrix(sample["vector"])
@@ -131,7 +150,7 @@ def nearest_neighbours(
         cells = truth.cell[truth.query_id == query_id]
         depths += [index.cell_sizes[distances < distances[cell]].sum() + 1 for cell in cells]
     candidates = int(np.quantile(depths, target_recall, method="higher"))
-    rows = search(index, queries, k, candidates)
+    rows = search([index], queries, k, candidates)
 
     held_out = truth[truth.query_id.isin(ids[1::2])]
     expected = set(zip(held_out.query_id, held_out.vec_id))
@@ -140,7 +159,7 @@ def nearest_neighbours(
 
 
 def search(
-    index: MultiIndex,
+    indexes: list[MultiIndex],
     queries: DataFrame,
     k: int,
     candidates: int,
@@ -151,8 +170,16 @@ def search(
 
     Whole cells are read, and always enough to fill the list if the index can. The score is the inner product in
     double precision, and ties go to the smaller id. A query never finds the entry with its own id. Queries that
-    could not be indexed give no rows, and repeated ones are answered once.
+    are not usable give no rows, and repeated ones are answered once. Only equally long vectors have an inner product.
     """
+    return union_all(
+        [_search_one_length(index, queries, k, candidates, max_shard_entries, queries_per_task) for index in indexes]
+    )
+
+
+def _search_one_length(
+    index: MultiIndex, queries: DataFrame, k: int, candidates: int, max_shard_entries: int, queries_per_task: int
+) -> DataFrame:
     spark, before = queries.sparkSession, np.cumsum(index.cell_sizes) - index.cell_sizes
     total = max(int(index.cell_sizes.sum()), 1)
     shard_entries = math.ceil(total / math.ceil(total / max_shard_entries))
@@ -225,7 +252,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _queries_for(index: MultiIndex, queries: DataFrame) -> DataFrame:
-    fitting = one_per_id(_usable(queries).where(F.size("vector") == index.quantiser.dimension))
+    fitting = one_per_id(_usable(queries)).where(F.size("vector") == index.quantiser.dimension)
     return fitting.select(*named(query_id="vec_id", vector=F.col("vector").cast("array<double>")))
 
 

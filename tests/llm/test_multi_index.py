@@ -54,6 +54,17 @@ def test_small_tables_give_all_their_candidates(spark, frame, folder_of, vectors
     assert rows_of(report.drop("measured_recall")) == largest_inner_products(vectors, [0, 20], 20)
 
 
+def test_vectors_of_every_length_find_the_neighbours_of_their_length(spark, frame, folder_of):
+    dice = np.random.default_rng(3)
+    shapes = {0: (18, 6), 20: (9, 4), 40: (1, 3), 61: (2, 5)}
+    sets = [dict(enumerate(dice.normal(size=shape).tolist(), first_id)) for first_id, shape in shapes.items()]
+    rows = frame(EMBEDDINGS, *(row for vectors in sets for row in vectors.items()), (20, [99.0] * 5))
+    expected = [row for vectors in sets for row in largest_inner_products(vectors, [0, 20, 40], 20)]
+    found = rows_of(queries.nearest_embeddings(spark, folder_of(embeddings=rows)))
+    assert len(found) == 17 + 8
+    assert found == [(*row, 1.0) for row in expected]
+
+
 def test_the_report_reaches_its_recall_on_the_sample_table(spark, medium_data):
     vectors = dict(queries.read_table(spark, medium_data, "embeddings").select("vec_id", "embedding").collect())
     expected = largest_inner_products(vectors, [vec_id for vec_id in vectors if vec_id % 20 == 0], 20)
