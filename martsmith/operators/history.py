@@ -26,6 +26,8 @@ from martsmith.functions.times import utc_date
 from martsmith.operators.differences import changed_columns
 from martsmith.operators.frames import named, with_missing_columns
 from martsmith.operators.joins import Salting, lookup
+from martsmith.operators.slices import MonthSlices
+from martsmith.sources.formats import COMPACT_PARQUET
 from martsmith.sources.tables import Table
 
 OPEN_END = datetime(9999, 12, 31, tzinfo=timezone.utc)
@@ -136,20 +138,46 @@ class History:
         columns: list[Column | str],
         how: str = "left",
         salting: Salting | None = None,
+        slices: MonthSlices | None = None,
     ) -> DataFrame:
         """Add ``columns`` of the version in force on each fact's ``day``; no fact is ever repeated.
 
         Validity is compared in UTC dates, end excluded, so of several versions opened on one day the last
-        counts. Facts that already carry the surrogate key are joined on it.
+        counts. Facts that already carry the surrogate key are joined on it. With ``slices``, the facts are matched
+        by day in any case, and come back gathered in their slices.
         """
-        if self.surrogate_key in facts.columns:
+        if self.surrogate_key in facts.columns and not slices:
             by_key = versions.select(self.surrogate_key, *columns)
             return lookup(facts, by_key, self.surrogate_key, how, salting=salting)
         periods = versions.select(
             self.key, *columns, *named(_first_day=utc_date("valid_from"), _end_day=utc_date("valid_to"))
         )
         in_force = (F.col("_first_day") <= F.col(day)) & (F.col(day) < F.col("_end_day"))
-        return lookup(facts, periods, self.key, how, where=in_force, salting=salting).drop("_first_day", "_end_day")
+        days = ("_first_day", "_end_day")
+        if slices:
+            return slices.lookup(facts, periods, self.key, days, how, in_force, salting).drop(*days)
+        return lookup(facts, periods, self.key, how, where=in_force, salting=salting).drop(*days)
+
+    def join_by_number(
+        self,
+        facts: DataFrame,
+        versions: DataFrame,
+        number: str,
+        columns: list[Column | str],
+        how: str,
+        slices: MonthSlices,
+        assigned: DataFrame,
+    ) -> DataFrame:
+        """Add ``columns`` of the version whose ``number`` each gathered fact carries; see ``MonthSlices.fetch``."""
+        numbered = versions.select(self.key, F.col("version_no").alias(number), *columns)
+        return slices.fetch(facts, numbered, [self.key, number], how, assigned)
+
+    def surrogate_of(self, number: str) -> Column:
+        """The surrogate key of the version whose ``number`` a fact carries, null if it has none.
+
+        A digest does not compress, so facts go through their shuffles with the number and get the key afterwards.
+        """
+        return F.when(F.col(number).isNotNull(), self._surrogate(F.col(number))).alias(self.surrogate_key)
 
     def _first_versions(self, extract: DataFrame) -> DataFrame:
         columns = self._version(extract, F.lit(1), F.col("updated_at"), F.lit(OPEN_END))
@@ -181,15 +209,17 @@ class History:
 
     def _version(self, source: DataFrame, number: Column, start: Column, end: Column) -> list[Column | str]:
         """The columns of a version opened by a source row. Its surrogate key is the same on every rerun."""
-        surrogate = F.md5(F.concat_ws("#", F.col(self.key).cast("string"), number.cast("string")))
         return [
             self.key,
             number.alias("version_no"),
-            surrogate.alias(self.surrogate_key),
+            self._surrogate(number).alias(self.surrogate_key),
             *self._attributes(source),
             *named(valid_from=start, valid_to=end),
         ]
 
+    def _surrogate(self, number: Column) -> Column:
+        return F.md5(F.concat_ws("#", F.col(self.key).cast("string"), number.cast("string")))
+
     def _attributes(self, rows: DataFrame) -> list[str]:
         """The columns of an extract, or of stored versions, that describe the record."""
         return [name for name in rows.columns if name not in (self.key, self.surrogate_key, *_BOOKKEEPING)]
@@ -236,7 +266,8 @@ def _record(
     begin: Callable[[DataFrame], DataFrame],
     advance: Callable[[DataFrame, DataFrame, datetime], DataFrame],
 ) -> None:
-    table = Table(table.spark, table.path, partition_by=_STANDING)
+    # A history that exists keeps the file format that it began with.
+    table = Table(table.spark, table.path, _STANDING, None if table.head() else COMPACT_PARQUET)
     extract_at = extracts if callable(extracts) else partial(extract_of, extracts)
     for extracted_at in sorted(runs):
         applied = table.note("extracted_at")

@@ -8,6 +8,7 @@ sides that are both unique by the key cannot be skewed and use ``DataFrame.join`
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from weakref import WeakKeyDictionary
 
@@ -42,6 +43,9 @@ class Salting:
         """The same salting, with the hot keys taken from ``origin``."""
         return Salting(self.row_id, origin)
 
+    def row_hash(self) -> Column:
+        return F.xxhash64(*key_list(self.row_id))
+
 
 def lookup(
     rows: DataFrame,
@@ -68,7 +72,7 @@ def lookup(
 
     if salting and (hot := _hot_hashes(rows if salting.origin is None else salting.origin, tuple(keys))):
         salts = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        salt = F.pmod(F.xxhash64(*key_list(salting.row_id)), F.lit(salts))
+        salt = F.pmod(salting.row_hash(), F.lit(salts))
         row_lane += F.when(row_lane.isin(hot), salt).otherwise(0)
         last_lane = table_lane + F.when(table_lane.isin(hot), salts - 1).otherwise(0)
         table_lane = F.explode(F.sequence(table_lane, last_lane))
@@ -88,16 +92,35 @@ def with_match_flag(
     return lookup(rows, found, on, salting=salting).withColumn(flag, F.col(flag).isNotNull())
 
 
+def aggregate_per_key(
+    rows: DataFrame, key: str, aggregate: Callable[[DataFrame], DataFrame], origin: DataFrame | None = None
+) -> DataFrame:
+    """Apply ``aggregate``, a chain of groupings that all include ``key``, with one shuffle for most rows.
+
+    A grouping that hardly shrinks the rows shuffles nearly all of them again. Once the rows are partitioned by
+    the key, none of the groupings needs a shuffle. Keys that are too big for one task, by a sample of the rows or
+    their ``origin``, still take a shuffle per grouping, which spreads them.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = is_hot(rows if origin is None else origin, key, min(HOT_SHARE, 1 / partitions))
+    return aggregate(rows.where(~hot).repartition(key)).unionByName(aggregate(rows.where(hot)))
+
+
+def is_hot(rows: DataFrame, key: str, share: float) -> Column:
+    """Whether a value of ``key`` holds at least this share of a sample of ``rows``; never null."""
+    return _key_hash([F.col(key)]).isin(_hot_hashes(rows, (key,), share))
+
+
 def _key_hash(key: list[Column]) -> Column:
     return F.hash(*key).cast("bigint")
 
 
-def _hot_hashes(rows: DataFrame, keys: tuple[str, ...]) -> list[int]:
+def _hot_hashes(rows: DataFrame, keys: tuple[str, ...], share: float = HOT_SHARE) -> list[int]:
     """The key hashes that are hot in a sample. They only steer the layout; a wrong guess changes no row."""
     known = _hot_keys_of.setdefault(rows, {})
-    if keys not in known:
+    if (keys, share) not in known:
         sample = rows.select(_key_hash([F.col(key) for key in keys]).alias("hash")).sample(SAMPLED_SHARE, seed=0)
-        counts = dict(sample.rollup("hash").count().orderBy(F.desc("count")).take(1 + round(1 / HOT_SHARE)))
-        least = max(HOT_SHARE * counts.pop(None, 0), LEAST_SIGHTINGS)
-        known[keys] = sorted(value for value, count in counts.items() if count >= least)
-    return known[keys]
+        counts = dict(sample.rollup("hash").count().orderBy(F.desc("count")).take(1 + round(1 / share)))
+        least = max(share * counts.pop(None, 0), LEAST_SIGHTINGS)
+        known[keys, share] = sorted(value for value, count in counts.items() if count >= least)
+    return known[keys, share]

@@ -3,6 +3,8 @@
 Lines, payments and shipments are each rolled up to one row per order before they meet the orders. That keeps
 an order from being repeated, shrinks an order with very many lines before the shuffle, and leaves all four
 sides partitioned by ``order_id`` for their joins.
+
+A model that is given ``slices`` returns its rows laid out for a table that is partitioned by ``ORDER_MONTH``.
 """
 
 from __future__ import annotations
@@ -14,9 +16,17 @@ from martsmith.functions.labels import first_match
 from martsmith.functions.numbers import exact_mean, money_sum
 from martsmith.operators.frames import named, zero_if_null
 from martsmith.operators.joins import Salting, lookup
+from martsmith.operators.slices import MonthSlices
 from martsmith.plans.mall.dates import in_calendar
 from martsmith.plans.mall.dimensions import CUSTOMER_HISTORY, PRODUCT_HISTORY
-from martsmith.plans.mall.staging import stage_order_items, stage_orders, stage_payments, stage_shipments, valid
+from martsmith.plans.mall.staging import (
+    quantity_type,
+    stage_order_items,
+    stage_orders,
+    stage_payments,
+    stage_shipments,
+    valid,
+)
 from martsmith.sources.tables import cluster_for_writing
 
 # One customer may hold a large share of the orders, and one order or product of the lines.
@@ -121,11 +131,22 @@ def booked_lines(items: DataFrame, booked: DataFrame) -> DataFrame:
 
 
 def order_fact(
-    booked: DataFrame, items: DataFrame, payments: DataFrame, shipments: DataFrame, customers: DataFrame
+    booked: DataFrame,
+    items: DataFrame,
+    payments: DataFrame,
+    shipments: DataFrame,
+    customers: DataFrame,
+    slices: MonthSlices | None = None,
 ) -> DataFrame:
-    """One row per booked order, tied to the version in the ``customers`` history in force on its date."""
-    complete = with_fulfillment(with_line_totals(booked, items), payments, shipments)
-    return with_customer_version(complete, customers, booked).select(
+    """One row per booked order, tied to the version in the ``customers`` history in force on its date.
+
+    The version is found before the roll-ups widen the orders.
+    """
+    versioned = with_customer_version(booked, customers, booked)
+    complete = with_fulfillment(with_line_totals(versioned, items), payments, shipments)
+    if slices:
+        complete = slices.gather(slices.assign(complete, "order_id")).sortWithinPartitions(ORDER_MONTH, "order_id")
+    return complete.select(
         "order_id",
         "order_number",
         "order_date",
@@ -153,19 +174,27 @@ def order_fact(
         "order_to_shipment_lead_time_days",
         "order_to_delivery_lead_time_days",
         "fulfillment_status",
-        "customer_key",
+        CUSTOMER_HISTORY.surrogate_of("customer_version"),
+        *partition_columns(slices),
     )
 
 
-def order_item_fact(booked: DataFrame, items: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def order_item_fact(
+    booked: DataFrame, items: DataFrame, customers: DataFrame, products: DataFrame, slices: MonthSlices | None = None
+) -> DataFrame:
     """One row per booked line, tied to the customer and product versions in force on the order date.
 
-    The customer version is found per order, before the orders are multiplied by their lines.
+    The customer version is found per order, before the orders are multiplied by their lines. ``booked`` may be
+    the order fact, which has it already.
     """
-    headers = with_customer_version(booked.select("order_id", "customer_id", "order_date"), customers, booked)
+    versioned = booked if "customer_version" in booked.columns else with_customer_version(booked, customers, booked)
+    headers = versioned.select("order_id", "customer_id", "order_date", "customer_version")
     lines = lookup(valid(stage_order_items(items)), headers, "order_id", "inner", salting=BY_LINE.as_in(items))
-    version = [*named(product_version="version_no"), "product_key"]
-    return PRODUCT_HISTORY.join_as_of(lines, products, "order_date", version, salting=BY_LINE.as_in(items)).select(
+    version = named(product_version="version_no")
+    complete = PRODUCT_HISTORY.join_as_of(lines, products, "order_date", version, "left", BY_LINE.as_in(items), slices)
+    if slices:
+        complete = complete.sortWithinPartitions(ORDER_MONTH, "order_id", "order_item_id")
+    return complete.select(
         "order_item_id",
         "order_id",
         "product_id",
@@ -176,12 +205,28 @@ def order_item_fact(booked: DataFrame, items: DataFrame, customers: DataFrame, p
         "quantity",
         "unit_price",
         "line_total",
-        "quantity_type",
-        "customer_key",
-        "product_key",
+        quantity_type().alias("quantity_type"),
+        CUSTOMER_HISTORY.surrogate_of("customer_version"),
+        PRODUCT_HISTORY.surrogate_of("product_version"),
+        *partition_columns(slices),
     )
 
 
+def order_slices(booked: DataFrame) -> MonthSlices:
+    """The slices of a table with one row per booked order."""
+    return MonthSlices(booked, "order_date", ORDER_MONTH)
+
+
+def line_slices(orders: DataFrame) -> MonthSlices:
+    """The slices of a table with one row per booked line, from the line counts in the order fact."""
+    return MonthSlices(orders, "order_date", ORDER_MONTH, weight="item_count")
+
+
+def partition_columns(slices: MonthSlices | None) -> list[str]:
+    """What a model returns beside its own columns."""
+    return [slices.month] if slices else []
+
+
 def by_order_month(fact: DataFrame) -> DataFrame:
     """A fact laid out for a table that is partitioned by ``ORDER_MONTH``, the first day of the order date's month."""
     return cluster_for_writing(fact.withColumn(ORDER_MONTH, F.trunc("order_date", "month")), ORDER_MONTH)

@@ -10,24 +10,34 @@ from martsmith.functions.numbers import money_sum
 from martsmith.operators.frames import named
 from martsmith.operators.history import is_open
 from martsmith.operators.joins import Salting
+from martsmith.operators.slices import MonthSlices
 from martsmith.plans.mall.dates import calendar_attributes
 from martsmith.plans.mall.dimensions import CUSTOMER_HISTORY
-from martsmith.plans.mall.facts import BY_ORDER
+from martsmith.plans.mall.facts import BY_ORDER, partition_columns
 
 # Upper limits, in days from order to delivery.
 DELIVERY_SPEEDS = {"fast": 3, "standard": 7, "slow": 14}
 
 
-def order_processing(orders: DataFrame, customers: DataFrame, salting: Salting = BY_ORDER) -> DataFrame:
+def order_processing(
+    orders: DataFrame, customers: DataFrame, salting: Salting = BY_ORDER, slices: MonthSlices | None = None
+) -> DataFrame:
     """Each order's progress, delivery speed and trouble flag, with where the customer lived at the time.
 
-    ``orders`` is the order fact, or booked orders with their fulfilment columns.
+    ``orders`` is the order fact, or booked orders with their fulfilment columns. ``slices`` need the fact.
     """
     location = ["customer_name", *named(customer_region="region", customer_prefecture="prefecture")]
     days = F.col("order_to_delivery_lead_time_days")
     speed = F.when(days.isNull(), "not_delivered").otherwise(band_up_to(days, DELIVERY_SPEEDS, "very_slow"))
     trouble = F.col("has_returned_shipment") | F.col("has_delayed_shipment") | F.col("has_failed_payment")
-    return CUSTOMER_HISTORY.join_as_of(orders, customers, "order_date", location, salting=salting).select(
+    if slices:
+        assigned = slices.assign(orders, "order_id")
+        located = CUSTOMER_HISTORY.join_by_number(
+            slices.gather(assigned), customers, "customer_version", location, "left", slices, assigned
+        )
+    else:
+        located = CUSTOMER_HISTORY.join_as_of(orders, customers, "order_date", location, salting=salting)
+    return located.select(
         "order_id",
         "order_date",
         "customer_id",
@@ -44,6 +54,7 @@ def order_processing(orders: DataFrame, customers: DataFrame, salting: Salting =
         "order_to_shipment_lead_time_days",
         "order_to_delivery_lead_time_days",
         *named(delivery_speed_category=speed, has_operational_issue=trouble),
+        *partition_columns(slices),
     )
 
 

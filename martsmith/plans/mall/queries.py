@@ -213,7 +213,7 @@ def product_performance(spark: SparkSession, data_dir: str, as_of: date = DEFAUL
     """Current products ranked by sales, quantity and reach."""
     mall = Mall(spark, data_dir)
     _, lines = _orders_and_lines(mall)
-    return sales.product_performance(lines, _product_versions(mall), as_of)
+    return sales.product_performance(lines, _product_versions(mall), as_of, origin=mall.order_items)
 
 
 def category_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,19 +9,21 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from martsmith.functions.labels import band_from, band_up_to
-from martsmith.functions.numbers import exact_mean, money_sum, percentage
+from martsmith.functions.numbers import money_sum, percentage
 from martsmith.operators.frames import named, zero_if_null
 from martsmith.operators.history import is_open
-from martsmith.operators.joins import lookup
+from martsmith.operators.joins import aggregate_per_key, lookup
 from martsmith.operators.ranking import with_ranks, with_span
 from martsmith.operators.series import date_range, moving_mean, previous, running_total
+from martsmith.operators.slices import MonthSlices
 from martsmith.plans.mall.dates import FIRST_DAY, calendar_attributes
 from martsmith.plans.mall.dimensions import CUSTOMER_HISTORY, PRODUCT_HISTORY
-from martsmith.plans.mall.facts import BY_LINE, BY_ORDER
+from martsmith.plans.mall.facts import BY_LINE, BY_ORDER, partition_columns
+from martsmith.plans.mall.staging import quantity_type
 
 # Lower limits: an order's total in yen, and the units on a line.
 ORDER_VALUE_SEGMENTS = {"High": 30_000, "Medium": 10_000}
@@ -31,6 +33,9 @@ PURCHASE_PATTERNS = {"Bulk": 4, "Multiple": 2}
 ABC_CLASSES = {"A": 0.2, "B": 0.5}
 LIFECYCLE_STAGES = {"Active": 30, "Declining": 90, "At Risk": 180}
 
+# A day's distinct customers or products are collected in this many separate sets.
+_SETS_PER_DAY = 128
+
 _WIDE_ORDER = ["order_status", "order_size_segment", "subtotal", "tax_amount", "shipping_fee", "total_amount"]
 _WIDE_CUSTOMER = [
     "customer_name",
@@ -55,18 +60,20 @@ _WIDE_PRODUCT = [
 
 def daily_sales(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per day with orders. Changes and moving averages run over those sales days, skipping gaps."""
-    date_key = F.col("order_date").alias("date_key")
-    from_orders = orders.groupBy(date_key).agg(
-        F.count("*").alias("order_count"),
-        F.count_distinct("customer_id").alias("customer_count"),
+    parts = ("subtotal", "tax_amount", "shipping_fee")
+    order_sums = named(orders=F.count("*"), priced=F.count("total_amount"))
+    order_sums += [F.sum(amount).alias(amount) for amount in ("total_amount", *parts)]
+    from_orders = _by_day(orders, "customer_id", order_sums).agg(
+        F.sum("orders").alias("order_count"),
+        F.sum("distinct_ids").alias("customer_count"),
         money_sum("total_amount").alias("total_sales"),
-        exact_mean("total_amount").alias("avg_order_value"),
-        *(money_sum(amount).alias(amount) for amount in ("subtotal", "tax_amount", "shipping_fee")),
+        F.try_divide(F.sum("total_amount").cast("double"), F.sum("priced")).alias("avg_order_value"),
+        *(money_sum(amount).alias(amount) for amount in parts),
     )
-    from_lines = lines.groupBy(date_key).agg(
-        F.count_distinct("product_id").alias("unique_products_sold"),
+    from_lines = _by_day(lines, "product_id", named(quantity=F.sum("quantity"), sales=F.sum("line_total"))).agg(
+        F.sum("distinct_ids").alias("unique_products_sold"),
         F.sum("quantity").alias("total_quantity_sold"),
-        money_sum("line_total").alias("total_product_sales"),
+        money_sum("sales").alias("total_product_sales"),
     )
     days = from_orders.join(from_lines, "date_key", "left")
     measures = days.columns[1:]
@@ -85,17 +92,31 @@ def calendar_sales(orders: DataFrame, as_of: date) -> DataFrame:
     return _with_sales_trend(trading.drop("has_opened"))
 
 
-def sales_wide(orders: DataFrame, lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def sales_wide(
+    orders: DataFrame, lines: DataFrame, customers: DataFrame, products: DataFrame, slices: MonthSlices | None = None
+) -> DataFrame:
     """Each line with its order and with the customer and product as they were then, for tools that can't join.
 
-    Lines without a version of both are left out.
+    Lines without a version of both are left out. With ``slices``, which need the facts, a line only becomes wide in
+    the task that writes it.
     """
-    with_customer = CUSTOMER_HISTORY.join_as_of(orders, customers, "order_date", _WIDE_CUSTOMER, "inner", BY_ORDER)
-    headers = with_customer.select("order_id", "order_date", "customer_id", *_WIDE_ORDER, *_WIDE_CUSTOMER)
-    sold = lookup(lines.drop("order_date", "customer_id"), headers, "order_id", "inner", salting=BY_LINE)
     described = [*_WIDE_PRODUCT, *named(product_unit_price="unit_price")]
+    if slices:
+        headers = orders.select("order_id", "customer_id", "customer_version", *_WIDE_ORDER, *named(_day="order_date"))
+        bare, salting = lines.drop("customer_id", "customer_version"), BY_LINE.as_in(lines)
+        sold = slices.lookup(bare, headers, "order_id", ("_day", "_day"), "inner", salting=salting)
+        sold, assigned = sold.withColumn("order_date", F.col("_day")), slices.assign(lines, "order_id", salting)
+        sold = CUSTOMER_HISTORY.join_by_number(
+            sold, customers, "customer_version", _WIDE_CUSTOMER, "inner", slices, assigned
+        )
+        wide = PRODUCT_HISTORY.join_by_number(sold, products, "product_version", described, "inner", slices, assigned)
+    else:
+        with_customer = CUSTOMER_HISTORY.join_as_of(orders, customers, "order_date", _WIDE_CUSTOMER, "inner", BY_ORDER)
+        headers = with_customer.select("order_id", "order_date", "customer_id", *_WIDE_ORDER, *_WIDE_CUSTOMER)
+        sold = lookup(lines.drop("order_date", "customer_id"), headers, "order_id", "inner", salting=BY_LINE)
+        wide = PRODUCT_HISTORY.join_as_of(sold, products, "order_date", described, "inner", BY_LINE.as_in(lines))
     markup = F.col("unit_price") - F.col("product_unit_price")
-    return PRODUCT_HISTORY.join_as_of(sold, products, "order_date", described, "inner", BY_LINE.as_in(lines)).select(
+    return wide.select(
         "order_item_id",
         "order_id",
         "order_date",
@@ -108,7 +129,7 @@ def sales_wide(orders: DataFrame, lines: DataFrame, customers: DataFrame, produc
         F.col("unit_price").alias("order_unit_price"),
         "quantity",
         "line_total",
-        "quantity_type",
+        quantity_type().alias("quantity_type"),
         *calendar_attributes(
             "order_date", "year", "month", "quarter", "day_name", "weekday_flag", "fiscal_year", "fiscal_quarter"
         ),
@@ -118,27 +139,18 @@ def sales_wide(orders: DataFrame, lines: DataFrame, customers: DataFrame, produc
             order_value_segment=band_from(F.col("total_amount"), ORDER_VALUE_SEGMENTS, "Low"),
             purchase_pattern=band_from(F.col("quantity"), PURCHASE_PATTERNS, "Single"),
         ),
+        *partition_columns(slices),
     )
 
 
-def product_performance(lines: DataFrame, products: DataFrame, as_of: date) -> DataFrame:
-    """Every current product, ranked by sales, quantity and reach, with its ABC class and lifecycle stage."""
-    # An order has one customer, so its customers' order counts add up to a product's.
-    per_customer = lines.groupBy("product_id", "customer_id").agg(
-        *named(orders=F.count_distinct("order_id"), lines=F.count("unit_price"), prices=F.sum("unit_price")),
-        *named(quantity=F.sum("quantity"), sales=F.sum("line_total")),
-        *named(first_sale=F.min("order_date"), last_sale=F.max("order_date")),
-    )
-    sales = per_customer.groupBy("product_id").agg(
-        F.sum("orders").alias("order_count"),
-        F.count("customer_id").alias("unique_customers"),
-        F.sum("quantity").alias("total_quantity_sold"),
-        money_sum("sales").alias("total_sales"),
-        F.try_divide(F.sum("prices").cast("double"), F.sum("lines")).alias("avg_selling_price"),
-        F.min("first_sale").alias("first_sale_date"),
-        F.max("last_sale").alias("last_sale_date"),
-        F.datediff(F.lit(as_of), F.max("last_sale")).alias("days_since_last_sale"),
-    )
+def product_performance(
+    lines: DataFrame, products: DataFrame, as_of: date, origin: DataFrame | None = None
+) -> DataFrame:
+    """Every current product, ranked by sales, quantity and reach, with its ABC class and lifecycle stage.
+
+    Lines that come out of a join should name their ``origin``, the table in which to look for hot products.
+    """
+    sales = aggregate_per_key(lines, "product_id", lambda part: _product_sales(part, as_of), origin)
     current = products.where(is_open()).select(
         "product_id",
         "product_name",
@@ -199,6 +211,35 @@ def category_sales_rollup(orders: DataFrame, lines: DataFrame, products: DataFra
     return zero_if_null(joined, "own_sales", "total_sales", "total_quantity", "order_count")
 
 
+def _by_day(rows: DataFrame, counted: str, sums: list[Column]) -> GroupedData:
+    """Each day's partial ``sums`` and ``distinct_ids``, which add up to its totals and its distinct ``counted`` ids.
+
+    ``count_distinct`` would shuffle a row with all the sums for every day and id. Here the ids travel in sets.
+    """
+    which_set = F.pmod(F.hash(counted), F.lit(_SETS_PER_DAY))
+    sets = rows.groupBy(F.col("order_date").alias("date_key"), which_set)
+    return sets.agg(F.size(F.collect_set(counted)).alias("distinct_ids"), *sums).groupBy("date_key")
+
+
+def _product_sales(lines: DataFrame, as_of: date) -> DataFrame:
+    # An order has one customer, so its customers' order counts add up to a product's.
+    per_customer = lines.groupBy("product_id", "customer_id").agg(
+        *named(orders=F.count_distinct("order_id"), lines=F.count("unit_price"), prices=F.sum("unit_price")),
+        *named(quantity=F.sum("quantity"), sales=F.sum("line_total")),
+        *named(first_sale=F.min("order_date"), last_sale=F.max("order_date")),
+    )
+    return per_customer.groupBy("product_id").agg(
+        F.sum("orders").alias("order_count"),
+        F.count("customer_id").alias("unique_customers"),
+        F.sum("quantity").alias("total_quantity_sold"),
+        money_sum("sales").alias("total_sales"),
+        F.try_divide(F.sum("prices").cast("double"), F.sum("lines")).alias("avg_selling_price"),
+        F.min("first_sale").alias("first_sale_date"),
+        F.max("last_sale").alias("last_sale_date"),
+        F.datediff(F.lit(as_of), F.max("last_sale")).alias("days_since_last_sale"),
+    )
+
+
 def _with_sales_trend(days: DataFrame) -> DataFrame:
     before = previous("total_sales", "date_key")
     return days.withColumns(

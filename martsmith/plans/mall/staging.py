@@ -49,6 +49,11 @@ def profit_margin() -> Column:
     return margin.when((price == 0) & (cost > 0), -100).cast("decimal(15,2)")
 
 
+def quantity_type() -> Column:
+    """Whether a line is for a ``single`` unit or for ``multiple`` ones."""
+    return F.when(F.col("quantity") > 1, "multiple").otherwise("single")
+
+
 def stage_customers(customers: DataFrame, as_of: date) -> DataFrame:
     """Tidy names and mail addresses, and add age and tenure, the latter on a short and on a long scale."""
 
@@ -173,7 +178,7 @@ def stage_order_items(items: DataFrame) -> DataFrame:
         "unit_price",
         "line_total",
         *named(
-            quantity_type=F.when(quantity > 1, "multiple").otherwise("single"),
+            quantity_type=quantity_type(),
             is_valid_record=(quantity > 0) & (price > 0),
             has_exact_total=F.col("line_total") == quantity * price,
         ),

@@ -18,8 +18,9 @@ from martsmith.plans.clock import end_of
 from martsmith.plans.mall import dimensions, facts, marketing, operations, sales
 from martsmith.plans.mall.dates import date_dimension
 from martsmith.session import run_each, run_together
+from martsmith.sources.formats import COMPACT_PARQUET
 from martsmith.sources.mall import Mall
-from martsmith.sources.scratch import releasing_scratch
+from martsmith.sources.scratch import materialize, releasing_scratch
 from martsmith.sources.tables import Store
 
 CUSTOMERS, PRODUCTS, DATES = "mall_customer_history", "mall_product_history", "mall_date_dimension"
@@ -93,7 +94,8 @@ def snapshot_customers(mall: Mall, warehouse: Store, as_of: date, extracted_at:
 def snapshot_products(mall: Mall, warehouse: Store, extracted_at: datetime | None = None) -> None:
     """Apply one product extract to the stored history or, by default, each one it has not seen."""
     products = mall.all_rows("mall_products")
-    records = dimensions.product_records(products, dimensions.with_paths(mall.categories))
+    # Unless Spark knows how small the categories are, it shuffles every extract just to look them up.
+    records = dimensions.product_records(products, materialize(dimensions.with_paths(mall.categories)))
     runs = extract_times(products, only=extracted_at)
     dimensions.PRODUCT_HISTORY.record(warehouse.table(PRODUCTS), records, runs)
 
@@ -122,20 +124,27 @@ def build_warehouse(spark: SparkSession, input_dir: str, output_dir: str, as_of:
 
     customers, products = (read_history(warehouse.table(name)) for name in (CUSTOMERS, PRODUCTS))
     booked = facts.booked_orders(mall.orders)
+    per_order = facts.order_slices(booked)
     core = {
         DATES: lambda: date_dimension(spark),
-        ORDERS: lambda: facts.order_fact(booked, mall.order_items, mall.payments, mall.shipments, customers),
-        LINES: lambda: facts.order_item_fact(booked, mall.order_items, customers, products),
+        ORDERS: lambda: facts.order_fact(
+            booked, mall.order_items, mall.payments, mall.shipments, customers, per_order
+        ),
     }
     _write_unfinished(warehouse, core, build)
 
-    orders, lines = warehouse.read(ORDERS), warehouse.read(LINES)
+    orders = warehouse.read(ORDERS)
+    per_line = facts.line_slices(orders)
+    line_fact = {LINES: lambda: facts.order_item_fact(orders, mall.order_items, customers, products, per_line)}
+    _write_unfinished(warehouse, line_fact, build)
+
+    lines = warehouse.read(LINES)
     marts = {
-        "mall_sales_wide": lambda: sales.sales_wide(orders, lines, customers, products),
+        "mall_sales_wide": lambda: sales.sales_wide(orders, lines, customers, products, per_line),
         "mall_daily_sales": lambda: sales.daily_sales(orders, lines),
         "mall_product_performance": lambda: sales.product_performance(lines, products, as_of),
         "mall_customer_segments": lambda: marketing.customer_segments(orders, lines, customers, as_of),
-        "mall_order_processing": lambda: operations.order_processing(orders, customers),
+        "mall_order_processing": lambda: operations.order_processing(orders, customers, slices=per_order),
     }
     _write_unfinished(warehouse, marts, build)
 
@@ -177,11 +186,10 @@ def null_report(spark: SparkSession, read: Callable[[str], DataFrame]) -> DataFr
 
 
 def _write_unfinished(warehouse: Store, models: Mapping[str, Callable[[], DataFrame]], build: dict[str, Any]) -> None:
+    compact = Store(warehouse.spark, warehouse.path, COMPACT_PARQUET)
+
     def write(name: str) -> None:
-        if name in BY_MONTH:
-            warehouse.table(name, facts.ORDER_MONTH).replace(facts.by_order_month(models[name]()), build=build)
-        else:
-            warehouse.table(name).replace(models[name](), build=build)
+        compact.table(name, facts.ORDER_MONTH if name in BY_MONTH else None).replace(models[name](), build=build)
 
     run_each(warehouse.spark, write, [name for name in models if warehouse.table(name).note("build") != build])
 

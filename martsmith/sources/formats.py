@@ -53,3 +53,6 @@ def csv_format(escape: str = '"', strict: bool = True) -> FileFormat:
 
 CSV = csv_format()
 PARQUET = FileFormat("parquet")
+# For tables full of digests and repeated names. Snappy cannot shrink a digest, and once a column's dictionary passes
+# the default of 1 MB, every further repeat is written out in full.
+COMPACT_PARQUET = FileFormat("parquet", {"compression": "zstd", "parquet.dictionary.page.size": 8 << 20})
