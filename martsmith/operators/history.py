@@ -139,12 +139,14 @@ class History:
         how: str = "left",
         salting: Salting | None = None,
         slices: MonthSlices | None = None,
+        assigned: DataFrame | None = None,
     ) -> DataFrame:
         """Add ``columns`` of the version in force on each fact's ``day``; no fact is ever repeated.
 
         Validity is compared in UTC dates, end excluded, so of several versions opened on one day the last
         counts. Facts that already carry the surrogate key are joined on it. With ``slices``, the facts are matched
-        by day in any case, and come back gathered in their slices.
+        by day in any case, and come back gathered in their slices. Facts that are gathered already name the rows
+        as they were ``assigned``, and a slice is then sent only its own records' versions.
         """
         if self.surrogate_key in facts.columns and not slices:
             by_key = versions.select(self.surrogate_key, *columns)
@@ -154,6 +156,8 @@ class History:
         )
         in_force = (F.col("_first_day") <= F.col(day)) & (F.col(day) < F.col("_end_day"))
         days = ("_first_day", "_end_day")
+        if assigned is not None:
+            return slices.fetch(facts, periods, [self.key], how, assigned, in_force).drop(*days)
         if slices:
             return slices.lookup(facts, periods, self.key, days, how, in_force, salting).drop(*days)
         return lookup(facts, periods, self.key, how, where=in_force, salting=salting).drop(*days)
@@ -187,7 +191,9 @@ class History:
         """Each record's last version after the extract, preceded by the one it superseded, if any."""
         extract = with_missing_columns(extract, last_versions.select(*self._attributes(last_versions)).schema)
         stored = self._version(extract, F.col("version_no"), F.col("valid_from"), F.col("valid_to"))
-        previous = with_missing_columns(last_versions, extract.schema).select(self.key, F.struct(*stored).alias("_old"))
+        # A digest does not compress, so the versions get their surrogate keys after the shuffle.
+        bare = F.struct(*stored).dropFields(self.surrogate_key)
+        previous = with_missing_columns(last_versions, extract.schema).select(self.key, bare.alias("_old"))
         joined = extract.withColumn("_present", F.lit(True)).join(previous, self.key, "full")
 
         old, present, updated_at = F.col("_old"), F.col("_present").isNotNull(), F.col("updated_at")
@@ -203,9 +209,9 @@ class History:
         new = self._version(extract, F.coalesce(old["version_no"], F.lit(0)) + 1, start, F.lit(OPEN_END))
         both = F.array(
             old.withField("valid_to", old_end).withField(_STANDING, old_standing),
-            F.when(opens, F.struct(*new, F.lit(_LAST).alias(_STANDING))),
+            F.when(opens, F.struct(*new, F.lit(_LAST).alias(_STANDING)).dropFields(self.surrogate_key)),
         )
-        return joined.select(F.inline(both)).where(F.col(_STANDING).isNotNull())
+        return joined.select(F.inline(both)).where(F.col(_STANDING).isNotNull()).select(*stored, _STANDING)
 
     def _version(self, source: DataFrame, number: Column, start: Column, end: Column) -> list[Column | str]:
         """The columns of a version opened by a source row. Its surrogate key is the same on every rerun."""

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from martsmith.operators.joins import Salting, is_hot
 
-# A task holds what its slice fetches in memory: at most one table row for each of these.
+# A task holds what its slice fetches in memory: at most one key's table rows for each of these.
 ROWS_PER_SLICE = 500_000
 
 _SLICE = "_month_slice"
@@ -37,14 +37,26 @@ class MonthSlices:
         counts = [math.ceil((sizes[number] or 1) / ROWS_PER_SLICE) if number in sizes else 0 for number in self._months]
         self._starts, self._count = F.lit([0, *accumulate(counts)]), max(sum(counts), 1)
 
-    def assign(self, rows: DataFrame, key: str, salting: Salting | None = None) -> DataFrame:
-        """Note each row's slice, without moving it. A month's rows with one ``key`` share a slice unless it is hot."""
-        lane = F.xxhash64(key)
+    def assign(
+        self, rows: DataFrame, key: str, salting: Salting | None = None, group: Column | None = None
+    ) -> DataFrame:
+        """Note each row's slice, without moving it. A month's rows with one ``key`` share a slice unless it is hot.
+
+        So do all the keys of one ``group``, if given. No key may be in two groups.
+        """
+        lane = _lane(key, group)
         if salting:
             lane = F.when(self._is_hot(rows, key, salting), salting.row_hash()).otherwise(lane)
         first, count = self._span(_month_number(self.day))
         return rows.withColumns({self.month: F.trunc(self.day, "month"), _SLICE: _pick(first, count, lane)})
 
+    def group_by_owner(self, rows: DataFrame, key: str, owner: str) -> Column:
+        """A ``group`` of each owner's keys, so that what is fetched for the owner goes to one slice a month.
+
+        The keys of an owner who is hot in ``rows`` stay apart.
+        """
+        return F.when(is_hot(rows, owner, share=1 / self._count), F.xxhash64(key)).otherwise(F.xxhash64(owner))
+
     def gather(self, assigned: DataFrame) -> DataFrame:
         """Shuffle assigned rows to their slices."""
         return assigned.repartitionById(self._count, _SLICE)
@@ -58,16 +70,18 @@ class MonthSlices:
         how: str = "left",
         where: Column | None = None,
         salting: Salting | None = None,
+        group: Column | None = None,
     ) -> DataFrame:
         """Assign ``rows`` by ``key``, gather them and join them there to a ``table`` with a few rows per key.
 
         A table row only matches in the months from the first to the last of its ``days``. It is sent to its key's
-        slice in each of them, or to all their slices if the key is hot.
+        slice in each of them, or to all their slices if the key is hot. A ``group`` must be the same on both sides;
+        columns that both have, other than the key, are taken from the table.
         """
         earliest, latest = map(_month_number, days)
         earliest, latest = F.greatest(earliest, F.lit(self._months[0])), F.least(latest, F.lit(self._months[-1]))
         first, count = self._span(F.col("_number"))
-        targets = F.array(_pick(first, count, F.xxhash64(key)))
+        targets = F.array(_pick(first, count, _lane(key, group)))
         if salting:
             targets = F.when(self._is_hot(rows, key, salting), F.sequence(first, first + count - 1)).otherwise(targets)
         sent = (
@@ -77,21 +91,27 @@ class MonthSlices:
             .withColumn(self.month, F.add_months(F.lit(date(1970, 1, 1)), F.col("_number")))
         )
         # With the month as its first key, the join leaves the rows in the order that a partitioned write needs.
-        twins = {name: f"_{name}_in_table" for name in (self.month, _SLICE, key)}
-        conditions = [F.col(name) == F.col(twin) for name, twin in twins.items()]
-        conditions.append(F.lit(True) if where is None else where)
-        arrived = self.gather(sent.drop("_number")).withColumnsRenamed(twins).hint("merge")
-        return self.gather(self.assign(rows, key, salting)).join(arrived, conditions, how).drop(*twins.values())
+        keys = [self.month, _SLICE, key]
+        assigned = self.assign(rows, key, salting, group).drop(*(set(table.columns) - set(keys)))
+        return _join(self.gather(assigned), self.gather(sent.drop("_number")).hint("merge"), keys, how, where)
 
-    def fetch(self, gathered: DataFrame, table: DataFrame, keys: list[str], how: str, assigned: DataFrame) -> DataFrame:
-        """Join gathered rows, where they are, to a ``table`` that is unique by ``keys``.
+    def fetch(
+        self,
+        gathered: DataFrame,
+        table: DataFrame,
+        keys: list[str],
+        how: str,
+        assigned: DataFrame,
+        where: Column | None = None,
+    ) -> DataFrame:
+        """Join gathered rows, in place, to a ``table`` with a row or a few per ``keys``; ``where`` narrows the matches.
 
         Each slice is sent the table rows that it refers to, once each. Which those are is read from the same rows
         as they were ``assigned``, before their shuffle.
         """
         wanted = assigned.groupBy(*keys).agg(F.collect_set(_SLICE).alias(_SLICE))
         sent = table.join(wanted, keys).withColumn(_SLICE, F.explode(_SLICE))
-        return gathered.join(self.gather(sent).hint("shuffle_hash"), [_SLICE, *keys], how)
+        return _join(gathered, self.gather(sent).hint("shuffle_hash"), [_SLICE, *keys], how, where)
 
     def _span(self, month_number: Column) -> tuple[Column, Column]:
         """A month's first slice and how many it has, null for none."""
@@ -103,9 +123,20 @@ class MonthSlices:
         return is_hot(rows if salting.origin is None else salting.origin, key, share=1 / self._count)
 
 
+def _join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, where: Column | None) -> DataFrame:
+    twins = {key: f"_{key}_in_table" for key in keys}
+    conditions = [F.col(key) == F.col(twin) for key, twin in twins.items()]
+    conditions.append(F.lit(True) if where is None else where)
+    return rows.join(table.withColumnsRenamed(twins), conditions, how).drop(*twins.values())
+
+
 def _month_number(day: str) -> Column:
     return (F.year(day) - 1970) * 12 + F.month(day) - 1
 
 
+def _lane(key: str, group: Column | None) -> Column:
+    return F.xxhash64(key if group is None else group)
+
+
 def _pick(first: Column, count: Column, lane: Column) -> Column:
     return first + F.pmod(lane, count).cast("int")

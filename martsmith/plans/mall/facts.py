@@ -9,6 +9,9 @@ A model that is given ``slices`` returns its rows laid out for a table that is p
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +40,9 @@ ORDER_MONTH = "order_month_start"
 _PAYMENT_FLAGS = ["has_completed_payment", "has_failed_payment", "has_refunded_payment"]
 _SHIPMENT_FLAGS = ["has_delivered_shipment", "has_returned_shipment", "has_delayed_shipment"]
 
+# Left-joins orders to a roll-up that has one row per order.
+RollupJoin = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 def line_rollup(items: DataFrame) -> DataFrame:
     """Raw order lines summed up per order; only valid lines count."""
@@ -89,18 +95,22 @@ def shipment_rollup(shipments: DataFrame) -> DataFrame:
     )
 
 
-def with_line_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
+def _join_by_order(orders: DataFrame, rollup: DataFrame) -> DataFrame:
+    return orders.join(rollup, "order_id", "left")
+
+
+def with_line_totals(orders: DataFrame, items: DataFrame, join: RollupJoin = _join_by_order) -> DataFrame:
     """Add the line roll-up to staged orders, and whether it agrees with the subtotal (null without lines)."""
-    joined = orders.join(line_rollup(items), "order_id", "left")
+    joined = join(orders, line_rollup(items))
     compared = joined.withColumn("is_total_consistent", F.col("subtotal") == F.col("items_total"))
     return zero_if_null(compared, "item_count", "total_quantity", "items_total")
 
 
-def with_fulfillment(orders: DataFrame, payments: DataFrame, shipments: DataFrame) -> DataFrame:
+def with_fulfillment(
+    orders: DataFrame, payments: DataFrame, shipments: DataFrame, join: RollupJoin = _join_by_order
+) -> DataFrame:
     """Add the payment and shipment roll-ups to staged orders, with lead times and how far each order got."""
-    joined = orders.join(payment_rollup(payments), "order_id", "left").join(
-        shipment_rollup(shipments), "order_id", "left"
-    )
+    joined = join(join(orders, payment_rollup(payments)), shipment_rollup(shipments))
     filled = zero_if_null(joined, "payment_count", "total_paid_amount", "shipment_count")
     delivered, paid = F.col("has_delivered_shipment"), F.col("has_completed_payment")
     stages = {
@@ -140,12 +150,21 @@ def order_fact(
 ) -> DataFrame:
     """One row per booked order, tied to the version in the ``customers`` history in force on its date.
 
-    The version is found before the roll-ups widen the orders.
+    The version is found before the roll-ups widen the orders. With ``slices``, an order is shuffled only once, to
+    its customer's slice, and the versions and roll-ups are sent there.
     """
-    versioned = with_customer_version(booked, customers, booked)
-    complete = with_fulfillment(with_line_totals(versioned, items), payments, shipments)
     if slices:
-        complete = slices.gather(slices.assign(complete, "order_id")).sortWithinPartitions(ORDER_MONTH, "order_id")
+        assigned = slices.assign(booked, "customer_id", BY_ORDER.as_in(booked))
+        version = named(customer_version="version_no")
+        versioned = CUSTOMER_HISTORY.join_as_of(
+            slices.gather(assigned), customers, "order_date", version, slices=slices, assigned=assigned
+        )
+        join = partial(slices.fetch, keys=["order_id"], how="left", assigned=assigned)
+    else:
+        versioned, join = with_customer_version(booked, customers, booked), _join_by_order
+    complete = with_fulfillment(with_line_totals(versioned, items, join), payments, shipments, join)
+    if slices:
+        complete = complete.sortWithinPartitions(ORDER_MONTH, "order_id")
     return complete.select(
         "order_id",
         "order_number",

@@ -15,6 +15,7 @@ from martsmith.functions.numbers import exact_mean, money_sum
 from martsmith.operators.clustering import Clusters
 from martsmith.operators.frames import named, zero_if_null
 from martsmith.operators.history import is_open
+from martsmith.operators.joins import aggregate_per_key
 from martsmith.sources.scratch import materialize
 from martsmith.sources.tables import Store
 
@@ -27,15 +28,17 @@ VALUE_SEGMENTS = {"High Value": 100_000, "Medium Value": 50_000}
 CLUSTER_COUNT = 6
 
 
-def customer_segments(orders: DataFrame, lines: DataFrame, customers: DataFrame, as_of: date) -> DataFrame:
-    """Score every customer with an open version in the ``customers`` history, and name their segments."""
+def customer_segments(
+    orders: DataFrame, lines: DataFrame, customers: DataFrame, as_of: date, stored: bool = False
+) -> DataFrame:
+    """Score every customer with an open version in the ``customers`` history, and name their segments.
+
+    Lines that are ``stored`` are cheap to sample for hot customers, which saves all others a second shuffle.
+    """
     current = customers.where(is_open()).select(
         "customer_id", "customer_name", "customer_status", "customer_tenure_segment", "region"
     )
-    purchases = lines.groupBy("customer_id").agg(
-        F.count_distinct("product_id").alias("unique_products_purchased"),
-        F.sum("quantity").alias("total_items_purchased"),
-    )
+    purchases = aggregate_per_key(lines, "customer_id", _purchases) if stored else _purchases(lines)
     joined = current.join(_order_activity(orders, as_of), "customer_id", "left").join(
         purchases, "customer_id", "left"
     )
@@ -86,6 +89,13 @@ def cluster_customers(orders: DataFrame, customers: DataFrame, as_of: date, outp
     return output.read("customer_clusters")
 
 
+def _purchases(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("customer_id").agg(
+        F.count_distinct("product_id").alias("unique_products_purchased"),
+        F.sum("quantity").alias("total_items_purchased"),
+    )
+
+
 def _order_activity(orders: DataFrame, as_of: date) -> DataFrame:
     return orders.groupBy("customer_id").agg(
         F.count("*").alias("total_orders"),

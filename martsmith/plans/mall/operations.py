@@ -31,7 +31,7 @@ def order_processing(
     speed = F.when(days.isNull(), "not_delivered").otherwise(band_up_to(days, DELIVERY_SPEEDS, "very_slow"))
     trouble = F.col("has_returned_shipment") | F.col("has_delayed_shipment") | F.col("has_failed_payment")
     if slices:
-        assigned = slices.assign(orders, "order_id")
+        assigned = slices.assign(orders, "customer_id", salting)
         located = CUSTOMER_HISTORY.join_by_number(
             slices.gather(assigned), customers, "customer_version", location, "left", slices, assigned
         )

@@ -103,9 +103,9 @@ def sales_wide(
     described = [*_WIDE_PRODUCT, *named(product_unit_price="unit_price")]
     if slices:
         headers = orders.select("order_id", "customer_id", "customer_version", *_WIDE_ORDER, *named(_day="order_date"))
-        bare, salting = lines.drop("customer_id", "customer_version"), BY_LINE.as_in(lines)
-        sold = slices.lookup(bare, headers, "order_id", ("_day", "_day"), "inner", salting=salting)
-        sold, assigned = sold.withColumn("order_date", F.col("_day")), slices.assign(lines, "order_id", salting)
+        salting, group = BY_LINE.as_in(lines), slices.group_by_owner(lines, "order_id", "customer_id")
+        sold = slices.lookup(lines, headers, "order_id", ("_day", "_day"), "inner", salting=salting, group=group)
+        sold, assigned = sold.withColumn("order_date", F.col("_day")), slices.assign(lines, "order_id", salting, group)
         sold = CUSTOMER_HISTORY.join_by_number(
             sold, customers, "customer_version", _WIDE_CUSTOMER, "inner", slices, assigned
         )

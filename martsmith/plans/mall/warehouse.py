@@ -143,7 +143,7 @@ def build_warehouse(spark: SparkSession, input_dir: str, output_dir: str, as_of:
         "mall_sales_wide": lambda: sales.sales_wide(orders, lines, customers, products, per_line),
         "mall_daily_sales": lambda: sales.daily_sales(orders, lines),
         "mall_product_performance": lambda: sales.product_performance(lines, products, as_of),
-        "mall_customer_segments": lambda: marketing.customer_segments(orders, lines, customers, as_of),
+        "mall_customer_segments": lambda: marketing.customer_segments(orders, lines, customers, as_of, stored=True),
         "mall_order_processing": lambda: operations.order_processing(orders, customers, slices=per_order),
     }
     _write_unfinished(warehouse, marts, build)

@@ -47,6 +47,18 @@ def test_every_slice_fetches_the_table_rows_it_refers_to(spark, rows, slices, ho
     assert_same(joined.select("id", "entry"), rows.join(table, "key", how).select("id", "entry"))
 
 
+def test_an_owners_keys_share_a_task_unless_the_owner_is_hot(rows, slices):
+    owned = rows.withColumn("owner", F.expr("if(key < 400, 0, nullif(key % 200 + 1, 5))"))
+    table = owned.groupBy("key", "owner").agg(F.min("day").alias("since"), F.max("day").alias("until"))
+    group = slices.group_by_owner(owned, "key", "owner")
+    joined = slices.lookup(owned, table, "key", ("since", "until"), "inner", salting=Salting("id"), group=group)
+    assert_same(joined.select("id", "owner"), owned.where("key IS NOT NULL").select("id", "owner"))
+    placed = joined.withColumn("task", F.spark_partition_id())
+    ordinary = placed.where("owner IS DISTINCT FROM 0").groupBy("owner", "month").agg(F.count_distinct("task"))
+    assert {tasks for _, _, tasks in ordinary.collect()} == {1}
+    assert all(size < 3_000 for _, size in rows_of(placed.groupBy("task").count()))
+
+
 def test_hot_ordinary_and_null_keys_are_each_aggregated_once(rows):
     def days(part: DataFrame) -> DataFrame:
         return part.groupBy("key").agg(F.count_distinct("day").alias("days"), F.sum("id").alias("ids"))
